@@ -62,8 +62,8 @@ def train_bot_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
     """Fit the model to the decided labels that are not held out. Both classes get the same total weight."""
     examples = features.join(labels.where("NOT holdout AND is_bot IS NOT NULL"), "host")
     bots, people = examples.agg(F.count_if("is_bot"), F.count_if(~F.col("is_bot"))).first()
-    class_size = F.when(F.col("is_bot"), bots).otherwise(people)
-    examples = examples.withColumns({"label": F.col("is_bot").cast("double"), "weight": (bots + people) / class_size})
+    weight = F.try_divide(F.lit(bots + people), F.when(F.col("is_bot"), bots).otherwise(people))
+    examples = examples.withColumns({"label": F.col("is_bot").cast("double"), "weight": weight})
     # A weak prior for each class keeps the fit defined while the labels cover one class or none.
     prior = features.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.01D AS weight")
     stages = [

@@ -35,10 +35,11 @@ def quarantine_lines(lines: DataFrame, raw_path: str, quarantine_path: str) -> D
 
 def import_raw_csv(spark: SparkSession, csv_path: str, raw_path: str, quarantine_path: str) -> DataFrame:
     """Store the well-formed rows of a raw-layer CSV folder and, apart, its malformed lines; return the former."""
-    rows, malformed = read_csv_checked(spark, csv_path, RAW)
-    stored, _ = concurrently(
-        spark, lambda: write_parquet(rows, raw_path), lambda: write_parquet(malformed, quarantine_path)
-    )
+    with Scratch(spark) as scratch:
+        rows, malformed = read_csv_checked(scratch, csv_path, RAW)
+        stored, _ = concurrently(
+            spark, lambda: write_parquet(rows, raw_path), lambda: write_parquet(malformed, quarantine_path)
+        )
     return stored
 
 

@@ -14,7 +14,7 @@ from logstrata.operators.hourly import hourly_totals
 from logstrata.operators.relational import side_by_side
 from logstrata.session import concurrently
 from logstrata.sources.files import Folder
-from logstrata.sources.scratch import materialize
+from logstrata.sources.scratch import Scratch, materialize
 from logstrata.sources.versioned import UNDATED, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -68,16 +68,29 @@ def compact(table: VersionedTable, order_by: str, target_bytes: int = TARGET_FIL
         return set()
 
     rows = table.read(sizes)
+    expected_bytes = sum(sizes.values()) * _shrinkage(table, table.folders_of(sizes), order_by, target_bytes)
     # The hash lets a value of ``order_by`` that fills many files be split between them.
     order = table.partitioning.of_row(), order_by, F.xxhash64(*rows.columns)
-    files = ceil(sum(sizes.values()) / target_bytes)
-    staged = table.stage(rows.repartitionByRange(files, *order).sortWithinPartitions(*order[:2]))
+    merged = rows.repartitionByRange(ceil(expected_bytes / target_bytes), *order).sortWithinPartitions(*order[:2])
+    staged = table.stage(merged)
     expect_rows(f"compacted files of {table.path}", table.read_folders(staged).count(), rows.count())
     table.commit(staged, replacing=sizes)
     table.sweep()
     return set(sizes)
 
 
+def _shrinkage(table: VersionedTable, folders: list[str], order_by: str, trial_bytes: int) -> float:
+    """By what factor small files shrink when merged, which compresses them better, from a trial on the first few."""
+    root, trial, size = Folder(table.spark, table.path), [], 0
+    files = (f"{folder}/{name}" for folder in folders for name in root.names("part-", within=folder))
+    while size < trial_bytes and (file := next(files, None)):
+        trial.append(file)
+        size += root.size(file)
+    with Scratch(table.spark) as scratch:
+        scratch.store(table.read_folders(trial).coalesce(1).sortWithinPartitions(order_by))
+        return scratch.size() / size
+
+
 def expire_days(curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS) -> set[str]:
     """Keep a layer's latest ``keep_days`` calendar days, reduce older ones to hourly totals, and return those.
 

@@ -22,11 +22,11 @@ from logstrata.schemas import (
     TOTALS_TABLE,
 )
 from logstrata.session import concurrently
-from logstrata.sources.csv import write_csv_lines
 from logstrata.sources.files import Folder
 from logstrata.sources.locations import Source
 from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import count_tables, input_path, load, write_parquet
+from logstrata.sources.text import write_log_files
 from logstrata.sources.versioned import VersionedTable, by_day
 from logstrata.sources.warehouse import configured_warehouse
 
@@ -88,7 +88,7 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw CSV files under the raw schema, set malformed lines aside, and return the rows."""
     root = new_location(spark, "intake")
-    write_csv_lines(load(spark, data_dir, "raw_csv"), f"{root}/csv")
+    write_log_files(load(spark, data_dir, "raw_csv").withColumnRenamed("file_name", "source_file"), f"{root}/csv")
     return intake.import_raw_csv(spark, f"{root}/csv", f"{root}/raw", f"{root}/quarantine")
 
 

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logstrata.schemas import DOUBLE, LONG, TEXT, TIME, record
+from logstrata.sources.scratch import Scratch
+from logstrata.sources.text import read_log_files
 
 _DIALECT = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Values may hold line breaks, so a reader cannot split a file. This keeps each file a small task.
 _ROWS_PER_FILE = 500_000
 
-# How ``write_csv_lines`` cuts a long file: runs of this many line ids are dealt out to at most this many parts.
-_LINE_IDS_PER_RUN = 1 << 17
-_PARTS_PER_FILE = 4093
-
 # From the narrowest kind of value to the widest: its pattern and its Spark type. All else is a string.
 _KINDS = {
     "integer": (r"[+-]?\d+", LONG),
@@ -55,29 +53,34 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv_checked(scratch: Scratch, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Read headered CSV from outside and return its well-formed rows and its malformed lines.
 
     A row is well-formed if it has one field per column, each of the declared type, and the first is filled. Empty
-    fields are null. A malformed line comes with its ``file`` and a ``reason``; if only its first field is missing,
-    ``line`` is written anew from the others.
+    fields are null. Blank lines are skipped, and so is the first other line of each file. A malformed line comes
+    unchanged as ``value``, with its ``source_file`` and a ``reason``.
     """
-    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord="_unparsed")
-    rows = reader.csv(path, record(schema, _unparsed=TEXT), header=True, recursiveFileLookup=True)
-    unparsed = F.col("_unparsed").isNotNull()
-    # Spark notices a wrong number of fields only if it parses them all, so the test refers to every column.
-    line = F.coalesce("_unparsed", F.when(F.isnull(schema.names[0]), F.to_csv(F.struct(*schema.names), _DIALECT)))
-    malformed = rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(unparsed, "bad_fields").otherwise("no_id").alias("reason"),
-        line.alias("line"),
+    lines = read_log_files(scratch.spark, path, with_part=True).where(~_is_blank())
+    options = _DIALECT | {"columnNameOfCorruptRecord": "_unparsed"}
+    fields = F.from_csv("value", record(schema, _unparsed=TEXT).simpleString(), options)
+    reason = F.when(F.isnotnull("fields._unparsed"), "bad_fields").when(F.isnull(f"fields.{schema.names[0]}"), "no_id")
+    judged = lines.withColumn("fields", fields).select(
+        "source_file",
+        F.struct("part", "line_id").alias("position"),
+        "fields",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
-    return rows.where(line.isNull()).drop("_unparsed"), malformed.where(F.col("line").isNotNull())
+    judged = scratch.store(judged)
+    headers = scratch.store(judged.groupBy("source_file").agg(F.min("position").alias("position")))
+    body = judged.join(headers, "position", "left_anti")
+    rows = body.where(F.isnull("reason")).select("fields.*").drop("_unparsed")
+    return rows, body.where(F.isnotnull("reason")).select("source_file", "value", "reason")
 
 
 def read_csv_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Every non-blank line, headers included, as text columns ``_c0`` and on, cut or padded to ``width``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(~_is_blank())
+    lines = read_log_files(spark, path).where(~_is_blank())
     columns = ", ".join(f"_c{position} string" for position in range(width))
     return lines.select(F.from_csv("value", columns, _DIALECT).alias("fields")).select("fields.*")
 
@@ -117,22 +120,5 @@ def _narrowest_kind(text: Column) -> Column:
     )
 
 
-def write_csv_lines(lines: DataFrame, path: str) -> None:
-    """Lay a table of CSV lines (``line_id``, ``file_name``, ``value``) out as headered files.
-
-    A long file is cut into parts so that it needs no single writer. Each part starts with the file's header, its
-    first non-blank line.
-    """
-    lines = lines.where(~_is_blank())
-    part = F.pmod(F.floor(F.col("line_id") / _LINE_IDS_PER_RUN), F.lit(_PARTS_PER_FILE))
-    files = lines.groupBy("file_name").agg(
-        F.min(F.struct("line_id", "value")).alias("header"), F.collect_set(part).alias("parts")
-    )
-    headers = files.select("file_name", "header.*", F.explode("parts").alias("part")).where(F.col("part") != part)
-    parts = lines.withColumn("part", part).unionByName(headers).repartition("file_name", "part")
-    ordered = parts.sortWithinPartitions("file_name", "part", "line_id").select("file_name", "part", "value")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(path)
-
-
 def _is_blank() -> Column:
     return F.trim("value") == ""

@@ -33,9 +33,9 @@ class Folder:
         """Whether a file or folder of that name lies in the folder."""
         return self._system.exists(self._at(name))
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in the folder that start with ``prefix``."""
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._at()))
+    def names(self, prefix: str = "", within: str = "") -> list[str]:
+        """The sorted names in the folder, or in a subfolder, that start with ``prefix``."""
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._at(within)))
         return sorted(name for name in names if name.startswith(prefix))
 
     def last_name(self, pattern: str) -> str | None:

@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 
 from logstrata.sources.csv import read_csv
 from logstrata.sources.text import read_log_files
+from logstrata.sources.versioned import VersionedTable
 
-FORMATS = ("parquet", "csv", "text", "table")
+FORMATS = ("parquet", "csv", "text", "versioned", "table")
 
 
 @dataclass(frozen=True)
 class Source:
-    """A folder of Parquet, headered CSV or log text, or the name of a catalog table."""
+    """A folder of Parquet, headered CSV or log text, a versioned table, or the name of a catalog table."""
 
     location: str
     format: str = "parquet"
@@ -28,6 +29,8 @@ class Source:
                 return read_csv(spark, self.location, schema)
             case "text":
                 return read_log_files(spark, self.location).select(*schema.names)
+            case "versioned":
+                return VersionedTable.open(spark, self.location).read().select(*schema.names)
             case "table":
                 return spark.table(self.location).select(*schema.names).to(schema)
         raise ValueError(f"unknown format {self.format!r}, expected one of {FORMATS}")

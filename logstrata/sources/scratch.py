@@ -37,7 +37,7 @@ class Scratch:
     """Intermediate tables of one step, removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "logstrata-scratch")
         self._numbers = count()
 
@@ -51,7 +51,11 @@ class Scratch:
         """Compute ``rows`` once and return the stored copy."""
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def size(self) -> int:
+        """The bytes stored so far."""
+        return self._folder.size()
 
     def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``store``, and take aggregates of the rows while they are written."""

@@ -14,13 +14,17 @@ from logstrata.sources.files import Folder
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+def read_log_files(spark: SparkSession, path: str, with_part: bool = False) -> DataFrame:
     """``line_id``, ``source_file`` and ``value`` of each line under ``path``; compressed files are unpacked.
 
-    Ids are unique and rise within a file. They are not consecutive, and depend on how Spark splits the files.
+    Ids are unique and rise within a file. They are not consecutive, and depend on how Spark splits the files. In a
+    file that is stored in parts they rise within each part, and ``with_part`` adds the number of the ``part``.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), _source_file(spark, path), "value")
+    part = F.coalesce(first_match("_metadata.file_name", r"^part-(\d+)").try_cast("int"), F.lit(0))
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"), _source_file(spark, path), "value", part.alias("part")
+    )
+    return lines if with_part else lines.drop("part")
 
 
 def watch_log_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

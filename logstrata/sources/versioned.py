@@ -147,7 +147,7 @@ class VersionedTable:
         stored = {
             f"{data}/{folder}"
             for data in self._root.names("data-")
-            for folder in Folder(self.spark, f"{self.path}/{data}").names(f"{self.partitioning.name}=")
+            for folder in self._root.names(f"{self.partitioning.name}=", within=data)
         }
         return [f"{self.path}/{folder}" for folder in sorted(stored.difference(self.folders_of()))]
 

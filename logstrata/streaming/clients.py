@@ -59,9 +59,9 @@ class LiveHostState(TableJob):
     The table is divided into hash buckets of hosts, and a batch rewrites the buckets of the hosts that it holds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, labels: DataFrame, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, labels: DataFrame | None = None, buckets: int = 16):
         super().__init__(spark, root)
-        self._labels = labels.select("host", "is_bot")
+        self._labels = labels
         schema = record(record(host=TEXT, requests=LONG, first_seen=TIME), _LATEST_REQUEST, is_bot=FLAG)
         self.hosts = VersionedTable(spark, f"{root}/hosts", schema, by_hash("host", buckets))
 
@@ -80,7 +80,12 @@ class LiveHostState(TableJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
             states = stage(scratch, _combine_states(rows), self.hosts)
-            fold_in(self.hosts, states, lambda both: _combine_states(both).join(self._labels, "host", "left"), batch)
+            fold_in(self.hosts, states, lambda both: self._labelled(_combine_states(both)), batch)
+
+    def _labelled(self, hosts: DataFrame) -> DataFrame:
+        if self._labels is None:
+            return hosts.withColumn("is_bot", F.lit(None).cast(FLAG))
+        return hosts.join(self._labels.select("host", "is_bot"), "host", "left")
 
     def result(self) -> DataFrame:
         return self.hosts.read().drop("last_row_id")
