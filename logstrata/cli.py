@@ -27,20 +27,19 @@ from logstrata.streaming.feeds import kafka_feed, watch_parquet
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
 from logstrata.streaming.layers import FeedIngest, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
 
-# Each streaming job with the schema of its input; none stands for log text.
 _STREAMS = {
-    "log-files": (LogFileIngest, None),
-    "ingest": (FeedIngest, schemas.FEED),
-    "to-warehouse": (FeedToWarehouse, schemas.FEED),
-    "hourly-totals": (LiveHourlyTotals, schemas.FEED),
-    "closed-hours": (ClosedHours, schemas.FEED),
-    "late-messages": (LateMessageRouter, schemas.FEED),
-    "cleansed": (LiveCleansedLayer, schemas.RAW),
-    "hourly-per-host": (LiveHourlyPerHost, schemas.CLEANSED),
-    "sessions": (LiveSessions, schemas.CLEANSED),
-    "host-state": (LiveHostState, schemas.CLEANSED),
-    "error-alerts": (ErrorAlerts, schemas.CLEANSED),
-    "retries": (RetryMatches, schemas.CLEANSED),
+    "log-files": LogFileIngest,
+    "ingest": FeedIngest,
+    "to-warehouse": FeedToWarehouse,
+    "hourly-totals": LiveHourlyTotals,
+    "closed-hours": ClosedHours,
+    "late-messages": LateMessageRouter,
+    "cleansed": LiveCleansedLayer,
+    "hourly-per-host": LiveHourlyPerHost,
+    "sessions": LiveSessions,
+    "host-state": LiveHostState,
+    "error-alerts": ErrorAlerts,
+    "retries": RetryMatches,
 }
 
 _WRITERS = {"parquet": write_parquet, "csv": write_csv, "single-csv": write_single_csv}
@@ -109,7 +108,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Reduce the old days of a versioned layer to hourly totals."""
-    archive = VersionedTable(spark, args.archive, schemas.HOURLY_TOTALS)
+    archive = maintenance.open_archive(spark, args.archive)
     maintenance.expire_days(VersionedTable.open(spark, args.table), archive, args.keep_days)
 
 
@@ -121,21 +120,23 @@ def _list_unused(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on a landing folder or a Kafka topic."""
-    job_class, schema = _STREAMS[args.job]
+    job_class = _STREAMS[args.job]
+    schema = job_class.input_schema
     settings = {}
     if job_class is FeedToWarehouse:
         settings["warehouse"] = configured_warehouse(spark, default_folder=f"{args.output}/warehouse")
     if job_class is LiveHostState and args.labels:
         settings["labels"] = Source(args.labels).read(spark, schemas.HOST_LABELS)
 
-    if args.kafka and schema != schemas.FEED:
+    if args.kafka and any(field not in schemas.FEED for field in schema):
         raise ValueError(f"{args.job} does not read a broker feed")
     if args.kafka:
-        stream = kafka_feed(spark, args.kafka, args.input)
-    elif schema:
-        stream = watch_parquet(spark, args.input, schema, args.files_per_batch)
-    else:
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        stream = kafka_feed(spark, args.kafka, args.input, **options).select(*schema.names)
+    elif job_class is LogFileIngest:
         stream = watch_log_files(spark, args.input, args.files_per_batch)
+    else:
+        stream = watch_parquet(spark, args.input, schema, args.files_per_batch)
     job_class(spark, args.output, **settings).start(stream, args.every).awaitTermination()
 
 
@@ -198,6 +199,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("input", help="the landing folder, or the topic")
     stream.add_argument("output")
     stream.add_argument("--kafka", metavar="SERVERS", help="read INPUT as a topic on these brokers")
+    stream.add_argument("--kafka-option", metavar="NAME=VALUE", action="append", default=[], help="for the connector")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or the like")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--labels", help="a Parquet table of host labels, for host-state")

@@ -3,11 +3,9 @@
 import json
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.functions.clock import HOUR, slot_of
@@ -58,7 +56,7 @@ def behaviour_features(requests: DataFrame) -> DataFrame:
     )
 
 
-def train_bot_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
+def train_bot_model(features: DataFrame, labels: DataFrame) -> LogisticRegressionModel:
     """Fit the model to the decided labels that are not held out. Both classes get the same total weight."""
     examples = features.join(labels.where("NOT holdout AND is_bot IS NOT NULL"), "host")
     bots, people = examples.agg(F.count_if("is_bot"), F.count_if(~F.col("is_bot"))).first()
@@ -66,18 +64,15 @@ def train_bot_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
     examples = examples.withColumns({"label": F.col("is_bot").cast("double"), "weight": weight})
     # A weak prior for each class keeps the fit defined while the labels cover one class or none.
     prior = features.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.01D AS weight")
-    stages = [
-        VectorAssembler(inputCols=features.drop("host").columns, outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5, family="binomial"),
-    ]
-    return Pipeline(stages=stages).fit(union_all(examples, prior).fillna(0.0))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5, family="binomial")
+    return regression.fit(union_all(examples, prior).fillna(0.0).select("label", "weight", _vector_of(features)))
 
 
 def score_hosts(features: DataFrame, model_path: str) -> DataFrame:
     """Each host's ``bot_score`` between 0 and 1 under a saved model, and ``predicted_bot`` from 0.5 up."""
     score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    scored = PipelineModel.load(model_path).transform(features).select("host", score.alias("bot_score"))
-    return scored.withColumn("predicted_bot", F.col("bot_score") >= 0.5)
+    scored = LogisticRegressionModel.load(model_path).transform(features.select("host", _vector_of(features)))
+    return scored.select("host", score.alias("bot_score")).withColumn("predicted_bot", F.col("bot_score") >= 0.5)
 
 
 def holdout_quality(scores: DataFrame, labels: DataFrame) -> dict[str, float | None]:
@@ -93,3 +88,7 @@ def holdout_quality(scores: DataFrame, labels: DataFrame) -> dict[str, float | N
         ((bot_recall + person_recall) / 2).alias("balanced_accuracy"),
     )
     return quality.first().asDict()
+
+
+def _vector_of(features: DataFrame) -> Column:
+    return array_to_vector(F.array(*features.drop("host").columns)).alias("features")

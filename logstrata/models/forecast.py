@@ -60,5 +60,5 @@ def forecast_errors(tested: DataFrame) -> dict[str, float | None]:
 def _week(series: DataFrame, ahead: int) -> DataFrame:
     """The hours of the week that ends ``ahead`` weeks after the series."""
     last = F.max(slot_of(HOUR, "hour_start")) + ahead * HOURS_PER_WEEK
-    hours = series.agg(F.sequence(last - HOURS_PER_WEEK + 1, last).alias("hours")).select(F.explode("hours").alias("hour"))
-    return hours.select(slot_start(HOUR, "hour").alias("hour_start"))
+    hours = series.agg(F.sequence(last - HOURS_PER_WEEK + 1, last).alias("hours"))
+    return hours.select(F.explode("hours").alias("hour")).select(slot_start(HOUR, "hour").alias("hour_start"))

@@ -56,10 +56,12 @@ def learn_path_templates(
 def _with_family(paths: DataFrame, few: int, section_share: float) -> DataFrame:
     """Add ``depth`` and ``section``, which is the first segment or its placeholder."""
     paths = paths.withColumns({"first": F.coalesce(F.get("segments", 0), F.lit("")), "depth": F.size("segments")})
-    firsts = paths.groupBy("first").agg(*sums("requests"), (F.bool_or("served") | (F.count("*") > few)).alias("is_real"))
+    is_real = F.bool_or("served") | (F.count("*") > few)
+    firsts = paths.groupBy("first").agg(*sums("requests"), is_real.alias("is_real"))
     busy = F.col("requests") >= section_share * paths.agg(F.sum("requests")).scalar()
     sections = materialize(firsts.where(busy & F.col("is_real")).select("first", F.col("first").alias("section")))
-    return paths.join(sections, "first", "left").withColumn("section", F.coalesce("section", _placeholder(F.col("first"))))
+    section = F.coalesce("section", _placeholder(F.col("first")))
+    return paths.join(sections, "first", "left").withColumn("section", section)
 
 
 def _literal_segments(paths: DataFrame, few: int, shared_by: float) -> DataFrame:

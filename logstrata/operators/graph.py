@@ -21,7 +21,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     with Scratch(links.sparkSession) as scratch:
         links = scratch.store(links)
-        ends = union_all(links.select(F.col("source").alias("node"), "weight"), links.select(F.col("target").alias("node")))
+        ends = union_all(links.selectExpr("source AS node", "weight"), links.selectExpr("target AS node"))
         nodes, size = scratch.store_counted(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
         shares = links.withColumnRenamed("source", "node").join(nodes, "node")
         shares = scratch.store(shares.select("node", "target", (F.col("weight") / F.col("outgoing")).alias("share")))

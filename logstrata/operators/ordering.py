@@ -48,18 +48,20 @@ def with_previous(rows: DataFrame, order: Sequence[ColumnOrName], value: Column,
 def carry_forward(rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
     """Add column ``name``: the last non-null ``value`` at or before each row, however far back it lies."""
     blocks = _sorted_blocks(rows, order)
-    last_filled = blocks.groupBy("_block").agg(F.max(F.when(value.isNotNull(), F.col("_slot"))))
+    last_filled = dict(blocks.groupBy("_block").agg(F.max(F.when(value.isNotNull(), F.col("_slot")))).collect())
     slots, receivers, carried = [], [], None
-    for block, slot in sorted(last_filled.collect()):
+    for block, slot in sorted(last_filled.items()):
         if carried is not None:
             slots.append(carried)
             receivers.append(block)
         carried = carried if slot is None else slot
 
     # Each block gets a copy of the last filled row before it, so there is at most one handover per block.
-    pairs = F.arrays_zip(_long_array(slots).alias("_slot"), _long_array(receivers).alias("_window"))
+    pairs = F.arrays_zip(_long_array(slots).alias("_slot"), _long_array(receivers).cast("array<int>").alias("_window"))
     handovers = F.broadcast(rows.sparkSession.range(1).select(F.inline(pairs)))
     spread = blocks.withColumn("_window", F.col("_block")).unionByName(blocks.join(handovers, "_slot"))
+    # Hashing so few keys would give some tasks several blocks and others none.
+    spread = spread.repartitionById(max(last_filled, default=0) + 1, "_window")
     so_far = Window.partitionBy("_window").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = spread.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
     return filled.where(F.col("_window") == F.col("_block")).select(*rows.columns, name)

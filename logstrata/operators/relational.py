@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.measures import sums
-from logstrata.functions.text import ColumnOrName
+from logstrata.functions.text import ColumnOrName, as_column
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -45,14 +45,32 @@ def with_share(rows: DataFrame, measure: str, group: str, name: str) -> DataFram
     return rows.join(totals, group).select(*rows.columns, F.try_divide(measure, "_total").alias(name))
 
 
+def slices_along(rows: DataFrame, column: ColumnOrName, count: int) -> list[DataFrame]:
+    """Divide all rows into ``count`` ranges of a filled whole-number column, of about equal size and ascending."""
+    fractions = [part / count for part in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(column, fractions, 100)).first()[0] or [0] * count
+    slices, rest = [], rows
+    for end in ends[:-1]:
+        slices.append(rest.where(as_column(column) <= end))
+        rest = rows.where(as_column(column) > end)
+    return [*slices, rest]
+
+
+def join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the columns ``key`` with nulls equal, and keep only those of ``rows``."""
+    renamed = {name: f"_other_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, nulls equal."""
-    return _join_on_key(rows, others, key, "left_semi")
+    return join_on_key(rows, others, key, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, nulls equal."""
-    return _join_on_key(rows, others, key, "left_anti")
+    return join_on_key(rows, others, key, "left_anti")
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,9 +79,3 @@ def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFram
     The history is first narrowed to the batch's keys, so it is not shuffled if the batch is small enough to broadcast.
     """
     return not_matching(batch, matching(history.select(*key), batch, key), key)
-
-
-def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
-    same_key: list[Column] = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(keys, same_key, how)

@@ -60,22 +60,19 @@ def join_nearest(rows: DataFrame, events: DataFrame, key: Sequence[str], within:
     highest in those columns wins. With ``later`` the search runs forward in time, and the lowest wins.
     """
     closest, direction = (F.min, -1) if later else (F.max, 1)
+    width, second = max(DAY, within), F.col("second")
+    home = F.floor(second / width)
+    # Each stretch of ``width`` seconds is a window of its own. An event also appears in the next one that it reaches.
+    reached = F.explode(F.sequence(home, F.floor((second + direction * within) / width)))
     details = [name for name in events.columns if name not in (*key, "second")]
-    events = events.select(*key, "second", F.struct("second", *details).alias("nearest"))
-    moments = rows.select(*key, "second").unionByName(events, allowMissingColumns=True)
-    moments = moments.groupBy(*key, "second").agg(
+    offers = events.select(*key, "second", reached.alias("_slice"), F.struct("second", *details).alias("nearest"))
+    moments = rows.select(*key, "second", home.alias("_slice")).unionByName(offers, allowMissingColumns=True)
+    moments = moments.groupBy("second", *key, "_slice").agg(
         closest("nearest").alias("nearest"), F.bool_or(F.isnull("nearest")).alias("_asked")
     )
 
-    # Each day is a window of its own. Its closest event is copied to the other days that it can reach.
-    second = F.col("second")
-    moments = moments.withColumn("_day", F.floor(second / DAY))
-    edges = moments.groupBy(*key, "_day").agg(closest("nearest").alias("nearest"), F.lit(False).alias("_asked"))
-    edges = edges.withColumn("second", F.col("nearest.second"))
-    reached = F.array_remove(F.sequence("_day", F.floor((second + direction * within) / DAY)), F.col("_day"))
-    spread = moments.unionByName(edges.withColumn("_day", F.explode(reached)))
-
-    passed = Window.partitionBy(*key, "_day").orderBy(second * direction).rowsBetween(Window.unboundedPreceding, -1)
-    found = spread.withColumn("nearest", F.last("nearest", ignorenulls=True).over(passed))
+    in_order = Window.partitionBy(*key, "_slice").orderBy(second * direction)
+    passed = F.last("nearest", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    found = moments.withColumn("nearest", passed)
     answers = found.where(F.col("_asked") & (F.abs(second - F.col("nearest.second")) <= within))
     return rows.join(answers.select(*key, "second", "nearest"), [*key, "second"], "left")

@@ -5,7 +5,7 @@ ascending order. A job that updates several tables can therefore simply repeat a
 has it already passes it over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence, Set
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +14,36 @@ from pyspark.sql import functions as F
 from logstrata.functions.measures import sums
 from logstrata.operators.relational import not_matching, unseen
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable
+from logstrata.sources.versioned import VersionedTable, partition_of
+
+# A partition that batches have appended this many folders to is merged into one along with the next batch.
+MAX_FOLDERS = 100
+
+# Replaced files stay for this many batches, so that readers which opened the table before can finish.
+KEPT_VERSIONS = 10
 
 
 class Staged(NamedTuple):
     """Stored rows, and the partitions of a table in which they belong."""
 
     rows: DataFrame
-    partitions: set[str]
+    partitions: Set[str]
+
+
+class Change(NamedTuple):
+    """What a batch did to a table: the folders that it ``added``, and the partitions that it ``replaced`` by them."""
+
+    added: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+
+    @property
+    def partitions(self) -> set[str]:
+        """All partitions that differ from before."""
+        return {*map(partition_of, self.added), *self.replaced}
 
 
 def stage(scratch: Scratch, rows: DataFrame, table: VersionedTable) -> Staged:
-    """Store rows that are bound for ``table``, and learn on the way which of its partitions they touch."""
+    """Store rows that are bound for ``table``, and learn on the way which partitions they touch: one per day."""
     stored, measured = scratch.store_measured(rows, F.collect_set(table.partitioning.of_row()).alias("partitions"))
     return Staged(stored, set(measured["partitions"]))
 
@@ -35,50 +53,66 @@ def is_applied(table: VersionedTable, batch: int) -> bool:
     return "batch" in table.notes and table.notes["batch"] >= batch
 
 
+def change_by(table: VersionedTable, batch: int) -> Change:
+    """What this batch did to the table, if it is the table's latest. The answer outlasts a restart."""
+    return Change(*table.notes["change"]) if table.notes.get("batch") == batch else Change()
+
+
 def write_once(
-    table: VersionedTable, rows: DataFrame, batch: int, replacing: set[str] = frozenset(), **notes: Any
+    table: VersionedTable, rows: DataFrame, batch: int, replacing: Set[str] = frozenset(), **notes: Any
 ) -> None:
-    """Add rows, in place of the partitions ``replacing``, unless the table has this batch already."""
-    if not is_applied(table, batch):
-        table.write(rows, replacing, {"batch": batch, **notes})
+    """Add rows, in place of the partitions ``replacing``, unless the table has this batch already.
+
+    A table that takes batches for months thereby piles up neither small folders nor replaced ones.
+    """
+    if is_applied(table, batch):
+        return
+    crowded = {partition for partition, folders in table.folders.items() if len(folders) >= MAX_FOLDERS} - replacing
+    if crowded:
+        rows = table.read(crowded).unionByName(rows.select(*table.schema.names))
+    change = Change(table.stage(table.arranged(rows)), sorted(crowded | replacing))
+    table.commit(change.added, change.replaced, {"batch": batch, "change": change, **notes})
+    table.sweep(KEPT_VERSIONS)
 
 
 def record_new(
     ledger: VersionedTable, staged: Staged, key: Sequence[str], batch: int, among: Column | None = None
 ) -> None:
-    """Append one row for each key that the ledger lacks, with the number of the ``batch`` that brought it.
+    """Append the rows whose key the ledger lacks, with the number of the ``batch`` that brought them.
 
-    Equal keys must fall into the same partition. Only the key columns of the touched partitions are read, and of
-    those only the rows that meet ``among``.
+    No key may repeat among the rows, and a key must always fall into the same partition. Only the key columns of the
+    touched partitions are read, and of those only the rows that meet ``among``.
     """
-    if not is_applied(ledger, batch):
-        history = ledger.read(staged.partitions)
-        fresh = unseen(staged.rows.dropDuplicates(list(key)), history if among is None else history.where(among), key)
-        write_once(ledger, fresh.withColumn("batch", F.lit(batch).cast("long")), batch)
+    if is_applied(ledger, batch):
+        return
+    history = ledger.read(staged.partitions)
+    fresh = unseen(staged.rows, history if among is None else history.where(among), key)
+    write_once(ledger, fresh.withColumn("batch", F.lit(batch).cast("long")), batch)
 
 
-def recorded_in(ledger: VersionedTable, partitions: set[str], batch: int) -> DataFrame:
+def recorded_in(ledger: VersionedTable, partitions: Set[str], batch: int) -> DataFrame:
     """The rows that ``record_new`` appended for a batch; the same again when the batch is repeated."""
     return ledger.read(partitions).where(F.col("batch") == batch)
 
 
-def fold_in(table: VersionedTable, staged: Staged, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
-    """Replace the touched partitions with what ``combine`` makes of their rows and the new ones together."""
-    if not is_applied(table, batch):
-        together = table.read(staged.partitions).unionByName(staged.rows, allowMissingColumns=True)
-        write_once(table, combine(together), batch, replacing=staged.partitions)
-
-
 def add_counts(table: VersionedTable, staged: Staged, key: Sequence[str], batch: int) -> None:
-    """Add partial counts to those of the same key, and insert the keys that are new."""
-    counts = [name for name in table.schema.names if name not in key]
-    fold_in(table, staged, lambda rows: rows.groupBy(*key).agg(*sums(*counts)), batch)
+    """Add a batch's counts, one row per key, to the stored ones, and insert the keys that are new."""
+    if is_applied(table, batch):
+        return
+    counts, overlap = staged.rows, table.partitions & staged.partitions
+    if overlap:
+        measures = [name for name in table.schema.names if name not in key]
+        counts = table.read(overlap).unionByName(counts).groupBy(*key).agg(*sums(*measures))
+    write_once(table, counts, batch, replacing=overlap)
 
 
-def swap_rows(
-    table: VersionedTable, old: Staged, new: DataFrame, key: Sequence[str], batch: int, **notes: Any
-) -> None:
+def swap_rows(table: VersionedTable, old: Staged, new: DataFrame, key: Sequence[str], batch: int) -> None:
     """Take out the rows with the keys of ``old`` and put ``new`` in. Only partitions that lose a row are rewritten."""
-    if old.partitions:
-        new = not_matching(table.read(old.partitions), old.rows, key).unionByName(new.select(*table.schema.names))
-    write_once(table, new, batch, replacing=old.partitions, **notes)
+    write_once(table, swapped(table, old, new, key), batch, replacing=old.partitions)
+
+
+def swapped(table: VersionedTable, old: Staged, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of the partitions of ``old`` without those that have its keys, followed by ``new``."""
+    if not old.partitions:
+        return new
+    return not_matching(table.read(old.partitions), old.rows, key).unionByName(new.select(*table.schema.names))

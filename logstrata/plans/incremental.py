@@ -4,9 +4,9 @@ Duplicates share their timestamp, so they fall on the same day. All tables here
 compared only with the days that it touches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,13 +14,26 @@ from logstrata.functions.clock import day_of, parse_log_time
 from logstrata.functions.measures import row_count
 from logstrata.operators.cleanse import assign_row_id, dedup_requests, empty_fields_to_null, fill_missing, refine
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
-from logstrata.operators.relational import keep_lowest, matching, side_by_side, unseen
-from logstrata.plans.batches import Staged, add_counts, is_applied, record_new, recorded_in, stage, swap_rows, write_once
+from logstrata.operators.relational import join_on_key, side_by_side, unseen
+from logstrata.plans.batches import (
+    Change,
+    Staged,
+    add_counts,
+    change_by,
+    is_applied,
+    record_new,
+    recorded_in,
+    stage,
+    swap_rows,
+    swapped,
+    write_once,
+)
 from logstrata.schemas import (
     HOURLY_PER_HOST,
     HOURLY_TOTALS,
     LINE_FIELDS,
     LONG,
+    MISSING,
     PER_HOST_TABLE,
     REQUEST_ID,
     REQUEST_KEY,
@@ -39,75 +52,89 @@ FIRST_LOAD = -(2**32)
 
 _ROW_ID = record(row_id=LONG)
 
+# The duplicate key in cleansed columns. The time leads, because joins sort fastest on it.
+_KEY = ("timestamp", "host", "method", "raw_key")
+
 
 class CleansedLayer:
     """A stored cleansed layer that takes raw rows in any order and always equals a full rebuild.
 
-    Beside the cleansed columns it keeps ``request_key``, the duplicate key as raw text, because cleansing maps
-    different keys to the same values. ``outcome`` tells how a row relates to the first load: ``kept`` from it,
-    ``updated`` in place of one of its rows, or ``inserted``.
+    Duplicates are judged on raw text, and cleansing maps a few different texts to the same value: all impossible
+    times, for one. Such rows keep their ``raw_key``; in all others that column is empty. ``outcome`` tells how a row
+    relates to the first load: ``kept`` from it, ``updated`` in place of one of its rows, or ``inserted``.
 
     ``identity`` names the columns that identify a raw row. Among duplicates, the lowest in them wins.
     """
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType = _ROW_ID):
-        schema = record(identity, TYPED_FIELDS, outcome=TEXT, request_key=REQUEST_ID)
+        schema = record(identity, TYPED_FIELDS, outcome=TEXT, raw_key=TEXT)
         self.table = VersionedTable(spark, path, schema, by_day())
         self._rank = identity.names
 
-    def read(self, days: set[str] | None = None) -> DataFrame:
+    def read(self, days: Set[str] | None = None) -> DataFrame:
         """The cleansed rows of some days, or of all, with their ``outcome``."""
-        return self.table.read(days).drop("request_key")
+        return self.table.read(days).drop("raw_key")
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the first load, unless the layer has been started already."""
         write_once(self.table, self._cleanse(raw, "kept"), FIRST_LOAD)
 
-    def merge(self, raw: DataFrame, batch: int) -> set[str]:
-        """Apply one batch and return the days that it changed.
+    def merge(self, raw: DataFrame, batch: int) -> Change:
+        """Apply one batch and return what it changed.
 
         New requests are appended. A day is rewritten only if one of its rows loses to a duplicate in the batch.
         """
-        table = self.table
-        if is_applied(table, batch):
-            return set(table.notes["changed_days"]) if table.notes["batch"] == batch else set()
-        with Scratch(table.spark) as scratch:
-            arrivals = stage(scratch, self._cleanse(raw, "inserted"), table)
-            day = table.partitioning.of_row()
-            winners, days = scratch.store_measured(
-                self._winners(arrivals),
-                F.collect_set(day).alias("changed"),
-                F.collect_set(F.when(F.col("displaces"), day)).alias("rewritten"),
-            )
-            losers = Staged(winners.where("displaces"), set(days["rewritten"]))
-            swap_rows(table, losers, winners, ["request_key"], batch, changed_days=sorted(days["changed"]))
-        return set(days["changed"])
-
-    def rebuild_days(self, raw: DataFrame) -> set[str]:
+        if not is_applied(self.table, batch):
+            with Scratch(self.table.spark) as scratch:
+                arrivals = stage(scratch, self._cleanse(raw, "inserted"), self.table)
+                winners, displaced = self._contest(scratch, arrivals)
+                swap_rows(self.table, displaced, winners, _KEY, batch)
+        return change_by(self.table, batch)
+
+    def rebuild_days(self, raw: DataFrame) -> Set[str]:
         """Write each day that ``raw`` touches anew, as one folder, from its stored and new rows; return those days."""
-        table = self.table
-        with Scratch(table.spark) as scratch:
-            arrivals = stage(scratch, self._cleanse(raw, "inserted"), table)
-            together = table.read(arrivals.partitions).unionByName(self._winners(arrivals).drop("displaces"))
-            table.write(keep_lowest(together, ["request_key"], self._rank), replacing=arrivals.partitions)
+        with Scratch(self.table.spark) as scratch:
+            arrivals = stage(scratch, self._cleanse(raw, "inserted"), self.table)
+            winners, displaced = self._contest(scratch, arrivals)
+            days = swapped(self.table, Staged(displaced.rows, arrivals.partitions), winners, _KEY)
+            self.table.write(days, replacing=arrivals.partitions)
         return arrivals.partitions
 
     def _cleanse(self, raw: DataFrame, outcome: str) -> DataFrame:
         distinct = dedup_requests(assign_row_id(raw).select(*self._rank, *LINE_FIELDS.names), rank=self._rank)
-        return refine(distinct.withColumns({"outcome": F.lit(outcome), "request_key": F.struct(*REQUEST_KEY)}))
+        cleansed = refine(distinct.withColumn("raw", F.struct(*REQUEST_KEY)))
+        raw_key = F.when(_is_key_blurred(), F.to_json("raw")).otherwise("")
+        return cleansed.withColumns({"outcome": F.lit(outcome), "raw_key": raw_key}).drop("raw")
 
-    def _winners(self, arrivals: Staged) -> DataFrame:
-        """The arrivals that are new or outrank their stored duplicate, and whether each ``displaces`` one."""
-        stored = matching(self.table.read(arrivals.partitions), arrivals.rows, ["request_key"])
-        rivals = stored.select(
-            "request_key", F.struct(*self._rank).alias("rival"), (F.col("outcome") != "inserted").alias("in_first_load")
+    def _contest(self, scratch: Scratch, arrivals: Staged) -> tuple[DataFrame, Staged]:
+        """The arrivals that are new or outrank their stored duplicate, and the keys of the rows that they displace.
+
+        Only keys and ranks take part in the join with the stored days. Its result, the keys that both sides have, is
+        stored, so that Spark knows its size and can apply it to the full rows without shuffling them.
+        """
+        if not arrivals.partitions & self.table.partitions:
+            return arrivals.rows, Staged(arrivals.rows.limit(0), set())
+        rank, is_displaced = F.struct(*self._rank), F.col("is_displaced")
+        stored = self.table.read(arrivals.partitions).select(*_KEY, "outcome", rank.alias("holder"))
+        contested = join_on_key(stored, arrivals.rows.select(*_KEY, rank.alias("rival")), _KEY).select(
+            *_KEY,
+            self.table.partitioning.of_row().alias("day"),
+            (F.col("rival") < F.col("holder")).alias("is_displaced"),
+            (F.col("outcome") != "inserted").alias("in_first_load"),
         )
-        contested = arrivals.rows.join(rivals, "request_key", "left")
-        winners = contested.where(F.isnull("rival") | (F.struct(*self._rank) < F.col("rival")))
-        outcome = F.when(F.col("in_first_load"), "updated").otherwise("inserted")
-        return winners.withColumn("outcome", outcome).select(
-            *self.table.schema.names, F.isnotnull("rival").alias("displaces")
+        contested, found = scratch.store_measured(
+            contested, F.collect_set(F.when(is_displaced, F.col("day"))).alias("days")
         )
+        winners = join_on_key(arrivals.rows, contested, _KEY, "left").where(is_displaced.isNull() | is_displaced)
+        outcome = F.when(F.col("in_first_load"), "updated").otherwise("inserted")
+        return winners.withColumn("outcome", outcome), Staged(contested.where(is_displaced), set(found["days"]))
+
+
+def _is_key_blurred() -> Column:
+    """The key in struct ``raw`` is not the usual way to spell the row's cleansed host, time and method."""
+    month = F.substring("raw.timestamp", 4, 3)
+    looks_missing = (F.col("raw.host") == MISSING) | (F.col("raw.method") == MISSING)
+    return F.isnull("timestamp") | (month != F.monthname(day_of())) | looks_missing
 
 
 class HourlyCounts:
@@ -118,7 +145,8 @@ class HourlyCounts:
     """
 
     def __init__(self, spark: SparkSession, root: str, with_hosts: bool = True):
-        self._ledger = VersionedTable(spark, f"{root}/counted", record(REQUEST_ID, time=TIME, batch=LONG), by_day("time"))
+        counted = record(REQUEST_ID, time=TIME, batch=LONG)
+        self._ledger = VersionedTable(spark, f"{root}/counted", counted, by_day("time"))
         self.totals = VersionedTable(spark, f"{root}/{TOTALS_TABLE}", HOURLY_TOTALS)
         self.per_host = None
         if with_hosts:
@@ -131,7 +159,7 @@ class HourlyCounts:
         if all(is_applied(table, batch) for table in (self.totals, self.per_host) if table):
             return
         with Scratch(ledger.spark) as scratch:
-            keys = empty_fields_to_null(raw.select(*REQUEST_KEY)).withColumn("time", parse_log_time())
+            keys = empty_fields_to_null(raw.select(*REQUEST_KEY)).distinct().withColumn("time", parse_log_time())
             staged = stage(scratch, keys, ledger)
             record_new(ledger, staged, REQUEST_KEY, batch)
         fresh = recorded_in(ledger, staged.partitions, batch)

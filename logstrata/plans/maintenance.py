@@ -4,7 +4,7 @@ import logging
 from datetime import date, timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.errors import DataCheckError, expect_rows
@@ -12,10 +12,11 @@ from logstrata.functions.clock import day_of, day_of_label, parse_log_time
 from logstrata.functions.measures import METHOD_COLUMNS, row_count, sums
 from logstrata.operators.hourly import hourly_totals
 from logstrata.operators.relational import side_by_side
+from logstrata.schemas import HOURLY_TOTALS, INT, record
 from logstrata.session import concurrently
 from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch, materialize
-from logstrata.sources.versioned import UNDATED, VersionedTable
+from logstrata.sources.versioned import UNDATED, Partitioning, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def compact(table: VersionedTable, order_by: str, target_bytes: int = TARGET_FIL
     root = Folder(table.spark, table.path)
     sizes = {}
     for partition, folders in table.folders.items():
-        size = sum(root.size(folder) for folder in folders)
+        size = table.size_of(folders)
         if sum(root.count(f"{folder}/*.parquet") for folder in folders) > 2 * ceil(size / target_bytes):
             sizes[partition] = size
     if not sizes:
@@ -91,26 +92,38 @@ def _shrinkage(table: VersionedTable, folders: list[str], order_by: str, trial_b
         return scratch.size() / size
 
 
+def open_archive(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that keeps the hourly totals of one layer's expired days, with a partition for each expiry ``run``."""
+    return VersionedTable(spark, path, record(HOURLY_TOTALS, run=INT), Partitioning("expiry", "run"))
+
+
+def archived_totals(archive: VersionedTable) -> DataFrame:
+    """One row per archived hour. Rows that came after their day had expired were archived by a later run."""
+    return archive.read().groupBy("day_hour").agg(*sums("no_of_clients", *METHOD_COLUMNS))
+
+
 def expire_days(curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS) -> set[str]:
     """Keep a layer's latest ``keep_days`` calendar days, reduce older ones to hourly totals, and return those.
 
-    Rows without a time never expire. The archive is written first and notes which folders it has counted, so a run
-    that stops in between counts nothing twice, while rows that arrive later for an expired day are still added.
+    Rows without a time never expire. The archive is written first, and a run counts as done only in the step that
+    removes the days. If it stops in between, the next run has the same number and replaces its totals, so nothing is
+    counted twice, whatever has happened to the layer meanwhile.
     """
+    if keep_days < 1:
+        raise ValueError("keep_days must be at least 1")
     days = curated.partitions - {UNDATED}
     first_kept = str(date.fromisoformat(max(days)) - timedelta(keep_days - 1)) if days else ""
     expired = {day for day in days if day < first_kept}
-    if not expired:
-        return expired
-
-    folders = curated.folders_of(expired)
-    uncounted = sorted(set(folders).difference(archive.notes.get("counted_folders", [])))
-    totals = archive.read().unionByName(hourly_totals(curated.read_folders(uncounted)))
-    totals = totals.groupBy("day_hour").agg(*sums("no_of_clients", *METHOD_COLUMNS))
-    archive.write(totals, replacing=archive.partitions, notes={"counted_folders": folders})
-    curated.commit(replacing=expired)
-    curated.sweep()
-    log.info("archived and removed %d days before %s", len(expired), first_kept)
+    run = curated.notes.get("expiry_runs", 0) + 1
+    layer = Folder(curated.spark, curated.path).uri()
+    if archive.notes.get("layer", layer) != layer:
+        raise ValueError(f"{archive.path} is the archive of {archive.notes['layer']}")
+    if expired or str(run) in archive.partitions:
+        totals = hourly_totals(curated.read(expired)).withColumn("run", F.lit(run))
+        archive.write(totals, replacing=[str(run)], notes={"layer": layer})
+        curated.commit(replacing=expired, notes={"expiry_runs": run})
+        curated.sweep()
+        log.info("archived and removed %d days before %s", len(expired), first_kept)
     return expired
 
 

@@ -3,18 +3,19 @@
 Outputs go to a new location in the shared folder, and to the warehouse that the session's settings name.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logstrata.operators import hourly
 from logstrata.operators.cleanse import cleanse, curate
+from logstrata.operators.relational import slices_along
 from logstrata.plans import incremental, intake, layers, maintenance
 from logstrata.plans.publish import Destination
 from logstrata.schemas import (
     CLEANSED_TABLE,
     CURATED,
     CURATED_TABLE,
-    HOURLY_TOTALS,
     PER_HOST_TABLE,
     PUBLISHED_TABLES,
     RAW,
@@ -22,7 +23,6 @@ from logstrata.schemas import (
     TOTALS_TABLE,
 )
 from logstrata.session import concurrently
-from logstrata.sources.files import Folder
 from logstrata.sources.locations import Source
 from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import count_tables, input_path, load, write_parquet
@@ -130,12 +130,12 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw requests through four loads of small files, compact them, and return the layer."""
     raw, table = load(spark, data_dir, "raw_requests"), VersionedTable(spark, new_location(spark, RAW_TABLE), RAW)
-    loads, cores = 4, spark.sparkContext.defaultParallelism
-    for number in range(loads):
-        rows = raw.where(F.pmod(F.xxhash64("id"), F.lit(loads)) == number)
-        table.commit(table.stage(rows.repartition(cores, "id"), rows_per_file=100_000))
+    loads, cores = slices_along(raw, "id", 4), spark.sparkContext.defaultParallelism
+    rows_per_file = min(100_000, raw.count() // (len(loads) * cores) + 1)
+    for folders in concurrently(spark, *[partial(table.stage, rows, rows_per_file) for rows in loads]):
+        table.commit(folders)
     # A small layer gets smaller files, so that it can still be read by all cores.
-    target_bytes = min(maintenance.TARGET_FILE_BYTES, Folder(spark, table.path).size() // cores + 1)
+    target_bytes = min(maintenance.TARGET_FILE_BYTES, table.size_of(table.folders_of()) // cores + 1)
     maintenance.compact(table, "id", target_bytes)
     return table.read()
 
@@ -144,10 +144,10 @@ def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated layer by day, enforce its retention period, and report what is left of each day."""
     root = new_location(spark, "retention")
     curated = VersionedTable(spark, f"{root}/{CURATED_TABLE}", CURATED, by_day())
-    archive = VersionedTable(spark, f"{root}/archive", HOURLY_TOTALS)
+    archive = maintenance.open_archive(spark, f"{root}/archive")
     curated.write(curate(load(spark, data_dir, "cleansed_requests")))
     maintenance.expire_days(curated, archive)
-    return maintenance.retention_report(curated.read(), archive.read())
+    return maintenance.retention_report(curated.read(), maintenance.archived_totals(archive))
 
 
 def _destination(spark: SparkSession) -> Destination:

@@ -18,6 +18,7 @@ from logstrata.functions.web import (
 )
 from logstrata.operators.relational import top_per_group, with_share
 from logstrata.schemas import MISSING
+from logstrata.sources.scratch import materialize
 
 # For exact percentiles, sizes are grouped into bands; this many of them span a factor of e.
 _BANDS_PER_E = 256
@@ -33,11 +34,13 @@ def top_paths_per_day(requests: DataFrame, count: int = 10) -> DataFrame:
 
 def trending_paths(requests: DataFrame) -> DataFrame:
     """Each path's requests in the seven days up to the latest date, against the seven days before."""
+
     def midnight(days_back: int) -> Column:
         return requests.agg(F.date_sub(day_of(F.max("timestamp")), days_back).cast("timestamp_ntz")).scalar()
 
     time = F.col("timestamp")
-    recent = requests.where(time >= midnight(13)).select(path_of().alias("path"), (time >= midnight(6)).alias("current"))
+    in_either_week, in_this_week = time >= midnight(13), time >= midnight(6)
+    recent = requests.where(in_either_week).select(path_of().alias("path"), in_this_week.alias("current"))
     paths = recent.groupBy("path").agg(
         F.count_if("current").alias("this_week"), F.count_if(~F.col("current")).alias("last_week")
     )
@@ -48,7 +51,7 @@ def trending_paths(requests: DataFrame) -> DataFrame:
 def section_bandwidth(requests: DataFrame) -> DataFrame:
     """The volume that each section of the site serves per day, as a share of the day, and for the month to date."""
     days = requests.where(has_time()).groupBy(day_of().alias("day"), section_of().alias("section"))
-    shared = with_share(days.agg(row_count(), total_kb()), "total_kb", "day", "day_share")
+    shared = with_share(materialize(days.agg(row_count(), total_kb())), "total_kb", "day", "day_share")
     month_to_date = Window.partitionBy("section", F.trunc("day", "month")).orderBy("day")
     return shared.withColumn("month_to_date_kb", F.sum("total_kb").over(month_to_date))
 
@@ -62,7 +65,8 @@ def size_percentiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 9
     size, count = F.col("size"), F.col("count")
     served = requests.where((F.col("status_code") == 200) & size.isNotNull())
     sizes = served.groupBy(section_of().alias("section"), size).agg(row_count("count"))
-    sizes = sizes.withColumn("band", F.floor(F.log1p(size) * _BANDS_PER_E))
+    # A band that cannot be null lets both sides of the join below share one scan and one shuffle.
+    sizes = sizes.withColumn("band", F.coalesce(F.floor(F.log1p(size) * _BANDS_PER_E), F.lit(0)))
 
     section = Window.partitionBy("section")
     bands = sizes.groupBy("section", "band").agg(
@@ -82,7 +86,7 @@ def size_percentiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 9
 
 
 def referer_domains(requests: DataFrame, site: str) -> DataFrame:
-    """Traffic by referring domain. A high share of ``file_requests`` marks a site that only embeds files of ``site``."""
+    """Traffic by referring domain. A high share of ``file_requests`` marks one that only embeds files of ``site``."""
     domain = F.coalesce(referer_domain(), F.lit(MISSING))
     domains = requests.groupBy(domain.alias("domain")).agg(
         (domain == site).alias("own_site"),
@@ -120,6 +124,7 @@ def search_terms(raw: DataFrame, search_path: str = "/search", parameter: str =
 
 def query_parameter_usage(raw: DataFrame) -> DataFrame:
     """For each section and query parameter: how often it is sent and how much its values vary. Nothing is decoded."""
+
     def name_of(piece: Column) -> Column:
         return F.substring_index(piece, "=", 1)
 
@@ -129,7 +134,9 @@ def query_parameter_usage(raw: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("param_name", name_of(F.col("piece")))
     value = F.substr("piece", F.length("param_name") + 2)
     values = pieces.groupBy(*key).agg(
-        row_count("uses"), F.count_distinct(value).alias("distinct_values"), F.max(F.length(value)).alias("longest_value")
+        row_count("uses"),
+        F.count_distinct(value).alias("distinct_values"),
+        F.max(F.length(value)).alias("longest_value"),
     )
     names = F.explode(F.array_distinct(F.transform(query_pieces(), name_of)))
     holders = queries.select("section", names.alias("param_name")).groupBy(*key).agg(row_count())

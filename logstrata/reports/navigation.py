@@ -46,7 +46,9 @@ def referral_chains(requests: DataFrame, site: str, gap: int = SESSION_GAP) -> D
     )
     # Each view is filed twice: under its source as a question, and under its own path as an answer for later views.
     # Questions sort first, so a reload does not answer itself.
-    filed = views.selectExpr("host", "second", "row_id", "stack(2, source, false, path, path, true, null) AS (page, answers, path)")
+    question = F.struct(F.col("source").alias("page"), F.lit(False).alias("answers"), "path")
+    offer = F.struct(F.col("path").alias("page"), F.lit(True).alias("answers"), F.lit(None).alias("path"))
+    filed = views.select("host", "second", "row_id", F.inline(F.array(question, offer)))
     answer = F.when(F.col("answers"), F.struct("host", "page", "second", "row_id"))
     asked = carry_forward(filed, ["host", "page", "second", "row_id", "answers"], answer, "last").where("NOT answers")
     fits = F.expr("last.host = host AND last.page = page") & (F.col("second") - F.col("last.second") <= gap)

@@ -40,6 +40,6 @@ def order_attribution(requests: DataFrame, site: str, within: int = WEEK) -> Dat
     orders = requests.where(is_call("POST", "/order") & is_success()).select("row_id", "host", "timestamp", "second")
     # Most referers are the site's own pages, and a prefix test rules them out more cheaply than the pattern.
     linked = requests.where(~F.col("referer").startswith(f'"https://{site}/'))
-    referrals = linked.select("host", "second", "row_id", referer_domain().alias("domain")).where(F.col("domain") != site)
-    credited = join_nearest(orders, referrals, ["host"], within)
+    referrals = linked.select("host", "second", "row_id", referer_domain().alias("domain"))
+    credited = join_nearest(orders, referrals.where(F.col("domain") != site), ["host"], within)
     return credited.selectExpr("row_id", "host", "timestamp", "nearest.row_id AS referral_row_id", "nearest.domain")

@@ -83,7 +83,8 @@ def feed_delivery_lag(feed: DataFrame) -> DataFrame:
     server's clock runs ahead.
     """
     lag = (F.col("broker_time") - from_epoch_seconds(line_utc_seconds("value"))).cast("decimal(18,6)").cast("double")
-    lags = decode_messages(feed).select(*MESSAGE_KEY, "server_name", day_of("broker_time").alias("day"), lag.alias("lag"))
+    day = day_of("broker_time").alias("day")
+    lags = decode_messages(feed).select(*MESSAGE_KEY, "server_name", day, lag.alias("lag"))
     days = lags.distinct().groupBy("server_name", "day")
     return days.agg(
         F.count("lag").alias("messages"),

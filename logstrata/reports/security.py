@@ -23,7 +23,7 @@ def rate_limit_breaches(requests: DataFrame, limit: int = 30, within: int = MINU
 
 
 def scanner_hosts(requests: DataFrame, missing_paths: int = 10) -> DataFrame:
-    """Days on which a client asked for many different paths that do not exist, and was refused at least half the time."""
+    """Days on which a client asked for many different missing paths, and was refused at least half the time."""
     not_found = F.when(F.col("status_code") == 404, known(path_of()))
     host_days = requests.where(has_host_and_time()).groupBy("host", day_of().alias("day"))
     return host_days.agg(
@@ -35,13 +35,14 @@ def scanner_hosts(requests: DataFrame, missing_paths: int = 10) -> DataFrame:
 
 
 def login_guessing(requests: DataFrame, failures: int = 5, within: int = 10 * MINUTE) -> DataFrame:
-    """Logins that succeed after at least ``failures`` failed ones from the same client in the last ``within`` seconds."""
+    """Logins that succeed after at least ``failures`` failed ones of their client in the last ``within`` seconds."""
     failed = F.col("status_code").isin(401, 403)
     attempts = requests.where(has_host_and_time() & is_call("POST", "/login") & (failed | is_success()))
     attempts = attempts.withColumn("second", epoch_seconds())
     seconds = attempts.groupBy("host", "second").agg(
         F.count_if(failed).alias("failed"), F.min(F.when(failed, F.col("timestamp"))).alias("failed_at")
     )
-    runs = with_trailing(seconds, "host", (-within, -1), {"failures": F.sum("failed"), "first_failure": F.min("failed_at")})
+    run = {"failures": F.sum("failed"), "first_failure": F.min("failed_at")}
+    runs = with_trailing(seconds, "host", (-within, -1), run)
     suspect = attempts.where(is_success()).join(runs.where(F.col("failures") >= failures), ["host", "second"])
     return suspect.select("row_id", "host", "timestamp", "failures", "first_failure")

@@ -59,7 +59,8 @@ SELECT feed_partition, sum(n)::BIGINT AS deliveries, count(*) AS messages, min(f
        max(gap) AS longest_gap, count(*) FILTER (is_null) AS null_messages
 FROM (
     SELECT feed_partition, feed_offset, count(*) AS n, bool_or(value IS NULL) AS is_null,
-           coalesce(feed_offset - 1 - lag(feed_offset) OVER (PARTITION BY feed_partition ORDER BY feed_offset), 0) AS gap
+           coalesce(feed_offset - 1 - lag(feed_offset) OVER (PARTITION BY feed_partition ORDER BY feed_offset), 0)
+               AS gap
     FROM log_feed GROUP BY 1, 2)
 GROUP BY 1"""
 
@@ -331,7 +332,8 @@ parents AS (
     FROM views v JOIN views p ON p.host = v.host AND p.path = v.source AND p.t BETWEEN v.t - 1800 AND v.t
     WHERE p.t < v.t OR p.row_id < v.row_id GROUP BY 1),
 chains AS (
-    SELECT row_id, row_id AS root_row_id, path AS root_path, 0::BIGINT AS hops FROM views ANTI JOIN parents USING (row_id)
+    SELECT row_id, row_id AS root_row_id, path AS root_path, 0::BIGINT AS hops
+    FROM views ANTI JOIN parents USING (row_id)
     UNION ALL
     SELECT parents.row_id, root_row_id, root_path, hops + 1 FROM chains JOIN parents ON parent = chains.row_id)
 SELECT * FROM chains"""

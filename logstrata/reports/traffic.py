@@ -68,7 +68,8 @@ def hourly_status_classes(requests: DataFrame) -> DataFrame:
     """For each hour and method: responses by status class, and the share of server errors."""
     status = F.col("status_code")
     classes = {f"no_{digit}xx": status.between(digit * 100, digit * 100 + 99) for digit in range(2, 6)}
-    hours = by_hour(requests, ["method"], row_count(), *[F.count_if(test).alias(name) for name, test in classes.items()])
+    counts = [F.count_if(in_class).alias(name) for name, in_class in classes.items()]
+    hours = by_hour(requests, ["method"], row_count(), *counts)
     total = F.col("requests")
     return hours.withColumns({"no_other": total - sum(map(F.col, classes)), "error_rate": F.col("no_5xx") / total})
 

@@ -94,7 +94,8 @@ def co_viewed_products(requests: DataFrame, count: int = 5, reach: int = 3, gap:
 
 def _steps(views: DataFrame, item: Column, gap: int, reach: int) -> DataFrame:
     """Pair each view's item with those of its client's ``reach`` views before, if at most ``gap`` seconds older."""
-    views = views.where(has_host_and_time()).select("host", epoch_seconds().alias("second"), "row_id", item.alias("item"))
+    second = epoch_seconds().alias("second")
+    views = views.where(has_host_and_time()).select("host", second, "row_id", item.alias("item"))
     linked = with_previous(views, ["host", "second", "row_id"], F.struct("host", "second", "item"), reach)
     pairs = linked.withColumn("previous", F.explode("previous")).where(F.col("previous.host") == F.col("host"))
     steps = pairs.selectExpr("host", "previous.item AS earlier", "item AS later", "second - previous.second AS seconds")

@@ -33,6 +33,11 @@ def record(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def only(schema: StructType, *names: str) -> StructType:
+    """The named fields of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 def without(schema: StructType, *names: str) -> StructType:
     """``schema`` less the named fields."""
     return StructType([field for field in schema if field.name not in names])

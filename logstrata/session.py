@@ -1,7 +1,8 @@
-"""Session helpers. The library itself changes no setting of the session that it is given."""
+"""Session helpers. The library leaves the settings of the session that it is given as it finds them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,19 @@ def local_session(folder: str, cores: int | str = "*", settings: Mapping[str, st
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting this value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
 

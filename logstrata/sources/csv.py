@@ -4,12 +4,12 @@ Fields are quoted where needed, a backslash escapes a quote or a backslash, and
 written as nothing and empty text as ``""``, so ``read_csv`` returns exactly what ``write_csv`` was given.
 """
 
-from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from logstrata.schemas import DOUBLE, LONG, TEXT, TIME, record
 from logstrata.sources.scratch import Scratch
@@ -20,12 +20,21 @@ _DIALECT = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingW
 # Values may hold line breaks, so a reader cannot split a file. This keeps each file a small task.
 _ROWS_PER_FILE = 500_000
 
-# From the narrowest kind of value to the widest: its pattern and its Spark type. All else is a string.
+
+class _Kind(NamedTuple):
+    """A kind of value. Its ``bits`` include those of every kind that it covers."""
+
+    pattern: str
+    type: DataType
+    bits: int
+
+
 _KINDS = {
-    "integer": (r"[+-]?\d+", LONG),
-    "number": (r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?", DOUBLE),
-    "timestamp": (r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?", TIME),
+    "integer": _Kind(r"[+-]?\d++", LONG, 0b001),
+    "number": _Kind(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?", DOUBLE, 0b011),
+    "timestamp": _Kind(r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?", TIME, 0b100),
 }
+_TEXT = 0b1000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -106,18 +115,19 @@ def column_kinds(spark: SparkSession, path: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that ``column_kinds`` implies, to hand to ``read_csv``."""
-    types = {kind: spark_type for kind, (_, spark_type) in _KINDS.items()}
+    types = {name: kind.type for name, kind in _KINDS.items()}
     columns = sorted(column_kinds(spark, path).collect(), key=lambda column: column.ordinal)
     return record(**{column.column_name: types.get(column.kind, TEXT) for column in columns})
 
 
 def _narrowest_kind(text: Column) -> Column:
-    def all_match(pattern: str) -> Column:
-        return F.bool_and(F.when(text != "", text.rlike(rf"\A{pattern}\z")))
-
-    return reduce(
-        lambda wider, kind: F.when(all_match(_KINDS[kind][0]), kind).otherwise(wider), reversed(_KINDS), F.lit("string")
-    )
+    """An aggregate: the first kind that covers those of all non-empty values, or ``string``."""
+    # Every pattern starts with a sign, a point or a digit, so most text is ruled out without trying any.
+    needs = F.when(text.isNull() | (text == ""), None).when((text >= ":") | (text < "+") | text.startswith("/"), _TEXT)
+    for kind in _KINDS.values():
+        needs = needs.when(text.rlike(rf"\A{kind.pattern}\z"), kind.bits)
+    names = [F.when(F.bit_or(needs.otherwise(_TEXT)) == kind.bits, name) for name, kind in _KINDS.items()]
+    return F.coalesce(*names, F.lit("string"))
 
 
 def _is_blank() -> Column:

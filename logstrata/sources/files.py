@@ -1,7 +1,7 @@
 """The few file operations that jobs need beside Spark's readers and writers.
 
 They go through Hadoop's file system interface, so they work wherever Spark can write: local disk, HDFS or an
-object store.
+object store. Nothing here can delete a file or folder that the same object did not create.
 """
 
 from uuid import uuid4
@@ -17,13 +17,14 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or authority."""
-        return self._system.makeQualified(self._at()).toUri().getPath()
+    def uri(self) -> str:
+        """The full, percent-encoded address, as Spark spells it in ``_metadata.file_path``."""
+        return self._hadoop_path(self._system.makeQualified(self._at()).toString()).toUri().toString()
 
     def create(self) -> None:
         """Make the folder if it is not there."""
@@ -77,10 +78,17 @@ class Folder:
         draft = f"_draft-{uuid4().hex}"
         self.write_text(draft, text)
         self.move(draft, name)
+        self._published.add(name)
+
+    def withdraw(self, name: str) -> None:
+        """Delete a file if this object published it."""
+        if name in self._published:
+            self._published.remove(name)
+            self._system.delete(self._at(name), False)
 
 
 class OwnFolder(Folder):
-    """A folder that this run makes under a fresh name. These are the only ones that the library deletes from."""
+    """A folder that this run makes under a fresh name, and may therefore delete."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid4().hex}"

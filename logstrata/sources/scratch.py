@@ -7,7 +7,6 @@ size of the data, so a side is broadcast only when it is measured to be small an
 import tempfile
 from itertools import count
 from typing import Any, Self
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -29,8 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for the output of a job that was given none. It is never cleaned up."""
-    return f"{shared_folder(spark).rstrip('/')}/logstrata-{label}-{uuid4().hex}"
+    """An unused path in the shared folder, for output that is needed only until the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "logstrata")
+    folder.create()
+    folder.remove_at_exit()
+    return f"{folder.path}/{label}"
 
 
 class Scratch:
@@ -70,9 +72,4 @@ class Scratch:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a stored copy that lasts until the application ends."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "logstrata-result")
-    try:
-        return write_parquet(rows, folder.path)
-    finally:
-        folder.remove_at_exit()
+    return write_parquet(rows, new_location(rows.sparkSession, "result"))

@@ -4,10 +4,13 @@ A log file is named by its path below the folder. A file that Spark wrote is a s
 parts, so that a huge one needs no single writer; it reads back under ``NAME``.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.functions.text import first_match
+from logstrata.session import default_setting
 from logstrata.sources.files import Folder
 
 # What Spark calls the subfolder for an empty name.
@@ -21,7 +24,9 @@ def read_log_files(spark: SparkSession, path: str, with_part: bool = False) -> D
     file that is stored in parts they rise within each part, and ``with_part`` adds the number of the ``part``.
     """
     part = F.coalesce(first_match("_metadata.file_name", r"^part-(\d+)").try_cast("int"), F.lit(0))
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    with quick_listing(spark):
+        files = spark.read.text(path, recursiveFileLookup=True)
+    lines = files.select(
         F.monotonically_increasing_id().alias("line_id"), _source_file(spark, path), "value", part.alias("part")
     )
     return lines if with_part else lines.drop("part")
@@ -41,18 +46,28 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("value").write.mode("overwrite").text(path)
 
 
-def write_log_files(lines: DataFrame, path: str, *subfolders: str) -> None:
-    """Lay a table of lines out as the files that they came from, below one subfolder per given column."""
-    folders = [*subfolders, "source_file"]
-    ordered = lines.repartitionByRange(*folders, "line_id").sortWithinPartitions(*folders, "line_id")
-    ordered.select(*folders, "value").write.partitionBy(*folders).text(path)
+def write_log_files(lines: DataFrame, path: str) -> None:
+    """Lay a table of lines out as the files that they came from, in a folder that must not exist yet."""
+    order = "source_file", "line_id"
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("source_file", "value").write.partitionBy("source_file").text(path)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core. By default Spark starts one per file, and log folders hold thousands."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
 
 
 def _source_file(spark: SparkSession, path: str) -> Column:
-    file = _unescape(F.col("_metadata.file_path"))
-    written_name = F.replace(_unescape(first_match(file, r"/source_file=([^/]+)/[^/]+\z")), F.lit(_UNNAMED))
-    relative_path = first_match(file, rf"(?s)\Q{Folder(spark, path).absolute_path().rstrip('/')}/\E(.+)")
-    return F.coalesce(written_name, relative_path, file).alias("source_file")
+    """A line's file name. This runs once per line, so it cuts the address short before it decodes anything."""
+    address = F.col("_metadata.file_path")
+    subfolder = F.substring_index(F.substring_index(address, "/", -2), "/", 1)
+    written_name = F.replace(_unescape(_unescape(F.substring_index(subfolder, "=", -1))), F.lit(_UNNAMED))
+    folder = Folder(spark, path).uri().rstrip("/") + "/"
+    relative_path = F.when(address.startswith(folder), F.substr(address, F.lit(len(folder) + 1))).otherwise(address)
+    name = F.when(subfolder.startswith("source_file="), written_name).otherwise(_unescape(relative_path))
+    return name.alias("source_file")
 
 
 def _unescape(name: Column) -> Column:

@@ -1,8 +1,8 @@
 """Parquet tables that incremental and streaming jobs update.
 
-Overwriting a folder is not atomic, and a job that stops halfway cannot tell afterwards what it has applied. So new
-files always go to a fresh folder, and one small JSON file then names the folders that make up the table, together
-with the job's notes on its progress::
+Overwriting a folder is not atomic, and a job that stops halfway cannot tell afterwards what it has applied. So Spark
+always writes to a fresh folder, and one small JSON file then names the folders that make up the table, together with
+the job's notes on its progress::
 
     TABLE/data-4f1c.../day=2024-03-05/part-....parquet
     TABLE/_versions/000000000007.json
@@ -12,6 +12,7 @@ only one to replace.
 """
 
 import json
+from collections import deque
 from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple, Self
 
@@ -41,16 +42,16 @@ def by_day(column: str = "timestamp") -> Partitioning:
     return Partitioning("day", f"cast(`{column}` AS date)")
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables that have no time."""
-    return Partitioning("bucket", f"pmod(xxhash64(`{column}`), {buckets})")
-
-
-# For summaries whose size depends on the calendar and not on the traffic, and the one partition that they have.
+# For tables that are always read whole, and the one partition that they have.
 UNDIVIDED = Partitioning("part", "'all'")
 WHOLE = frozenset({"all"})
 
 
+def partition_of(folder: str) -> str:
+    """The partition whose rows lie in one of a table's folders."""
+    return folder.rpartition("=")[2]
+
+
 class VersionedTable:
     """A partitioned Parquet table whose changes take effect whole or not at all."""
 
@@ -59,7 +60,9 @@ class VersionedTable:
         self.spark = spark
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{path}/_versions")
-        self._written: list[OwnFolder] = []
+        self._own_folders: dict[str, OwnFolder] = {}
+        # Each version that this object replaced, with the folders that left the table then.
+        self._replaced: deque[tuple[int, list[str]]] = deque()
         stored = _latest_version(self._versions)
         if stored and StructType.fromJson(stored["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"{path} holds a table with other columns")
@@ -87,15 +90,15 @@ class VersionedTable:
         """The partitions that hold rows."""
         return set(self.folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` belong: at most one per calendar day or bucket."""
-        return {row[0] for row in rows.select(self.partitioning.of_row()).distinct().collect()}
-
     def folders_of(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The current folders of some partitions, or of all, relative to the table."""
+        """The current folders of some partitions, or of all, relative to the table and oldest first in each."""
         wanted = sorted(self.folders if partitions is None else partitions)
         return [folder for partition in wanted for folder in self.folders.get(partition, [])]
 
+    def size_of(self, folders: Iterable[str]) -> int:
+        """The bytes stored in some of the table's folders."""
+        return sum(self._root.size(folder) for folder in folders)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all. No other partition is listed or opened."""
         return self.read_folders(self.folders_of(partitions))
@@ -107,40 +110,52 @@ class VersionedTable:
         return rows if paths else rows.limit(0)
 
     def write(self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
-        """In one step: empty the partitions ``replacing``, add ``rows`` and record ``notes``.
+        """In one step: empty the partitions ``replacing``, add ``rows`` and record ``notes``."""
+        self.commit(self.stage(self.arranged(rows)), replacing, notes)
 
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        """
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows spread so that a small partition gets one file and a large one is written by many tasks."""
+        if self.partitioning == UNDIVIDED:
+            return rows
         placed = rows.select(*self.schema.names, self.partitioning.of_row().alias("_partition"))
-        self.commit(self.stage(placed.hint("rebalance", "_partition")), replacing, notes)
+        return placed.hint("rebalance", "_partition")
 
     def stage(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
         """Write ``rows`` as they are spread over tasks, unseen by readers, and return the new folders."""
         target, name = OwnFolder(self.spark, self.path, "data"), self.partitioning.name
         placed = rows.select(*self.schema.names, self.partitioning.of_row().alias(name))
         placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(name).parquet(target.path)
-        self._written.append(target)
-        return [f"{target.name}/{folder}" for folder in target.names(f"{name}=")]
+        staged = [f"{target.name}/{folder}" for folder in target.names(f"{name}=")]
+        self._own_folders.update(dict.fromkeys(staged, target))
+        if not staged:
+            target.remove()
+        return staged
 
     def commit(
         self, staged: Iterable[str] = (), replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Publish the next version. It fails if another writer has published that version first."""
-        folders = {partition: list(self.folders[partition]) for partition in self.partitions.difference(replacing)}
+        """Publish the next version. It fails if another writer has published one since this object last did."""
+        emptied = set(replacing)
+        folders = {partition: list(self.folders[partition]) for partition in self.partitions - emptied}
         for folder in staged:
-            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
+            folders.setdefault(partition_of(folder), []).append(folder)
         state = {"version": self.version + 1, "folders": folders, "notes": {**self.notes, **(notes or {})}}
         layout = {"schema": self.schema.jsonValue(), "partitioning": self.partitioning}
-        self._versions.publish_text(f"{state['version']:012d}.json", json.dumps(state | layout, sort_keys=True))
+        if (self._versions.last_name("*.json") or "") > _version_file(self.version):
+            raise FileExistsError(f"another writer has changed {self.path}")
+        self._versions.publish_text(_version_file(state["version"]), json.dumps(state | layout, sort_keys=True))
+        self._replaced.append((self.version, self.folders_of(emptied)))
         self.version, self.folders, self.notes = state["version"], state["folders"], state["notes"]
 
-    def sweep(self) -> None:
-        """Delete the folders that this object wrote and that are no longer part of the table."""
-        current = set(self.folders_of())
-        for written in self._written:
-            for folder in written.names(f"{self.partitioning.name}="):
-                if f"{written.name}/{folder}" not in current:
-                    written.remove(folder)
+    def sweep(self, keep_versions: int = 0) -> None:
+        """Delete what this object wrote and then replaced, except for the last ``keep_versions`` earlier versions."""
+        while len(self._replaced) > keep_versions:
+            version, folders = self._replaced.popleft()
+            self._versions.withdraw(_version_file(version))
+            for folder in self._own_folders.keys() & folders:
+                written = self._own_folders.pop(folder)
+                still_used = written in self._own_folders.values()
+                written.remove(folder.partition("/")[2] if still_used else "")
 
     def unused_folders(self) -> list[str]:
         """Paths that are no longer part of the table. Their owner may delete them while no job uses the table."""
@@ -152,6 +167,10 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for folder in sorted(stored.difference(self.folders_of()))]
 
 
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _latest_version(versions: Folder) -> dict[str, Any]:
     name = versions.last_name("*.json")
     return json.loads(versions.read_text(name)) if name else {}

@@ -6,10 +6,11 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from logstrata.errors import expect_rows
+from logstrata.functions.measures import row_count
 from logstrata.sources.versioned import UNDATED, VersionedTable
 
 _SETTINGS = "spark.logstrata.warehouse."
@@ -27,9 +28,11 @@ class Warehouse(ABC):
         """Replace a table, creating it if need be."""
 
     def load(self, rows: DataFrame, table: str) -> None:
-        """Replace a table with stored rows, and check that each arrived once."""
-        self._overwrite(rows, table)
-        expect_rows(f"warehouse table {table}", self.read(rows.sparkSession, table, rows.schema).count(), rows.count())
+        """Replace a table with stored rows, and check that it holds as many as were read."""
+        sent = Observation()
+        self._overwrite(rows.observe(sent, row_count("rows")), table)
+        arrived = self.read(rows.sparkSession, table, rows.schema).count()
+        expect_rows(f"warehouse table {table}", arrived, sent.get["rows"])
 
     def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
         """Bring a table in line with a layer, divided by the day of ``timestamp``, of which only ``days`` changed.
@@ -102,7 +105,8 @@ class JdbcWarehouse(ConnectorWarehouse):
         time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier("timestamp")
         conditions = [f"{time} IS NULL"] if UNDATED in days else []
         for day in map(date.fromisoformat, sorted(days - {UNDATED})):
-            conditions.append(f"({time} >= {{ts '{day} 00:00:00'}} AND {time} < {{ts '{day + timedelta(1)} 00:00:00'}})")
+            start, end = (f"{{ts '{midnight} 00:00:00'}}" for midnight in (day, day + timedelta(1)))
+            conditions.append(f"({time} >= {start} AND {time} < {end})")
         return " OR ".join(conditions)
 
     def _execute(self, spark: SparkSession, statement: str) -> None:

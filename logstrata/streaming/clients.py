@@ -7,10 +7,10 @@ from logstrata.functions.clock import day_of
 from logstrata.functions.measures import row_count, sums, total_kb
 from logstrata.functions.web import has_host_and_time
 from logstrata.operators.timeline import SESSION_GAP, activity_spans, merge_spans
-from logstrata.plans.batches import fold_in, is_applied, stage, swap_rows
-from logstrata.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, record
+from logstrata.plans.batches import is_applied, stage, swap_rows, write_once
+from logstrata.schemas import CLEANSED, DOUBLE, FLAG, INT, LONG, TEXT, TIME, only, record
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable, by_day, by_hash
+from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
 from logstrata.streaming.job import TableJob
 
 _LATEST_REQUEST = record(last_seen=TIME, last_row_id=LONG, last_request=TEXT, last_status=INT)
@@ -22,6 +22,8 @@ class LiveSessions(TableJob):
     Visits are stored under the day on which they end, so a batch looks only at the days from its oldest request on.
     """
 
+    input_schema = only(CLEANSED, "host", "timestamp", "size")
+
     def __init__(self, spark: SparkSession, root: str, gap: int = SESSION_GAP):
         super().__init__(spark, root)
         self._gap = gap
@@ -29,7 +31,7 @@ class LiveSessions(TableJob):
         self.sessions = VersionedTable(spark, f"{root}/sessions", schema, by_day("session_end"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_host_and_time()).select("host", "timestamp", "size")
+        return stream.where(has_host_and_time())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self.sessions, batch):
@@ -56,14 +58,19 @@ class LiveSessions(TableJob):
 class LiveHostState(TableJob):
     """Each client's request count, first time and latest request, with its verdict in ``labels``.
 
-    The table is divided into hash buckets of hosts, and a batch rewrites the buckets of the hosts that it holds.
+    Any batch has hosts from all over the table, so rewriting it each time would cost far more than a small batch is
+    worth. Changes are appended instead, and ``result`` applies them, until they reach ``slack`` times the size of the
+    table. Then they are written into it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, labels: DataFrame | None = None, buckets: int = 16):
+    input_schema = only(CLEANSED, "row_id", "host", "timestamp", "request", "status_code")
+
+    def __init__(self, spark: SparkSession, root: str, labels: DataFrame | None = None, slack: float = 0.25):
         super().__init__(spark, root)
         self._labels = labels
+        self._slack = slack
         schema = record(record(host=TEXT, requests=LONG, first_seen=TIME), _LATEST_REQUEST, is_bot=FLAG)
-        self.hosts = VersionedTable(spark, f"{root}/hosts", schema, by_hash("host", buckets))
+        self.hosts = VersionedTable(spark, f"{root}/hosts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each request as the state of a client that sent nothing else."""
@@ -78,9 +85,17 @@ class LiveHostState(TableJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        if is_applied(self.hosts, batch):
+            return
+        folders = self.hosts.folders_of()
+        settled_bytes, appended_bytes = self.hosts.size_of(folders[:1]), self.hosts.size_of(folders[1:])
         with Scratch(self.spark) as scratch:
-            states = stage(scratch, _combine_states(rows), self.hosts)
-            fold_in(self.hosts, states, lambda both: self._labelled(_combine_states(both)), batch)
+            changes = scratch.store(_combine_states(rows))
+            if appended_bytes + scratch.size() < self._slack * settled_bytes:
+                write_once(self.hosts, self._labelled(changes), batch, has_appended=True)
+            else:
+                hosts = _combine_states(self.hosts.read().drop("is_bot").unionByName(changes))
+                write_once(self.hosts, self._labelled(hosts), batch, replacing=WHOLE, has_appended=False)
 
     def _labelled(self, hosts: DataFrame) -> DataFrame:
         if self._labels is None:
@@ -88,7 +103,10 @@ class LiveHostState(TableJob):
         return hosts.join(self._labels.select("host", "is_bot"), "host", "left")
 
     def result(self) -> DataFrame:
-        return self.hosts.read().drop("last_row_id")
+        hosts = self.hosts.read()
+        if self.hosts.notes.get("has_appended"):
+            hosts = self._labelled(_combine_states(hosts))
+        return hosts.drop("last_row_id")
 
 
 def _combine_states(states: DataFrame) -> DataFrame:

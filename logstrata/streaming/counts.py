@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logstrata.functions.fields import line_field
 from logstrata.operators.hourly import hourly_per_host
-from logstrata.operators.parse import parse_messages
+from logstrata.operators.parse import decode_messages
 from logstrata.plans.batches import add_counts, stage
 from logstrata.plans.incremental import HourlyCounts
-from logstrata.schemas import HOURLY_PER_HOST, PER_HOST_TABLE, REQUEST_KEY
+from logstrata.schemas import CLEANSED, FEED, HOURLY_PER_HOST, PER_HOST_TABLE, REQUEST_KEY, only
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import VersionedTable, by_day
 from logstrata.streaming.job import TableJob
@@ -15,12 +16,14 @@ from logstrata.streaming.job import TableJob
 class LiveHourlyTotals(TableJob):
     """Hourly totals straight from the feed. A request counts once, in however many messages it comes."""
 
+    input_schema = only(FEED, "value")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.counts = HourlyCounts(spark, root, with_hosts=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream).select(*REQUEST_KEY)
+        return decode_messages(stream).select(*map(line_field, REQUEST_KEY))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.counts.add(rows, batch)
@@ -32,13 +35,12 @@ class LiveHourlyTotals(TableJob):
 class LiveHourlyPerHost(TableJob):
     """Requests per hour and client of a stream of cleansed rows. Each batch's counts are added to the stored ones."""
 
+    input_schema = only(CLEANSED, "host", "timestamp", "method")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", HOURLY_PER_HOST, by_day("day_hour"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("host", "timestamp", "method")
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
             add_counts(self.per_host, stage(scratch, hourly_per_host(rows), self.per_host), ["day_hour", "host"], batch)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions.clock import MINUTE, day_of, epoch_seconds, from_epoch_seconds
+from logstrata.functions.clock import DAY, MINUTE, day_of, epoch_seconds, from_epoch_seconds
 from logstrata.functions.measures import row_count
 from logstrata.functions.web import has_host_and_time, has_time, is_server_error, is_success
-from logstrata.operators.relational import matching, not_matching
+from logstrata.operators.relational import matching, union_all
 from logstrata.operators.timeline import join_nearest
-from logstrata.plans.batches import is_applied, stage, swap_rows, write_once
+from logstrata.plans.batches import KEPT_VERSIONS, is_applied, write_once
 from logstrata.reports.reliability import is_alarming
-from logstrata.schemas import DOUBLE, LONG, MISSING, TEXT, TIME, record
+from logstrata.schemas import CLEANSED, DOUBLE, LONG, MISSING, TEXT, TIME, only, record
+from logstrata.session import concurrently
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
 from logstrata.streaming.job import TableJob
@@ -25,6 +26,7 @@ class ErrorAlerts(TableJob):
     The counts live in Spark's state store. They need no watermark, since they grow by only 288 windows a day.
     """
 
+    input_schema = only(CLEANSED, "timestamp", "status_code")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,13 +37,15 @@ class ErrorAlerts(TableJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = stream.where(has_time()).groupBy(F.window("timestamp", "15 minutes", "5 minutes"))
         counts = windows.agg(row_count(), F.count_if(is_server_error()).alias("errors"))
-        return counts.selectExpr("window.start AS window_start", "requests", "errors", "errors / requests AS error_rate")
+        return counts.select(F.col("window.start").alias("window_start"), "requests", "errors")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            changed = scratch.store(rows)
-            standing = not_matching(self.alerts.read(), changed, ["window_start"])
-            write_once(self.alerts, standing.unionByName(changed.where(is_alarming())), batch, replacing=WHOLE)
+        # A window's counts only grow, so its highest are its latest, and a repeated batch changes nothing.
+        windows = self.alerts.read().drop("error_rate").unionByName(rows).groupBy("window_start")
+        latest = windows.agg(F.max("requests").alias("requests"), F.max("errors").alias("errors"))
+        alerts = latest.where(is_alarming()).withColumn("error_rate", F.col("errors") / F.col("requests"))
+        self.alerts.write(alerts, replacing=WHOLE)
+        self.alerts.sweep(KEPT_VERSIONS)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -50,12 +54,16 @@ class ErrorAlerts(TableJob):
 class RetryMatches(TableJob):
     """Each server error with its retry: the same client's first success with the same call within ``patience`` seconds.
 
-    Either may arrive first. So successes are stored too, and a stored failure is matched anew whenever a batch brings
-    a success for its call. ``patience`` must not exceed half a day.
+    Either may arrive first. So successes are stored too, and the stored failures close enough in time to a batch are
+    matched anew. ``patience`` must not exceed half a day.
     """
 
+    input_schema = only(CLEANSED, *_ATTEMPT.names, "status_code")
+
     def __init__(self, spark: SparkSession, root: str, patience: int = 5 * MINUTE):
         super().__init__(spark, root)
+        if not 0 < patience <= DAY // 2:
+            raise ValueError("patience must be positive and at most half a day")
         self._patience = patience
         self._successes = VersionedTable(spark, f"{root}/successes", _ATTEMPT, by_day())
         matched = record(_ATTEMPT, retry_row_id=LONG, wait_seconds=LONG)
@@ -68,25 +76,26 @@ class RetryMatches(TableJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self.failures, batch):
             return
-        earlier, later = (epoch_seconds() + shift for shift in (-self._patience, self._patience))
         with Scratch(self.spark) as scratch:
-            attempts, reach = scratch.store_measured(
-                rows,
-                F.collect_set(day_of(from_epoch_seconds(earlier)).cast("string")).alias("first_days"),
-                F.collect_set(day_of(from_epoch_seconds(later)).cast("string")).alias("last_days"),
-                F.min(earlier).alias("since"),
+            (days, since), new_failures, _ = concurrently(
+                self.spark,
+                lambda: self._reach(rows),
+                lambda: scratch.store(rows.where("failed").drop("failed")),
+                lambda: write_once(self._successes, rows.where("NOT failed"), batch),
             )
-            if reach["since"] is None:
-                return
-            days = {*reach["first_days"], *reach["last_days"]}
-            in_reach = F.col("timestamp") >= from_epoch_seconds(F.lit(reach["since"]))
-            succeeded = attempts.where("NOT failed")
-            write_once(self._successes, succeeded, batch)
-
-            reopened = stage(scratch, matching(self.failures.read(days).where(in_reach), succeeded, _CALL), self.failures)
-            failures = reopened.rows.unionByName(attempts.where("failed").drop("failed"), allowMissingColumns=True)
+            in_reach = F.col("timestamp") >= from_epoch_seconds(F.lit(since))
+            stored = self.failures.read(days)
+            failures = union_all(stored.where(in_reach), new_failures)
             successes = matching(self._successes.read(days).where(in_reach), failures, _CALL)
-            swap_rows(self.failures, reopened, self._match(failures, successes), ["row_id"], batch)
+            matched = stored.where(~in_reach).unionByName(self._match(failures, successes))
+            write_once(self.failures, matched, batch, replacing=days)
+
+    def _reach(self, attempts: DataFrame) -> tuple[set[str], int | None]:
+        """The days on which a partner of one of the attempts could lie, and the first such second."""
+        earlier, later = epoch_seconds() - self._patience, epoch_seconds() + self._patience
+        days = [F.collect_set(day_of(from_epoch_seconds(second))).cast("array<string>") for second in (earlier, later)]
+        first_days, last_days, since = attempts.agg(*days, F.min(earlier)).first()
+        return {*first_days, *last_days}, since
 
     def _match(self, failures: DataFrame, successes: DataFrame) -> DataFrame:
         """Give each failure the better of the retry that it has and its first among ``successes``."""

@@ -1,15 +1,21 @@
 """Where streams come from: a Kafka topic, a folder that fills with Parquet files, or the replay of a stored table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logstrata.functions.text import ColumnOrName
+from logstrata.operators.relational import slices_along
+from logstrata.session import concurrently
 from logstrata.sources.files import Folder
-from logstrata.sources.text import watch_log_files, write_log_files
+from logstrata.sources.text import quick_listing, watch_log_files, write_log_files
 from logstrata.streaming.job import StreamJob
 
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A topic of log lines as a feed. Spark's Kafka connector must be on the class path; ``options`` go to it."""
@@ -37,26 +43,38 @@ def watch_parquet(spark: SparkSession, path: str, schema: StructType, files_per_
     return reader.parquet(path)
 
 
-def replay(job: StreamJob, rows: DataFrame, order_by: str, waves: int = 3) -> None:
-    """Feed a stored table to a new job in about equal waves along ``order_by``, stopping and restarting between them."""
-    fractions = [wave / waves for wave in range(1, waves)]
-    cuts = rows.agg(F.percentile_approx(order_by, fractions, 100)).scalar()
-    wave = sum((F.col(order_by) > F.col("_cuts")[index]).cast("int") for index in range(waves - 1))
-    numbered = rows.hint("rebalance").withColumn("_cuts", cuts).select(*rows.columns, wave.alias("wave"))
-    numbered.write.partitionBy("wave").parquet(f"{job.root}/waiting")
-    _land_waves(job, lambda landing: watch_parquet(job.spark, landing, rows.schema))
+def replay(job: StreamJob, rows: DataFrame, order_by: ColumnOrName, waves: int = 3) -> None:
+    """Feed a stored table to a new job in about equal waves, stopping and restarting the job between them.
+
+    ``order_by`` is a whole number that stands for the order of arrival. Each wave lands as enough files to keep all
+    cores busy.
+    """
+    cores = job.spark.sparkContext.defaultParallelism
+    rows_per_file = max(_LEAST_ROWS_PER_FILE, rows.count() // (waves * cores))
+
+    def write(wave: DataFrame, path: str) -> None:
+        wave.select(*job.input_schema.names).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+    _land_waves(job, slices_along(rows, order_by, waves), write, partial(watch_parquet, schema=job.input_schema))
 
 
 def replay_log_files(job: StreamJob, lines: DataFrame, waves: int = 2) -> None:
-    """Land a table of log lines as text files for a new job, in waves, stopping and restarting between them."""
-    numbered = lines.withColumn("wave", F.pmod(F.xxhash64("source_file"), F.lit(waves)))
-    write_log_files(numbered, f"{job.root}/waiting", "wave")
-    _land_waves(job, lambda landing: watch_log_files(job.spark, landing))
+    """Land a table of log lines as text files for a new job, in waves, stopping and restarting it between them."""
+    with quick_listing(job.spark):
+        _land_waves(job, slices_along(lines, F.hash("source_file"), waves), write_log_files, watch_log_files)
 
 
-def _land_waves(job: StreamJob, watch: Callable[[str], DataFrame]) -> None:
-    root, waiting, landing = (Folder(job.spark, f"{job.root}/{name}") for name in ("", "waiting", "landing"))
+def _land_waves(
+    job: StreamJob,
+    waves: list[DataFrame],
+    write: Callable[[DataFrame, str], None],
+    watch: Callable[[SparkSession, str], DataFrame],
+) -> None:
+    """Write all waves aside, then move them into the watched folder one by one."""
+    root, landing = Folder(job.spark, job.root), Folder(job.spark, f"{job.root}/landing")
+    names = [f"wave={number}" for number in range(len(waves))]
+    concurrently(job.spark, *[partial(write, wave, f"{job.root}/waiting/{name}") for wave, name in zip(waves, names)])
     landing.create()
-    for wave in sorted(waiting.names("wave="), key=lambda name: int(name.removeprefix("wave="))):
-        root.move(f"waiting/{wave}", f"landing/{wave}")
-        job.catch_up(watch(landing.path))
+    for name in names:
+        root.move(f"waiting/{name}", f"landing/{name}")
+        job.catch_up(watch(job.spark, landing.path))

@@ -1,14 +1,19 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint all lie under ``root``. Starting it there again resumes it."""
 
+    # The columns that the job needs of its input. No others are read.
+    input_schema: ClassVar[StructType]
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -22,7 +27,7 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run for good with a batch ``every`` so often, as in ``"1 minute"``, or else until all present input is done."""
+        """Run for good with a batch ``every`` so often, as in ``"1 minute"``, or until the present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logstrata.functions.clock import HOUR, epoch_seconds, from_epoch_seconds, hour_start, line_utc_seconds, slot_of
 from logstrata.functions.measures import row_count, sums
 from logstrata.functions.text import utf8_or_empty
-from logstrata.operators.relational import matching, side_by_side, union_all
-from logstrata.plans.batches import is_applied, recorded_in, stage, write_once
+from logstrata.operators.relational import matching, not_matching, side_by_side, union_all
+from logstrata.plans.batches import is_applied, recorded_in, write_once
 from logstrata.schemas import FEED, FLAG, LONG, MESSAGE_ID, MESSAGE_KEY, TIME, record
 from logstrata.session import concurrently
 from logstrata.sources.scratch import Scratch
@@ -35,6 +35,8 @@ class ClosedHours(TableJob):
     broker time, so a server whose clock runs ahead cannot close the hours of the others early.
     """
 
+    input_schema = FEED
+
     def __init__(self, spark: SparkSession, root: str, patience: int = 2 * HOUR):
         super().__init__(spark, root)
         self._patience = patience
@@ -53,16 +55,15 @@ class ClosedHours(TableJob):
         first_open = self.hours.notes.get("first_open_hour", _BEFORE_ALL_HOURS)
         too_late = slot_of(HOUR, "event_time") < first_open
         with Scratch(self.spark) as scratch:
-            messages = stage(scratch, rows.where(F.isnotnull("event_time")), self._seen)
-            record_messages(self._seen, messages, batch)
+            messages = record_messages(scratch, self._seen, rows.where(F.isnotnull("event_time")), batch)
             fresh = recorded_in(self._seen, messages.partitions, batch)
-            late = messages.rows.where(too_late).dropDuplicates(list(MESSAGE_KEY))
-            write_once(self.set_aside, matching(late, fresh.where(too_late), MESSAGE_KEY), batch)
+            late = matching(messages.rows.where(too_late), fresh.where(too_late), MESSAGE_KEY)
+            progress = fresh.agg(F.max(epoch_seconds(F.least("event_time", "broker_time"))))
+            (reached,), _ = concurrently(self.spark, progress.first, lambda: write_once(self.set_aside, late, batch))
 
-        reached = fresh.agg(F.max(epoch_seconds(F.least("event_time", "broker_time")))).first()[0]
         if reached is not None:
             first_open = max(first_open, (reached - self._patience) // HOUR)
-        arrived = fresh.where(~too_late).groupBy(hour_start("event_time").alias("hour_start")).agg(row_count("messages"))
+        arrived = fresh.where(~too_late).select(hour_start("event_time"), F.lit(1)).toDF("hour_start", "messages")
         counts = union_all(self.hours.read(_OPEN), arrived).groupBy("hour_start").agg(*sums("messages"))
         hours = counts.withColumn("is_closed", slot_of(HOUR, "hour_start") < first_open)
         write_once(self.hours, hours, batch, replacing=_OPEN, first_open_hour=first_open)
@@ -91,33 +92,34 @@ class LateMessageRouter(TableJob):
     partition must be delivered in offset order, as a broker does, so one row per partition is all the state there is.
     """
 
+    input_schema = FEED
+
     def __init__(self, spark: SparkSession, root: str, tolerance: int = HOUR):
         super().__init__(spark, root)
         self._tolerance = tolerance
-        routed = record(_TIMED_FEED, seconds_behind=LONG)
-        self.main = VersionedTable(spark, f"{root}/main", routed, by_day("broker_time"))
-        self.late = VersionedTable(spark, f"{root}/late", routed, by_day("broker_time"))
+        self.main = VersionedTable(spark, f"{root}/main", FEED, by_day("broker_time"))
+        late = record(_TIMED_FEED, seconds_behind=LONG)
+        self.late = VersionedTable(spark, f"{root}/late", late, by_day("broker_time"))
         progress = record(feed_partition=LONG, last_offset=LONG, latest_time=TIME)
         self._progress = VersionedTable(spark, f"{root}/progress", progress)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _with_event_time(stream)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self._progress, batch):
             return
         progress = self._progress.read()
+        delivered = rows.join(progress, "feed_partition", "left")
+        fresh = delivered.where(F.isnull("last_offset") | (F.col("feed_offset") > F.col("last_offset")))
         with Scratch(self.spark) as scratch:
-            delivered = scratch.store(rows).join(progress, "feed_partition", "left")
-            fresh = delivered.where(F.isnull("last_offset") | (F.col("feed_offset") > F.col("last_offset")))
-            routed = scratch.store(_with_seconds_behind(fresh))
-            is_late = F.coalesce(F.col("seconds_behind") > self._tolerance, F.lit(False))
+            # Lateness is worked out on offsets and times alone, so the payloads need not be sorted.
+            times = scratch.store(_with_event_time(fresh).select(*MESSAGE_KEY, "event_time", "latest_time").distinct())
+            lagging = scratch.store(_with_seconds_behind(times).where(F.col("seconds_behind") > self._tolerance))
+            messages = fresh.select(*FEED.names)
             concurrently(
                 self.spark,
-                lambda: write_once(self.main, routed.where(~is_late), batch),
-                lambda: write_once(self.late, routed.where(is_late), batch),
+                lambda: write_once(self.main, not_matching(messages, lagging, MESSAGE_KEY).distinct(), batch),
+                lambda: write_once(self.late, messages.join(lagging, list(MESSAGE_KEY)).distinct(), batch),
             )
-            reached = progress.union(routed.select(*MESSAGE_KEY, "event_time")).groupBy("feed_partition")
+            reached = progress.union(times.select(*MESSAGE_KEY, "event_time")).groupBy("feed_partition")
             furthest = [F.max(name).alias(name) for name in ("last_offset", "latest_time")]
             write_once(self._progress, reached.agg(*furthest), batch, replacing=WHOLE)
 
@@ -125,20 +127,19 @@ class LateMessageRouter(TableJob):
         return self.late.read().select(*MESSAGE_KEY, "event_time", "seconds_behind")
 
 
-def _with_seconds_behind(deliveries: DataFrame) -> DataFrame:
-    """One row per message, with its lag behind ``latest_time`` and all lower offsets of its partition.
+def _with_seconds_behind(messages: DataFrame) -> DataFrame:
+    """Each message's lag behind ``latest_time`` and the ``event_time`` of all lower offsets of its partition.
 
     The running maximum is taken within blocks of offsets and then across the blocks' maxima, so that a busy partition
     is not left to one task.
     """
     before = Window.unboundedPreceding, -1
-    deliveries = deliveries.withColumn("block", F.shiftright("feed_offset", _OFFSET_BLOCK_BITS))
+    messages = messages.withColumn("block", F.shiftright("feed_offset", _OFFSET_BLOCK_BITS))
     earlier_blocks = Window.partitionBy("feed_partition").orderBy("block").rowsBetween(*before)
-    blocks = deliveries.groupBy("feed_partition", "block").agg(
+    blocks = messages.groupBy("feed_partition", "block").agg(
         F.max(F.max("event_time")).over(earlier_blocks).alias("latest_in_earlier_blocks")
     )
-    messages = deliveries.dropDuplicates(list(MESSAGE_KEY)).join(blocks, ["feed_partition", "block"])
     earlier_offsets = Window.partitionBy("feed_partition", "block").orderBy("feed_offset").rowsBetween(*before)
     latest = F.greatest("latest_time", "latest_in_earlier_blocks", F.max("event_time").over(earlier_offsets))
-    behind = epoch_seconds(latest) - epoch_seconds("event_time")
-    return messages.select(*_TIMED_FEED.names, behind.alias("seconds_behind"))
+    behind = (epoch_seconds(latest) - epoch_seconds("event_time")).alias("seconds_behind")
+    return messages.join(blocks, ["feed_partition", "block"]).select(*MESSAGE_KEY, "event_time", behind)

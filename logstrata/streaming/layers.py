@@ -1,26 +1,28 @@
 """Streaming forms of the layer jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions.fields import line_fields
 from logstrata.operators.cleanse import curate
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
 from logstrata.operators.parse import parse_messages
-from logstrata.plans.batches import stage, write_once
+from logstrata.plans.batches import Change, write_once
 from logstrata.plans.incremental import CleansedLayer
 from logstrata.schemas import (
     CLEANSED,
     CLEANSED_TABLE,
     CURATED_TABLE,
+    FEED,
     HOURLY_PER_HOST,
     HOURLY_TOTALS,
     LINE_FIELDS,
+    LOG_LINES,
     LONG,
     MESSAGE_ID,
     MESSAGE_KEY,
     PER_HOST_TABLE,
+    RAW,
     RAW_TABLE,
     TEXT,
     TIME,
@@ -44,13 +46,16 @@ class LogFileIngest(StreamJob):
     Spark's file sink lists the files of finished batches in its own log, so a batch that stops halfway shows no rows.
     """
 
+    input_schema = without(LOG_LINES, "line_id")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._layer = Folder(spark, f"{root}/{RAW_TABLE}")
         self._layer.create()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("source_file", *line_fields()).writeStream.format("parquet").option("path", self._layer.path)
+        raw = stream.select("source_file", *line_fields())
+        return raw.writeStream.format("parquet").option("path", self._layer.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(record(record(source_file=TEXT), LINE_FIELDS)).parquet(self._layer.path)
@@ -59,6 +64,8 @@ class LogFileIngest(StreamJob):
 class FeedIngest(TableJob):
     """Add each message of an at-least-once feed to the raw layer exactly once, however late it is redelivered."""
 
+    input_schema = without(FEED, "server_name")
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = record(MESSAGE_ID, LINE_FIELDS, broker_time=TIME, batch=LONG)
@@ -69,7 +76,7 @@ class FeedIngest(TableJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
-            record_messages(self.raw, stage(scratch, rows, self.raw), batch)
+            record_messages(scratch, self.raw, rows, batch)
 
     def result(self) -> DataFrame:
         return self.raw.read().select(*MESSAGE_KEY, *LINE_FIELDS.names)
@@ -78,6 +85,8 @@ class FeedIngest(TableJob):
 class LiveCleansedLayer(TableJob):
     """Keep the cleansed layer of a stream of raw rows. The lowest id of a request wins even if it arrives last."""
 
+    input_schema = RAW
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.cleansed = CleansedLayer(spark, f"{root}/{CLEANSED_TABLE}")
@@ -92,8 +101,8 @@ class LiveCleansedLayer(TableJob):
 class FeedToWarehouse(FeedIngest):
     """Carry the feed through all five tables, and keep the warehouse's curated table current.
 
-    Among duplicates, the message that reached the broker first wins. Past the cleansed layer, a batch replaces only
-    the days that it changed.
+    Among duplicates, the message that reached the broker first wins. The curated layer follows the cleansed one
+    folder by folder. In the aggregates and the warehouse, a batch replaces only the days that it changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
@@ -107,26 +116,23 @@ class FeedToWarehouse(FeedIngest):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
-            messages = stage(scratch, rows, self.raw)
-            _, days = concurrently(
-                self.spark,
-                lambda: record_messages(self.raw, messages, batch),
-                lambda: self.cleansed.merge(messages.rows, batch),
-            )
-        changed = self.cleansed.read(days)
-        other_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(days))
-
-        def publish_curated() -> None:
-            write_once(self.curated, curate(changed), batch, replacing=days)
-            self.warehouse.refresh_days(self.curated, CURATED_TABLE, days)
-
+            messages = record_messages(scratch, self.raw, rows, batch)
+            change = self.cleansed.merge(messages.rows, batch)
+        changed_days = self.cleansed.read(change.partitions)
+        other_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(change.partitions))
+        totals = other_hours.unionByName(hourly_totals(changed_days)).hint("rebalance")
         concurrently(
             self.spark,
-            publish_curated,
-            lambda: write_once(self.per_host, hourly_per_host(changed), batch, replacing=days),
-            lambda: write_once(self.totals, other_hours.unionByName(hourly_totals(changed)), batch, replacing=WHOLE),
+            lambda: self._publish_curated(change, batch),
+            lambda: write_once(self.per_host, hourly_per_host(changed_days), batch, replacing=change.partitions),
+            lambda: write_once(self.totals, totals, batch, replacing=WHOLE),
         )
 
+    def _publish_curated(self, change: Change, batch: int) -> None:
+        added = curate(self.cleansed.table.read_folders(change.added))
+        write_once(self.curated, added, batch, replacing=set(change.replaced))
+        self.warehouse.refresh_days(self.curated, CURATED_TABLE, change.partitions)
+
     def result(self) -> DataFrame:
         """The curated table as the warehouse holds it, which it does from the first batch on."""
         if not self.curated.version:

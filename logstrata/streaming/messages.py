@@ -1,17 +1,27 @@
 """Telling new broker messages from redelivered ones."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstrata.functions.clock import epoch_seconds, from_epoch_seconds
 from logstrata.plans.batches import Staged, record_new
 from logstrata.schemas import MESSAGE_KEY
+from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import VersionedTable
 
 
-def record_messages(ledger: VersionedTable, messages: Staged, batch: int) -> None:
-    """Append the messages that a table, divided by the day of ``broker_time``, does not have yet.
+def record_messages(scratch: Scratch, ledger: VersionedTable, deliveries: DataFrame, batch: int) -> Staged:
+    """Append a batch's new messages to a table divided by the day of ``broker_time``; return all of them, once each.
 
-    A redelivery keeps its broker time. So stored messages older than the whole batch cannot match, and their files
-    are skipped on their statistics: without redeliveries, a batch reads next to nothing.
+    A redelivery is equal in every column, also in its broker time. So stored messages older than the whole batch
+    cannot match, and their files are skipped on their statistics: without redeliveries, a batch reads next to nothing.
     """
-    oldest = messages.rows.agg(F.min("broker_time")).scalar()
-    record_new(ledger, messages, MESSAGE_KEY, batch, among=F.col("broker_time") >= oldest)
+    rows, extent = scratch.store_measured(
+        deliveries.distinct(),
+        F.collect_set(ledger.partitioning.of_row()).alias("days"),
+        (epoch_seconds(F.min("broker_time")) - 1).alias("before_all"),
+    )
+    messages = Staged(rows, set(extent["days"]))
+    may_match = F.col("broker_time") > from_epoch_seconds(F.lit(extent["before_all"]))
+    record_new(ledger, messages, MESSAGE_KEY, batch, among=may_match)
+    return messages

@@ -5,6 +5,7 @@ Outputs go to a new location in the shared folder. Each function returns the job
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logstrata.functions.clock import epoch_seconds
 from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import load
 from logstrata.sources.warehouse import configured_warehouse
@@ -19,7 +20,7 @@ from logstrata.streaming.layers import FeedIngest, FeedToWarehouse, LiveCleansed
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer of the broker feed, with one row per message."""
     job = FeedIngest(spark, new_location(spark, "feed"))
-    replay(job, load(spark, data_dir, "log_feed"), "broker_time")
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
     return job.result()
 
 
@@ -27,7 +28,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's curated table after the broker feed has passed through all layers."""
     root = new_location(spark, "feed")
     job = FeedToWarehouse(spark, root, configured_warehouse(spark, default_folder=f"{root}/warehouse"))
-    replay(job, load(spark, data_dir, "log_feed"), "broker_time")
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
     return job.result()
 
 
@@ -48,7 +49,7 @@ def stream_cleansed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals of the broker feed."""
     job = LiveHourlyTotals(spark, new_location(spark, "totals"))
-    replay(job, load(spark, data_dir, "log_feed"), "broker_time")
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
     return job.result()
 
 
@@ -62,7 +63,7 @@ def stream_hourly_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each UTC hour of the broker feed: the count published for it and the messages that came too late."""
     job = ClosedHours(spark, new_location(spark, "hours"))
-    replay(job, load(spark, data_dir, "log_feed"), "broker_time")
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
     job.close()
     return job.result()
 

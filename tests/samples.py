@@ -32,7 +32,8 @@ _TARGETS = [
 _AGENTS = ["Kit/1.0 (a, b)", "Kit/2 (MOBILE)", "SPIDERman/3 (mobile)", 'Say/1 ("hi" \\ there)', "noslash", "/lead"]
 _REFERERS = [
     *[f'"https://{SITE}{page}"' for page in (*_PAGES, "/-a?x=1", "/%b#top", "/orphan", "")],
-    *['"https://SHOP.example.com:443/"', f'"https://{SITE}.test/"', '"https://WWW.É.example/x"', "https://bare.example"],
+    *['"https://SHOP.example.com:443/"', f'"https://{SITE}.test/"'],
+    *['"https://WWW.É.example/x"', "https://bare.example"],
 ]
 
 # Clocks around a month's end, the hour that daylight saving skips, the hour that it repeats, and a reset.

@@ -1,7 +1,6 @@
 """Inflating a log: what varies, what stays, and that the result is a log again."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
 
 import pytest
 
@@ -20,7 +19,8 @@ from tests.samples import LINE, frame
 
 @pytest.fixture
 def february_log(spark):
-    return frame(spark, NUMBERED_LINES, [(3 * number, LINE.replace("Mar/2024:03", "Feb/2024:15")) for number in range(11)])
+    line = LINE.replace("Mar/2024:03", "Feb/2024:15")
+    return frame(spark, NUMBERED_LINES, [(3 * number, line) for number in range(11)])
 
 
 @pytest.mark.parametrize("copies", [1, 2, 9, 10])

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from logstrata.operators.ordering import carry_forward, with_position, with_previous
-from logstrata.operators.relational import unseen
+from logstrata.operators.relational import slices_along, union_all, unseen
 from logstrata.operators.timeline import join_nearest, with_trailing
 from logstrata.schemas import LONG, TEXT, record
+from logstrata.session import default_setting
 from tests.compare import assert_rows
 from tests.samples import frame
 
@@ -47,12 +48,15 @@ def timeline(seed: int, span: int, step: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("later", [False, True])
-@pytest.mark.parametrize(("span", "step", "within"), [(300, 10, 20), (500_000, 21_600, 43_200), (9**8, 43_200, 604_800)])
+@pytest.mark.parametrize(
+    ("span", "step", "within"), [(300, 10, 20), (500_000, 21_600, 43_200), (9**8, 43_200, 604_800)]
+)
 def test_nearest_event_is_strict_and_bounded(spark, span, step, within, later):
     rows, events = timeline(1, span, step), timeline(2, span, step)
 
     def nearest(key, second):
-        reachable = [(at, n) for k, at, n in events if k == key and 0 < (at - second if later else second - at) <= within]
+        direction = 1 if later else -1
+        reachable = [(at, n) for k, at, n in events if k == key and 0 < (at - second) * direction <= within]
         return (min if later else max)(reachable, default=(None, None))
 
     joined = join_nearest(frame(spark, EVENTS, rows), frame(spark, EVENTS, events), ["key"], within, later)
@@ -72,6 +76,25 @@ def test_trailing_windows_reach_across_hours(spark, first, last):
     assert_rows(trailing.drop("id"), [(*moment, total(*moment)) for moment in moments])
 
 
+@pytest.mark.parametrize("column", ["id", "greatest(id, 7000)", "0"])
+def test_slices_hold_every_row_once_and_in_order(numbers, column):
+    slices = slices_along(numbers, F.expr(column), 3)
+    assert_rows(union_all(*slices), numbers)
+    bounds = [bound for part in slices for bound in part.agg(F.min("id"), F.max("id")).first() if bound is not None]
+    assert bounds == sorted(bounds)
+
+
+def test_a_default_setting_yields_to_the_user_and_is_taken_back(spark):
+    session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    with default_setting(session, name, 5):
+        assert session.conf.get(name) == "5"
+    assert session.conf.get(name) == "0"
+    session.conf.set(name, "7")
+    with default_setting(session, name, 5):
+        assert session.conf.get(name) == "7"
+    assert session.conf.get(name) == "7"
+
+
 def test_unseen_treats_null_keys_as_equal(spark):
     history = frame(spark, EVENTS, [(None, 1, 0), ("a", None, 0)])
     batch = frame(spark, EVENTS, [(None, 1, 1), (None, None, 2), ("a", None, 3), ("a", 1, 4)])

@@ -98,5 +98,6 @@ def test_times_are_the_same_in_every_zone(spark, zone):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", zone)
     hours = {"10/Mar/2024:02:30:00": datetime(2024, 3, 10, 2), "30/Dec/2011:23:59:59": datetime(2011, 12, 30, 23)}
-    times = session.range(1).select(F.explode(F.lit(list(hours))).alias("text")).select(parse_log_time("text").alias("t"))
+    texts = session.range(1).select(F.explode(F.lit(list(hours))).alias("text"))
+    times = texts.select(parse_log_time("text").alias("t"))
     assert_rows(times.select(format_log_time("t"), hour_start("t")), hours.items())

@@ -27,7 +27,8 @@ def test_distinct_hosts_are_within_a_few_percent(spark, data_dir):
     for row in read_table(data_dir, "cleansed_requests"):
         if (time := row["timestamp"]) and row["host"] != "N/A":
             day = datetime(time.year, time.month, time.day)
-            starts = {"hour": day.replace(hour=time.hour), "day": day, "week": day - timedelta(day.weekday()), "all": None}
+            monday = day - timedelta(day.weekday())
+            starts = {"hour": day.replace(hour=time.hour), "day": day, "week": monday, "all": None}
             for period in starts.items():
                 hosts[period].append(row["host"])
 

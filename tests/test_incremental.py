@@ -1,10 +1,13 @@
 """Later loads: repeating them, stopping between their steps, and what they leave untouched."""
 
+from itertools import product
+
 import pytest
 
+from logstrata.operators.cleanse import cleanse
+from logstrata.operators.hourly import totals_over_hosts
 from logstrata.plans import sql
 from logstrata.plans.incremental import CleansedLayer, HourlyCounts, backfill_days, merge_arrivals, upsert_hourly_counts
-from logstrata.operators.hourly import totals_over_hosts
 from logstrata.schemas import ARRIVALS, RAW
 from logstrata.sources.tables import load
 from logstrata.sources.versioned import VersionedTable
@@ -33,15 +36,26 @@ def test_a_day_is_rewritten_only_if_it_loses_a_row(spark, tmp_path):
     (appended_to,), (replaced,) = layer.table.folders.values()
 
     batch = frame(spark, RAW, [raw_row(11), raw_row(12, method="POST"), raw_row(19, NEXT_DAY)])
-    assert layer.merge(batch, 1) == layer.merge(batch, 1) == {"2024-03-05", "2024-03-06"}
+    assert layer.merge(batch, 1).partitions == layer.merge(batch, 1).partitions == {"2024-03-05", "2024-03-06"}
     assert appended_to in layer.table.folders_of() and replaced not in layer.table.folders_of()
-    assert layer.merge(batch, 2) == set()
+    assert layer.merge(batch, 2).partitions == set()
     assert_rows(layer.read().select("row_id", "outcome"), [(10, "kept"), (12, "inserted"), (19, "updated")])
 
     layer.merge(frame(spark, RAW, [raw_row(2, method="POST"), raw_row(3, NEXT_DAY)]), 3)
     assert_rows(layer.read().select("row_id", "outcome"), [(10, "kept"), (2, "inserted"), (3, "updated")])
 
 
+def test_keys_that_cleansing_makes_equal_stay_apart_across_batches(spark, tmp_path):
+    times = [NEXT_DAY, NEXT_DAY.upper(), NEXT_DAY.lower(), "30/Feb/2024:12:00:00", "junk", None]
+    keys = list(product([None, "N/A"], times, [None, "N/A"]))
+    rows = [raw_row(number, time, host=host, method=method) for number, (host, time, method) in enumerate(keys * 2)]
+    layer = CleansedLayer(spark, str(tmp_path))
+    for batch in range(5):
+        layer.merge(frame(spark, RAW, rows[batch::5]), batch)
+    assert layer.read().count() == len(keys)
+    assert_rows(layer.read().drop("outcome"), cleanse(frame(spark, RAW, rows)))
+
+
 @pytest.mark.parametrize("commit", [3, 4, 5], ids=["before the ledger", "before one aggregate", "before the other"])
 def test_counts_survive_a_stop_within_a_batch(spark, awkward_dir, loads, tmp_path, commit):
     with stopping_at(VersionedTable, "commit", commit), pytest.raises(Stopped):

@@ -58,7 +58,8 @@ def test_cleansed_job_reads_csv_and_reports_missing_values(spark, data_dir, tmp_
 def test_curated_job_reads_csv_and_reports_hosts(spark, awkward_dir, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS shop")
     write_csv(load(spark, awkward_dir, "cleansed_requests"), f"{tmp_path}/cleansed")
-    hosts = run_curated_job(spark, Source(f"{tmp_path}/cleansed", "csv"), Destination(f"{tmp_path}/out", database="shop"))
+    destination = Destination(f"{tmp_path}/out", database="shop")
+    hosts = run_curated_job(spark, Source(f"{tmp_path}/cleansed", "csv"), destination)
     assert [(hosts,)] == run_sql(awkward_dir, operators_sql.DISTINCT_HOSTS)[1]
     assert_matches_sql(spark.table(f"shop.{CURATED_TABLE}"), awkward_dir, sql.CURATED_LAYER)
 

@@ -9,8 +9,8 @@ from logstrata.errors import DataCheckError
 from logstrata.functions.clock import DAY
 from logstrata.operators.cleanse import cleanse
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
-from logstrata.plans.maintenance import compact, expire_days, reconcile, retention_report
-from logstrata.schemas import CURATED, HOURLY_TOTALS, RAW
+from logstrata.plans.maintenance import archived_totals, compact, expire_days, open_archive, reconcile, retention_report
+from logstrata.schemas import CURATED, RAW
 from logstrata.sources.tables import load
 from logstrata.sources.versioned import VersionedTable, by_day
 from tests.compare import assert_rows
@@ -30,7 +30,8 @@ DAMAGE = {
 def test_reconciling_damaged_layers_is_an_error(spark, table, damage):
     raw = frame(spark, RAW, [raw_row(1), raw_row(2, host="other")])
     cleansed = cleanse(raw)
-    tables = {"raw": raw, "cleansed": cleansed, "per_host": hourly_per_host(cleansed), "totals": hourly_totals(cleansed)}
+    per_host, totals = hourly_per_host(cleansed), hourly_totals(cleansed)
+    tables = {"raw": raw, "cleansed": cleansed, "per_host": per_host, "totals": totals}
     with pytest.raises(DataCheckError):
         reconcile(**tables | {table: damage(tables[table])})
 
@@ -66,17 +67,18 @@ def test_compaction_that_loses_rows_does_not_switch(fragmented, monkeypatch):
 
 
 def retained_tables(spark, root) -> tuple[VersionedTable, VersionedTable]:
-    return VersionedTable(spark, f"{root}/curated", CURATED, by_day()), VersionedTable(spark, f"{root}/old", HOURLY_TOTALS)
+    return VersionedTable(spark, f"{root}/curated", CURATED, by_day()), open_archive(spark, f"{root}/old")
 
 
 def test_expiry_removes_old_days_and_leaves_the_others_untouched(spark, tmp_path):
     curated, archive = retained_tables(spark, tmp_path)
-    curated.write(frame(spark, CURATED, [request(1), request(2, DAY), request(3, 14 * DAY), request(4, timestamp=None)]))
+    rows = [request(1), request(2, DAY), request(3, 14 * DAY), request(4, timestamp=None)]
+    curated.write(frame(spark, CURATED, rows))
     kept = {file for file in tmp_path.glob("curated/**/*.parquet") if file.parent.name != "day=2024-03-05"}
     assert expire_days(curated, archive) == {"2024-03-05"}
     assert expire_days(curated, archive) == set()
     assert set(tmp_path.glob("curated/**/*.parquet")) == kept
-    assert_rows(archive.read(), [("2024-03-05 12", 1, 1, 0, 0)])
+    assert_rows(archived_totals(archive), [("2024-03-05 12", 1, 1, 0, 0)])
 
 
 @pytest.mark.parametrize("commit", [0, 1], ids=["before archiving", "before removing"])
@@ -90,4 +92,23 @@ def test_expiry_counts_each_row_once_across_a_stop_and_late_rows(spark, tmp_path
         curated.write(frame(spark, CURATED, [late]))
         expire_days(curated, archive)
     expected = [(date(2024, 3, 5), 0, 2, 3), (date(2024, 3, 25), 1, 0, 0)]
-    assert_rows(retention_report(curated.read(), archive.read()), expected)
+    assert_rows(retention_report(curated.read(), archived_totals(archive)), expected)
+
+
+@pytest.mark.parametrize(("keep_days", "old_day"), [(14, (0, 1, 1)), (30, (1, 0, 0))])
+def test_a_stopped_expiry_is_redone_on_the_layer_as_it_is_now(spark, tmp_path, keep_days, old_day):
+    curated, archive = retained_tables(spark, tmp_path)
+    curated.write(frame(spark, CURATED, [request(1), request(2, 20 * DAY)]))
+    with stopping_at(VersionedTable, "commit", call=1), pytest.raises(Stopped):
+        expire_days(curated, archive)
+    curated.write(curated.read(), replacing=curated.partitions)
+    expire_days(curated, archive, keep_days)
+    assert_rows(retention_report(curated.read(), archived_totals(archive)).drop("day"), [old_day, (1, 0, 0)])
+
+
+def test_an_archive_serves_one_layer(spark, tmp_path):
+    curated, archive = retained_tables(spark, tmp_path)
+    curated.write(frame(spark, CURATED, [request(1), request(2, 20 * DAY)]))
+    expire_days(curated, archive)
+    with pytest.raises(ValueError, match="is the archive of"):
+        expire_days(retained_tables(spark, tmp_path / "other")[0], archive)

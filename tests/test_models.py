@@ -40,13 +40,14 @@ def test_every_host_gets_a_bot_score(spark, data_dir):
 def test_bots_are_recognised_among_held_out_hosts(spark, large_dir, tmp_path):
     requests, labels = load(spark, large_dir, "cleansed_requests"), load(spark, large_dir, "host_labels")
     predicted = dict(rows_of(bots.classify_bots(requests, labels, str(tmp_path)).drop("bot_score")))
-    held_out = [label for label in read_table(large_dir, "host_labels") if label["holdout"] and label["host"] in predicted]
-    recalls = [mean(predicted[row["host"]] == kind for row in held_out if row["is_bot"] is kind) for kind in (True, False)]
+    held_out = [row for row in read_table(large_dir, "host_labels") if row["holdout"] and row["host"] in predicted]
+    recalls = [mean(predicted[row["host"]] == bot for row in held_out if row["is_bot"] is bot) for bot in (True, False)]
     assert mean(recalls) >= 0.9
     assert json.loads((tmp_path / "quality.json").read_text())["balanced_accuracy"] == pytest.approx(mean(recalls))
 
     flipped = labels.withColumn("is_bot", F.col("is_bot") != F.col("holdout"))
-    assert_rows(bots.classify_bots(requests.repartition(3), flipped, str(tmp_path)).drop("bot_score"), predicted.items())
+    again = bots.classify_bots(requests.repartition(3), flipped, str(tmp_path))
+    assert_rows(again.drop("bot_score"), predicted.items())
 
 
 def test_cluster_features_describe_each_host(spark, data_dir):
@@ -122,7 +123,8 @@ def test_unusual_hours_have_the_mahalanobis_distance(spark, data_dir):
     expected = [(*key, seen.total(), seen["GET"], seen["POST"], seen["HEAD"]) for key, seen in methods.items()]
     if expected:
         vectors = np.log1p([row[2:] for row in expected])
-        centred, precision = vectors - vectors.mean(axis=0), np.linalg.inv(np.cov(vectors.T, ddof=0) + 0.001 * np.eye(4))
+        centred = vectors - vectors.mean(axis=0)
+        precision = np.linalg.inv(np.cov(vectors.T, ddof=0) + 0.001 * np.eye(4))
         scores = ((centred @ precision) * centred).sum(axis=1).tolist()
         expected = [(*row, score, score > 20) for row, score in zip(expected, scores)]
     assert_rows(queries.unusual_host_hours(spark, data_dir), expected)
@@ -137,8 +139,8 @@ def test_templates_account_for_every_request(spark, data_dir):
 
 def test_the_routes_that_made_the_paths_are_found_again(spark):
     draw = random.Random(2)
-    site = ["/", "/cart", "/cart/add", "/cart/line", "/product/{id}/{slug}", "/tag/{slug}/page/{id}", "/static/{name}.js"]
-    site += ["/media/{id}/thumb.jpg", "/media/{id}/full.jpg"]
+    site = ["/", "/cart", "/cart/add", "/cart/line", "/product/{id}/{slug}", "/tag/{slug}/page/{id}"]
+    site += ["/static/{name}.js", "/media/{id}/thumb.jpg", "/media/{id}/full.jpg"]
 
     def word() -> str:
         return "".join(draw.choices("ghijklmnop", k=8))

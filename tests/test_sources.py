@@ -98,7 +98,8 @@ def test_kinds_are_judged_over_all_files(spark, tmp_path):
 def test_inferred_schema_reads_a_layer_back(spark, awkward_dir, tmp_path):
     requests = load(spark, awkward_dir, "cleansed_requests")
     csv_folders.write_csv(requests, str(tmp_path))
-    assert_rows(csv_folders.read_csv(spark, str(tmp_path), csv_folders.infer_csv_schema(spark, str(tmp_path))), requests)
+    schema = csv_folders.infer_csv_schema(spark, str(tmp_path))
+    assert_rows(csv_folders.read_csv(spark, str(tmp_path), schema), requests)
 
 
 def test_log_files_get_their_names_and_rising_ids(spark, tmp_path):

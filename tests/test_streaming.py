@@ -83,15 +83,20 @@ def test_order_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
-def test_host_state_survives_any_order_and_stops(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("slack", "folders"), [(0, 1), (100, 3)], ids=["rewriting", "appending"])
+def test_host_state_survives_any_order_and_stops(spark, awkward_dir, tmp_path, slack, folders):
     labels, batches = load(spark, awkward_dir, "host_labels"), shuffled(awkward_dir, "cleansed_requests")
-    job = apply_with_stops(spark, lambda: LiveHostState(spark, str(tmp_path), labels), CLEANSED, batches)
+    job = apply_with_stops(spark, lambda: LiveHostState(spark, str(tmp_path), labels, slack), CLEANSED, batches)
     assert_matches_sql(job.result(), awkward_dir, sql.STREAM_HOST_STATE)
+    assert len(job.hosts.folders_of()) == folders
 
 
-def test_all_layers_of_the_feed_survive_any_order_and_stops(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("max_folders", [100, 2], ids=["appending", "merging folders"])
+def test_all_layers_of_the_feed_survive_any_order_and_stops(spark, awkward_dir, tmp_path, monkeypatch, max_folders):
+    monkeypatch.setattr("logstrata.plans.batches.MAX_FOLDERS", max_folders)
     warehouse, batches = FolderWarehouse(f"{tmp_path}/warehouse"), shuffled(awkward_dir, "log_feed")
-    job = apply_with_stops(spark, lambda: FeedToWarehouse(spark, str(tmp_path), warehouse), FEED, [*batches, batches[0]])
+    batches.append(batches[0])
+    job = apply_with_stops(spark, lambda: FeedToWarehouse(spark, str(tmp_path), warehouse), FEED, batches)
     assert_matches_sql(job.result(), awkward_dir, sql.FEED_TO_WAREHOUSE)
     assert_matches_sql(job.curated.read(), awkward_dir, sql.FEED_TO_WAREHOUSE)
     assert_matches_sql(FeedIngest(spark, job.root).result(), awkward_dir, sql.STREAM_INGEST)
@@ -103,8 +108,8 @@ def test_each_message_is_routed_once(spark, awkward_dir, tmp_path):
     batches = in_order_with_redeliveries(awkward_dir, "feed_offset")
     job = apply_with_stops(spark, lambda: LateMessageRouter(spark, str(tmp_path)), FEED, batches)
     assert_matches_sql(job.result(), awkward_dir, sql.STREAM_LATE_MESSAGES)
-    routed = job.main.read().union(job.late.read())
-    assert_rows(routed.select(*FEED.names), load(spark, awkward_dir, "log_feed").distinct())
+    routed = job.main.read().union(job.late.read().select(*FEED.names))
+    assert_rows(routed, load(spark, awkward_dir, "log_feed").distinct())
 
 
 def assert_hours_account_for_the_feed(hours, data_dir):
@@ -152,7 +157,8 @@ def test_a_late_request_bridges_two_sessions(spark, tmp_path):
 def test_a_retry_may_arrive_first_and_a_closer_one_replaces_it(spark, tmp_path):
     job, before_midnight = RetryMatches(spark, str(tmp_path)), 12 * 3600 - 1
     deliver(job, CLEANSED, [request(1, before_midnight + 300)])
-    deliver(job, CLEANSED, [request(2, before_midnight, status_code=503), request(3, before_midnight - 1, status_code=500)])
+    failures = [request(2, before_midnight, status_code=503), request(3, before_midnight - 1, status_code=500)]
+    deliver(job, CLEANSED, failures)
     assert_rows(job.result().drop("host", "timestamp"), [(2, 1, 300), (3, None, None)])
     deliver(job, CLEANSED, [request(4, before_midnight + 5)])
     assert_rows(job.result().drop("host", "timestamp"), [(2, 4, 5), (3, 4, 6)])

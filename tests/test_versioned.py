@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from logstrata.functions.clock import DAY
+from logstrata.plans import batches
 from logstrata.schemas import CLEANSED, RAW
 from logstrata.sources.versioned import UNDATED, VersionedTable, by_day
 from tests.compare import assert_rows
@@ -52,6 +53,28 @@ def test_sweeping_spares_what_another_run_wrote(spark, table):
     assert later_run.unused_folders() == [str(inherited)]
 
 
+def test_a_writer_is_refused_after_the_version_that_overtook_it_is_swept(spark, table):
+    other = VersionedTable.open(spark, table.path)
+    for _ in range(3):
+        other.commit()
+    other.sweep()
+    with pytest.raises(FileExistsError):
+        table.commit()
+
+
+def test_a_long_run_of_batches_piles_up_neither_folders_nor_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(batches, "KEPT_VERSIONS", 2)
+    table = VersionedTable(spark, str(tmp_path), CLEANSED, by_day())
+    for batch in range(13):
+        opened_before = table.read()
+        batches.write_once(table, frame(spark, CLEANSED, [request(batch)]), batch)
+        assert opened_before.count() == batch
+    assert_rows(VersionedTable.open(spark, table.path).read().select("row_id"), [(row,) for row in range(13)])
+    assert len(list(tmp_path.glob("data-*"))) == 4
+    assert len(list(tmp_path.glob("_versions/*.json"))) == 3
+
+
 def test_opening_checks_the_table(spark, table):
     with pytest.raises(ValueError, match="other columns"):
         VersionedTable(spark, table.path, RAW)

@@ -27,7 +27,8 @@ def warehouse(request, spark, tmp_path):
 
 
 def test_a_load_replaces_the_last_and_keeps_values_and_types(spark, awkward_dir, warehouse):
-    rows = load(spark, awkward_dir, "cleansed_requests").union(frame(spark, CLEANSED, [request(-1, request="é" * 40_000)]))
+    very_long = frame(spark, CLEANSED, [request(-1, request="é" * 40_000)])
+    rows = load(spark, awkward_dir, "cleansed_requests").union(very_long)
     warehouse.load(rows.limit(5), "requests")
     warehouse.load(rows, "requests")
     loaded = warehouse.read(spark, "requests", CLEANSED)
@@ -38,7 +39,8 @@ def test_a_load_replaces_the_last_and_keeps_values_and_types(spark, awkward_dir,
 def test_refreshing_days_follows_a_layer_and_can_be_repeated(spark, tmp_path, warehouse):
     layer = VersionedTable(spark, f"{tmp_path}/layer", CLEANSED, by_day())
     edges = [request(1, timestamp=datetime(2024, 3, 5, 23, 59, 59)), request(2, timestamp=datetime(2024, 3, 7))]
-    layer.write(frame(spark, CLEANSED, [*edges, request(3, timestamp=datetime(2024, 3, 6)), request(4, timestamp=None)]))
+    replaced = [request(3, timestamp=datetime(2024, 3, 6)), request(4, timestamp=None)]
+    layer.write(frame(spark, CLEANSED, edges + replaced))
     warehouse.refresh_days(layer, "requests", layer.partitions)
 
     changed = {"2024-03-06", UNDATED}
