@@ -74,7 +74,9 @@ def trace_roots(forest: DataFrame) -> DataFrame:
     with Scratch(forest.sparkSession) as scratch:
         arrived, moved = [], start
         while True:
-            moved, count = scratch.store_measured(moved, F.count_if(~F.col("arrived")).alias("under_way"))
+            moved, count = scratch.store_measured(
+                moved, F.count_if(~F.col("arrived")).alias("under_way"), split_by="arrived"
+            )
             arrived.append(moved.where("arrived"))
             if not count["under_way"]:
                 return materialize(union_all(*arrived).drop("arrived"))
@@ -89,22 +91,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for all ends of undirected links (``source``, ``target``).
 
     A component is named by one of its nodes. The method is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    each node merges into its neighbour with the lowest hash, which shrinks any graph, a long chain too, by a constant
-    factor per step.
+    each node picks its neighbour with the lowest hash, and merging along the picks shrinks any graph, a long chain too,
+    by a constant factor per step. Following two picks at once about halves the number of steps.
     """
     with Scratch(links.sparkSession) as scratch:
         links, remaining = scratch.store_counted(links.select("source", "target"))
         merges = []
         while remaining or not merges:
-            merges.append(scratch.store(_lowest_neighbours(links, salt=len(merges))))
+            picks = scratch.store(_lowest_neighbours(links, salt=len(merges)))
+            merges.append(scratch.store(_follow(picks, picks)))
             links, remaining = scratch.store_counted(_contract(links, merges[-1]))
 
         # Going back from the smallest graph keeps all joins but the last small.
         components = merges.pop()
         for merge in reversed(merges):
-            later = components.toDF("component", "final")
-            merged = merge.join(later, "component", "left")
-            components = merged.select("node", F.coalesce("final", "component").alias("component"))
+            components = _follow(merge, components)
         return materialize(components)
 
 
@@ -114,6 +115,12 @@ def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min("choice")["node"].alias("component"))
 
 
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Each node's ``component`` under one merge and then another."""
+    both = first.join(then.toDF("component", "final"), "component", "left")
+    return both.select("node", F.coalesce("final", "component").alias("component"))
+
+
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     renamed = links.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
     ends = F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.clock import parse_log_time
@@ -11,6 +11,8 @@ from logstrata.functions.text import utf8_or_empty
 from logstrata.operators.ordering import with_position
 from logstrata.schemas import MESSAGE_KEY
 
+_LINES_PER_CHUNK = 2**15
+
 
 def parse_lines(lines: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
     """The raw layer: each line's ``line_id`` as ``id``, and its eight fields as text."""
@@ -42,8 +44,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` within its file, and an ``id`` that is unique over all files."""
+    """Give each line its ``line_no`` within its file, from 1, and an ``id`` that is unique over all files.
+
+    Ids run through the files one after another, so a line's number is its distance from its file's first id. That id
+    is handed out chunk by chunk, which spreads a huge file over many tasks.
+    """
     numbered = with_position(lines.select("line_id", "source_file"), ["source_file", "line_id"], "id")
-    starts = numbered.groupBy("source_file").agg(F.min("id").alias("first_id"))
-    line_no = F.col("id") - F.col("first_id") + 1
-    return numbered.join(starts, "source_file").select("line_id", "source_file", line_no.alias("line_no"), "id")
+    numbered = numbered.withColumn("chunk", F.floor(F.col("id") / _LINES_PER_CHUNK))
+    first_id = F.min(F.min("id")).over(Window.partitionBy("source_file"))
+    chunks = numbered.groupBy("source_file", "chunk").agg(first_id.alias("first_id"))
+    line_no = (F.col("id") - F.col("first_id") + 1).alias("line_no")
+    return numbered.join(chunks, ["source_file", "chunk"]).select("line_id", "source_file", line_no, "id")

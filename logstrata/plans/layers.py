@@ -8,7 +8,6 @@
 Each job replaces all of its outputs, and any failed read or write ends it with that error.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -33,8 +32,6 @@ from logstrata.session import concurrently
 from logstrata.sources.files import Folder
 from logstrata.sources.locations import Source
 
-log = logging.getLogger(__name__)
-
 _PROGRESS_FILE = "_finished_jobs.txt"
 
 
@@ -55,7 +52,7 @@ def run_cleansed_job(
     missing = Observation()
     raw = source.read(spark, RAW).observe(missing, *missing_counts(RAW))
     destination.publish(cleanse(raw, key), CLEANSED_TABLE)
-    log.info("missing values in the raw layer: %s", missing.get)
+    destination.report(spark, "missing_values", missing.get)
     return missing.get
 
 
@@ -73,7 +70,7 @@ def run_curated_job(spark: SparkSession, source: Source, destination: Destinatio
         )[0]
 
     hosts, _ = concurrently(spark, publish_aggregates, lambda: destination.publish(curate(cleansed), CURATED_TABLE))
-    log.info("distinct hosts in the cleansed layer: %d", hosts)
+    destination.report(spark, "clients", {"distinct_hosts": hosts})
     return hosts
 
 
@@ -104,6 +101,9 @@ def run_layers(
     root = Folder(spark, destination.root)
     finished = _finished_jobs(spark, source, destination) if resume else []
     pending = [name for name in names if name not in finished]
+    for name in finished:
+        for table in JOBS[name].publishes:
+            destination.register(spark, table)
     for name in pending:
         root.write_text(_PROGRESS_FILE, "\n".join([source.location, *finished]))
         job = JOBS[name]

@@ -1,5 +1,8 @@
 """Where the layer jobs put their tables."""
 
+import json
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +14,15 @@ from logstrata.sources.files import Folder
 from logstrata.sources.tables import save_table
 from logstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Destination:
     """An output folder, with an optional warehouse and catalog database.
 
     Table NAME is stored as Parquet in ``root/tables/NAME``, which the catalog table of that name points to, and as
-    headered CSV in ``root/csv/NAME``.
+    headered CSV in ``root/csv/NAME``. The figures that jobs report lie in ``root/reports``.
     """
 
     root: str
@@ -32,6 +37,10 @@ class Destination:
         """The table's CSV folder."""
         return f"{self.root}/csv/{table}"
 
+    def catalog_name(self, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"{self.database}.{table}" if self.database else table
+
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace every copy of a table and return the stored rows. The rows are computed only once."""
         stored = self.store(rows, table)
@@ -40,7 +49,7 @@ class Destination:
 
     def store(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace the catalog table and its files, and return the stored rows."""
-        save_table(rows, f"{self.database}.{table}" if self.database else table, self.table_path(table))
+        save_table(rows, self.catalog_name(table), self.table_path(table))
         return self.read(rows.sparkSession, table)
 
     def export(self, stored: DataFrame, table: str) -> None:
@@ -50,6 +59,17 @@ class Destination:
             exports.append(lambda: self.warehouse.load(stored, table))
         concurrently(stored.sparkSession, *exports)
 
+    def register(self, spark: SparkSession, table: str) -> None:
+        """Enter a stored table in the catalog if it is not there, as after a restart without a lasting catalog."""
+        if not spark.catalog.tableExists(self.catalog_name(table)):
+            location = Folder(spark, self.table_path(table)).qualified_path()
+            spark.catalog.createTable(self.catalog_name(table), location, "parquet", PUBLISHED_TABLES[table])
+
+    def report(self, spark: SparkSession, name: str, figures: Mapping[str, int]) -> None:
+        """Log a job's figures, and keep them as ``root/reports/NAME.json``."""
+        log.info("%s: %s", name, figures)
+        Folder(spark, f"{self.root}/reports").write_text(f"{name}.json", json.dumps(figures))
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A stored table."""
         return spark.read.schema(PUBLISHED_TABLES[table]).parquet(self.table_path(table))

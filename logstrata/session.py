@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 
 
 def local_session(folder: str, cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A one-machine session that keeps its checkpoints and catalog files under ``folder``."""
+    """A one-machine session that keeps its catalog files under ``folder``."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": f"{folder}/checkpoints",
         "spark.sql.warehouse.dir": f"{folder}/catalog",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",

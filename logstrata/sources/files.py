@@ -22,9 +22,13 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme and authority."""
+        return self._system.makeQualified(self._at()).toString()
+
     def uri(self) -> str:
         """The full, percent-encoded address, as Spark spells it in ``_metadata.file_path``."""
-        return self._hadoop_path(self._system.makeQualified(self._at()).toString()).toUri().toString()
+        return self._hadoop_path(self.qualified_path()).toUri().toString()
 
     def create(self) -> None:
         """Make the folder if it is not there."""

@@ -49,20 +49,22 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return the stored copy."""
+    def store(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and return the stored copy. A filter on column ``split_by`` then skips files."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def size(self) -> int:
         """The bytes stored so far."""
         return self._folder.size()
 
-    def store_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def store_measured(
+        self, rows: DataFrame, *measures: Column, split_by: str | None = None
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``store``, and take aggregates of the rows while they are written."""
         observation = Observation()
-        return self.store(rows.observe(observation, *measures)), observation.get
+        return self.store(rows.observe(observation, *measures), split_by), observation.get
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like ``store``, with the number of rows."""

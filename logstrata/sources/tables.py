@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logstrata.operators.relational import union_all
 from logstrata.schemas import INPUT_TABLES
+from logstrata.sources.files import Folder
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -26,7 +27,9 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def save_table(rows: DataFrame, name: str, path: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Save a catalog table as Parquet and return it. Without ``path`` the catalog decides where the files lie."""
-    rows.write.saveAsTable(name, format="parquet", mode=mode, **({"path": path} if path else {}))
+    # The catalog would take a relative path as relative to its own folder.
+    options = {"path": Folder(rows.sparkSession, path).qualified_path()} if path else {}
+    rows.write.saveAsTable(name, format="parquet", mode=mode, **options)
     return rows.sparkSession.table(name)
 
 

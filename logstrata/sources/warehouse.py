@@ -1,19 +1,24 @@
 """Warehouse targets. The caller chooses the kind and supplies every address and credential."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from logstrata.errors import expect_rows
+from logstrata.errors import DataCheckError, expect_rows
 from logstrata.functions.measures import row_count
+from logstrata.schemas import LONG
 from logstrata.sources.versioned import UNDATED, VersionedTable
 
+log = logging.getLogger(__name__)
+
 _SETTINGS = "spark.logstrata.warehouse."
+_REPEATED_LOADS = 2
 
 
 class Warehouse(ABC):
@@ -27,12 +32,19 @@ class Warehouse(ABC):
     def _overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table, creating it if need be."""
 
+    def count(self, spark: SparkSession, table: str, schema: StructType) -> int:
+        """The number of rows that the warehouse holds."""
+        return self.read(spark, table, schema).count()
+
     def load(self, rows: DataFrame, table: str) -> None:
-        """Replace a table with stored rows, and check that it holds as many as were read."""
-        sent = Observation()
-        self._overwrite(rows.observe(sent, row_count("rows")), table)
-        arrived = self.read(rows.sparkSession, table, rows.schema).count()
-        expect_rows(f"warehouse table {table}", arrived, sent.get["rows"])
+        """Replace a table with stored rows, and check that it then holds as many as were sent."""
+
+        def overwrite_and_check() -> None:
+            sent = Observation()
+            self._overwrite(rows.observe(sent, row_count("rows")), table)
+            expect_rows(f"warehouse table {table}", self.count(rows.sparkSession, table, rows.schema), sent.get["rows"])
+
+        _with_second_chances(overwrite_and_check)
 
     def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
         """Bring a table in line with a layer, divided by the day of ``timestamp``, of which only ``days`` changed.
@@ -87,28 +99,53 @@ class JdbcWarehouse(ConnectorWarehouse):
 
     format: str = "jdbc"
 
-    def _options_for(self, table: str) -> dict[str, str]:
-        return {"preferTimestampNTZ": "true", **super()._options_for(table)}
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """The rows, read in parallel by ranges of the whole-number column whose values lie furthest apart."""
+        numbers = [self._quoted(spark, column.name) for column in schema if column.dataType == LONG]
+        bounds = {name: self._ask(spark, f"MIN({name}) AS lowest, MAX({name}) AS highest", table) for name in numbers}
+        ranges = [(high - low, name, low, high) for name, (low, high) in bounds.items() if low is not None]
+        reader = spark.read
+        if ranges:
+            _, name, low, high = max(ranges)
+            tasks = spark.sparkContext.defaultParallelism
+            reader = reader.options(partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=tasks)
+        return reader.load(format=self.format, **self._options_for(table)).to(schema)
+
+    def count(self, spark: SparkSession, table: str, schema: StructType) -> int:
+        return self._ask(spark, "COUNT(*) AS total", table)[0]
 
     def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
         if days >= layer.partitions:
             self.load(layer.read(), table)
         elif days:
-            rows, within_days = layer.read(days), self._day_condition(layer.spark, days)
-            self._execute(layer.spark, f"DELETE FROM {table} WHERE {within_days}")
-            rows.write.save(format=self.format, mode="append", **self._options_for(table))
-            # A task that is repeated after its transaction has ended inserts its rows twice.
-            loaded = self.read(layer.spark, f"(SELECT * FROM {table} WHERE {within_days}) refreshed", layer.schema)
-            expect_rows(f"refreshed days of warehouse table {table}", loaded.count(), rows.count())
+            _with_second_chances(lambda: self._replace_days(layer, table, days))
+
+    def _replace_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
+        rows, within_days = layer.read(days), f"{table} WHERE {self._day_condition(layer.spark, days)}"
+        self._execute(layer.spark, f"DELETE FROM {within_days}")
+        rows.write.save(format=self.format, mode="append", **self._options_for(table))
+        (loaded,) = self._ask(layer.spark, "COUNT(*) AS total", within_days)
+        expect_rows(f"refreshed days of warehouse table {table}", loaded, rows.count())
 
     def _day_condition(self, spark: SparkSession, days: set[str]) -> str:
-        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier("timestamp")
+        time = self._quoted(spark, "timestamp")
         conditions = [f"{time} IS NULL"] if UNDATED in days else []
         for day in map(date.fromisoformat, sorted(days - {UNDATED})):
-            start, end = (f"{{ts '{midnight} 00:00:00'}}" for midnight in (day, day + timedelta(1)))
-            conditions.append(f"({time} >= {start} AND {time} < {end})")
+            start, end = f"{{ts '{day} 00:00:00'}}", f"{{ts '{day} 23:59:59'}}"
+            conditions.append(f"{time} BETWEEN {start} AND {end}")
         return " OR ".join(conditions)
 
+    def _options_for(self, table: str) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", **super()._options_for(table)}
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
+
+    def _ask(self, spark: SparkSession, aggregates: str, source: str) -> Row:
+        """Let the database work out one row of aggregates, so that no detail rows travel."""
+        query = f"(SELECT {aggregates} FROM {source}) answer"
+        return spark.read.load(format=self.format, **self._options_for(query)).first()
+
     def _execute(self, spark: SparkSession, statement: str) -> None:
         properties = spark._jvm.java.util.Properties()
         properties.putAll({name: str(value) for name, value in self.options.items()})
@@ -131,3 +168,13 @@ def configured_warehouse(spark: SparkSession, default_folder: str | None = None)
         return FolderWarehouse(settings["folder"], settings.get("format", "parquet"))
     connector = settings.pop("format", "jdbc")
     return JdbcWarehouse(settings) if connector == "jdbc" else ConnectorWarehouse(settings, connector)
+
+
+def _with_second_chances(load: Callable[[], None]) -> None:
+    """Repeat a load whose row count is off, as it is when an executor is lost after its transaction has ended."""
+    for _ in range(_REPEATED_LOADS):
+        try:
+            return load()
+        except DataCheckError as error:
+            log.warning("loading again: %s", error)
+    return load()

@@ -103,23 +103,24 @@ class LateMessageRouter(TableJob):
         progress = record(feed_partition=LONG, last_offset=LONG, latest_time=TIME)
         self._progress = VersionedTable(spark, f"{root}/progress", progress)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _with_event_time(stream)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self._progress, batch):
             return
         progress = self._progress.read()
-        delivered = rows.join(progress, "feed_partition", "left")
-        fresh = delivered.where(F.isnull("last_offset") | (F.col("feed_offset") > F.col("last_offset")))
+        is_new = F.isnull("last_offset") | (F.col("feed_offset") > F.col("last_offset"))
         with Scratch(self.spark) as scratch:
+            messages = scratch.store(rows.distinct().join(progress, "feed_partition", "left").where(is_new))
             # Lateness is worked out on offsets and times alone, so the payloads need not be sorted.
-            times = scratch.store(_with_event_time(fresh).select(*MESSAGE_KEY, "event_time", "latest_time").distinct())
-            lagging = scratch.store(_with_seconds_behind(times).where(F.col("seconds_behind") > self._tolerance))
-            messages = fresh.select(*FEED.names)
+            lagging = scratch.store(_with_seconds_behind(messages).where(F.col("seconds_behind") > self._tolerance))
             concurrently(
                 self.spark,
-                lambda: write_once(self.main, not_matching(messages, lagging, MESSAGE_KEY).distinct(), batch),
-                lambda: write_once(self.late, messages.join(lagging, list(MESSAGE_KEY)).distinct(), batch),
+                lambda: write_once(self.main, not_matching(messages, lagging, MESSAGE_KEY), batch),
+                lambda: write_once(self.late, messages.join(lagging, list(MESSAGE_KEY)), batch),
             )
-            reached = progress.union(times.select(*MESSAGE_KEY, "event_time")).groupBy("feed_partition")
+            reached = progress.union(messages.select(*MESSAGE_KEY, "event_time")).groupBy("feed_partition")
             furthest = [F.max(name).alias(name) for name in ("last_offset", "latest_time")]
             write_once(self._progress, reached.agg(*furthest), batch, replacing=WHOLE)
 
@@ -142,4 +143,4 @@ def _with_seconds_behind(messages: DataFrame) -> DataFrame:
     earlier_offsets = Window.partitionBy("feed_partition", "block").orderBy("feed_offset").rowsBetween(*before)
     latest = F.greatest("latest_time", "latest_in_earlier_blocks", F.max("event_time").over(earlier_offsets))
     behind = (epoch_seconds(latest) - epoch_seconds("event_time")).alias("seconds_behind")
-    return messages.join(blocks, ["feed_partition", "block"]).select(*MESSAGE_KEY, "event_time", behind)
+    return messages.join(blocks, ["feed_partition", "block"]).select(*MESSAGE_KEY, behind)

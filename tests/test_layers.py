@@ -1,5 +1,7 @@
 """The layer jobs: their copies, their reports, and how they stop and resume."""
 
+import json
+import os
 from pathlib import Path
 
 import pytest
@@ -52,6 +54,7 @@ def test_cleansed_job_reads_csv_and_reports_missing_values(spark, data_dir, tmp_
     missing = run_cleansed_job(spark, Source(f"{tmp_path}/raw", "csv"), destination)
     columns, (counts,) = run_sql(data_dir, operators_sql.NULL_PROFILE)
     assert missing == dict(zip(columns, counts))
+    assert json.loads(Path(destination.root, "reports", "missing_values.json").read_text()) == missing
     assert_matches_sql(spark.table(CLEANSED_TABLE), data_dir, sql.CLEANSED_LAYER)
 
 
@@ -67,7 +70,9 @@ def test_curated_job_reads_csv_and_reports_hosts(spark, awkward_dir, tmp_path):
 def test_resuming_leaves_finished_layers_alone(spark, log, destination):
     assert run_layers(spark, log, destination, stop_after="cleansed") == ["raw", "cleansed"]
     before = files_of(destination, RAW_TABLE) | files_of(destination, CLEANSED_TABLE)
+    spark.sql(f"DROP TABLE {RAW_TABLE}")
     assert run_layers(spark, log, destination, resume=True) == ["curated"]
+    assert_rows(spark.table(RAW_TABLE), destination.read(spark, RAW_TABLE))
     assert run_layers(spark, log, destination, resume=True) == []
     assert files_of(destination, RAW_TABLE) | files_of(destination, CLEANSED_TABLE) == before
 
@@ -87,6 +92,12 @@ def test_the_record_counts_only_for_whole_folders_of_the_same_source(spark, log,
     assert run_layers(spark, other_log, destination, resume=True, stop_after="raw") == ["raw"]
 
 
+def test_the_output_folder_may_be_relative(spark, log, tmp_path):
+    destination = Destination(os.path.relpath(tmp_path / "an out+put"))
+    run_layers(spark, log, destination, stop_after="cleansed")
+    assert list(tmp_path.glob(f"an out+put/tables/{CLEANSED_TABLE}/part-*"))
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path, destination):
     with pytest.raises(AnalysisException):
         run_layers(spark, Source(f"{tmp_path}/absent", "text"), destination)

@@ -4,6 +4,7 @@ from datetime import datetime
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from logstrata.errors import DataCheckError
 from logstrata.functions.clock import DAY
@@ -59,6 +60,27 @@ def test_a_load_that_doubles_rows_is_an_error(spark, tmp_path):
         Doubling(str(tmp_path)).load(frame(spark, CLEANSED, [request(1)]), "requests")
 
 
+def test_a_load_recovers_from_a_task_that_wrote_twice(spark, tmp_path):
+    copies = iter([2, 1])
+
+    class Unlucky(FolderWarehouse):
+        def _overwrite(self, rows, table):
+            super()._overwrite(rows.selectExpr("*", f"explode(sequence(1, {next(copies)})) AS copy"), table)
+
+    warehouse = Unlucky(str(tmp_path))
+    warehouse.load(frame(spark, CLEANSED, [request(1)]), "requests")
+    assert warehouse.count(spark, "requests", CLEANSED) == 1
+
+
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_a_database_is_read_by_several_tasks_and_may_be_empty(spark, warehouse):
+    rows = frame(spark, CLEANSED, [request(number) for number in range(50)])
+    warehouse.load(rows, "requests")
+    assert warehouse.read(spark, "requests", CLEANSED).select(F.spark_partition_id()).distinct().count() > 1
+    warehouse.load(rows.where("row_id < 0"), "requests")
+    assert_rows(warehouse.read(spark, "requests", CLEANSED), [])
+
+
 def test_the_warehouse_comes_from_the_settings_and_hides_them(spark):
     session = spark.newSession()
     assert configured_warehouse(session) is None
