@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from logstrata import schemas
-from logstrata.plans import incremental, intake, layers, maintenance
+from logstrata.errors import DataCheckError
+from logstrata.plans import audit, incremental, intake, layers, maintenance
 from logstrata.plans.publish import Destination
 from logstrata.registry import queries_of
 from logstrata.sources.csv import write_csv, write_single_csv
@@ -21,7 +22,7 @@ from logstrata.sources.text import watch_log_files
 from logstrata.sources.versioned import VersionedTable
 from logstrata.sources.warehouse import configured_warehouse
 from logstrata.streaming.clients import LiveHostState, LiveSessions
-from logstrata.streaming.counts import LiveHourlyPerHost, LiveHourlyTotals
+from logstrata.streaming.counts import FeedThroughput, LiveHourlyPerHost, LiveHourlyTotals
 from logstrata.streaming.faults import ErrorAlerts, RetryMatches
 from logstrata.streaming.feeds import kafka_feed, watch_parquet
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
@@ -34,6 +35,7 @@ _STREAMS = {
     "hourly-totals": LiveHourlyTotals,
     "closed-hours": ClosedHours,
     "late-messages": LateMessageRouter,
+    "throughput": FeedThroughput,
     "cleansed": LiveCleansedLayer,
     "hourly-per-host": LiveHourlyPerHost,
     "sessions": LiveSessions,
@@ -97,10 +99,25 @@ def _apply_loads(spark: SparkSession, args: Namespace) -> None:
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check that the tables which a run published add up, and show the account of each day."""
     names = schemas.RAW_TABLE, schemas.CLEANSED_TABLE, schemas.PER_HOST_TABLE, schemas.TOTALS_TABLE
-    days = maintenance.reconcile(*[Destination(args.root).read(spark, name) for name in names])
+    days = audit.reconcile(*[Destination(args.root).read(spark, name) for name in names])
     days.orderBy("day").show(days.count())
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Check that the CSV and warehouse copies of a run's tables hold the same values as the tables."""
+    destination = Destination(args.root, configured_warehouse(spark))
+    copies = audit.compare_copies(spark, destination, schemas.PUBLISHED_TABLES).collect()
+    for table, copy, rows, matches in sorted(copies):
+        print(f"{table:20}{copy:12}{rows:>16,}  {'matches' if matches else 'DIFFERS'}")
+    if not all(copy.matches for copy in copies):
+        raise DataCheckError("some copies differ from their table")
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Take the hosts in a text file, one per line, out of a versioned table."""
+    maintenance.purge_hosts(VersionedTable.open(spark, args.table), spark.read.text(args.hosts).toDF("host"))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a versioned table."""
     maintenance.compact(VersionedTable.open(spark, args.table), args.order_by, args.file_mb * 2**20)
@@ -189,6 +206,8 @@ def _parser() -> ArgumentParser:
     loads = add("apply-loads", _apply_loads, "input", "arrivals", "output", input_format="parquet")
     loads.add_argument("--how", choices=["merge", "backfill", "upsert"], default="merge")
     add("reconcile", _reconcile, "root")
+    add("verify", _verify, "root")
+    add("purge", _purge, "table", "hosts")
     add("compact", _compact, "table", "order_by").add_argument("--file-mb", type=int, default=128)
     expire = add("expire", _expire, "table", "archive")
     expire.add_argument("--keep-days", type=int, default=maintenance.RETENTION_DAYS)

@@ -1,4 +1,4 @@
-"""What a stored request says about pages, links and outcomes."""
+"""What a stored request says about pages, links, clients and outcomes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,24 @@ def agent_kind() -> Column:
     )
 
 
+def agent_product() -> Column:
+    """The client's software: its user agent up to the first slash, or the missing-value marker."""
+    agent = F.col("user_agent")
+    return F.when(agent == MISSING, agent).otherwise(F.substring_index(agent, "/", 1))
+
+
+def is_ipv4() -> Column:
+    """The host is four dotted numbers of at most three digits and at most 255."""
+    octet = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+    return F.col("host").rlike(rf"\A{octet}(?:\.{octet}){{3}}\z")
+
+
+def ipv4_network(bits: int) -> Column:
+    """The /8, /16 or /24 network of a host that ``is_ipv4``, without leading zeros, as in ``192.0.2.0/24``."""
+    octets = F.slice(F.split("host", r"\.").try_cast("array<int>"), 1, bits // 8)
+    return F.concat(F.array_join(octets.cast("array<string>"), "."), F.lit(f"{'.0' * (4 - bits // 8)}/{bits}"))
+
+
 def has_time() -> Column:
     """The row can be placed in time."""
     return F.col("timestamp").isNotNull()

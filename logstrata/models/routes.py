@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logstrata.functions.fields import bytes_to_kb, status_number
 from logstrata.functions.measures import row_count, sums, total_kb
 from logstrata.functions.web import is_error, is_success, path_of
+from logstrata.operators.lookup import look_up
 from logstrata.sources.scratch import materialize
 
 # A number, a UUID or a long hexadecimal token.
@@ -38,7 +39,7 @@ def learn_path_templates(
         F.array_remove(F.split("path", "/"), ""), lambda segment: F.regexp_replace(segment, _IDENTIFIER, "{id}")
     )
     paths = _with_family(materialize(paths.withColumn("segments", segments)), few, section_share)
-    routed = paths.join(materialize(_literal_segments(paths, few, shared_by)), _FAMILY, "left")
+    routed = look_up(paths, materialize(_literal_segments(paths, few, shared_by)), _FAMILY)
 
     def part(segment: Column, position: Column) -> Column:
         is_literal = F.array_contains("literals", F.struct(position.alias("position"), segment.alias("segment")))
@@ -61,7 +62,7 @@ def _with_family(paths: DataFrame, few: int, section_share: float) -> DataFrame:
     busy = F.col("requests") >= section_share * paths.agg(F.sum("requests")).scalar()
     sections = materialize(firsts.where(busy & F.col("is_real")).select("first", F.col("first").alias("section")))
     section = F.coalesce("section", _placeholder(F.col("first")))
-    return paths.join(sections, "first", "left").withColumn("section", section)
+    return look_up(paths, sections, ["first"]).withColumn("section", section)
 
 
 def _literal_segments(paths: DataFrame, few: int, shared_by: float) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstrata.operators.lookup import look_up
+
 # Together these let about one unknown key in 200 pass.
 _BITS_PER_KEY = 15
 _BITS_SET = 6
@@ -26,7 +28,7 @@ def probe_filter(rows: DataFrame, key_hash: Column, summary: DataFrame, name: st
     any_word = summary.select("words").first()
     placed = rows.withColumn("_hash", key_hash).withColumn("word_no", _word_no(any_word.words if any_word else 1))
     all_set = F.col("bits").bitwiseAND(_mask()).eqNullSafe(_mask())
-    return placed.join(summary, "word_no", "left").select(*rows.columns, all_set.alias(name))
+    return look_up(placed, summary.drop("words"), ["word_no"]).select(*rows.columns, all_set.alias(name))
 
 
 def _word_no(words: int) -> Column:

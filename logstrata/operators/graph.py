@@ -4,7 +4,7 @@ Each step is stored before the next begins. That keeps plans short and work safe
 sides of every join are stored tables, Spark can broadcast the one that proves small and split a hub's links over tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.operators.relational import union_all
@@ -91,15 +91,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for all ends of undirected links (``source``, ``target``).
 
     A component is named by one of its nodes. The method is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    each node picks its neighbour with the lowest hash, and merging along the picks shrinks any graph, a long chain too,
-    by a constant factor per step. Following two picks at once about halves the number of steps.
+    each node picks its neighbour with the lowest hash, and merges into the lower of that neighbour and its pick. One
+    step shrinks any graph, a long chain too, by a constant factor, and a star of any size to a single node.
     """
     with Scratch(links.sparkSession) as scratch:
         links, remaining = scratch.store_counted(links.select("source", "target"))
         merges = []
         while remaining or not merges:
-            picks = scratch.store(_lowest_neighbours(links, salt=len(merges)))
-            merges.append(scratch.store(_follow(picks, picks)))
+            merges.append(_merge_step(scratch, links, salt=len(merges)))
             links, remaining = scratch.store_counted(_contract(links, merges[-1]))
 
         # Going back from the smallest graph keeps all joins but the last small.
@@ -109,10 +108,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(components)
 
 
-def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("node")) for end in links.columns]
-    choices = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*ends).alias("choice"))
-    return choices.groupBy("node").agg(F.min("choice")["node"].alias("component"))
+def _merge_step(scratch: Scratch, links: DataFrame, salt: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(salt), node).alias("rank"), F.col(node).alias("name"))
+
+    both_ways = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    picks = scratch.store(both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("component")))
+    lower = picks.withColumn("component", F.least(ranked("node"), ranked("component"))["name"])
+    return scratch.store(_follow(picks, lower))
 
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:

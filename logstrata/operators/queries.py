@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logstrata.operators import amplify, cleanse, hourly, parse
+from logstrata.operators import amplify, cleanse, hourly, masking, parse
 from logstrata.schemas import REQUEST_KEY
 from logstrata.sources.tables import load
 
@@ -68,6 +68,11 @@ def busiest_host_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.rank_host_hours(hourly.hourly_per_host(load(spark, data_dir, "cleansed_requests")))
 
 
+def mask_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed requests with each host hidden in a network of at least ten."""
+    return masking.mask_clients(load(spark, data_dir, "cleansed_requests"))
+
+
 def perturb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The varied host, time and method of each line in a thousand copies of the base log."""
     copies = amplify.replicate(load(spark, data_dir, "base_log"), amplify.COPIES_PER_UNIT)

@@ -79,3 +79,29 @@ DISTINCT_HOSTS = "SELECT count(DISTINCT host) AS distinct_hosts FROM cleansed_re
 BUSIEST_HOST_HOURS = f"""
 SELECT *, row_number() OVER (ORDER BY count_of_records DESC, day_hour NULLS LAST, host) AS place
 FROM {per_host("cleansed_requests")}"""
+
+MASK_CLIENTS = r"""
+WITH spelled AS (
+    SELECT DISTINCT host, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name,
+           try_cast(split(host, '.') AS INT[]) AS v4, split(name, ':') AS v6,
+           nullif(regexp_extract(name, '\.[a-z0-9-]+\.[a-z]+$'), '') AS domain
+    FROM cleansed_requests),
+placed AS (
+    SELECT host, CASE
+        WHEN regexp_full_match(host, '\d{1,3}(\.\d{1,3}){3}') AND list_max(v4) <= 255
+        THEN [format('{}.{}.{}.0/24', v4[1], v4[2], v4[3]), format('{}.{}.0.0/16', v4[1], v4[2])]
+        WHEN regexp_matches(name, '^([0-9a-f]{1,4}:){3}')
+        THEN [format('{}:{}:{}::/48', v6[1], v6[2], v6[3]), format('{}:{}::/32', v6[1], v6[2])]
+        ELSE ['*' || domain, '*' || domain] END AS networks
+    FROM spelled),
+narrowed AS (SELECT *, count(*) OVER (PARTITION BY networks[1]) >= 10 AS crowded FROM placed),
+masks AS (
+    SELECT host, CASE WHEN crowded THEN networks[1]
+                      WHEN count(*) OVER (PARTITION BY networks[2], crowded) >= 10 THEN networks[2] END AS mask
+    FROM narrowed)
+SELECT row_id, coalesce(mask, 'other') AS network, date_trunc('minute', timestamp) AS minute, method,
+       split_part(request, '?', 1) AS path, status_code, size,
+       CASE WHEN user_agent = 'N/A' THEN 'unknown'
+            WHEN regexp_matches(user_agent, '(?i)bot|crawl|spider') THEN 'crawler'
+            WHEN user_agent ILIKE '%mobile%' THEN 'mobile' ELSE 'other' END AS agent_kind
+FROM cleansed_requests JOIN masks USING (host)"""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logstrata.functions.clock import day_of, parse_log_time
-from logstrata.functions.measures import row_count
 from logstrata.operators.cleanse import assign_row_id, dedup_requests, empty_fields_to_null, fill_missing, refine
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
-from logstrata.operators.relational import join_on_key, side_by_side, unseen
+from logstrata.operators.relational import join_on_key, unseen
+from logstrata.plans.audit import rewritten_days
 from logstrata.plans.batches import (
     Change,
     Staged,
@@ -208,12 +208,7 @@ def backfill_days(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
     layer.start_from(raw)
     before = layer.read()
     rewritten = layer.rebuild_days(without_replays(arrivals, raw))
-    days = side_by_side(
-        "day",
-        before.groupBy(day_of().alias("day")).agg(row_count("rows_before")),
-        layer.read().groupBy(day_of().alias("day")).agg(row_count("rows_after")),
-    )
-    return days.withColumn("rewritten", by_day("day").of_row().isin(rewritten))
+    return rewritten_days(before, layer.read(), rewritten)
 
 
 def without_replays(arrivals: DataFrame, raw: DataFrame) -> DataFrame:

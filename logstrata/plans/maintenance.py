@@ -1,4 +1,4 @@
-"""Look after stored layers: check that they add up, compact them, and let old days expire."""
+"""Look after stored layers: compact them, purge clients from them, and let old days expire."""
 
 import logging
 from datetime import date, timedelta
@@ -7,15 +7,15 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.errors import DataCheckError, expect_rows
-from logstrata.functions.clock import day_of, day_of_label, parse_log_time
+from logstrata.errors import expect_rows
+from logstrata.functions.clock import day_of, day_of_label
 from logstrata.functions.measures import METHOD_COLUMNS, row_count, sums
 from logstrata.operators.hourly import hourly_totals
+from logstrata.operators.lookup import look_up
 from logstrata.operators.relational import side_by_side
 from logstrata.schemas import HOURLY_TOTALS, INT, record
-from logstrata.session import concurrently
 from logstrata.sources.files import Folder
-from logstrata.sources.scratch import Scratch, materialize
+from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import UNDATED, Partitioning, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -24,35 +24,6 @@ TARGET_FILE_BYTES = 128 * 2**20
 RETENTION_DAYS = 14
 
 
-def reconcile(raw: DataFrame, cleansed: DataFrame, per_host: DataFrame, totals: DataFrame) -> DataFrame:
-    """Account for the raw rows of each day through the cleansed layer and both aggregates.
-
-    Every count comes from its own table. ``DataCheckError`` is raised if ``row_id`` is not filled and unique, if an
-    aggregate disagrees with the cleansed layer, or if cleansing gave a day more rows than it had or none at all.
-    """
-    other_method = ~F.col("method").isin(*METHOD_COLUMNS.values())
-    days = side_by_side(
-        "day",
-        raw.groupBy(day_of(parse_log_time()).alias("day")).agg(row_count("raw_rows")),
-        cleansed.groupBy(day_of().alias("day")).agg(
-            row_count("cleansed_rows"), F.count_if(other_method).alias("other_methods")
-        ),
-        per_host.groupBy(day_of_label().alias("day")).agg(F.sum("count_of_records").alias("per_host_total")),
-        totals.groupBy(day_of_label().alias("day")).agg(F.sum("no_of_clients").alias("hourly_total")),
-    )
-    kept = F.col("cleansed_rows")
-    dropped = (F.col("raw_rows") - kept).alias("dropped_rows")
-    days = days.select("day", "raw_rows", kept, dropped, "per_host_total", "hourly_total", "other_methods")
-    ids = cleansed.agg(F.count_distinct("row_id"), F.count("*"))
-    report, (different_ids, rows) = concurrently(raw.sparkSession, lambda: materialize(days), ids.first)
-
-    expect_rows("cleansed rows with a row_id of their own", different_ids, rows)
-    agrees = kept.between(1, F.col("raw_rows")) & (kept == F.col("per_host_total")) & (kept == F.col("hourly_total"))
-    if example := report.where(~agrees).first():
-        raise DataCheckError(f"the layers disagree, for example on {example.asDict()}")
-    return report
-
-
 def compact(table: VersionedTable, order_by: str, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     """Rewrite each partition that has over twice the files it needs as files near the target size; return those.
 
@@ -92,6 +63,23 @@ def _shrinkage(table: VersionedTable, folders: list[str], order_by: str, trial_b
         return scratch.size() / size
 
 
+def purge_hosts(table: VersionedTable, hosts: DataFrame) -> set[str]:
+    """Take all rows of the listed hosts out of a table, and return the partitions that this rewrote.
+
+    Partitions without such rows keep their files. Replaced folders that an earlier run wrote stay on disk as the
+    table's ``unused_folders``; where the rows must be gone for good, delete those too.
+    """
+    is_listed = F.isnotnull("listed")
+    with Scratch(table.spark) as scratch:
+        listed = scratch.store(hosts.select("host", F.lit(True).alias("listed")).distinct())
+        present = table.read().select("host", table.partitioning.of_row().alias("partition")).distinct()
+        touched = set(present.join(listed, "host").agg(F.collect_set("partition")).first()[0])
+        if touched:
+            table.write(look_up(table.read(touched), listed, ["host"]).where(~is_listed), replacing=touched)
+            table.sweep()
+    return touched
+
+
 def open_archive(spark: SparkSession, path: str) -> VersionedTable:
     """The table that keeps the hourly totals of one layer's expired days, with a partition for each expiry ``run``."""
     return VersionedTable(spark, path, record(HOURLY_TOTALS, run=INT), Partitioning("expiry", "run"))

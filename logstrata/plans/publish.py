@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logstrata.schemas import PUBLISHED_TABLES
 from logstrata.session import concurrently
-from logstrata.sources.csv import write_csv
+from logstrata.sources.csv import read_csv, write_csv
 from logstrata.sources.files import Folder
 from logstrata.sources.tables import save_table
 from logstrata.sources.warehouse import Warehouse
@@ -74,6 +74,14 @@ class Destination:
         """A stored table."""
         return spark.read.schema(PUBLISHED_TABLES[table]).parquet(self.table_path(table))
 
+    def copies(self, spark: SparkSession, table: str) -> dict[str, DataFrame]:
+        """The rows of a published table as each of its copies holds them."""
+        schema = PUBLISHED_TABLES[table]
+        copies = {"parquet": self.read(spark, table), "csv": read_csv(spark, self.csv_path(table), schema)}
+        if self.warehouse:
+            copies["warehouse"] = self.warehouse.read(spark, table, schema)
+        return copies
+
     def holds(self, spark: SparkSession, table: str) -> bool:
         """Whether both of the table's folders were written to the end."""
         return all(Folder(spark, path).has("_SUCCESS") for path in (self.table_path(table), self.csv_path(table)))

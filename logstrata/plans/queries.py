@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logstrata.operators import hourly
 from logstrata.operators.cleanse import cleanse, curate
 from logstrata.operators.relational import slices_along
-from logstrata.plans import incremental, intake, layers, maintenance
+from logstrata.plans import audit, incremental, intake, layers, maintenance
 from logstrata.plans.publish import Destination
 from logstrata.schemas import (
     CLEANSED_TABLE,
@@ -124,7 +124,14 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_parquet(hourly.hourly_per_host(cleansed), f"{root}/{PER_HOST_TABLE}"),
         lambda: write_parquet(hourly.hourly_totals(cleansed), f"{root}/{TOTALS_TABLE}"),
     )
-    return maintenance.reconcile(raw, cleansed, per_host, totals)
+    return audit.reconcile(raw, cleansed, per_host, totals)
+
+
+def verify_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated layer and both aggregates, and tell whether each copy of them holds the same values."""
+    job, destination = layers.JOBS["curated"], _destination(spark)
+    job.run(spark, Source(input_path(data_dir, "cleansed_requests")), destination)
+    return audit.compare_copies(spark, destination, job.publishes)
 
 
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +157,15 @@ def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.retention_report(curated.read(), maintenance.archived_totals(archive))
 
 
+def purge_labelled_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated layer by day, purge the clients labelled as bots, and count each day's rows."""
+    requests = load(spark, data_dir, "cleansed_requests")
+    curated = VersionedTable(spark, new_location(spark, CURATED_TABLE), CURATED, by_day())
+    curated.write(curate(requests))
+    rewritten = maintenance.purge_hosts(curated, load(spark, data_dir, "host_labels").where("is_bot"))
+    return audit.rewritten_days(requests, curated.read(), rewritten)
+
+
 def _destination(spark: SparkSession) -> Destination:
     root = new_location(spark, "layers")
     return Destination(root, configured_warehouse(spark, default_folder=f"{root}/warehouse"))

@@ -95,3 +95,15 @@ FROM (
     SELECT timestamp, coalesce(timestamp::DATE < max(timestamp::DATE) OVER () - 13, false) AS expired
     FROM cleansed_requests)
 GROUP BY 1"""
+
+VERIFY_COPIES = f"""
+SELECT table_name, unnest(['parquet', 'csv', 'warehouse']) AS copy, row_count, true AS matches
+FROM (
+    SELECT 'curatedtable' AS table_name, count(*) AS row_count FROM cleansed_requests
+    UNION ALL SELECT 'perdevicetable', count(*) FROM ({HOURLY_PER_HOST})
+    UNION ALL SELECT 'acrossdevicetable', count(*) FROM ({HOURLY_TOTALS}))"""
+
+PURGE_LABELLED_BOTS = """
+SELECT timestamp::DATE AS day, count(*) AS rows_before, count(*) FILTER (is_bot IS NOT true) AS rows_after,
+       rows_after < rows_before AS rewritten
+FROM cleansed_requests LEFT JOIN host_labels USING (host) GROUP BY 1"""

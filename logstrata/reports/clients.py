@@ -1,6 +1,6 @@
 """Who the clients are, and whether they come back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.clock import day_of, week_of
@@ -13,12 +13,19 @@ from logstrata.functions.measures import (
     sums,
     total_kb,
 )
-from logstrata.functions.web import agent_kind, has_host, has_host_and_time, has_time, is_error, known, path_of
+from logstrata.functions.web import (
+    agent_kind,
+    agent_product,
+    has_host,
+    has_host_and_time,
+    has_time,
+    ipv4_network,
+    is_error,
+    is_ipv4,
+    known,
+    path_of,
+)
 from logstrata.operators.relational import with_share
-from logstrata.schemas import MISSING
-
-# One to three digits that make at most 255.
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 
 def host_profile(requests: DataFrame) -> DataFrame:
@@ -33,32 +40,49 @@ def host_profile(requests: DataFrame) -> DataFrame:
         total_kb(),
     )
     paths = requests.groupBy("host").agg(F.count_distinct(known(path_of())).alias("paths"))
-    agents = requests.groupBy("host", "user_agent").agg((-F.count("*")).alias("rarity"))
-    top_agents = agents.groupBy("host").agg(F.min(F.struct("rarity", "user_agent"))["user_agent"].alias("top_agent"))
+    agents = requests.groupBy("host", "user_agent").agg(row_count())
+    top_agents = agents.groupBy("host").agg(_most_used_agent().alias("top_agent"))
     *leading, errors, volume = activity.columns
     return activity.join(paths, "host").join(top_agents, "host").select(*leading, "paths", errors, volume, "top_agent")
 
 
+def host_agent_history(requests: DataFrame) -> DataFrame:
+    """Each client's software over time, as a slowly changing dimension for the warehouse.
+
+    A client's ``user_agent`` on a day is the one that it used most. A new ``version`` begins on each active day on
+    which that differs from the active day before. It holds from ``valid_from`` until the day before ``valid_to``,
+    which is null for the current version. ``requests`` counts all of the client's requests in that time.
+    """
+    agents = requests.where(has_host_and_time()).groupBy("host", day_of().alias("day"), "user_agent").agg(row_count())
+    days = agents.groupBy("host", "day").agg(_most_used_agent().alias("user_agent"), *sums("requests"))
+    by_day = Window.partitionBy("host").orderBy("day")
+    changes = days.withColumn("changed", ~F.col("user_agent").eqNullSafe(F.lag("user_agent").over(by_day)))
+    numbered = changes.withColumn("version", F.count_if("changed").over(by_day))
+    versions = numbered.groupBy("host", "version", "user_agent").agg(
+        F.min("day").alias("valid_from"), row_count("active_days"), *sums("requests")
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("host").orderBy("version")).alias("valid_to")
+    return versions.select("host", "version", "user_agent", "valid_from", valid_to, "active_days", "requests")
+
+
+def _most_used_agent() -> Column:
+    """An aggregate: the ``user_agent`` with the most ``requests``, the lowest of any that tie."""
+    return F.min(F.struct(-F.col("requests"), "user_agent"))["user_agent"]
+
+
 def subnet_traffic(requests: DataFrame) -> DataFrame:
     """Traffic of each /16 and each /24 network. Hosts that are no IPv4 address make up the network ``other``."""
     hosts = requests.groupBy("host").agg(row_count(), F.count_if(is_error()).alias("errors"), total_kb())
-    octets = F.split("host", r"\.").try_cast("array<int>")
-    first, second, third = (F.get(octets, index) for index in range(3))
-    networks = F.when(
-        F.col("host").rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"),
-        F.array(F.format_string("%d.%d.0.0/16", first, second), F.format_string("%d.%d.%d.0/24", first, second, third)),
-    ).otherwise(F.array(F.lit("other")))
+    networks = F.when(is_ipv4(), F.array(ipv4_network(16), ipv4_network(24))).otherwise(F.array(F.lit("other")))
     members = hosts.withColumn("network", F.explode(networks))
     return members.groupBy("network").agg(*sums("requests"), row_count("hosts"), *sums("errors", "total_kb"))
 
 
 def agent_breakdown(requests: DataFrame) -> DataFrame:
     """Each day's traffic by ``kind`` of client (unknown, crawler, mobile or other) and by its software ``product``."""
-    agent = F.col("user_agent")
-    product = F.when(agent == MISSING, agent).otherwise(F.substring_index(agent, "/", 1))
     # A client repeats its agent in every request, so the patterns run on the groups and not on the rows.
-    agents = requests.where(has_time()).groupBy(day_of().alias("day"), "host", agent).agg(row_count())
-    products = agents.groupBy("day", agent_kind().alias("kind"), product.alias("product"))
+    agents = requests.where(has_time()).groupBy(day_of().alias("day"), "host", "user_agent").agg(row_count())
+    products = agents.groupBy("day", agent_kind().alias("kind"), agent_product().alias("product"))
     return with_share(products.agg(*sums("requests"), host_count()), "requests", "day", "day_share")
 
 

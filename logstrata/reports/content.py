@@ -14,6 +14,7 @@ from logstrata.functions.web import (
     path_of,
     query_pieces,
     referer_domain,
+    referer_page,
     section_of,
 )
 from logstrata.operators.relational import top_per_group, with_share
@@ -98,6 +99,24 @@ def referer_domains(requests: DataFrame, site: str) -> DataFrame:
     return domains.withColumn("share", F.col("requests") / requests.agg(row_count()).scalar())
 
 
+def page_weight(requests: DataFrame, site: str) -> DataFrame:
+    """What a view of each page costs to serve: the page itself, and the files that name it as their referer.
+
+    ``page_kb`` and ``file_kb`` are totals over all ``views``. Files that a browser had cached are not fetched in
+    full and do not count, so ``kb_per_view`` is the volume really sent.
+    """
+    page = F.when(is_file(), referer_page(site)).otherwise(path_of())
+    fetches = requests.where(is_fetch()).select(page.alias("path"), is_file().alias("is_file"), "size")
+    is_view = ~F.col("is_file")
+    pages = fetches.groupBy("path").agg(
+        F.count_if(is_view).alias("views"),
+        F.count_if(~is_view).alias("files"),
+        sum_if(is_view, "size").alias("page_kb"),
+        sum_if(~is_view, "size").alias("file_kb"),
+    )
+    return pages.where(F.col("views") > 0).withColumn("kb_per_view", F.expr("(page_kb + file_kb) / views"))
+
+
 def broken_links(requests: DataFrame) -> DataFrame:
     """Paths answered with 404 or 410, for each page that links to them, and when each path last worked."""
     status, path = F.col("status_code"), path_of().alias("path")

@@ -11,6 +11,7 @@ from logstrata.functions.fields import line_field, signed_in_user
 from logstrata.functions.measures import row_count
 from logstrata.functions.web import has_host_and_time, is_page_view, path_of, referer_page
 from logstrata.operators import graph
+from logstrata.operators.lookup import look_up
 from logstrata.operators.ordering import carry_forward
 from logstrata.operators.timeline import SESSION_GAP
 from logstrata.sources.scratch import materialize
@@ -64,7 +65,8 @@ def linked_hosts(lines: DataFrame) -> DataFrame:
     """
     logins = materialize(lines.select(line_field("host"), signed_in_user().alias("user")).distinct())
     anchors = materialize(logins.dropna().groupBy("user").agg(F.min("host").alias("anchor")))
-    links = logins.join(anchors, "user").where("host != anchor").selectExpr("host AS source", "anchor AS target")
+    anchored = look_up(logins.dropna(), anchors, ["user"])
+    links = anchored.where("host != anchor").selectExpr("host AS source", "anchor AS target")
     components = graph.connected_components(links).withColumnRenamed("node", "host")
 
     users = anchors.groupBy(F.col("anchor").alias("host")).agg(row_count("users"))
@@ -73,4 +75,4 @@ def linked_hosts(lines: DataFrame) -> DataFrame:
     groups = hosts.groupBy("component").agg(
         F.min("host").alias("group_host"), row_count("group_hosts"), F.sum("users").alias("group_users")
     )
-    return hosts.join(materialize(groups), "component").select("host", "group_host", "group_hosts", "group_users")
+    return look_up(hosts, materialize(groups), ["component"]).select("host", "group_host", "group_hosts", "group_users")

@@ -78,6 +78,11 @@ def host_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.host_profile(load(spark, data_dir, "cleansed_requests"))
 
 
+def host_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's main user agent over time, with the dates between which it held."""
+    return clients.host_agent_history(load(spark, data_dir, "cleansed_requests"))
+
+
 def subnet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by client network."""
     return clients.subnet_traffic(load(spark, data_dir, "cleansed_requests"))
@@ -123,6 +128,11 @@ def referer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.referer_domains(load(spark, data_dir, "cleansed_requests"), _site(spark))
 
 
+def page_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume that a view of each page costs, with the files that it loads."""
+    return content.page_weight(load(spark, data_dir, "cleansed_requests"), _site(spark))
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing paths with the pages that link to them."""
     return content.broken_links(load(spark, data_dir, "cleansed_requests"))

@@ -137,6 +137,19 @@ SELECT host, count(*) AS requests, {METHOD_COUNTS}, {_SEEN}, count(DISTINCT day)
 FROM (SELECT *, count(*) OVER (PARTITION BY host, user_agent) AS uses FROM {_REQUESTS})
 WHERE host <> 'N/A' GROUP BY 1"""
 
+HOST_AGENT_HISTORY = f"""
+WITH days AS (
+    SELECT host, day, user_agent, sum(count(*)) OVER (PARTITION BY host, day) AS requests
+    FROM {TIMELINE} GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY host, day ORDER BY count(*) DESC, user_agent) = 1),
+changes AS (FROM days QUALIFY user_agent IS DISTINCT FROM lag(user_agent) OVER (PARTITION BY host ORDER BY day)),
+versions AS (
+    SELECT host, row_number() OVER later AS version, user_agent, day AS valid_from, lead(day) OVER later AS valid_to
+    FROM changes WINDOW later AS (PARTITION BY host ORDER BY day))
+SELECT versions.*, count(*) AS active_days, sum(requests)::BIGINT AS requests
+FROM versions JOIN days ON days.host = versions.host AND day >= valid_from AND (day < valid_to OR valid_to IS NULL)
+GROUP BY ALL"""
+
 SUBNET_TRAFFIC = f"""
 SELECT network, count(*) AS requests, count(DISTINCT host) AS hosts, {_ERRORS}, {_TOTAL_KB}
 FROM (
@@ -202,6 +215,14 @@ SELECT domain, domain = 'shop.example.com' AS own_site, count(*) AS requests, {_
        coalesce(sum(size) FILTER (contains(path, '.')), 0) AS file_kb, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT * REPLACE (coalesce(domain, 'N/A') AS domain) FROM {_REQUESTS}) GROUP BY 1"""
 
+PAGE_WEIGHT = f"""
+SELECT path, views, coalesce(files, 0) AS files, coalesce(own, 0) AS page_kb, coalesce(loaded, 0) AS file_kb,
+       (page_kb + file_kb) / views AS kb_per_view
+FROM (SELECT path, count(*) AS views, sum(size) AS own FROM {_REQUESTS} WHERE is_view GROUP BY 1)
+LEFT JOIN (
+    SELECT source, count(*) AS files, sum(size) AS loaded FROM {_REQUESTS}
+    WHERE method = 'GET' AND status_code = 200 AND contains(path, '.') GROUP BY 1) ON source = path"""
+
 BROKEN_LINKS = f"""
 SELECT path, referer, count(*) AS misses, {_HOSTS}, {_SEEN}, max(worked) AS last_ok
 FROM (

@@ -10,7 +10,7 @@ from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import load
 from logstrata.sources.warehouse import configured_warehouse
 from logstrata.streaming.clients import LiveHostState, LiveSessions
-from logstrata.streaming.counts import LiveHourlyPerHost, LiveHourlyTotals
+from logstrata.streaming.counts import FeedThroughput, LiveHourlyPerHost, LiveHourlyTotals
 from logstrata.streaming.faults import ErrorAlerts, RetryMatches
 from logstrata.streaming.feeds import replay, replay_log_files
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
@@ -60,6 +60,13 @@ def stream_hourly_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and bytes that each server sent to the broker per hour, redeliveries counted once."""
+    job = FeedThroughput(spark, new_location(spark, "throughput"))
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
+    return job.result()
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each UTC hour of the broker feed: the count published for it and the messages that came too late."""
     job = ClosedHours(spark, new_location(spark, "hours"))

@@ -19,6 +19,11 @@ STREAM_CLEANSED_LAYER = f"SELECT * FROM {cleansed('raw_requests')}"
 STREAM_HOURLY_TOTALS = f"SELECT * FROM {totals(_CLEANSED_FEED)}"
 STREAM_HOURLY_PER_HOST = f"SELECT * FROM {per_host('cleansed_requests')}"
 
+STREAM_FEED_THROUGHPUT = """
+SELECT date_trunc('hour', broker_time) AS hour_start, server_name, count(*) AS messages,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
+FROM (SELECT DISTINCT * FROM log_feed) GROUP BY 1, 2"""
+
 STREAM_LATE_MESSAGES = f"""
 SELECT feed_partition, feed_offset, event_time,
        date_diff('second', event_time, max(event_time) OVER earlier) AS seconds_behind

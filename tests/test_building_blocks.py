@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from logstrata.operators import lookup
 from logstrata.operators.ordering import carry_forward, with_position, with_previous
 from logstrata.operators.relational import slices_along, union_all, unseen
 from logstrata.operators.timeline import join_nearest, with_trailing
 from logstrata.schemas import LONG, TEXT, record
 from logstrata.session import default_setting
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.samples import frame
 
 SIZE = 10_000
@@ -84,6 +85,18 @@ def test_slices_hold_every_row_once_and_in_order(numbers, column):
     assert bounds == sorted(bounds)
 
 
+@pytest.mark.parametrize("limit", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_lookup_is_a_left_join_that_spreads_hot_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(0, SIZE, 1, 4).selectExpr("id", "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key")
+    table = session.range(0, SIZE, 2).selectExpr("id AS key", "-id AS found")
+    joined = lookup.look_up(rows, table, ["key"])
+    assert_rows(joined, rows.join(table, "key", "left"))
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < SIZE / 3
+
+
 def test_a_default_setting_yields_to_the_user_and_is_taken_back(spark):
     session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
     with default_setting(session, name, 5):

@@ -9,7 +9,7 @@ from logstrata.registry import queries_of
 from logstrata.sources.tables import input_path
 from logstrata.sources.versioned import VersionedTable
 from logstrata.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import LINE
 
 
@@ -26,6 +26,8 @@ def test_inflate_run_resume_and_reconcile(spark, run, tmp_path, capsys):
     run("run @/logs @/out --resume")
     run("reconcile @/out")
     assert "|2024-03-05|   10000|" in capsys.readouterr().out
+    run("verify @/out")
+    assert capsys.readouterr().out.count("matches") == 10
 
     run("cleansed @/out/csv/rawtable @/again --format csv")
     assert spark.table("cleansedtable").count() == spark.table("curatedtable").count() > 100
@@ -39,6 +41,10 @@ def test_stream_compact_and_expire(spark, run, awkward_dir, tmp_path, capsys):
     curated = VersionedTable.open(spark, f"{tmp_path}/out/curatedtable")
     assert_matches_sql(curated.read(), awkward_dir, streaming_sql.FEED_TO_WAREHOUSE)
 
+    (tmp_path / "hosts.txt").write_text("192.0.2.1\n")
+    run("purge @/out/curatedtable @/hosts.txt")
+    assert_rows(VersionedTable.open(spark, curated.path).read(), curated.read().where("host != '192.0.2.1'"))
+
     run("expire @/out/curatedtable @/archive")
     run("unused @/out/curatedtable")
     assert "day=2023-11-05" in capsys.readouterr().out

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from logstrata.operators import sql as operators_sql
 from logstrata.plans import sql
+from logstrata.plans.audit import compare_copies
 from logstrata.plans.intake import quarantine_lines
 from logstrata.plans.layers import run_cleansed_job, run_curated_job, run_layers
 from logstrata.plans.publish import Destination
@@ -67,6 +69,19 @@ def test_curated_job_reads_csv_and_reports_hosts(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.table(f"shop.{CURATED_TABLE}"), awkward_dir, sql.CURATED_LAYER)
 
 
+@pytest.mark.parametrize(
+    "damage",
+    ["left(request, 3)", "coalesce(request, '')", "lead(request) OVER (PARTITION BY host ORDER BY id)"],
+    ids=["cut short", "null made empty", "moved to another row"],
+)
+def test_a_copy_with_the_right_count_but_other_values_is_found(spark, log, destination, damage):
+    run_layers(spark, log, destination, stop_after="raw")
+    raw = destination.read(spark, RAW_TABLE)
+    destination.warehouse.load(raw.withColumn("request", F.expr(damage)), RAW_TABLE)
+    expected = [(RAW_TABLE, copy, raw.count(), copy != "warehouse") for copy in ("parquet", "csv", "warehouse")]
+    assert_rows(compare_copies(spark, destination, [RAW_TABLE]), expected)
+
+
 def test_resuming_leaves_finished_layers_alone(spark, log, destination):
     assert run_layers(spark, log, destination, stop_after="cleansed") == ["raw", "cleansed"]
     before = files_of(destination, RAW_TABLE) | files_of(destination, CLEANSED_TABLE)

@@ -1,4 +1,4 @@
-"""Reconciliation, compaction and retention."""
+"""Reconciliation, compaction, purging and retention."""
 
 from datetime import date
 
@@ -9,7 +9,15 @@ from logstrata.errors import DataCheckError
 from logstrata.functions.clock import DAY
 from logstrata.operators.cleanse import cleanse
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
-from logstrata.plans.maintenance import archived_totals, compact, expire_days, open_archive, reconcile, retention_report
+from logstrata.plans.audit import reconcile
+from logstrata.plans.maintenance import (
+    archived_totals,
+    compact,
+    expire_days,
+    open_archive,
+    purge_hosts,
+    retention_report,
+)
 from logstrata.schemas import CURATED, RAW
 from logstrata.sources.tables import load
 from logstrata.sources.versioned import VersionedTable, by_day
@@ -66,6 +74,17 @@ def test_compaction_that_loses_rows_does_not_switch(fragmented, monkeypatch):
     assert fragmented.folders_of() == folders
 
 
+def test_purging_leaves_no_row_of_a_host_and_spares_other_days(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), CURATED, by_day())
+    rows = [request(1), request(2, host="gone"), request(3, DAY), request(4, 2 * DAY, host="gone")]
+    table.write(frame(spark, CURATED, rows))
+    spared = table.folders["2024-03-06"]
+    assert purge_hosts(table, frame(spark, CURATED, [rows[1]] * 2)) == {"2024-03-05", "2024-03-07"}
+    assert purge_hosts(table, frame(spark, CURATED, [rows[1]])) == set()
+    assert table.folders["2024-03-06"] == spared
+    assert_rows(spark.read.parquet(*map(str, tmp_path.glob("**/*.parquet"))).select("row_id"), [(1,), (3,)])
+
+
 def retained_tables(spark, root) -> tuple[VersionedTable, VersionedTable]:
     return VersionedTable(spark, f"{root}/curated", CURATED, by_day()), open_archive(spark, f"{root}/old")
 
