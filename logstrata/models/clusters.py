@@ -18,7 +18,12 @@ _HOSTS_PER_TASK, _LEAST_TASKS = 500_000, 8
 
 
 def cluster_hosts(requests: DataFrame, summary_path: str, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Each known client's features and ``cluster_no``. The clusters' sizes and means are stored at ``summary_path``."""
+    """Divide the known clients into groups of like behaviour, without labels; give each its ``cluster_no``.
+
+    A client is described by the logarithm of its requests and by the shares of them that are POSTs, have a referer and
+    are refused. The clusters' sizes and means are stored at ``summary_path``. The same data and seed give the same
+    groups.
+    """
     rows = F.count("*")
     features = requests.where(has_host()).groupBy("host").agg(
         F.ln(rows).alias("log_requests"),

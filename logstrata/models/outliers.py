@@ -16,7 +16,12 @@ _RIDGE = 0.001
 
 
 def unusual_host_hours(requests: DataFrame, threshold: float = 20) -> DataFrame:
-    """Score each known client's hours by the squared Mahalanobis distance of their log counts from the mean."""
+    """Score how far each client hour departs from the normal volume and method mix.
+
+    An hour is described by the logarithm of one plus each of its four counts. Its ``score`` is the squared Mahalanobis
+    distance from the mean of all client hours, so an odd mix stands out even at an ordinary volume. It is ``unusual``
+    above ``threshold``.
+    """
     hours = by_hour(requests.where(has_host()), ["host"], row_count("count_of_records"), *method_counts())
     hours = materialize(hours)
     vector = [F.log1p(name) for name in ("count_of_records", *METHOD_COLUMNS)]

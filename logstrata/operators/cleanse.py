@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from logstrata.functions.clock import parse_log_time
 from logstrata.functions.fields import bytes_to_kb, status_number, strip_request_chars
@@ -69,13 +69,8 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """One row with the number of missing values in each column."""
-    return rows.agg(*missing_counts(rows.schema))
-
-
-def missing_counts(schema: StructType) -> list[Column]:
-    """For each column, an aggregate that counts nulls, empty text and floating-point NaN."""
-    return [F.count_if(_is_missing(field)).alias(field.name) for field in schema]
+    """One row with the number of missing values in each column: nulls, empty text and floating-point NaN."""
+    return rows.agg(*[F.count_if(_is_missing(field)).alias(field.name) for field in rows.schema])
 
 
 def _is_missing(field: StructField) -> Column:

@@ -11,9 +11,9 @@ Each job replaces all of its outputs, and any failed read or write ends it with
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 
-from logstrata.operators.cleanse import cleanse, curate, missing_counts
+from logstrata.operators.cleanse import cleanse, curate, null_profile
 from logstrata.operators.hourly import distinct_hosts, hourly_per_host, totals_over_hosts
 from logstrata.operators.parse import parse_lines
 from logstrata.plans.publish import Destination
@@ -47,13 +47,16 @@ def run_cleansed_job(
 ) -> dict[str, int]:
     """Publish the cleansed layer of a raw layer, and report how many values each raw column lacked.
 
-    The values are counted as they are read, before filling hides them, and cost no pass of their own.
+    The values are counted in the raw layer, before deduplication and filling hide them.
     """
-    missing = Observation()
-    raw = source.read(spark, RAW).observe(missing, *missing_counts(RAW))
-    destination.publish(cleanse(raw, key), CLEANSED_TABLE)
-    destination.report(spark, "missing_values", missing.get)
-    return missing.get
+    raw = source.read(spark, RAW)
+    missing, _ = concurrently(
+        spark,
+        lambda: null_profile(raw).first().asDict(),
+        lambda: destination.publish(cleanse(raw, key), CLEANSED_TABLE),
+    )
+    destination.report(spark, "missing_values", missing)
+    return missing
 
 
 def run_curated_job(spark: SparkSession, source: Source, destination: Destination) -> int:

@@ -29,7 +29,11 @@ from logstrata.operators.relational import with_share
 
 
 def host_profile(requests: DataFrame) -> DataFrame:
-    """One summary row per known client. ``top_agent`` is its most frequent user agent, the lowest of any that tie."""
+    """One summary row per known client over the whole log, as the starting point for looking into any of them.
+
+    ``active_days`` and ``paths`` count its different dates and paths, and ``errors`` its statuses from 400 to 599.
+    ``top_agent`` is its most frequent user agent, the lowest of any that tie. Requests without a time count too.
+    """
     requests = requests.where(has_host())
     activity = requests.groupBy("host").agg(
         row_count(),
@@ -71,7 +75,10 @@ def _most_used_agent() -> Column:
 
 
 def subnet_traffic(requests: DataFrame) -> DataFrame:
-    """Traffic of each /16 and each /24 network. Hosts that are no IPv4 address make up the network ``other``."""
+    """Traffic by client network, which shows load that is spread over neighbouring addresses.
+
+    An IPv4 address counts towards both its /16 and its /24 network. All other hosts make up the network ``other``.
+    """
     hosts = requests.groupBy("host").agg(row_count(), F.count_if(is_error()).alias("errors"), total_kb())
     networks = F.when(is_ipv4(), F.array(ipv4_network(16), ipv4_network(24))).otherwise(F.array(F.lit("other")))
     members = hosts.withColumn("network", F.explode(networks))
@@ -79,7 +86,11 @@ def subnet_traffic(requests: DataFrame) -> DataFrame:
 
 
 def agent_breakdown(requests: DataFrame) -> DataFrame:
-    """Each day's traffic by ``kind`` of client (unknown, crawler, mobile or other) and by its software ``product``."""
+    """Each day's traffic by client software, with declared crawlers and mobile devices told apart.
+
+    ``kind`` is ``unknown``, ``crawler``, ``mobile`` or ``other``, and ``product`` is the user agent up to its first
+    slash. ``day_share`` is the row's share of all requests of its day.
+    """
     # A client repeats its agent in every request, so the patterns run on the groups and not on the rows.
     agents = requests.where(has_time()).groupBy(day_of().alias("day"), "host", "user_agent").agg(row_count())
     products = agents.groupBy("day", agent_kind().alias("kind"), agent_product().alias("product"))
@@ -114,7 +125,11 @@ def daily_active_hosts(requests: DataFrame) -> DataFrame:
 
 
 def weekly_retention(requests: DataFrame) -> DataFrame:
-    """For the clients first seen in each week: how many are active ``week_no`` weeks later. Weeks start on Monday."""
+    """The share of each week's new clients that comes back in later weeks. Weeks start on Monday.
+
+    A client's ``cohort_week`` is that of its first request. ``retention`` is the share of the ``cohort_hosts`` that are
+    active ``week_no`` weeks later; a week in which none is has no row.
+    """
     host_weeks = requests.where(has_host_and_time()).select("host", week_of().alias("week")).distinct()
     cohorts = host_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("host")))
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")

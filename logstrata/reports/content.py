@@ -26,7 +26,10 @@ _BANDS_PER_E = 256
 
 
 def top_paths_per_day(requests: DataFrame, count: int = 10) -> DataFrame:
-    """The most requested paths of each day with their number of clients; ties go to the lower path."""
+    """The ``count`` most requested paths of each day, with their ``place`` and their number of clients.
+
+    Every method and status counts, and ties go to the lower path.
+    """
     named = requests.where(has_time() & (F.col("request") != MISSING))
     paths = named.groupBy(day_of().alias("day"), path_of().alias("path")).agg(row_count(), host_count())
     top = top_per_group(paths, "day", [F.desc("requests"), "path"], count)
@@ -34,7 +37,11 @@ def top_paths_per_day(requests: DataFrame, count: int = 10) -> DataFrame:
 
 
 def trending_paths(requests: DataFrame) -> DataFrame:
-    """Each path's requests in the seven days up to the latest date, against the seven days before."""
+    """The paths that gain or lose traffic from one week to the next.
+
+    ``this_week`` is the seven days up to the layer's latest date, and ``last_week`` the seven before. ``gain`` is the
+    difference in requests, and ``growth`` is that relative to last week: null for a new path.
+    """
 
     def midnight(days_back: int) -> Column:
         return requests.agg(F.date_sub(day_of(F.max("timestamp")), days_back).cast("timestamp_ntz")).scalar()
@@ -50,7 +57,11 @@ def trending_paths(requests: DataFrame) -> DataFrame:
 
 
 def section_bandwidth(requests: DataFrame) -> DataFrame:
-    """The volume that each section of the site serves per day, as a share of the day, and for the month to date."""
+    """The volume that each section of the site serves per day, to see where bandwidth goes.
+
+    A section is the first segment of a path. ``day_share`` is its share of the day's volume, and ``month_to_date_kb``
+    its running total within the calendar month.
+    """
     days = requests.where(has_time()).groupBy(day_of().alias("day"), section_of().alias("section"))
     shared = with_share(materialize(days.agg(row_count(), total_kb())), "total_kb", "day", "day_share")
     month_to_date = Window.partitionBy("section", F.trunc("day", "month")).orderBy("day")
@@ -58,7 +69,7 @@ def section_bandwidth(requests: DataFrame) -> DataFrame:
 
 
 def size_percentiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles, mean and maximum of the size of full responses, for each section.
+    """Find heavy content: exact nearest-rank percentiles, mean and maximum of each section's responses with status 200.
 
     Spark's exact ``percentile`` keeps a section's sizes in the memory of one task. Here they are counted per distinct
     size and ranked within narrow bands, and only the bands' totals are ranked per section.
@@ -87,7 +98,11 @@ def size_percentiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 9
 
 
 def referer_domains(requests: DataFrame, site: str) -> DataFrame:
-    """Traffic by referring domain. A high share of ``file_requests`` marks one that only embeds files of ``site``."""
+    """Traffic by referring domain: which sites send visitors, and which only embed files of our own ``site``.
+
+    ``file_requests`` and ``file_kb`` cover the paths with a dot, and ``share`` is the domain's share of all requests.
+    Requests without a referer have the domain ``N/A``. This needs the cleansed layer, since curation drops the referer.
+    """
     domain = F.coalesce(referer_domain(), F.lit(MISSING))
     domains = requests.groupBy(domain.alias("domain")).agg(
         (domain == site).alias("own_site"),
@@ -118,7 +133,11 @@ def page_weight(requests: DataFrame, site: str) -> DataFrame:
 
 
 def broken_links(requests: DataFrame) -> DataFrame:
-    """Paths answered with 404 or 410, for each page that links to them, and when each path last worked."""
+    """Links to repair: each path answered with 404 or 410, once for every page that sent clients to it.
+
+    ``last_ok`` is the last time that anybody got the path with a 2xx status. It tells a page that was removed from a
+    link that never worked, for which it is null.
+    """
     status, path = F.col("status_code"), path_of().alias("path")
     followed = requests.where(status.isin(404, 410) & (F.col("request") != MISSING) & (F.col("referer") != MISSING))
     misses = followed.groupBy(path, "referer").agg(row_count("misses"), host_count(), *first_and_last_seen())
@@ -142,7 +161,11 @@ def search_terms(raw: DataFrame, search_path: str = "/search", parameter: str =
 
 
 def query_parameter_usage(raw: DataFrame) -> DataFrame:
-    """For each section and query parameter: how often it is sent and how much its values vary. Nothing is decoded."""
+    """Which query parameters each section receives and how much they vary, for cache keys and tracking audits.
+
+    ``uses`` counts every occurrence of a parameter, and ``requests`` those that have it at least once. A piece without
+    ``=`` is a name with an empty value. This reads the raw layer and decodes nothing.
+    """
 
     def name_of(piece: Column) -> Column:
         return F.substring_index(piece, "=", 1)
@@ -163,7 +186,10 @@ def query_parameter_usage(raw: DataFrame) -> DataFrame:
 
 
 def repeat_fetches(requests: DataFrame, within: int = HOUR) -> DataFrame:
-    """For each path: the fetches, and their volume, that repeat the same client's fetch of at most an hour before.
+    """The volume wasted on clients that download the same thing again, which shows where caching is missing.
+
+    A fetch is a GET answered with 200. It is a repeat if the same client fetched the same request at most ``within``
+    seconds before. Each path gets the number and the volume of its fetches and of its repeats.
 
     In a slot of ``within`` seconds every fetch but the first is a repeat, so only slots are put in order.
     """

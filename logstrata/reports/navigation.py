@@ -24,13 +24,19 @@ def followed_links(requests: DataFrame, site: str) -> DataFrame:
 
 
 def page_rank(requests: DataFrame, site: str, iterations: int = 20) -> DataFrame:
-    """The PageRank of each linked page, with links weighted by how often visitors followed them."""
+    """Rank the site's pages by their importance in the graph of links that visitors followed.
+
+    ``score`` is PageRank with each link weighted by its page views. Links from a page to itself are left out.
+    """
     links = followed_links(requests, site).where(F.col("source") != F.col("target"))
     return graph.page_rank(links, iterations).withColumnRenamed("node", "path")
 
 
 def click_depth(requests: DataFrame, site: str, home: str = "/") -> DataFrame:
-    """The fewest followed links from the home page to each page; null for a page that cannot be reached."""
+    """The fewest clicks from the ``home`` page to each page, which finds buried and orphaned content.
+
+    Only links that some visitor followed count. ``depth`` is null for a page that they do not lead to.
+    """
     links = materialize(followed_links(requests, site))
     pages = links.select(F.explode(F.array("source", "target")).alias("node")).dropna().distinct()
     depths = graph.hop_distances(links, pages.where(F.col("node") == home))

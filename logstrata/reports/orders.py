@@ -35,7 +35,12 @@ def _first_after(seconds: str, start: str) -> Column:
 
 
 def order_attribution(requests: DataFrame, site: str, within: int = WEEK) -> DataFrame:
-    """Credit each order to its client's latest earlier referral from outside ``site``, if at most a week old."""
+    """Credit each order to the outside site that last sent its client to ``site``, at most ``within`` seconds before.
+
+    An order is a successful ``POST /order``. A referral is any request whose referer is another domain; it must be
+    strictly earlier, and among those of one second the highest ``row_id`` wins. ``referral_row_id`` and ``domain`` are
+    null for an order without one.
+    """
     requests = requests.where(has_host_and_time()).withColumn("second", epoch_seconds())
     orders = requests.where(is_call("POST", "/order") & is_success()).select("row_id", "host", "timestamp", "second")
     # Most referers are the site's own pages, and a prefix test rules them out more cheaply than the pattern.

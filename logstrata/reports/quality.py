@@ -44,7 +44,12 @@ def log_file_quality(lines: DataFrame, reshipped_percent: int = 90) -> DataFrame
 
 
 def feed_offset_audit(feed: DataFrame) -> DataFrame:
-    """For each feed partition: deliveries against distinct messages, and the runs of offsets that never came."""
+    """Check each partition of the broker feed for lost and redelivered messages.
+
+    ``deliveries`` beyond ``messages`` are redeliveries. A gap is a run of offsets between the first and the last that
+    never came. ``null_messages`` have no value. Offsets are summarised block by block, so no task sees a whole
+    partition.
+    """
     spans = feed.groupBy(*MESSAGE_KEY).agg(
         row_count("deliveries"),
         F.lit(1).alias("messages"),
@@ -96,7 +101,12 @@ def feed_delivery_lag(feed: DataFrame) -> DataFrame:
 
 
 def dedup_loss_report(raw: DataFrame) -> DataFrame:
-    """For each host: how many dropped rows are true repeats, and how many are other requests of the same second."""
+    """What the default duplicate key, which lacks the request, costs each client.
+
+    ``kept_default`` is the number of rows that deduplication leaves, and ``kept_with_request`` the number that a key
+    with the request would. Of the dropped rows, ``true_repeats`` are copies and ``merged_requests`` are other requests
+    of the same second.
+    """
     requests = empty_fields_to_null(raw).groupBy(*REQUEST_KEY, "request").agg(row_count("raw_rows"))
     keys = requests.groupBy(*REQUEST_KEY).agg(*sums("raw_rows"), row_count("kept_with_request"))
     hosts = keys.groupBy("host").agg(*sums("raw_rows"), row_count("kept_default"), *sums("kept_with_request"))

@@ -17,7 +17,11 @@ def is_alarming() -> Column:
 
 
 def error_incidents(requests: DataFrame, width: int = QUARTER_HOUR) -> DataFrame:
-    """Unbroken runs of alarming quarter hours, with their requests, their server errors and the clients hit."""
+    """Stretches of frequent server errors as incidents, with their requests, their errors and the clients hit.
+
+    Time is cut into slots of ``width`` seconds. An incident is an unbroken run of slots that meet ``is_alarming``; a
+    quiet or empty slot ends it, and midnight does not.
+    """
     requests = requests.where(has_time()).withColumn("slot", slot_of(width))
     slots = requests.groupBy("slot").agg(row_count(), F.count_if(is_server_error()).alias("errors"))
     # Within a run, slot numbers and positions rise together, so their difference names the run.
@@ -32,9 +36,10 @@ def error_incidents(requests: DataFrame, width: int = QUARTER_HOUR) -> DataFrame
 
 
 def logging_gaps(requests: DataFrame, longer_than: int = QUARTER_HOUR) -> DataFrame:
-    """Stretches of more than ``longer_than`` seconds between one logged request and the next.
+    """Stretches of more than ``longer_than`` seconds without any request, which point to an outage or to lost logs.
 
-    No such gap fits into a slot of that length, so only the first and last time of each slot are put in order.
+    A gap runs from one logged request to the next. None fits into a slot of that length, so only the first and last
+    time of each slot are put in order.
     """
     slots = requests.where(has_time()).groupBy(slot_of(longer_than).alias("slot"))
     spans = slots.agg(F.min("timestamp").alias("gap_end"), F.max("timestamp").alias("last"))

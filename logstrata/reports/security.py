@@ -10,7 +10,11 @@ from logstrata.operators.timeline import with_trailing
 
 
 def rate_limit_breaches(requests: DataFrame, limit: int = 30, within: int = MINUTE) -> DataFrame:
-    """Clients with more than ``limit`` requests in any ``within`` seconds: how often, how far and when."""
+    """Clients that send more than ``limit`` requests within any ``within`` seconds.
+
+    The load of a request is the number of its client's requests in the ``within`` seconds that end with its own.
+    ``breaching_requests`` counts those whose load is over the limit, and ``peak_load`` is the highest.
+    """
     seconds = requests.where(has_host_and_time()).groupBy("host", epoch_seconds().alias("second")).agg(row_count())
     loads = with_trailing(seconds, "host", (1 - within, 0), {"load": F.sum("requests")})
     breaches = loads.where(F.col("load") > limit)
@@ -23,7 +27,11 @@ def rate_limit_breaches(requests: DataFrame, limit: int = 30, within: int = MINU
 
 
 def scanner_hosts(requests: DataFrame, missing_paths: int = 10) -> DataFrame:
-    """Days on which a client asked for many different missing paths, and was refused at least half the time."""
+    """Clients that probe the site for paths that it does not have, with the days on which they did.
+
+    A client's day is listed if at least ``missing_paths`` different paths were answered with 404, and at least half of
+    its requests were ``refused`` with a 4xx status. The second test spares busy gateways.
+    """
     not_found = F.when(F.col("status_code") == 404, known(path_of()))
     host_days = requests.where(has_host_and_time()).groupBy("host", day_of().alias("day"))
     return host_days.agg(
@@ -35,7 +43,11 @@ def scanner_hosts(requests: DataFrame, missing_paths: int = 10) -> DataFrame:
 
 
 def login_guessing(requests: DataFrame, failures: int = 5, within: int = 10 * MINUTE) -> DataFrame:
-    """Logins that succeed after at least ``failures`` failed ones of their client in the last ``within`` seconds."""
+    """Logins that succeed right after a run of failures from the same client: passwords that may have been guessed.
+
+    A ``POST /login`` fails with 401 or 403 and succeeds with 200 to 399. A success is listed if at least ``failures``
+    failures lie strictly before it by at most ``within`` seconds. A success in between resets nothing.
+    """
     failed = F.col("status_code").isin(401, 403)
     attempts = requests.where(has_host_and_time() & is_call("POST", "/login") & (failed | is_success()))
     attempts = attempts.withColumn("second", epoch_seconds())

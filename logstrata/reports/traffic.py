@@ -24,7 +24,12 @@ def utc_hourly_totals(lines: DataFrame) -> DataFrame:
 
 
 def hourly_distinct_clients(requests: DataFrame) -> DataFrame:
-    """For each hour: the exact number of clients, in all and by method, and the busiest one's share of requests."""
+    """The true number of clients in each hour, which ``no_of_clients`` of the hourly totals only appears to give.
+
+    ``get_hosts``, ``post_hosts`` and ``head_hosts`` count the clients that used the method at least once.
+    ``top_host_share`` is the busiest client's share of the hour's requests, and tells a crowd from one noisy machine.
+    Requests without a host are left out.
+    """
     host_hours = by_hour(requests.where(has_host()), ["host"], row_count(), *method_counts())
     return host_hours.groupBy("hour_start").agg(
         *sums("requests"),
@@ -35,9 +40,11 @@ def hourly_distinct_clients(requests: DataFrame) -> DataFrame:
 
 
 def hourly_series_filled(requests: DataFrame) -> DataFrame:
-    """All 24 hours of each date with traffic: its requests, those of the last 24 hours, and those a week before.
+    """An hourly series without holes, for charts: all 24 hours of each date that has any traffic.
 
-    Each hour's count is sent to the few hours whose figures it enters, so no window over the whole series is needed.
+    Each hour has its ``requests``, those of the ``last_24h`` ending with it, and those of the same hour a
+    ``week_before``. Hours without data count 0. Each hour's count is sent to the few hours whose figures it enters, so
+    no window over the whole series is needed.
     """
     hour, target = F.col("hour"), F.col("target")
     midnight = hour - F.pmod(hour, F.lit(HOURS_PER_DAY))
@@ -54,7 +61,11 @@ def hourly_series_filled(requests: DataFrame) -> DataFrame:
 
 
 def traffic_rollup(requests: DataFrame) -> DataFrame:
-    """Requests, exact clients and volume for each hour, day and month, and in all; ``grain`` tells which."""
+    """Requests, exact clients and volume for each hour, day and month, and in all, from one pass over the layer.
+
+    ``grain`` is ``hour``, ``day``, ``month`` or ``all``, and ``period_start`` is null for the last. Every measure but
+    ``hosts`` adds up from one grain to the next. Requests are reduced to client hours before they are rolled up.
+    """
     host_hours = by_hour(requests, ["host"], row_count(), *method_counts(), total_kb())
     day = day_of("hour_start")
     periods = host_hours.withColumns({"month": F.trunc(day, "month"), "day": day}).rollup("month", "day", "hour_start")
@@ -65,7 +76,10 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
 
 
 def hourly_status_classes(requests: DataFrame) -> DataFrame:
-    """For each hour and method: responses by status class, and the share of server errors."""
+    """For each hour and method: responses by status class, to see when and for which calls the site was failing.
+
+    ``no_other`` counts missing statuses and those outside 200 to 599. ``error_rate`` is the share of server errors.
+    """
     status = F.col("status_code")
     classes = {f"no_{digit}xx": status.between(digit * 100, digit * 100 + 99) for digit in range(2, 6)}
     counts = [F.count_if(in_class).alias(name) for name, in_class in classes.items()]
@@ -75,9 +89,10 @@ def hourly_status_classes(requests: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(requests: DataFrame) -> DataFrame:
-    """For each hour of the week, Monday being 1: the usual load, and the busiest hour, minute and second.
+    """The usual and the peak load of each hour of the week, for capacity planning. ``weekday`` 1 is Monday.
 
-    The mean is taken over the dates of that weekday that have any traffic.
+    ``mean_requests`` is taken over the dates of that weekday that have any traffic. ``peak_hour``, ``peak_minute`` and
+    ``peak_second`` are the most requests ever seen in one clock hour, minute and second of that hour of the week.
     """
     seconds = requests.where(has_time()).groupBy(slot_of(1).alias("second")).agg(row_count())
     minutes = seconds.groupBy(F.floor(F.col("second") / MINUTE).alias("minute")).agg(

@@ -18,7 +18,10 @@ _PRODUCT_PAGE = "^/product/([0-9]+)"
 
 
 def host_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each client's visits, numbered from 1. A visit ends after more than ``gap`` idle seconds, and not at midnight."""
+    """Each client's visits, numbered from 1, with their size and their first and last request.
+
+    A visit ends after more than ``gap`` idle seconds. Midnight ends nothing, and there is no limit to its length.
+    """
     step = F.struct("timestamp", "row_id", "request")
     ends = F.min(step).alias("first"), F.max(step).alias("last")
     spans = activity_spans(requests.where(has_host_and_time()), gap, row_count(), total_kb(), *ends)
@@ -27,9 +30,10 @@ def host_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def landing_pages(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """For each page: its views, the visits that begin and end on it, and those that see nothing else.
+    """Where visits begin and end, and how often they stop after one page. Only page views make up these visits.
 
-    Only page views make up these visits.
+    For each page, ``entries`` and ``exits`` count the visits that begin and end on it, and ``bounces`` those that see
+    nothing else. ``bounce_rate`` is bounces per entry, null without entries.
     """
     views = requests.where(has_host_and_time() & is_page_view()).withColumn("request", path_of())
     ends = host_sessions(views, gap).unpivot("requests", ["first_request", "last_request"], "end", "path")
@@ -72,7 +76,11 @@ def peak_open_sessions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame
 
 
 def page_transitions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """For each pair of pages viewed one after the other within a visit: how often, how likely and how soon."""
+    """Which page follows which, how likely and how soon.
+
+    A move is two consecutive page views of a client at most ``gap`` seconds apart; a reload is one too. ``probability``
+    is a pair's share of all moves from its ``from_path``.
+    """
     steps = _steps(requests.where(is_page_view()), path_of(), gap, reach=1)
     moves = steps.groupBy(F.col("earlier").alias("from_path"), F.col("later").alias("to_path")).agg(
         row_count("moves"), F.avg("seconds").alias("mean_seconds")
@@ -82,7 +90,12 @@ def page_transitions(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def co_viewed_products(requests: DataFrame, count: int = 5, reach: int = 3, gap: int = SESSION_GAP) -> DataFrame:
-    """For each product, the others that most clients view within ``reach`` product views before or after it."""
+    """For each product, the ``count`` others that most clients view just before or after it, for recommendations.
+
+    Two product views of a client are neighbours if at most ``reach`` product views and ``gap`` seconds apart, so a view
+    is never paired with more than ``reach`` earlier ones. ``hosts`` counts each client once per pair, and ties go to
+    the lower product id as text.
+    """
     views = requests.where(is_fetch() & F.col("request").rlike(_PRODUCT_PAGE))
     steps = _steps(views, first_match("request", _PRODUCT_PAGE), gap, reach).where("earlier != later")
     pairs = steps.groupBy(F.least("earlier", "later").alias("low"), F.greatest("earlier", "later").alias("high"))

@@ -62,7 +62,10 @@ class Scratch:
     def store_measured(
         self, rows: DataFrame, *measures: Column, split_by: str | None = None
     ) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``store``, and take aggregates of the rows while they are written."""
+        """Like ``store``, and take aggregates of the rows while they are written.
+
+        Spark counts each writing task once, so the figures stay exact when tasks are repeated.
+        """
         observation = Observation()
         return self.store(rows.observe(observation, *measures), split_by), observation.get
 

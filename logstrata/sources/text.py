@@ -63,11 +63,13 @@ def _source_file(spark: SparkSession, path: str) -> Column:
     """A line's file name. This runs once per line, so it cuts the address short before it decodes anything."""
     address = F.col("_metadata.file_path")
     subfolder = F.substring_index(F.substring_index(address, "/", -2), "/", 1)
-    written_name = F.replace(_unescape(_unescape(F.substring_index(subfolder, "=", -1))), F.lit(_UNNAMED))
+    # A written name is escaped twice, as a folder name and as an address. Most have only their slashes to restore.
+    escaped = F.replace(F.substring_index(subfolder, "=", -1), F.lit("%252F"), F.lit("/"))
+    written_name = F.when(escaped.contains("%"), _unescape(_unescape(escaped))).otherwise(escaped)
     folder = Folder(spark, path).uri().rstrip("/") + "/"
     relative_path = F.when(address.startswith(folder), F.substr(address, F.lit(len(folder) + 1))).otherwise(address)
     name = F.when(subfolder.startswith("source_file="), written_name).otherwise(_unescape(relative_path))
-    return name.alias("source_file")
+    return F.replace(name, F.lit(_UNNAMED)).alias("source_file")
 
 
 def _unescape(name: Column) -> Column:

@@ -25,7 +25,7 @@ from logstrata.schemas import (
 )
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import VersionedTable, by_day
-from logstrata.streaming.job import TableJob
+from logstrata.streaming.job import AggregateJob, TableJob
 
 
 class LiveHourlyTotals(TableJob):
@@ -64,7 +64,7 @@ class LiveHourlyPerHost(TableJob):
         return self.per_host.read()
 
 
-class FeedThroughput(TableJob):
+class FeedThroughput(AggregateJob):
     """The messages and bytes that each server hands to the broker per hour, to see one fall silent or flood it.
 
     Unlike logged times, broker times never lie far in the past, so this job can leave its memory to Spark. Messages
@@ -73,7 +73,6 @@ class FeedThroughput(TableJob):
     """
 
     input_schema = FEED
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, horizon: str = "2 hours"):
         super().__init__(spark, root)

@@ -14,20 +14,19 @@ from logstrata.schemas import CLEANSED, DOUBLE, LONG, MISSING, TEXT, TIME, only,
 from logstrata.session import concurrently
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
-from logstrata.streaming.job import TableJob
+from logstrata.streaming.job import AggregateJob, TableJob
 
 _CALL = ["host", "method", "request"]
 _ATTEMPT = record(row_id=LONG, host=TEXT, timestamp=TIME, method=TEXT, request=TEXT)
 
 
-class ErrorAlerts(TableJob):
+class ErrorAlerts(AggregateJob):
     """The sliding windows in which server errors are frequent. An alert that later rows disprove is withdrawn.
 
     The counts live in Spark's state store. They need no watermark, since they grow by only 288 windows a day.
     """
 
     input_schema = only(CLEANSED, "timestamp", "status_code")
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from logstrata.session import default_setting
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint all lie under ``root``. Starting it there again resumes it."""
@@ -39,8 +41,6 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job that applies each micro-batch to its tables. After a stop, Spark offers the last batch again."""
 
-    output_mode = "append"
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is a streaming query. Its filters and columns reach the source."""
         return stream
@@ -50,4 +50,16 @@ class TableJob(StreamJob):
         """Apply one batch of prepared rows. Applying it again must change nothing."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        return self.prepare(stream).writeStream.foreachBatch(self.apply)
+
+
+class AggregateJob(TableJob):
+    """A job whose ``prepare`` aggregates in Spark's state store. A batch brings the groups that have changed."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(stream).outputMode("update")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every state partition writes files in every batch, so there should be no more of them than cores.
+        with default_setting(self.spark, "spark.sql.shuffle.partitions", self.spark.sparkContext.defaultParallelism):
+            return super().start(stream, every)
