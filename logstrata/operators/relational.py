@@ -15,11 +15,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def side_by_side(key: str, *counts: DataFrame) -> DataFrame:
-    """Combine tables of counts into one row per key, null included. A count that a key lacks is 0."""
+def add_up(key: Sequence[str], *counts: DataFrame) -> DataFrame:
+    """Combine tables of counts into one row per key, null included. Columns of one name add up; a lacking one is 0."""
     stacked = union_all(*counts)
-    measures = stacked.drop(key).columns
-    return stacked.fillna(0, measures).groupBy(key).agg(*sums(*measures))
+    measures = stacked.drop(*key).columns
+    return stacked.fillna(0, measures).groupBy(*key).agg(*sums(*measures))
 
 
 def keep_lowest(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logstrata.errors import DataCheckError, expect_rows
 from logstrata.functions.clock import day_of, day_of_label, parse_log_time
 from logstrata.functions.measures import METHOD_COLUMNS, row_count
-from logstrata.operators.relational import side_by_side, union_all
+from logstrata.operators.relational import add_up, union_all
 from logstrata.plans.publish import Destination
 from logstrata.session import concurrently
 from logstrata.sources.scratch import materialize
@@ -22,8 +22,8 @@ def reconcile(raw: DataFrame, cleansed: DataFrame, per_host: DataFrame, totals:
     aggregate disagrees with the cleansed layer, or if cleansing gave a day more rows than it had or none at all.
     """
     other_method = ~F.col("method").isin(*METHOD_COLUMNS.values())
-    days = side_by_side(
-        "day",
+    days = add_up(
+        ["day"],
         raw.groupBy(day_of(parse_log_time()).alias("day")).agg(row_count("raw_rows")),
         cleansed.groupBy(day_of().alias("day")).agg(
             row_count("cleansed_rows"), F.count_if(other_method).alias("other_methods")
@@ -46,8 +46,8 @@ def reconcile(raw: DataFrame, cleansed: DataFrame, per_host: DataFrame, totals:
 
 def rewritten_days(before: DataFrame, after: DataFrame, rewritten: Iterable[str]) -> DataFrame:
     """For each ``day`` of a layer: its ``rows_before`` and ``rows_after`` a job, and whether it was ``rewritten``."""
-    days = side_by_side(
-        "day",
+    days = add_up(
+        ["day"],
         before.groupBy(day_of().alias("day")).agg(row_count("rows_before")),
         after.groupBy(day_of().alias("day")).agg(row_count("rows_after")),
     )

@@ -8,11 +8,11 @@ has it already passes it over.
 from collections.abc import Sequence, Set
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.functions.measures import sums
-from logstrata.operators.relational import not_matching, unseen
+from logstrata.functions.slots import may_touch
+from logstrata.operators.relational import add_up, not_matching, unseen
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import VersionedTable, partition_of
 
@@ -24,10 +24,11 @@ KEPT_VERSIONS = 10
 
 
 class Staged(NamedTuple):
-    """Stored rows, and the partitions of a table in which they belong."""
+    """Stored rows, the partitions of a table in which they belong and, if the table has them, their time slots."""
 
     rows: DataFrame
     partitions: Set[str]
+    slots: Set[int] = frozenset()
 
 
 class Change(NamedTuple):
@@ -41,11 +42,22 @@ class Change(NamedTuple):
         """All partitions that differ from before."""
         return {*map(partition_of, self.added), *self.replaced}
 
+    @property
+    def extended(self) -> set[str]:
+        """The partitions that only gained rows."""
+        return self.partitions.difference(self.replaced)
+
 
 def stage(scratch: Scratch, rows: DataFrame, table: VersionedTable) -> Staged:
-    """Store rows that are bound for ``table``, and learn on the way which partitions they touch: one per day."""
-    stored, measured = scratch.store_measured(rows, F.collect_set(table.partitioning.of_row()).alias("partitions"))
-    return Staged(stored, set(measured["partitions"]))
+    """Store rows that are bound for ``table``, and learn on the way which of its days and slots they touch."""
+    places = {"partitions": table.partitioning.of_row()} | ({"slots": "slot"} if "slot" in table.schema.names else {})
+    stored, found = scratch.store_measured(rows, *[F.collect_set(place).alias(name) for name, place in places.items()])
+    return Staged(stored, **{name: set(values) for name, values in found.items()})
+
+
+def history_for(table: VersionedTable, staged: Staged) -> DataFrame:
+    """The rows of a table with a ``slot`` column that could have the same time as a staged row."""
+    return table.read(staged.partitions).where(may_touch(staged.slots))
 
 
 def is_applied(table: VersionedTable, batch: int) -> bool:
@@ -75,18 +87,15 @@ def write_once(
     table.sweep(KEPT_VERSIONS)
 
 
-def record_new(
-    ledger: VersionedTable, staged: Staged, key: Sequence[str], batch: int, among: Column | None = None
-) -> None:
+def record_new(ledger: VersionedTable, staged: Staged, key: Sequence[str], batch: int) -> None:
     """Append the rows whose key the ledger lacks, with the number of the ``batch`` that brought them.
 
-    No key may repeat among the rows, and a key must always fall into the same partition. Only the key columns of the
-    touched partitions are read, and of those only the rows that meet ``among``.
+    No key may repeat among the rows, and a key must always have the same time. Of the ledger, only the key columns
+    within the batch's slots are read.
     """
     if is_applied(ledger, batch):
         return
-    history = ledger.read(staged.partitions)
-    fresh = unseen(staged.rows, history if among is None else history.where(among), key)
+    fresh = unseen(staged.rows, history_for(ledger, staged), key)
     write_once(ledger, fresh.withColumn("batch", F.lit(batch).cast("long")), batch)
 
 
@@ -99,10 +108,8 @@ def add_counts(table: VersionedTable, staged: Staged, key: Sequence[str], batch:
     """Add a batch's counts, one row per key, to the stored ones, and insert the keys that are new."""
     if is_applied(table, batch):
         return
-    counts, overlap = staged.rows, table.partitions & staged.partitions
-    if overlap:
-        measures = [name for name in table.schema.names if name not in key]
-        counts = table.read(overlap).unionByName(counts).groupBy(*key).agg(*sums(*measures))
+    overlap = table.partitions & staged.partitions
+    counts = add_up(key, table.read(overlap), staged.rows) if overlap else staged.rows
     write_once(table, counts, batch, replacing=overlap)
 
 

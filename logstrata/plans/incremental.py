@@ -1,16 +1,17 @@
 """Keep the cleansed layer and the hourly counts current as later loads arrive, without rebuilding them.
 
-Duplicates share their timestamp, so they fall on the same day. All tables here are divided by day, and a load is
-compared only with the days that it touches.
+Duplicates share their timestamp, so a load is compared only with the stored rows of the quarter hours that it
+touches. All tables here are divided by day, and other days are neither read nor written.
 """
 
-from collections.abc import Iterator, Set
+from collections.abc import Callable, Set
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logstrata.functions.clock import day_of, parse_log_time
+from logstrata.functions.slots import slot
 from logstrata.operators.cleanse import assign_row_id, dedup_requests, empty_fields_to_null, fill_missing, refine
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
 from logstrata.operators.relational import join_on_key, unseen
@@ -20,6 +21,7 @@ from logstrata.plans.batches import (
     Staged,
     add_counts,
     change_by,
+    history_for,
     is_applied,
     record_new,
     recorded_in,
@@ -67,13 +69,13 @@ class CleansedLayer:
     """
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType = _ROW_ID):
-        schema = record(identity, TYPED_FIELDS, outcome=TEXT, raw_key=TEXT)
+        schema = record(identity, TYPED_FIELDS, outcome=TEXT, raw_key=TEXT, slot=LONG)
         self.table = VersionedTable(spark, path, schema, by_day())
         self._rank = identity.names
 
     def read(self, days: Set[str] | None = None) -> DataFrame:
         """The cleansed rows of some days, or of all, with their ``outcome``."""
-        return self.table.read(days).drop("raw_key")
+        return self.table.read(days).drop("raw_key", "slot")
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the first load, unless the layer has been started already."""
@@ -104,18 +106,18 @@ class CleansedLayer:
         distinct = dedup_requests(assign_row_id(raw).select(*self._rank, *LINE_FIELDS.names), rank=self._rank)
         cleansed = refine(distinct.withColumn("raw", F.struct(*REQUEST_KEY)))
         raw_key = F.when(_is_key_blurred(), F.to_json("raw")).otherwise("")
-        return cleansed.withColumns({"outcome": F.lit(outcome), "raw_key": raw_key}).drop("raw")
+        return cleansed.withColumns({"outcome": F.lit(outcome), "raw_key": raw_key, "slot": slot()}).drop("raw")
 
     def _contest(self, scratch: Scratch, arrivals: Staged) -> tuple[DataFrame, Staged]:
         """The arrivals that are new or outrank their stored duplicate, and the keys of the rows that they displace.
 
-        Only keys and ranks take part in the join with the stored days. Its result, the keys that both sides have, is
+        Only keys and ranks take part in the join with the history. Its result, the keys that both sides have, is
         stored, so that Spark knows its size and can apply it to the full rows without shuffling them.
         """
         if not arrivals.partitions & self.table.partitions:
             return arrivals.rows, Staged(arrivals.rows.limit(0), set())
         rank, is_displaced = F.struct(*self._rank), F.col("is_displaced")
-        stored = self.table.read(arrivals.partitions).select(*_KEY, "outcome", rank.alias("holder"))
+        stored = history_for(self.table, arrivals).select(*_KEY, "outcome", rank.alias("holder"))
         contested = join_on_key(stored, arrivals.rows.select(*_KEY, rank.alias("rival")), _KEY).select(
             *_KEY,
             self.table.partitioning.of_row().alias("day"),
@@ -145,7 +147,7 @@ class HourlyCounts:
     """
 
     def __init__(self, spark: SparkSession, root: str, with_hosts: bool = True):
-        counted = record(REQUEST_ID, time=TIME, batch=LONG)
+        counted = record(REQUEST_ID, time=TIME, slot=LONG, batch=LONG)
         self._ledger = VersionedTable(spark, f"{root}/counted", counted, by_day("time"))
         self.totals = VersionedTable(spark, f"{root}/{TOTALS_TABLE}", HOURLY_TOTALS)
         self.per_host = None
@@ -153,6 +155,10 @@ class HourlyCounts:
             schema = record(HOURLY_PER_HOST, added=LONG)
             self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", schema, by_day("day_hour"))
 
+    def start_from(self, raw: DataFrame) -> None:
+        """Count the first load, unless that has been done already."""
+        self.add(raw, FIRST_LOAD)
+
     def add(self, raw: DataFrame, batch: int) -> None:
         """Count the requests of one batch that were not counted before."""
         ledger = self._ledger
@@ -160,7 +166,7 @@ class HourlyCounts:
             return
         with Scratch(ledger.spark) as scratch:
             keys = empty_fields_to_null(raw.select(*REQUEST_KEY)).distinct().withColumn("time", parse_log_time())
-            staged = stage(scratch, keys, ledger)
+            staged = stage(scratch, keys.select("*", slot("time")), ledger)
             record_new(ledger, staged, REQUEST_KEY, batch)
         fresh = recorded_in(ledger, staged.partitions, batch)
         requests = fill_missing(fresh.select("host", F.col("time").alias("timestamp"), "method"))
@@ -179,10 +185,7 @@ def merge_arrivals(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
     The first run stores the layer. A later or restarted run goes on with the loads that are still missing.
     """
     layer = CleansedLayer(raw.sparkSession, path)
-    layer.start_from(raw)
-    with Scratch(raw.sparkSession) as scratch:
-        for batch, rows in _loads(scratch, raw, arrivals):
-            layer.merge(rows, batch)
+    _apply_loads(raw, arrivals, layer.start_from, layer.merge)
     return layer.read()
 
 
@@ -192,10 +195,7 @@ def upsert_hourly_counts(raw: DataFrame, arrivals: DataFrame, root: str) -> Data
     The first run stores the aggregates. A later or restarted run goes on with the loads that are still missing.
     """
     counts = HourlyCounts(raw.sparkSession, root)
-    counts.add(raw, FIRST_LOAD)
-    with Scratch(raw.sparkSession) as scratch:
-        for batch, rows in _loads(scratch, raw, arrivals):
-            counts.add(rows, batch)
+    _apply_loads(raw, arrivals, counts.start_from, counts.add)
     return counts.per_host.read()
 
 
@@ -216,7 +216,16 @@ def without_replays(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
     return unseen(arrivals, raw, ["id"])
 
 
-def _loads(scratch: Scratch, raw: DataFrame, arrivals: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    fresh, found = scratch.store_measured(without_replays(arrivals, raw), F.collect_set("batch_no").alias("numbers"))
-    for batch in sorted(found["numbers"]):
-        yield batch, fresh.where(F.col("batch_no") == batch)
+def _apply_loads(
+    raw: DataFrame, arrivals: DataFrame, start: Callable[[DataFrame], None], apply: Callable[[DataFrame, int], object]
+) -> None:
+    """Start a table from the raw layer while the replays are sorted out, then apply the loads in order."""
+    with Scratch(raw.sparkSession) as scratch:
+        numbers = F.collect_set("batch_no").alias("numbers")
+        (fresh, found), _ = concurrently(
+            raw.sparkSession,
+            lambda: scratch.store_measured(without_replays(arrivals, raw), numbers, split_by="batch_no"),
+            lambda: start(raw),
+        )
+        for batch in sorted(found["numbers"]):
+            apply(fresh.where(F.col("batch_no") == batch), batch)

@@ -12,7 +12,7 @@ from logstrata.functions.clock import day_of, day_of_label
 from logstrata.functions.measures import METHOD_COLUMNS, row_count, sums
 from logstrata.operators.hourly import hourly_totals
 from logstrata.operators.lookup import look_up
-from logstrata.operators.relational import side_by_side
+from logstrata.operators.relational import add_up
 from logstrata.schemas import HOURLY_TOTALS, INT, record
 from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch
@@ -117,8 +117,8 @@ def expire_days(curated: VersionedTable, archive: VersionedTable, keep_days: int
 
 def retention_report(curated: DataFrame, archive: DataFrame) -> DataFrame:
     """For each day: its rows still held in detail, and its archived hours and requests."""
-    return side_by_side(
-        "day",
+    return add_up(
+        ["day"],
         curated.groupBy(day_of().alias("day")).agg(row_count("detail_rows")),
         archive.groupBy(day_of_label().alias("day")).agg(
             row_count("archived_hours"), F.sum("no_of_clients").alias("archived_requests")

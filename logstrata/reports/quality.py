@@ -8,7 +8,7 @@ from logstrata.functions.fields import FIELD_PATTERNS
 from logstrata.functions.measures import row_count, sums
 from logstrata.operators.cleanse import empty_fields_to_null
 from logstrata.operators.parse import decode_messages
-from logstrata.operators.relational import side_by_side
+from logstrata.operators.relational import add_up
 from logstrata.schemas import MESSAGE_KEY, REQUEST_KEY
 
 # Offsets are summarised in blocks of 2**14, then of 2**30, so that no window holds more than 2**16 rows.
@@ -33,7 +33,7 @@ def log_file_quality(lines: DataFrame, reshipped_percent: int = 90) -> DataFrame
 
     line_count = F.col("line_count")
     foreign = line_count - F.col("own")
-    return side_by_side("source_file", files, own).select(
+    return add_up(["source_file"], files, own).select(
         "source_file",
         line_count,
         *lacking,

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.functions.clock import MINUTE, epoch_seconds, slot_of, slot_start
+from logstrata.functions.clock import QUARTER_HOUR, epoch_seconds, slot_of, slot_start
 from logstrata.functions.measures import host_count, row_count, sums
 from logstrata.functions.web import has_time, is_server_error
 from logstrata.operators.ordering import with_position, with_previous
 
-QUARTER_HOUR = 15 * MINUTE
-
 
 def is_alarming() -> Column:
     """A period has at least three ``errors``, and they make up at least a fifth of its ``requests``."""

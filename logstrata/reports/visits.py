@@ -11,7 +11,7 @@ from logstrata.functions.measures import row_count, sums, total_kb
 from logstrata.functions.text import first_match
 from logstrata.functions.web import has_host_and_time, is_fetch, is_page_view, path_of
 from logstrata.operators.ordering import with_previous
-from logstrata.operators.relational import side_by_side, top_per_group, with_share
+from logstrata.operators.relational import add_up, top_per_group, with_share
 from logstrata.operators.timeline import SESSION_GAP, activity_spans, merge_spans
 
 _PRODUCT_PAGE = "^/product/([0-9]+)"
@@ -38,8 +38,8 @@ def landing_pages(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     views = requests.where(has_host_and_time() & is_page_view()).withColumn("request", path_of())
     ends = host_sessions(views, gap).unpivot("requests", ["first_request", "last_request"], "end", "path")
     is_entry = F.col("end") == "first_request"
-    pages = side_by_side(
-        "path",
+    pages = add_up(
+        ["path"],
         views.groupBy(F.col("request").alias("path")).agg(row_count("views")),
         ends.groupBy("path").agg(
             F.count_if(is_entry).alias("entries"),

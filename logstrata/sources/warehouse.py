@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from logstrata.errors import DataCheckError, expect_rows
 from logstrata.functions.measures import row_count
 from logstrata.schemas import LONG
-from logstrata.sources.versioned import UNDATED, VersionedTable
+from logstrata.sources.versioned import UNDATED, VersionedTable, by_day, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,12 @@ class Warehouse(ABC):
 
         Repeating the call changes nothing. A target that cannot replace single days gets the whole layer.
         """
-        self.load(layer.read(), table)
+        if days or not layer.partitions:
+            self.load(layer.read(), table)
+
+    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        """Bring a table in line with a layer that has only gained ``folders`` since the table was last in line."""
+        self.refresh_days(layer, table, set(map(partition_of, folders)))
 
 
 @dataclass(frozen=True)
@@ -68,9 +73,17 @@ class FolderWarehouse(Warehouse):
         rows.write.save(f"{self.root}/{table}", self.format, "overwrite")
 
     def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        rows = layer.read(days).withColumn("day", layer.partitioning.of_row())
-        scope = "static" if days >= layer.partitions else "dynamic"
-        rows.write.save(f"{self.root}/{table}", self.format, "overwrite", "day", partitionOverwriteMode=scope)
+        if days >= layer.partitions:
+            self._write_by_day(layer.read(), table, "overwrite", partitionOverwriteMode="static")
+        elif days:
+            self._write_by_day(layer.read(days), table, "overwrite", partitionOverwriteMode="dynamic")
+
+    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        self._write_by_day(layer.read_folders(folders), table, "append")
+
+    def _write_by_day(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        dated = rows.withColumn("day", by_day().of_row())
+        dated.write.save(f"{self.root}/{table}", self.format, mode, partitionBy="day", **options)
 
 
 @dataclass(frozen=True)
@@ -120,12 +133,23 @@ class JdbcWarehouse(ConnectorWarehouse):
         elif days:
             _with_second_chances(lambda: self._replace_days(layer, table, days))
 
+    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        days = set(map(partition_of, folders))
+        try:
+            self._append(layer, table, folders, days)
+        except DataCheckError as error:
+            log.warning("replacing the days instead: %s", error)
+            self.refresh_days(layer, table, days)
+
     def _replace_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        rows, within_days = layer.read(days), f"{table} WHERE {self._day_condition(layer.spark, days)}"
-        self._execute(layer.spark, f"DELETE FROM {within_days}")
-        rows.write.save(format=self.format, mode="append", **self._options_for(table))
-        (loaded,) = self._ask(layer.spark, "COUNT(*) AS total", within_days)
-        expect_rows(f"refreshed days of warehouse table {table}", loaded, rows.count())
+        self._execute(layer.spark, f"DELETE FROM {table} WHERE {self._day_condition(layer.spark, days)}")
+        self._append(layer, table, layer.folders_of(days), days)
+
+    def _append(self, layer: VersionedTable, table: str, folders: Sequence[str], days: set[str]) -> None:
+        """Insert some folders of a layer, and check that the table then has as many rows on ``days`` as the layer."""
+        layer.read_folders(folders).write.save(format=self.format, mode="append", **self._options_for(table))
+        (held,) = self._ask(layer.spark, "COUNT(*) AS total", f"{table} WHERE {self._day_condition(layer.spark, days)}")
+        expect_rows(f"changed days of warehouse table {table}", held, layer.read(days).count())
 
     def _day_condition(self, spark: SparkSession, days: set[str]) -> str:
         time = self._quoted(spark, "timestamp")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logstrata.functions.clock import day_of
 from logstrata.functions.measures import row_count, sums, total_kb
+from logstrata.functions.slots import may_touch, slot, widened
 from logstrata.functions.web import has_host_and_time
 from logstrata.operators.timeline import SESSION_GAP, activity_spans, merge_spans
 from logstrata.plans.batches import is_applied, stage, swap_rows, write_once
@@ -40,14 +41,18 @@ class LiveSessions(TableJob):
         earliest, latest = F.min("session_start") - gap, F.max("session_end") + gap
         with Scratch(self.spark) as scratch:
             spans, extent = scratch.store_measured(
-                activity_spans(rows, self._gap, row_count(), total_kb()), day_of(earliest).cast("string").alias("day")
+                activity_spans(rows, self._gap, row_count(), total_kb()),
+                day_of(earliest).cast("string").alias("day"),
+                F.collect_set(slot("session_start")).alias("slots"),
             )
             if extent["day"] is None:
                 return
-            reach = spans.groupBy(F.col("host").alias("active")).agg(earliest.alias("since"), latest.alias("until"))
+            # A span is shorter than the gap, so every visit that it can join comes within two gaps of its start.
+            is_close = may_touch(widened(extent["slots"], 2 * self._gap), slot("session_start"), slot("session_end"))
             recent = self.sessions.read(day for day in self.sessions.partitions if day >= extent["day"])
+            reach = spans.groupBy(F.col("host").alias("active")).agg(earliest.alias("since"), latest.alias("until"))
             in_reach = F.expr("host = active AND session_end >= since AND session_start <= until")
-            old = stage(scratch, recent.join(reach, in_reach, "left_semi"), self.sessions)
+            old = stage(scratch, recent.where(is_close).join(reach, in_reach, "left_semi"), self.sessions)
             merged = merge_spans(old.rows.unionByName(spans), self._gap, *sums("requests", "total_kb"))
             swap_rows(self.sessions, old, merged, ["host", "session_start"], batch)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logstrata.functions.clock import DAY, MINUTE, day_of, epoch_seconds, from_epoch_seconds
 from logstrata.functions.measures import row_count
+from logstrata.functions.slots import may_touch, slot, widened
 from logstrata.functions.web import has_host_and_time, has_time, is_server_error, is_success
 from logstrata.operators.relational import matching, union_all
 from logstrata.operators.timeline import join_nearest
@@ -64,37 +65,36 @@ class RetryMatches(TableJob):
         if not 0 < patience <= DAY // 2:
             raise ValueError("patience must be positive and at most half a day")
         self._patience = patience
-        self._successes = VersionedTable(spark, f"{root}/successes", _ATTEMPT, by_day())
+        self._successes = VersionedTable(spark, f"{root}/successes", record(_ATTEMPT, slot=LONG), by_day())
         matched = record(_ATTEMPT, retry_row_id=LONG, wait_seconds=LONG)
         self.failures = VersionedTable(spark, f"{root}/failures", matched, by_day())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = has_host_and_time() & (F.col("request") != MISSING) & (is_success() | is_server_error())
-        return stream.where(relevant).select(*_ATTEMPT.names, is_server_error().alias("failed"))
+        return stream.where(relevant).select(*_ATTEMPT.names, slot(), is_server_error().alias("failed"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self.failures, batch):
             return
         with Scratch(self.spark) as scratch:
-            (days, since), new_failures, _ = concurrently(
+            (days, slots), new_failures, _ = concurrently(
                 self.spark,
                 lambda: self._reach(rows),
                 lambda: scratch.store(rows.where("failed").drop("failed")),
                 lambda: write_once(self._successes, rows.where("NOT failed"), batch),
             )
-            in_reach = F.col("timestamp") >= from_epoch_seconds(F.lit(since))
-            stored = self.failures.read(days)
-            failures = union_all(stored.where(in_reach), new_failures)
-            successes = matching(self._successes.read(days).where(in_reach), failures, _CALL)
-            matched = stored.where(~in_reach).unionByName(self._match(failures, successes))
+            stored, is_close = self.failures.read(days).select("*", slot()), may_touch(slots)
+            failures = union_all(stored.where(is_close), new_failures)
+            successes = matching(self._successes.read(days).where(is_close), failures, _CALL)
+            matched = union_all(stored.where(~is_close), self._match(failures, successes))
             write_once(self.failures, matched, batch, replacing=days)
 
-    def _reach(self, attempts: DataFrame) -> tuple[set[str], int | None]:
-        """The days on which a partner of one of the attempts could lie, and the first such second."""
-        earlier, later = epoch_seconds() - self._patience, epoch_seconds() + self._patience
-        days = [F.collect_set(day_of(from_epoch_seconds(second))).cast("array<string>") for second in (earlier, later)]
-        first_days, last_days, since = attempts.agg(*days, F.min(earlier)).first()
-        return {*first_days, *last_days}, since
+    def _reach(self, attempts: DataFrame) -> tuple[set[str], set[int]]:
+        """The days and the slots in which a partner of one of the attempts could lie."""
+        limits = [from_epoch_seconds(epoch_seconds() + shift) for shift in (-self._patience, self._patience)]
+        days = [F.collect_set(day_of(limit)).cast("array<string>") for limit in limits]
+        first_days, last_days, slots = attempts.agg(*days, F.collect_set("slot")).first()
+        return {*first_days, *last_days}, widened(slots, self._patience)
 
     def _match(self, failures: DataFrame, successes: DataFrame) -> DataFrame:
         """Give each failure the better of the retry that it has and its first among ``successes``."""

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from logstrata.functions.clock import HOUR, epoch_seconds, from_epoch_seconds, hour_start, line_utc_seconds, slot_of
 from logstrata.functions.measures import row_count, sums
 from logstrata.functions.text import utf8_or_empty
-from logstrata.operators.relational import matching, not_matching, side_by_side, union_all
+from logstrata.operators.relational import add_up, matching, not_matching, union_all
 from logstrata.plans.batches import is_applied, recorded_in, write_once
-from logstrata.schemas import FEED, FLAG, LONG, MESSAGE_ID, MESSAGE_KEY, TIME, record
+from logstrata.schemas import FEED, FLAG, LONG, MESSAGE_KEY, TIME, record
 from logstrata.session import concurrently
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import WHOLE, Partitioning, VersionedTable, by_day
 from logstrata.streaming.job import TableJob
-from logstrata.streaming.messages import record_messages
+from logstrata.streaming.messages import open_message_table, record_messages
 
 _TIMED_FEED = record(FEED, event_time=TIME)
 _OPEN, _CLOSED = {"false"}, {"true"}
@@ -40,8 +40,7 @@ class ClosedHours(TableJob):
     def __init__(self, spark: SparkSession, root: str, patience: int = 2 * HOUR):
         super().__init__(spark, root)
         self._patience = patience
-        seen = record(MESSAGE_ID, broker_time=TIME, event_time=TIME, batch=LONG)
-        self._seen = VersionedTable(spark, f"{root}/seen", seen, by_day("broker_time"))
+        self._seen = open_message_table(spark, f"{root}/seen", record(event_time=TIME))
         self.set_aside = VersionedTable(spark, f"{root}/set_aside", _TIMED_FEED, by_day("broker_time"))
         hours = record(hour_start=TIME, messages=LONG, is_closed=FLAG)
         self.hours = VersionedTable(spark, f"{root}/hours", hours, Partitioning("closed", "is_closed"))
@@ -77,8 +76,8 @@ class ClosedHours(TableJob):
 
     def result(self) -> DataFrame:
         """For each closed hour: all its ``messages``, the count ``published`` for it, and those ``set_aside``."""
-        hours = side_by_side(
-            "hour_start",
+        hours = add_up(
+            ["hour_start"],
             self.hours.read(_CLOSED).select("hour_start", F.col("messages").alias("published")),
             self.set_aside.read().groupBy(hour_start("event_time").alias("hour_start")).agg(row_count("set_aside")),
         )

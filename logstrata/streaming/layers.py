@@ -7,7 +7,8 @@ from logstrata.functions.fields import line_fields
 from logstrata.operators.cleanse import curate
 from logstrata.operators.hourly import hourly_per_host, hourly_totals
 from logstrata.operators.parse import parse_messages
-from logstrata.plans.batches import Change, write_once
+from logstrata.operators.relational import add_up
+from logstrata.plans.batches import change_by, is_applied, write_once
 from logstrata.plans.incremental import CleansedLayer
 from logstrata.schemas import (
     CLEANSED,
@@ -18,7 +19,6 @@ from logstrata.schemas import (
     HOURLY_TOTALS,
     LINE_FIELDS,
     LOG_LINES,
-    LONG,
     MESSAGE_ID,
     MESSAGE_KEY,
     PER_HOST_TABLE,
@@ -34,10 +34,10 @@ from logstrata.schemas import (
 from logstrata.session import concurrently
 from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
+from logstrata.sources.versioned import WHOLE, VersionedTable, by_day, partition_of
 from logstrata.sources.warehouse import Warehouse
 from logstrata.streaming.job import StreamJob, TableJob
-from logstrata.streaming.messages import record_messages
+from logstrata.streaming.messages import open_message_table, record_messages
 
 
 class LogFileIngest(StreamJob):
@@ -68,8 +68,7 @@ class FeedIngest(TableJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = record(MESSAGE_ID, LINE_FIELDS, broker_time=TIME, batch=LONG)
-        self.raw = VersionedTable(spark, f"{root}/{RAW_TABLE}", schema, by_day("broker_time"))
+        self.raw = open_message_table(spark, f"{root}/{RAW_TABLE}", LINE_FIELDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_messages(stream)
@@ -101,8 +100,8 @@ class LiveCleansedLayer(TableJob):
 class FeedToWarehouse(FeedIngest):
     """Carry the feed through all five tables, and keep the warehouse's curated table current.
 
-    Among duplicates, the message that reached the broker first wins. The curated layer follows the cleansed one
-    folder by folder. In the aggregates and the warehouse, a batch replaces only the days that it changed.
+    Among duplicates, the message that reached the broker first wins. The later tables follow the cleansed layer:
+    they take in the rows that a batch added there, and start a day afresh only if it was rewritten there.
     """
 
     def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
@@ -118,20 +117,27 @@ class FeedToWarehouse(FeedIngest):
         with Scratch(self.spark) as scratch:
             messages = record_messages(scratch, self.raw, rows, batch)
             change = self.cleansed.merge(messages.rows, batch)
-        changed_days = self.cleansed.read(change.partitions)
-        other_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(change.partitions))
-        totals = other_hours.unionByName(hourly_totals(changed_days)).hint("rebalance")
+        added, replaced = self.cleansed.table.read_folders(change.added), set(change.replaced)
+        per_host = add_up(["day_hour", "host"], self.per_host.read(change.extended), hourly_per_host(added))
+        standing_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(replaced))
+        totals = add_up(["day_hour"], standing_hours, hourly_totals(added))
         concurrently(
             self.spark,
-            lambda: self._publish_curated(change, batch),
-            lambda: write_once(self.per_host, hourly_per_host(changed_days), batch, replacing=change.partitions),
+            lambda: self._publish_curated(curate(added), replaced, batch),
+            lambda: write_once(self.per_host, per_host, batch, replacing=change.partitions),
             lambda: write_once(self.totals, totals, batch, replacing=WHOLE),
         )
 
-    def _publish_curated(self, change: Change, batch: int) -> None:
-        added = curate(self.cleansed.table.read_folders(change.added))
-        write_once(self.curated, added, batch, replacing=set(change.replaced))
-        self.warehouse.refresh_days(self.curated, CURATED_TABLE, change.partitions)
+    def _publish_curated(self, rows: DataFrame, replaced: set[str], batch: int) -> None:
+        # Before the first batch, and after a stop in mid-batch, nobody knows what the warehouse holds.
+        is_in_step = self.curated.version > 0 and not is_applied(self.curated, batch)
+        write_once(self.curated, rows, batch, replacing=replaced)
+        change = change_by(self.curated, batch)
+        extended = change.extended if is_in_step else set()
+        self.warehouse.refresh_days(self.curated, CURATED_TABLE, change.partitions - extended)
+        if extended:
+            folders = [folder for folder in change.added if partition_of(folder) in extended]
+            self.warehouse.extend_days(self.curated, CURATED_TABLE, folders)
 
     def result(self) -> DataFrame:
         """The curated table as the warehouse holds it, which it does from the first batch on."""

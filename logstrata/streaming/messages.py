@@ -1,27 +1,27 @@
 """Telling new broker messages from redelivered ones."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from logstrata.functions.clock import epoch_seconds, from_epoch_seconds
-from logstrata.plans.batches import Staged, record_new
-from logstrata.schemas import MESSAGE_KEY
+from logstrata.functions.slots import slot
+from logstrata.plans.batches import Staged, record_new, stage
+from logstrata.schemas import LONG, MESSAGE_ID, MESSAGE_KEY, TIME, record
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable
+from logstrata.sources.versioned import VersionedTable, by_day
 
 
-def record_messages(scratch: Scratch, ledger: VersionedTable, deliveries: DataFrame, batch: int) -> Staged:
-    """Append a batch's new messages to a table divided by the day of ``broker_time``; return all of them, once each.
+def open_message_table(spark: SparkSession, path: str, content: StructType) -> VersionedTable:
+    """A table with one row per message, divided by the day on which the broker took it."""
+    schema = record(MESSAGE_ID, content, broker_time=TIME, slot=LONG, batch=LONG)
+    return VersionedTable(spark, path, schema, by_day("broker_time"))
 
-    A redelivery is equal in every column, also in its broker time. So stored messages older than the whole batch
-    cannot match, and their files are skipped on their statistics: without redeliveries, a batch reads next to nothing.
+
+def record_messages(scratch: Scratch, table: VersionedTable, deliveries: DataFrame, batch: int) -> Staged:
+    """Append a batch's new messages to a message table, and return all of the batch's messages, once each.
+
+    A redelivery is equal in every column, also in its broker time. So however late it comes, a batch is compared
+    only with the messages that the broker took in the same quarter hours as its own.
     """
-    rows, extent = scratch.store_measured(
-        deliveries.distinct(),
-        F.collect_set(ledger.partitioning.of_row()).alias("days"),
-        (epoch_seconds(F.min("broker_time")) - 1).alias("before_all"),
-    )
-    messages = Staged(rows, set(extent["days"]))
-    may_match = F.col("broker_time") > from_epoch_seconds(F.lit(extent["before_all"]))
-    record_new(ledger, messages, MESSAGE_KEY, batch, among=may_match)
+    messages = stage(scratch, deliveries.distinct().select("*", slot("broker_time")), table)
+    record_new(table, messages, MESSAGE_KEY, batch)
     return messages

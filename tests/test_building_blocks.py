@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from logstrata.functions.slots import may_touch
 from logstrata.operators import lookup
 from logstrata.operators.ordering import carry_forward, with_position, with_previous
 from logstrata.operators.relational import slices_along, union_all, unseen
@@ -97,6 +98,14 @@ def test_a_lookup_is_a_left_join_that_spreads_hot_keys(spark, monkeypatch, limit
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < SIZE / 3
 
 
+@pytest.mark.parametrize("wanted", [0, 1, 20, 500])
+def test_a_slot_filter_loses_no_row_and_is_exact_for_few_ranges(spark, wanted):
+    slots = set(random.Random(wanted).sample(range(-2000, 2000), wanted))
+    rows = frame(spark, record(slot=LONG), [(number,) for number in (None, *range(-2000, 2000))])
+    passed = {number for (number,) in rows_of(rows.where(may_touch(slots)))}
+    assert passed == slots | {None} if wanted <= 20 else slots | {None} < passed
+
+
 def test_a_default_setting_yields_to_the_user_and_is_taken_back(spark):
     session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
     with default_setting(session, name, 5):

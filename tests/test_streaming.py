@@ -104,6 +104,20 @@ def test_all_layers_of_the_feed_survive_any_order_and_stops(spark, awkward_dir,
     assert_rows(job.per_host.read(), hourly_per_host(job.result()))
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_the_warehouse_gets_only_new_rows_unless_a_batch_was_cut_short(spark, tmp_path, stops):
+    def start_job() -> FeedToWarehouse:
+        return FeedToWarehouse(spark, str(tmp_path), FolderWarehouse(f"{tmp_path}/warehouse"))
+
+    deliver(start_job(), FEED, [message(1, NOON)])
+    (first_file,) = tmp_path.glob("warehouse/**/*.parquet")
+    with stopping_at(FolderWarehouse, "extend_days", 0 if stops else -1), suppress(StreamingQueryException):
+        deliver(start_job(), FEED, [message(2, NOON + timedelta(seconds=1))])
+    deliver(start_job(), FEED, [])
+    assert_rows(start_job().result().select("feed_offset"), [(1,), (2,)])
+    assert first_file.exists() != stops
+
+
 def test_each_message_is_routed_once(spark, awkward_dir, tmp_path):
     batches = in_order_with_redeliveries(awkward_dir, "feed_offset")
     job = apply_with_stops(spark, lambda: LateMessageRouter(spark, str(tmp_path)), FEED, batches)

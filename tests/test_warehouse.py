@@ -50,6 +50,20 @@ def test_refreshing_days_follows_a_layer_and_can_be_repeated(spark, tmp_path, wa
         warehouse.refresh_days(layer, "requests", days)
     assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
 
+    folders = layer.stage(frame(spark, CLEANSED, [request(7, DAY), request(8, 9 * DAY)]))
+    layer.commit(folders)
+    warehouse.extend_days(layer, "requests", folders)
+    assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
+
+
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_rows_that_a_database_got_twice_are_put_right(spark, tmp_path, warehouse):
+    layer = VersionedTable(spark, f"{tmp_path}/layer", CLEANSED, by_day())
+    layer.write(frame(spark, CLEANSED, [request(1), request(2, DAY)]))
+    warehouse.refresh_days(layer, "requests", layer.partitions)
+    warehouse.extend_days(layer, "requests", layer.folders["2024-03-06"])
+    assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
+
 
 def test_a_load_that_doubles_rows_is_an_error(spark, tmp_path):
     class Doubling(FolderWarehouse):
