@@ -1,5 +1,7 @@
 """The command line, followed from a small log to a report."""
 
+from pathlib import Path
+
 import pytest
 
 from logstrata.cli import main
@@ -55,6 +57,11 @@ def test_apply_loads(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(CleansedLayer(spark, str(tmp_path)).read(), awkward_dir, plans_sql.MERGE_CLEANSED_ARRIVALS)
 
 
+def test_every_query_is_documented():
+    manual = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert [name for name in queries_of() if f"| `{name}` |" not in manual.read_text()] == []
+
+
 def test_queries_are_listed_and_stored(run, empty_dir, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(queries_of())
