@@ -7,6 +7,7 @@ non-zero exit status.
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -126,7 +127,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Reduce the old days of a versioned layer to hourly totals."""
     archive = maintenance.open_archive(spark, args.archive)
-    maintenance.expire_days(VersionedTable.open(spark, args.table), archive, args.keep_days)
+    maintenance.expire_days(VersionedTable.open(spark, args.table), archive, args.keep_days, date.today())
 
 
 def _list_unused(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,15 @@ from logstrata.schemas import MESSAGE_KEY
 _LINES_PER_CHUNK = 2**15
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Share lines out over all cores if their files, as a few compressed ones would, leave most cores idle.
+
+    Parsing a line costs several times as much as moving it. Input that has enough splits is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 4 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def parse_lines(lines: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
     """The raw layer: each line's ``line_id`` as ``id``, and its eight fields as text."""
     return lines.select(F.col("line_id").alias("id"), *line_fields("value", patterns))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logstrata.errors import expect_rows
 from logstrata.operators.amplify import COPIES_PER_UNIT, perturb, replicate, rewrite_lines
-from logstrata.operators.parse import judge_lines
+from logstrata.operators.parse import judge_lines, spread_lines
 from logstrata.schemas import LINE_FIELDS, LOG_LINES, RAW
 from logstrata.session import concurrently
 from logstrata.sources.csv import read_csv_checked
@@ -22,7 +22,7 @@ def quarantine_lines(lines: DataFrame, raw_path: str, quarantine_path: str) -> D
     spark, rejected = lines.sparkSession, F.col("reason").isNotNull()
     with Scratch(spark) as scratch:
         # Parsing costs more than storing its result, so it is done once for both outputs.
-        judged = scratch.store(judge_lines(lines).withColumn("value", F.when(rejected, F.col("value"))))
+        judged = scratch.store(judge_lines(spread_lines(lines)).withColumn("value", F.when(rejected, F.col("value"))))
         accepted = judged.where(~rejected).select(F.col("line_id").alias("id"), *LINE_FIELDS.names)
         raw, quarantine = concurrently(
             spark,

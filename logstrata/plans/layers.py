@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from logstrata.operators.cleanse import cleanse, curate, null_profile
 from logstrata.operators.hourly import distinct_hosts, hourly_per_host, totals_over_hosts
-from logstrata.operators.parse import parse_lines
+from logstrata.operators.parse import parse_lines, spread_lines
 from logstrata.plans.publish import Destination
 from logstrata.schemas import (
     CLEANSED,
@@ -39,7 +39,8 @@ def run_raw_job(
     spark: SparkSession, source: Source, destination: Destination, patterns: Mapping[str, str] | None = None
 ) -> None:
     """Split every log line into its fields and publish the raw layer."""
-    destination.publish(parse_lines(source.read(spark, NUMBERED_LINES), patterns), RAW_TABLE)
+    lines = spread_lines(source.read(spark, NUMBERED_LINES))
+    destination.publish(parse_lines(lines, patterns), RAW_TABLE)
 
 
 def run_cleansed_job(

@@ -90,16 +90,21 @@ def archived_totals(archive: VersionedTable) -> DataFrame:
     return archive.read().groupBy("day_hour").agg(*sums("no_of_clients", *METHOD_COLUMNS))
 
 
-def expire_days(curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS) -> set[str]:
+def expire_days(
+    curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS, today: date = date.max
+) -> set[str]:
     """Keep a layer's latest ``keep_days`` calendar days, reduce older ones to hourly totals, and return those.
 
-    Rows without a time never expire. The archive is written first, and a run counts as done only in the step that
-    removes the days. If it stops in between, the next run has the same number and replaces its totals, so nothing is
-    counted twice, whatever has happened to the layer meanwhile.
+    Rows without a time never expire. Days after ``today`` stay but do not count as the latest, so that one line from a
+    clock that runs years ahead cannot expire everything else.
+
+    The archive is written first, and a run counts as done only in the step that removes the days. If it stops in
+    between, the next run has the same number and replaces its totals, so nothing is counted twice, whatever has
+    happened to the layer meanwhile.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
-    days = curated.partitions - {UNDATED}
+    days = {day for day in curated.partitions - {UNDATED} if day <= str(today)}
     first_kept = str(date.fromisoformat(max(days)) - timedelta(keep_days - 1)) if days else ""
     expired = {day for day in days if day < first_kept}
     run = curated.notes.get("expiry_runs", 0) + 1

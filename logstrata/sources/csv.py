@@ -7,7 +7,7 @@ written as nothing and empty text as ``""``, so ``read_csv`` returns exactly wha
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -22,19 +22,19 @@ _ROWS_PER_FILE = 500_000
 
 
 class _Kind(NamedTuple):
-    """A kind of value. Its ``bits`` include those of every kind that it covers."""
+    """A kind of column: the pattern of its own values, its Spark type, and the other kinds of value that fit in it."""
 
     pattern: str
     type: DataType
-    bits: int
+    also_holds: tuple[str, ...] = ()
 
 
+# From the narrowest to the widest. All else is a string.
 _KINDS = {
-    "integer": _Kind(r"[+-]?\d++", LONG, 0b001),
-    "number": _Kind(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?", DOUBLE, 0b011),
-    "timestamp": _Kind(r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?", TIME, 0b100),
+    "integer": _Kind(r"[+-]?\d++", LONG),
+    "number": _Kind(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?", DOUBLE, also_holds=("integer",)),
+    "timestamp": _Kind(r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?", TIME),
 }
-_TEXT = 0b1000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -56,10 +56,18 @@ def _write(rows: DataFrame, path: str, rows_per_file: int) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a folder that ``write_csv`` wrote; a malformed row is an error. Without a schema all columns are text."""
+    return _reader(spark).csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+
+
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv``, for files with one row per line. Many tasks can then share one huge file."""
+    return _reader(spark).csv(path, schema, header=True, mode="FAILFAST")
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     # With the default marker, empty text, Spark would read "" as null too.
     unused_null_marker = uuid4().hex
-    reader = spark.read.options(**_DIALECT, nullValue=unused_null_marker)
-    return reader.csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return spark.read.options(**_DIALECT, nullValue=unused_null_marker)
 
 
 def read_csv_checked(scratch: Scratch, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -95,22 +103,20 @@ def read_csv_by_position(spark: SparkSession, path: str, width: int) -> DataFram
 
 
 def column_kinds(spark: SparkSession, path: str) -> DataFrame:
-    """For each column of a CSV folder: its position, the narrowest kind that fits all values, and how many it has.
+    """Discover the types in a headered CSV folder that comes without a schema.
 
-    One pass over the files answers both questions.
+    Each column gets its ``ordinal``, the narrowest ``kind`` that fits all of its non-empty values (``integer``,
+    ``number``, ``timestamp`` or ``string``) and their number, ``filled_rows``. One pass answers both questions.
     """
-    text = read_csv(spark, path)
-    positions = [f"column_{ordinal}" for ordinal, _ in enumerate(text.columns, 1)]
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            _narrowest_kind(F.col(position)).alias("kind"),
-            F.count_if(F.col(position) != "").alias("filled_rows"),
-        )
-        for ordinal, (name, position) in enumerate(zip(text.columns, positions), 1)
-    ]
-    return text.toDF(*positions).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    text, value = read_csv(spark, path), F.col("value")
+    cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).where(value != "")
+    own_kind = _first_kind({name: value.rlike(rf"\A{kind.pattern}\z") for name, kind in _KINDS.items()})
+    tallies = cells.groupBy("position", own_kind).count()
+
+    all_fit = {name: F.bool_and(F.col("kind").isin(name, *kind.also_holds)) for name, kind in _KINDS.items()}
+    header = spark.range(1).select(F.posexplode(F.lit(text.columns)).alias("position", "column_name"))
+    columns = header.join(tallies, "position", "left").groupBy("column_name", (F.col("position") + 1).alias("ordinal"))
+    return columns.agg(_first_kind(all_fit), F.coalesce(F.sum("count"), F.lit(0)).alias("filled_rows"))
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
@@ -120,14 +126,8 @@ def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     return record(**{column.column_name: types.get(column.kind, TEXT) for column in columns})
 
 
-def _narrowest_kind(text: Column) -> Column:
-    """An aggregate: the first kind that covers those of all non-empty values, or ``string``."""
-    # Every pattern starts with a sign, a point or a digit, so most text is ruled out without trying any.
-    needs = F.when(text.isNull() | (text == ""), None).when((text >= ":") | (text < "+") | text.startswith("/"), _TEXT)
-    for kind in _KINDS.values():
-        needs = needs.when(text.rlike(rf"\A{kind.pattern}\z"), kind.bits)
-    names = [F.when(F.bit_or(needs.otherwise(_TEXT)) == kind.bits, name) for name, kind in _KINDS.items()]
-    return F.coalesce(*names, F.lit("string"))
+def _first_kind(tests: dict[str, Column]) -> Column:
+    return F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit("string")).alias("kind")
 
 
 def _is_blank() -> Column:

@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logstrata.sources.csv import read_csv
+from logstrata.sources.csv import read_csv, read_csv_lines
 from logstrata.sources.text import read_log_files
 from logstrata.sources.versioned import VersionedTable
 
-FORMATS = ("parquet", "csv", "text", "versioned", "table")
+FORMATS = ("parquet", "csv", "csv-lines", "text", "versioned", "table")
 
 
 @dataclass(frozen=True)
 class Source:
-    """A folder of Parquet, headered CSV or log text, a versioned table, or the name of a catalog table."""
+    """A folder of Parquet, headered CSV or log text, a versioned table, or the name of a catalog table.
+
+    Format ``csv`` allows line breaks within values, and so needs one task per file; ``csv-lines`` does neither.
+    """
 
     location: str
     format: str = "parquet"
@@ -27,6 +30,8 @@ class Source:
                 return spark.read.parquet(self.location).select(*schema.names).to(schema)
             case "csv":
                 return read_csv(spark, self.location, schema)
+            case "csv-lines":
+                return read_csv_lines(spark, self.location, schema)
             case "text":
                 return read_log_files(spark, self.location).select(*schema.names)
             case "versioned":

@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -154,8 +153,8 @@ class JdbcWarehouse(ConnectorWarehouse):
     def _day_condition(self, spark: SparkSession, days: set[str]) -> str:
         time = self._quoted(spark, "timestamp")
         conditions = [f"{time} IS NULL"] if UNDATED in days else []
-        for day in map(date.fromisoformat, sorted(days - {UNDATED})):
-            start, end = f"{{ts '{day} 00:00:00'}}", f"{{ts '{day} 23:59:59'}}"
+        for day in sorted(days - {UNDATED}):
+            start, end = f"{{ts '{day} 00:00:00'}}", f"{{ts '{day} 23:59:59.999999'}}"
             conditions.append(f"{time} BETWEEN {start} AND {end}")
         return " OR ".join(conditions)
 

@@ -13,7 +13,7 @@ from logstrata.session import concurrently
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import WHOLE, Partitioning, VersionedTable, by_day
 from logstrata.streaming.job import TableJob
-from logstrata.streaming.messages import open_message_table, record_messages
+from logstrata.streaming.messages import open_message_table, record_messages, stage_messages
 
 _TIMED_FEED = record(FEED, event_time=TIME)
 _OPEN, _CLOSED = {"false"}, {"true"}
@@ -54,7 +54,8 @@ class ClosedHours(TableJob):
         first_open = self.hours.notes.get("first_open_hour", _BEFORE_ALL_HOURS)
         too_late = slot_of(HOUR, "event_time") < first_open
         with Scratch(self.spark) as scratch:
-            messages = record_messages(scratch, self._seen, rows.where(F.isnotnull("event_time")), batch)
+            messages = stage_messages(scratch, rows.where(F.isnotnull("event_time")), self._seen)
+            record_messages(self._seen, messages, batch)
             fresh = recorded_in(self._seen, messages.partitions, batch)
             late = matching(messages.rows.where(too_late), fresh.where(too_late), MESSAGE_KEY)
             progress = fresh.agg(F.max(epoch_seconds(F.least("event_time", "broker_time"))))

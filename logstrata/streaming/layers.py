@@ -37,7 +37,7 @@ from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import WHOLE, VersionedTable, by_day, partition_of
 from logstrata.sources.warehouse import Warehouse
 from logstrata.streaming.job import StreamJob, TableJob
-from logstrata.streaming.messages import open_message_table, record_messages
+from logstrata.streaming.messages import open_message_table, record_messages, stage_messages
 
 
 class LogFileIngest(StreamJob):
@@ -75,7 +75,7 @@ class FeedIngest(TableJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
-            record_messages(scratch, self.raw, rows, batch)
+            record_messages(self.raw, stage_messages(scratch, rows, self.raw), batch)
 
     def result(self) -> DataFrame:
         return self.raw.read().select(*MESSAGE_KEY, *LINE_FIELDS.names)
@@ -115,8 +115,12 @@ class FeedToWarehouse(FeedIngest):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
-            messages = record_messages(scratch, self.raw, rows, batch)
-            change = self.cleansed.merge(messages.rows, batch)
+            messages = stage_messages(scratch, rows, self.raw)
+            _, change = concurrently(
+                self.spark,
+                lambda: record_messages(self.raw, messages, batch),
+                lambda: self.cleansed.merge(messages.rows, batch),
+            )
         added, replaced = self.cleansed.table.read_folders(change.added), set(change.replaced)
         per_host = add_up(["day_hour", "host"], self.per_host.read(change.extended), hourly_per_host(added))
         standing_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(replaced))

@@ -16,12 +16,15 @@ def open_message_table(spark: SparkSession, path: str, content: StructType) -> V
     return VersionedTable(spark, path, schema, by_day("broker_time"))
 
 
-def record_messages(scratch: Scratch, table: VersionedTable, deliveries: DataFrame, batch: int) -> Staged:
-    """Append a batch's new messages to a message table, and return all of the batch's messages, once each.
+def stage_messages(scratch: Scratch, deliveries: DataFrame, table: VersionedTable) -> Staged:
+    """Store each message of a batch once, bound for a message table. A redelivery is equal in every column."""
+    return stage(scratch, deliveries.distinct().select("*", slot("broker_time")), table)
 
-    A redelivery is equal in every column, also in its broker time. So however late it comes, a batch is compared
-    only with the messages that the broker took in the same quarter hours as its own.
+
+def record_messages(table: VersionedTable, messages: Staged, batch: int) -> None:
+    """Append the messages that a message table does not have yet.
+
+    A redelivery keeps its broker time. So however late it comes, a batch is compared only with the messages that the
+    broker took in the same quarter hours as its own.
     """
-    messages = stage(scratch, deliveries.distinct().select("*", slot("broker_time")), table)
     record_new(table, messages, MESSAGE_KEY, batch)
-    return messages

@@ -125,6 +125,12 @@ def test_a_stopped_expiry_is_redone_on_the_layer_as_it_is_now(spark, tmp_path, k
     assert_rows(retention_report(curated.read(), archived_totals(archive)).drop("day"), [old_day, (1, 0, 0)])
 
 
+def test_a_day_in_the_future_expires_nothing(spark, tmp_path):
+    curated, archive = retained_tables(spark, tmp_path)
+    curated.write(frame(spark, CURATED, [request(1), request(2, 9000 * DAY)]))
+    assert expire_days(curated, archive, today=date(2024, 6, 1)) == set()
+
+
 def test_an_archive_serves_one_layer(spark, tmp_path):
     curated, archive = retained_tables(spark, tmp_path)
     curated.write(frame(spark, CURATED, [request(1), request(2, 20 * DAY)]))

@@ -79,6 +79,15 @@ def test_csv_keeps_any_text(spark, tmp_path):
     assert_rows(csv_folders.read_csv(spark, str(tmp_path), schema), rows)
 
 
+def test_one_large_csv_file_is_shared_between_tasks(spark, sample_dir, tmp_path):
+    raw, session = load(spark, sample_dir, "raw_requests"), spark.newSession()
+    csv_folders.write_single_csv(raw, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    rows = Source(str(tmp_path), "csv-lines").read(session, RAW)
+    assert rows.rdd.getNumPartitions() > 10
+    assert_rows(rows, raw)
+
+
 def test_single_csv_file_is_replaced(spark, tmp_path):
     for rows in (50, 3):
         csv_folders.write_single_csv(spark.range(0, rows, 1, 4), str(tmp_path))

@@ -189,6 +189,14 @@ def test_an_alert_is_withdrawn_and_a_failed_batch_counts_once(spark, tmp_path):
     assert_rows(job.result(), [(NOON - timedelta(minutes=10), 3, 3, 1.0), (NOON - timedelta(minutes=5), 15, 3, 0.2)])
 
 
+def test_a_day_with_all_rows_of_a_batch_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    frame(session, CLEANSED, [request(row) for row in range(20_000)]).repartition(4).write.parquet(f"{tmp_path}/in")
+    RetryMatches(session, str(tmp_path)).catch_up(watch_parquet(session, f"{tmp_path}/in", CLEANSED))
+    assert len(list(tmp_path.glob("successes/*/day=2024-03-05/*.parquet"))) > 1
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing" / "web0"
     landing.mkdir(parents=True)
