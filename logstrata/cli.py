@@ -209,7 +209,9 @@ def _parser() -> ArgumentParser:
     add("reconcile", _reconcile, "root")
     add("verify", _verify, "root")
     add("purge", _purge, "table", "hosts")
-    add("compact", _compact, "table", "order_by").add_argument("--file-mb", type=int, default=128)
+    compact = add("compact", _compact, "table")
+    compact.add_argument("--order-by", metavar="COLUMN", help="also sort the rows, which takes a shuffle")
+    compact.add_argument("--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES // 2**20)
     expire = add("expire", _expire, "table", "archive")
     expire.add_argument("--keep-days", type=int, default=maintenance.RETENTION_DAYS)
     add("unused", _list_unused, "table")

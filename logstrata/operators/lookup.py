@@ -1,4 +1,4 @@
-"""A lookup join that holds up when the lookup table is large and one key has a third of the rows."""
+"""Lookup joins that hold up when the lookup table is large and one key has a third of the rows."""
 
 from collections.abc import Sequence
 
@@ -16,10 +16,11 @@ _SHARES = 1000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join ``rows``, which must differ from each other, with a stored ``table`` that has one row per key.
+    """Left-join ``rows``, which must differ from each other, with a ``table`` that has one row per key.
 
     The table is measured and, if small, broadcast. If not, the rows of each hot key are salted in proportion to
-    their number, and only those keys' table rows are repeated.
+    their number, and only those keys' table rows are repeated. Both sides are read more than once, so they should be
+    stored or cheap to compute.
     """
     size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     if size <= BROADCAST_BYTES:
@@ -35,3 +36,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = table.select("*", key_hash).join(hot, "_key", "left")
     repeated = repeated.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return salted.join(repeated, [*key, "_salt"], "left").drop("_salt")
+
+
+def with_share(rows: DataFrame, measure: str, group: str, name: str) -> DataFrame:
+    """Add column ``name``: each row's share of its group's ``measure``, null if that is 0.
+
+    A window would send each group through one task. Here the rows are computed once, and look up their group's total.
+    """
+    stored = materialize(rows)
+    totals = stored.groupBy(group).agg(F.sum(measure).alias("_total"))
+    return look_up(stored, totals, [group]).select(*rows.columns, F.try_divide(measure, "_total").alias(name))

@@ -39,12 +39,6 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[ColumnOrName], co
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_share(rows: DataFrame, measure: str, group: str, name: str) -> DataFrame:
-    """Add each row's share of its group's ``measure``, null if that is 0. Unlike a window, a join can be split."""
-    totals = rows.groupBy(group).agg(F.sum(measure).alias("_total"))
-    return rows.join(totals, group).select(*rows.columns, F.try_divide(measure, "_total").alias(name))
-
-
 def slices_along(rows: DataFrame, column: ColumnOrName, count: int) -> list[DataFrame]:
     """Divide all rows into ``count`` ranges of a filled whole-number column, of about equal size and ascending."""
     fractions = [part / count for part in range(1, count + 1)]

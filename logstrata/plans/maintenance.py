@@ -2,6 +2,8 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from logstrata.operators.hourly import hourly_totals
 from logstrata.operators.lookup import look_up
 from logstrata.operators.relational import add_up
 from logstrata.schemas import HOURLY_TOTALS, INT, record
+from logstrata.session import concurrently
 from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import UNDATED, Partitioning, VersionedTable
@@ -23,12 +26,14 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 2**20
 RETENTION_DAYS = 14
 
+_TRIAL_BYTES = 16 * 2**20
 
-def compact(table: VersionedTable, order_by: str, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
+
+def compact(table: VersionedTable, order_by: str | None = None, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     """Rewrite each partition that has over twice the files it needs as files near the target size; return those.
 
-    Rows are sorted by ``order_by``, so that file statistics can prune on it. The new files are counted before the
-    table switches to them, and until then readers see the old ones.
+    Files are joined without a shuffle, unless the rows are to be sorted by ``order_by`` so that file statistics can
+    prune on it. The new files are counted before the table switches to them, and until then readers see the old ones.
     """
     root = Folder(table.spark, table.path)
     sizes = {}
@@ -39,19 +44,31 @@ def compact(table: VersionedTable, order_by: str, target_bytes: int = TARGET_FIL
     if not sizes:
         return set()
 
-    rows = table.read(sizes)
-    expected_bytes = sum(sizes.values()) * _shrinkage(table, table.folders_of(sizes), order_by, target_bytes)
-    # The hash lets a value of ``order_by`` that fills many files be split between them.
-    order = table.partitioning.of_row(), order_by, F.xxhash64(*rows.columns)
-    merged = rows.repartitionByRange(ceil(expected_bytes / target_bytes), *order).sortWithinPartitions(*order[:2])
-    staged = table.stage(merged)
-    expect_rows(f"compacted files of {table.path}", table.read_folders(staged).count(), rows.count())
-    table.commit(staged, replacing=sizes)
+    shrinkage = _shrinkage(table, table.folders_of(sizes), order_by, min(target_bytes, _TRIAL_BYTES))
+
+    def rewrite(partition: str) -> list[str]:
+        rows, files = table.read([partition]), ceil(sizes[partition] * shrinkage / target_bytes)
+        expected = rows.count()
+        # Joining tasks cannot make more of them, so a limit on rows splits what would come out too large.
+        staged = table.stage(_in_files(table, rows, files, order_by), rows_per_file=ceil(1.5 * expected / files))
+        expect_rows(f"compacted files of {table.path}", table.read_folders(staged).count(), expected)
+        return staged
+
+    rewritten = concurrently(table.spark, *[partial(rewrite, partition) for partition in sizes])
+    table.commit(chain.from_iterable(rewritten), replacing=sizes)
     table.sweep()
     return set(sizes)
 
 
-def _shrinkage(table: VersionedTable, folders: list[str], order_by: str, trial_bytes: int) -> float:
+def _in_files(table: VersionedTable, rows: DataFrame, files: int, order_by: str | None) -> DataFrame:
+    if order_by is None:
+        return rows.coalesce(files)
+    # The hash lets a value of ``order_by`` that fills many files be split between them.
+    ranges = rows.repartitionByRange(files, order_by, F.xxhash64(*rows.columns))
+    return ranges.sortWithinPartitions(table.partitioning.of_row(), order_by)
+
+
+def _shrinkage(table: VersionedTable, folders: list[str], order_by: str | None, trial_bytes: int) -> float:
     """By what factor small files shrink when merged, which compresses them better, from a trial on the first few."""
     root, trial, size = Folder(table.spark, table.path), [], 0
     files = (f"{folder}/{name}" for folder in folders for name in root.names("part-", within=folder))
@@ -59,7 +76,7 @@ def _shrinkage(table: VersionedTable, folders: list[str], order_by: str, trial_b
         trial.append(file)
         size += root.size(file)
     with Scratch(table.spark) as scratch:
-        scratch.store(table.read_folders(trial).coalesce(1).sortWithinPartitions(order_by))
+        scratch.store(_in_files(table, table.read_folders(trial), 1, order_by))
         return scratch.size() / size
 
 

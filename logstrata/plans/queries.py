@@ -143,7 +143,7 @@ def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         table.commit(folders)
     # A small layer gets smaller files, so that it can still be read by all cores.
     target_bytes = min(maintenance.TARGET_FILE_BYTES, table.size_of(table.folders_of()) // cores + 1)
-    maintenance.compact(table, "id", target_bytes)
+    maintenance.compact(table, target_bytes=target_bytes)
     return table.read()
 
 

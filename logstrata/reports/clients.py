@@ -25,7 +25,7 @@ from logstrata.functions.web import (
     known,
     path_of,
 )
-from logstrata.operators.relational import with_share
+from logstrata.operators.lookup import with_share
 
 
 def host_profile(requests: DataFrame) -> DataFrame:

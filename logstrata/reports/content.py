@@ -17,9 +17,9 @@ from logstrata.functions.web import (
     referer_page,
     section_of,
 )
-from logstrata.operators.relational import top_per_group, with_share
+from logstrata.operators.lookup import with_share
+from logstrata.operators.relational import top_per_group
 from logstrata.schemas import MISSING
-from logstrata.sources.scratch import materialize
 
 # For exact percentiles, sizes are grouped into bands; this many of them span a factor of e.
 _BANDS_PER_E = 256
@@ -63,7 +63,7 @@ def section_bandwidth(requests: DataFrame) -> DataFrame:
     its running total within the calendar month.
     """
     days = requests.where(has_time()).groupBy(day_of().alias("day"), section_of().alias("section"))
-    shared = with_share(materialize(days.agg(row_count(), total_kb())), "total_kb", "day", "day_share")
+    shared = with_share(days.agg(row_count(), total_kb()), "total_kb", "day", "day_share")
     month_to_date = Window.partitionBy("section", F.trunc("day", "month")).orderBy("day")
     return shared.withColumn("month_to_date_kb", F.sum("total_kb").over(month_to_date))
 

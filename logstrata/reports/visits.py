@@ -10,8 +10,9 @@ from logstrata.functions.clock import DAY, day_of, epoch_seconds, from_epoch_sec
 from logstrata.functions.measures import row_count, sums, total_kb
 from logstrata.functions.text import first_match
 from logstrata.functions.web import has_host_and_time, is_fetch, is_page_view, path_of
+from logstrata.operators.lookup import with_share
 from logstrata.operators.ordering import with_previous
-from logstrata.operators.relational import add_up, top_per_group, with_share
+from logstrata.operators.relational import add_up, top_per_group
 from logstrata.operators.timeline import SESSION_GAP, activity_spans, merge_spans
 
 _PRODUCT_PAGE = "^/product/([0-9]+)"

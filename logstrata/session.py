@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 
 def local_session(folder: str, cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A one-machine session that keeps its catalog files under ``folder``."""
@@ -40,6 +42,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action runs to its end; the first failure is raised after that.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

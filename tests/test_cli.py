@@ -39,7 +39,7 @@ def test_stream_compact_and_expire(spark, run, awkward_dir, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "feed.parquet").symlink_to(input_path(awkward_dir, "log_feed"))
     run("stream to-warehouse @/landing @/out")
-    run("compact @/out/curatedtable timestamp")
+    run("compact @/out/curatedtable --order-by timestamp")
     curated = VersionedTable.open(spark, f"{tmp_path}/out/curatedtable")
     assert_matches_sql(curated.read(), awkward_dir, streaming_sql.FEED_TO_WAREHOUSE)
 

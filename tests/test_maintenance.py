@@ -21,7 +21,7 @@ from logstrata.plans.maintenance import (
 from logstrata.schemas import CURATED, RAW
 from logstrata.sources.tables import load
 from logstrata.sources.versioned import VersionedTable, by_day
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stopping_at
 from tests.samples import frame, raw_row, request
 
@@ -51,13 +51,23 @@ def fragmented(spark, sample_dir, tmp_path) -> VersionedTable:
     return table
 
 
-def test_compaction_leaves_few_even_files_with_the_same_rows(spark, sample_dir, tmp_path, fragmented):
+@pytest.mark.parametrize("order_by", ["id", None])
+def test_compaction_leaves_few_even_files_with_the_same_rows(spark, sample_dir, tmp_path, fragmented, order_by):
     target = 100_000
-    assert compact(fragmented, "id", target)
+    assert compact(fragmented, order_by, target)
     sizes = [file.stat().st_size for file in tmp_path.glob("**/*.parquet")]
     assert all(target / 2 < size < target * 2 for size in sizes)
     assert_rows(fragmented.read(), load(spark, sample_dir, "raw_requests"))
-    assert not compact(fragmented, "id", target)
+    assert not compact(fragmented, order_by, target)
+
+
+def test_compaction_sorts_each_crowded_day_and_spares_the_others(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), CURATED, by_day())
+    for row_id in (3, 1, 4, 2):
+        table.write(frame(spark, CURATED, [request(row_id), request(-row_id, DAY), request(0, (1 + row_id) * DAY)]))
+    assert compact(table, "row_id") == {"2024-03-05", "2024-03-06"}
+    assert rows_of(table.read(["2024-03-05"]).select("row_id")) == [(1,), (2,), (3,), (4,)]
+    assert rows_of(table.read(["2024-03-06"]).select("row_id")) == [(-4,), (-3,), (-2,), (-1,)]
 
 
 def test_compaction_that_stops_leaves_the_layer_complete(spark, sample_dir, fragmented):
@@ -68,7 +78,7 @@ def test_compaction_that_stops_leaves_the_layer_complete(spark, sample_dir, frag
 
 def test_compaction_that_loses_rows_does_not_switch(fragmented, monkeypatch):
     stage, folders = fragmented.stage, fragmented.folders_of()
-    monkeypatch.setattr(fragmented, "stage", lambda rows: stage(rows.limit(5)))
+    monkeypatch.setattr(fragmented, "stage", lambda rows, **options: stage(rows.limit(5), **options))
     with pytest.raises(DataCheckError):
         compact(fragmented, "id")
     assert fragmented.folders_of() == folders

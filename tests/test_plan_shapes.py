@@ -1,6 +1,7 @@
 """Properties of the plans that small tables cannot show in results, but that decide whether a job scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,7 +17,8 @@ UNSCALABLE = r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Sort \[.*\n.*Exc
 ONE_PASS = """
 agent_breakdown daily_active_hosts dedup_loss_report feed_delivery_lag feed_offset_audit host_agent_history
 host_sessions hourly_series_filled order_funnel page_weight peak_open_sessions rate_limit_breaches repeat_fetches
-scanner_hosts size_percentiles subnet_traffic top_paths_per_day traffic_anomalies traffic_rollup weekly_retention
+scanner_hosts section_bandwidth size_percentiles subnet_traffic top_paths_per_day traffic_anomalies traffic_rollup
+weekly_retention
 """.split()
 
 
@@ -51,11 +53,12 @@ def test_unscalable_steps_are_recognised(spark, statement):
 
 
 @pytest.mark.parametrize("name", ONE_PASS)
-def test_the_layer_is_read_once(spark, sample_dir, name):
+def test_the_layer_is_read_once(spark, sample_dir, written_plans, name):
     result = queries_of()[name](spark, sample_dir)
     result.collect()
     executed, _ = plan_of(result).split("== Initial Plan ==")
-    assert executed.count("FileScan") == 1
+    # Plans cut long locations short.
+    assert "".join([*written_plans, executed]).count(f"[file:{Path(sample_dir).absolute()}"[:50]) == 1
 
 
 def test_cleansing_drops_copies_before_its_only_shuffle(spark, sample_dir):
