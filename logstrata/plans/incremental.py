@@ -182,7 +182,7 @@ class HourlyCounts:
 def merge_arrivals(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
     """Merge later loads, by ascending ``batch_no``, into the stored cleansed layer of ``raw``, and return that layer.
 
-    The first run stores the layer. A later or restarted run goes on with the loads that are still missing.
+    The first run stores the layer. A later or restarted run goes on after the last ``batch_no`` applied.
     """
     layer = CleansedLayer(raw.sparkSession, path)
     _apply_loads(raw, arrivals, layer.start_from, layer.merge)
@@ -192,7 +192,7 @@ def merge_arrivals(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
 def upsert_hourly_counts(raw: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
     """Apply later loads to the stored hourly aggregates of ``raw``, and return the one per host.
 
-    The first run stores the aggregates. A later or restarted run goes on with the loads that are still missing.
+    The first run stores the aggregates. A later or restarted run goes on after the last ``batch_no`` applied.
     """
     counts = HourlyCounts(raw.sparkSession, root)
     _apply_loads(raw, arrivals, counts.start_from, counts.add)

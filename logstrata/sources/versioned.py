@@ -52,6 +52,11 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def holds_tables(folder: Folder) -> bool:
+    """Whether any subfolder is a versioned table."""
+    return folder.count("*/_versions") > 0
+
+
 class VersionedTable:
     """A partitioned Parquet table whose changes take effect whole or not at all."""
 

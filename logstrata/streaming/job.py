@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from logstrata.errors import DataCheckError
 from logstrata.session import default_setting
+from logstrata.sources.files import Folder
+from logstrata.sources.versioned import holds_tables
+
+_CHECKPOINT = "checkpoint"
 
 
 class StreamJob(ABC):
@@ -31,7 +36,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run for good with a batch ``every`` so often, as in ``"1 minute"``, or until the present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        return self.writer(stream).trigger(**trigger).start(checkpointLocation=f"{self.root}/{_CHECKPOINT}")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -52,6 +57,13 @@ class TableJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.prepare(stream).writeStream.foreachBatch(self.apply)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Without its checkpoint, Spark numbers batches from 0 again, and the tables would pass them over as applied.
+        root = Folder(self.spark, self.root)
+        if holds_tables(root) and not root.has(_CHECKPOINT):
+            raise DataCheckError(f"{self.root} has tables but no checkpoint; restore it or start in a new folder")
+        return super().start(stream, every)
+
 
 class AggregateJob(TableJob):
     """A job whose ``prepare`` aggregates in Spark's state store. A batch brings the groups that have changed."""

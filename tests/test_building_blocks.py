@@ -10,6 +10,7 @@ from logstrata.operators import lookup
 from logstrata.operators.ordering import carry_forward, with_position, with_previous
 from logstrata.operators.relational import slices_along, union_all, unseen
 from logstrata.operators.timeline import join_nearest, with_trailing
+from logstrata.registry import queries_of
 from logstrata.schemas import LONG, TEXT, record
 from logstrata.session import default_setting
 from tests.compare import assert_rows, rows_of
@@ -98,6 +99,13 @@ def test_a_lookup_is_a_left_join_that_spreads_hot_keys(spark, monkeypatch, limit
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < SIZE / 3
 
 
+@pytest.mark.parametrize("name", ["approx_seen_before", "learn_path_templates", "mask_clients", "page_transitions"])
+def test_queries_give_the_same_rows_when_their_lookups_are_salted(spark, awkward_dir, monkeypatch, name):
+    broadcast = queries_of()[name](spark, awkward_dir)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    assert_rows(queries_of()[name](spark, awkward_dir), broadcast)
+
+
 @pytest.mark.parametrize("wanted", [0, 1, 20, 500])
 def test_a_slot_filter_loses_no_row_and_is_exact_for_few_ranges(spark, wanted):
     slots = set(random.Random(wanted).sample(range(-2000, 2000), wanted))

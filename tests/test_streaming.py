@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logstrata.errors import DataCheckError
 from logstrata.operators.hourly import hourly_per_host
 from logstrata.reports.sql import TIMED_MESSAGES
 from logstrata.schemas import CLEANSED, FEED, INPUT_TABLES, MESSAGE_KEY
@@ -197,6 +198,13 @@ def test_a_day_with_all_rows_of_a_batch_is_written_by_several_tasks(spark, tmp_p
     assert len(list(tmp_path.glob("successes/*/day=2024-03-05/*.parquet"))) > 1
 
 
+def test_tables_that_lost_their_checkpoint_take_no_batches(spark, tmp_path):
+    job = LiveHourlyPerHost(spark, str(tmp_path))
+    job.apply(frame(spark, CLEANSED, [request(1)]), 0)
+    with pytest.raises(DataCheckError, match="no checkpoint"):
+        deliver(job, CLEANSED, [request(2)])
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing" / "web0"
     landing.mkdir(parents=True)
