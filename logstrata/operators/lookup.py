@@ -15,12 +15,13 @@ BROADCAST_BYTES = 32 * 2**20
 _SHARES = 1000
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join ``rows``, which must differ from each other, with a ``table`` that has one row per key.
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Left-join ``rows`` with a ``table`` that has one row per key.
 
     The table is measured and, if small, broadcast. If not, the rows of each hot key are salted in proportion to
-    their number, and only those keys' table rows are repeated. Both sides are read more than once, so they should be
-    stored or cheap to compute.
+    their number, and only those keys' table rows are repeated. The salt comes from the columns ``spread_by``, by
+    default all, in which the rows must differ. Both sides are read more than once, so they should be stored or cheap
+    to compute.
     """
     size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     if size <= BROADCAST_BYTES:
@@ -32,7 +33,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     hot = F.broadcast(materialize(rows.groupBy(key_hash).agg(salts.alias("_salts")).where(F.col("_salts") > 1)))
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.select("*", key_hash).join(hot, "_key", "left")
-    salted = salted.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"))
+    salted = salted.select(*rows.columns, F.pmod(F.xxhash64(*spread_by or rows.columns), salts).alias("_salt"))
     repeated = table.select("*", key_hash).join(hot, "_key", "left")
     repeated = repeated.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return salted.join(repeated, [*key, "_salt"], "left").drop("_salt")
