@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.llm.byte_bpe import encode, load_ranks
+from logstrata.llm.class_model import train_class_model
 from logstrata.llm.corpus import load, text_or_empty
 from logstrata.llm.mixing import Mix, cycled_weights
+from logstrata.llm.near_duplicates import near_duplicate_groups
 from logstrata.llm.pieces import tokenizer_file
 from logstrata.llm.quality import judge_quality, learn_references
+from logstrata.llm.repeats import find_repeats
 from logstrata.llm.sharding import SlotMaps, assign_shards, record_size
 from logstrata.llm.token_counts import MergeTable, count_tokens
+from logstrata.llm.vector_duplicates import vector_duplicate_groups
 from logstrata.sources.scratch import materialize, new_location
 
 MERGES_FILE, RANKS_FILE = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
@@ -18,6 +22,23 @@ SOURCE_WEIGHTS, MIX_BUDGET = (3, 1, 2), 1.5
 SHARDS = 16
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class bigram model of the corpus, from which a tenth is held out."""
+    docs = load(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
+    model = train_class_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows the context."""
     counts = count_tokens(load(spark, data_dir, "documents"), MergeTable(tokenizer_file(MERGES_FILE)))
@@ -45,12 +66,29 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measurements and verdict, against references learned from the corpus."""
     docs = load(spark, data_dir, "documents")
     return judge_quality(docs, learn_references(docs))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from earlier in the corpus, and a digest of the rest."""
+    cut = find_repeats(load(spark, data_dir, "documents"), min_bytes=100)
+    n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.98 within its label, and whether it is the one to keep."""
+    return vector_duplicate_groups(load(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     tokenizer = load_ranks(tokenizer_file(RANKS_FILE))
