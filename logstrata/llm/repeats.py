@@ -45,7 +45,7 @@ from logstrata.sources.scratch import Scratch, materialize
 SEGMENTS_PER_ANCHOR = 1024
 
 _TEXT_BYTES = 2**20
-_SORTED_BYTES = 2**15
+_SORTED_BYTES = 2**17
 _RUNS_PER_BATCH = 2**16
 
 _RUNS = "doc_id bigint, start int, stop int"
@@ -176,12 +176,15 @@ def _segments(window: int, anchor: int, batches: Batches) -> Iterator[pa.RecordB
 def _first_occurrences(window: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The runs of windows whose longest previous factor is shorter than a window."""
     sized = (batch.append_column("size", pa.array(np.diff(flat_bytes(batch["text"])[1]))) for batch in batches)
-    for batch, _ in whole_groups(sized, ["anchor"], _SORTED_BYTES, "size"):
-        batch = batch.take(np.lexsort([batch["start"], batch["doc_id"]]))
+    for batch, anchors in whole_groups(sized, ["anchor"], _SORTED_BYTES, "size"):
+        corpus_order = np.lexsort([batch["start"], batch["doc_id"]])
+        batch = batch.take(corpus_order)
         data, offsets = flat_bytes(batch["text"])
         counts = np.diff(offsets) - window + 1
         suffixes = ranges(offsets[:-1], counts)
-        first = longest_previous_factors(data, suffixes, window) < window
+        # The only segment of an anchor has nothing to be sorted with.
+        first = np.repeat(np.diff(anchors)[owners(anchors)[corpus_order]] == 1, counts)
+        first[~first] = longest_previous_factors(data, suffixes[~first], window) < window
         rows = owners(offsets_of(counts))[first]
         starts = suffixes[first] + (batch["start"].to_numpy() - offsets[:-1])[rows]
         rows, starts, stops = _merged(rows, starts, starts + 1)

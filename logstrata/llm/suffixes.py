@@ -61,6 +61,8 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, depth: int) -
     ``starts`` are given in order of precedence, and each has ``depth`` bytes after it. In suffix order, the best
     earlier match is the nearest suffix with a smaller position on either side (Crochemore and Ilie, 2008).
     """
+    if not len(starts):
+        return np.empty(0, np.int64)
     prefixes = sliding_window_view(data, depth)[starts]
     keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(prefixes)])
     suffix_array = pc.sort_indices(keys).to_numpy().astype(np.int64)

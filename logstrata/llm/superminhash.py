@@ -45,7 +45,7 @@ def signatures(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     the estimate varies less than that of MinHash. Once all slots of a set have an offer, no later rank can win and the
     set stops. A signature holds one random byte of each winning value.
     """
-    lowest = np.full((len(offsets) - 1, SLOTS), _EMPTY)
+    lowest = np.full((len(offsets) - 1, SLOTS), _EMPTY, np.uint64)
     bases = owners(offsets) * SLOTS
     sets, sizes = np.flatnonzero(np.diff(offsets)), np.diff(offsets)
     swaps = np.empty((0, len(elements)), np.uint8)
