@@ -56,7 +56,7 @@ class ClassModel:
         return round(self.transitions.sum())
 
     def transition_probabilities(self) -> np.ndarray:
-        """P(column's class | row's class). Each row is smoothed with one more count per class, spread as classes are."""
+        """P(column's class | row's class). Each row is smoothed with one count per class, shared out by size."""
         sizes, n_classes = self.transitions.sum(axis=1), len(self.transitions)
         shares = (sizes + 1) / (sizes.sum() + n_classes)
         return (self.transitions + n_classes * shares) / (sizes + n_classes)[:, None]

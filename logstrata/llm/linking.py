@@ -13,47 +13,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import Batches, ranges, whole_groups
-from logstrata.llm.union_find import components, unite
+from logstrata.llm.union_find import unite
 from logstrata.operators.lookup import look_up
+from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import Scratch
 
 # Takes a batch with the payload's columns. The function that it returns tells which pairs of its rows are similar.
 Comparer = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 TILE = ("group", "tile")
-_BLOCKS_PER_BATCH = 8
+
+# Small blocks spread a group well. Where blocks must meet each other, larger ones mean fewer copies of each member.
+_TILED_BLOCK_FACTOR = 8
 
 
 def connect(
-    scratch: Scratch, members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
+    scratch: Scratch,
+    members: DataFrame,
+    payloads: DataFrame,
+    comparer: Comparer,
+    block_weight: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``node`` and ``component`` of all linked nodes, exactly as if every pair in every group had been compared.
+    """Links (``source``, ``target``) that connect nodes exactly as comparing every pair in every group would.
 
     A crowded group sends one pivot to all of its blocks. Members that prove connected to the pivot are *settled* and
-    need not meet each other, so a group of near copies costs time in proportion to its size. Only the remaining
-    members are compared with the whole group.
+    need not meet each other, so a group of near copies costs time in proportion to its size. The remaining members are
+    compared with the whole group. If they fill many blocks, ``regroup`` is first asked to divide the group's
+    members into finer groups that keep all similar pairs together.
     """
-    pivot = F.min_by("node", _draw()).alias("pivot")
-    crowded = members.groupBy("group").agg(_blocks(F.lit(True), block_weight).alias("blocks"), pivot)
-    placed = look_up(members, scratch.store(crowded.where("blocks > 1")), ["group"])
-    own_block = F.array(F.coalesce(F.pmod(_draw(), "blocks"), F.lit(0)))
-    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    placed = placed.select("group", "node", "weight", "pivot", F.explode(blocks).alias("tile"))
-    in_company = placed.withColumn("company", F.count("*").over(Window.partitionBy(*TILE))).where("company > 1")
-    # The pivot comes first in its tile, which makes it the root of all that is connected to it.
-    tiles = in_company.drop("company").join(payloads, "node").repartition(*TILE)
-    tiles = tiles.sortWithinPartitions(*TILE, F.col("node") != F.col("pivot"), "node")
-
-    rooted = _with_roots(tiles, ["group", "node", "weight", "pivot"], comparer, block_weight)
-    rooted, found = scratch.store_measured(
-        rooted.where("node != root OR pivot IS NOT NULL"), F.count_if(F.expr("root != pivot")).alias("unsettled")
-    )
-    links = rooted.select("node", "root")
-    if found["unsettled"]:
+    rooted, n_unsettled = _compare_within_blocks(scratch, members, payloads, comparer, block_weight)
+    links = [rooted.select("node", "root")]
+    if n_unsettled:
         rest = rooted.where("pivot IS NOT NULL").selectExpr("group", "node", "weight", "root = pivot AS settled")
-        tiles = deal_into_tiles(scratch, scratch.store(rest.distinct()), payloads, block_weight)
-        links = links.union(_with_roots(tiles, ["node"], comparer, block_weight))
-    return components(scratch, links.where("node != root").toDF("source", "target"))
+        rest = scratch.store(rest.distinct())
+        if regroup:
+            open_blocks = rest.groupBy("group").agg(_blocks(~F.col("settled"), block_weight).alias("blocks"))
+            loose, n_loose = scratch.store_counted(open_blocks.where(F.col("blocks") > _TILED_BLOCK_FACTOR))
+            if n_loose:
+                marked = look_up(rest, loose, ["group"])
+                finer = scratch.store(regroup(marked.where("blocks IS NOT NULL").select("node", "weight")))
+                links.append(connect(scratch, finer, payloads, comparer, block_weight))
+                rest = marked.where("blocks IS NULL")
+        tiles = deal_into_tiles(scratch, rest, payloads, block_weight)
+        links.append(_with_roots(tiles, ["node"], comparer, block_weight))
+    return union_all(*[each.toDF("source", "target") for each in links]).where("source != target")
+
+
+def connect_loosely(
+    scratch: Scratch, members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
+) -> DataFrame:
+    """Like ``connect``, but all members of a crowded group count as connected. This suits a search for candidates."""
+    rooted, _ = _compare_within_blocks(scratch, members, payloads, comparer, block_weight)
+    return rooted.selectExpr("node AS source", "coalesce(pivot, root) AS target").where("source != target")
 
 
 def deal_into_tiles(scratch: Scratch, members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:
@@ -62,6 +74,7 @@ def deal_into_tiles(scratch: Scratch, members: DataFrame, payloads: DataFrame, b
     A tile is two blocks of a group, or one block if it is ``diagonal``. Unless both are settled, any two members lie
     either in one block, which has a diagonal tile, or in the two blocks of exactly one tile.
     """
+    block_weight *= _TILED_BLOCK_FACTOR
     settled, n_open, n_settled = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
     sizes = members.groupBy("group").agg(
         _blocks(~settled, block_weight).alias("open_blocks"), _blocks(settled, block_weight).alias("settled_blocks")
@@ -75,6 +88,28 @@ def deal_into_tiles(scratch: Scratch, members: DataFrame, payloads: DataFrame, b
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
 
 
+def _compare_within_blocks(
+    scratch: Scratch, members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
+) -> tuple[DataFrame, int]:
+    """The members that have a ``root`` other than themselves or a ``pivot``, and how many did not reach their pivot."""
+    pivot = F.min_by("node", _draw()).alias("pivot")
+    crowded = members.groupBy("group").agg(_blocks(F.lit(True), block_weight).alias("blocks"), pivot)
+    placed = look_up(members, scratch.store(crowded.where("blocks > 1")), ["group"])
+    own_block = F.array(F.coalesce(F.pmod(_draw(), "blocks"), F.lit(0)))
+    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
+    placed = placed.select("group", "node", "weight", "pivot", F.explode(blocks).alias("tile"))
+    in_company = placed.withColumn("company", F.count("*").over(Window.partitionBy(*TILE))).where("company > 1")
+    # The pivot comes first in its tile, which makes it the root of all that is connected to it.
+    tiles = in_company.drop("company").join(payloads, "node").repartition(*TILE)
+    tiles = tiles.sortWithinPartitions(*TILE, F.col("node") != F.col("pivot"), "node")
+
+    rooted = _with_roots(tiles, ["group", "node", "weight", "pivot"], comparer, block_weight)
+    rooted, found = scratch.store_measured(
+        rooted.where("node != root OR pivot IS NOT NULL"), F.count_if(F.expr("root != pivot")).alias("unsettled")
+    )
+    return rooted, found["unsettled"]
+
+
 def _draw() -> Column:
     return F.xxhash64("group", "node")
 
@@ -88,7 +123,7 @@ def _with_roots(tiles: DataFrame, keep: list[str], comparer: Comparer, block_wei
     """The columns ``keep`` and ``root``, the first node of the tile that each member is connected to."""
 
     def find_roots(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows, offsets in whole_groups(batches, TILE, _BLOCKS_PER_BATCH * block_weight, "weight"):
+        for rows, offsets in whole_groups(batches, TILE, 2 * _TILED_BLOCK_FACTOR * block_weight, "weight"):
             yield rows.select(keep).append_column("root", rows["node"].take(_roots(offsets, comparer(rows))))
 
     return tiles.mapInArrow(find_roots, tiles.select(*keep, F.col("node").alias("root")).schema)

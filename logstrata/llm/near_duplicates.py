@@ -4,7 +4,8 @@
 2. Documents that share a band, and whose signatures agree well enough, are connected into neighbourhoods.
 3. Each text travels to its neighbourhood, where links are confirmed on the full sets and grouped.
 
-No bucket or neighbourhood is capped; ``linking`` spreads the large ones over tasks.
+No bucket or neighbourhood is capped; ``linking`` spreads the large ones over tasks. A large neighbourhood of pages that
+merely share a template is taken apart by their rarest shingles, so that its pairs need not be compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,13 +16,14 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.llm import arrays
 from logstrata.llm.corpus import ids_and_texts, one_per_id
-from logstrata.llm.linking import connect
+from logstrata.llm.linking import connect, connect_loosely
 from logstrata.llm.superminhash import SLOTS, shingle_sets, signatures
+from logstrata.llm.union_find import components
 from logstrata.llm.workspace import workspace
 from logstrata.operators.lookup import look_up
 from logstrata.sources.scratch import Scratch, materialize
@@ -29,11 +31,12 @@ from logstrata.sources.scratch import Scratch, materialize
 # The chance that banding misses a pair right at the threshold is below this, and that of the agreement test a tenth.
 MISS_PROBABILITY = 1e-5
 
-SIGNATURES_PER_BLOCK = 1024
-TEXT_BYTES_PER_BLOCK = 2**19
+SIGNATURES_PER_BLOCK = 512
+TEXT_BYTES_PER_BLOCK = 2**17
 
 _TEXT_BYTES = 4 * 2**20
 _SKETCH = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary"
+_SHINGLES = "node bigint, size bigint, shingle bigint"
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,10 +82,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         sets = scratch.store(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
         neighbours = _neighbourhoods(scratch, sets, threshold).toDF("node", "group")
-        texts = look_up(docs.toDF("node", "text"), neighbours, ["node"], spread_by=["node"])
-        texts = scratch.store(texts.dropna(subset=["group"]).withColumn("weight", F.octet_length("text") + 256))
-        comparer = partial(_similar_sets, shingle_words, Fraction(threshold).limit_denominator(10**6))
-        linked = connect(scratch, texts.drop("text"), texts.select("node", "text"), comparer, TEXT_BYTES_PER_BLOCK)
+        candidates = look_up(docs.toDF("node", "text"), neighbours, ["node"], spread_by=["node"]).dropna(subset="group")
+        linked = _verified(scratch, candidates, shingle_words, Fraction(threshold).limit_denominator(10**6))
 
         grouped = sets.join(linked, "node", "left").where("copies > 1 OR component < node")
         grouped = scratch.store(grouped.select("fingerprint", F.coalesce("component", "node").alias("component")))
@@ -111,7 +112,50 @@ def _neighbourhoods(scratch: Scratch, sets: DataFrame, threshold: float) -> Data
     bands = [F.xxhash64(F.lit(at), F.substring("signature", at, rows)) for at in range(1, SLOTS - rows + 2, rows)]
     members = sets.select(F.explode(F.array(*bands)).alias("group"), "node", F.lit(1).alias("weight"))
     comparer = partial(_agreeing_signatures, least_agreement(threshold))
-    return connect(scratch, members, sets.select("node", "signature"), comparer, SIGNATURES_PER_BLOCK)
+    links = connect_loosely(scratch, members, sets.select("node", "signature"), comparer, SIGNATURES_PER_BLOCK)
+    return components(scratch, links)
+
+
+def _verified(scratch: Scratch, candidates: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """``node`` and ``component`` of those candidates (``node``, ``text``, ``group``) that are truly linked."""
+    # The surcharge bounds the number of very short texts in a block.
+    candidates = scratch.store(candidates.withColumn("weight", F.octet_length("text") + 512))
+    members, texts = candidates.drop("text"), candidates.select("node", "text")
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        shingles = texts.join(crowd, "node", "left_semi").mapInArrow(partial(_shingle_rows, shingle_words), _SHINGLES)
+        groups = components(scratch, _sharing_a_rare_shingle(scratch, scratch.store(shingles), threshold))
+        return crowd.join(groups.toDF("node", "group"), "node")
+
+    comparer = partial(_similar_sets, shingle_words, threshold)
+    return components(scratch, connect(scratch, members, texts, comparer, TEXT_BYTES_PER_BLOCK, regroup))
+
+
+def _shingle_rows(shingle_words: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_portions(batches, _TEXT_BYTES):
+        shingles, offsets = shingle_sets(batch["text"], shingle_words)
+        rows = arrays.owners(offsets)
+        columns = [batch["node"].take(rows), np.diff(offsets)[rows], shingles.view(np.int64)]
+        yield pa.record_batch(columns, ["node", "size", "shingle"])
+
+
+def _sharing_a_rare_shingle(scratch: Scratch, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that keep every similar pair connected: the prefix filter of Xiao, Wang, Lin and Yu (2008).
+
+    Rank a set's shingles from the commonest down. The rarest one that two sets share ranks at least as high in both as
+    their overlap, which for a similar pair is a share t of the larger set and 2t / (1 + t) of the smaller.
+    """
+    shared = scratch.store(shingles.groupBy("shingle").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
+    ranked = look_up(shingles, shared, ["shingle"]).dropna(subset="count").withColumn("rank", rank)
+
+    def reaches(share: Fraction) -> Column:
+        return F.col("rank") * share.denominator >= F.col("size") * share.numerator
+
+    rare = scratch.store(ranked.where(reaches(threshold)))
+    hubs = rare.where(reaches(2 * threshold / (1 + threshold))).groupBy("shingle").agg(F.min("node").alias("target"))
+    links = look_up(rare, scratch.store(hubs), ["shingle"]).selectExpr("node AS source", "target")
+    return links.where("source != target")
 
 
 def _agreeing_signatures(least: int, batch: pa.RecordBatch) -> Callable:
@@ -124,10 +168,22 @@ def _similar_sets(shingle_words: int, threshold: Fraction, batch: pa.RecordBatch
     sizes, numbers = np.diff(offsets), np.unique(shingles, return_inverse=True)[1]
     held = arrays.owners(offsets) * len(numbers) + numbers
 
+    # Each shingle flips one bit of its set's bitmap, so two sets differ in at least as many shingles as bits.
+    width = 1 + len(shingles) // (16 * len(sizes))
+    bitmaps = np.zeros(len(sizes) * width, np.uint64)
+    np.bitwise_xor.at(bitmaps, arrays.owners(offsets) * width + numbers % width, np.uint64(1) << (shingles & 63))
+    bitmaps = bitmaps.reshape(-1, width)
+
+    def suffices(differing: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return (total - differing) * threshold.denominator >= (total + differing) * threshold.numerator
+
     def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        total = sizes[left] + sizes[right]
+        linked = suffices(np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1, dtype=np.int64), total)
+        left, right, total = left[linked], right[linked], total[linked]
         wanted = np.repeat(left * len(numbers), sizes[right]) + numbers[arrays.ranges(offsets[right], sizes[right])]
         found = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
-        shared = arrays.row_sums(found, arrays.offsets_of(sizes[right]))
-        return shared * threshold.denominator >= (sizes[left] + sizes[right] - shared) * threshold.numerator
+        linked[linked] = suffices(total - 2 * arrays.row_sums(found, arrays.offsets_of(sizes[right])), total)
+        return linked
 
     return similar

@@ -49,7 +49,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """For every row (``page_id``, ``url``, ``fetched_at``), repeated rows too: a ``verdict``, and whether it is ``kept``.
+    """For every row (``page_id``, ``url``, ``fetched_at``), repeated rows too: a ``verdict`` and ``kept``.
 
     Of the ``n_active`` entries that match at fetch time, the most specific decides: the longest host, then the longest
     path, then a block, then the last list by name. Its list, pattern and interval are reported. The verdict is

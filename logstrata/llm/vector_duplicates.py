@@ -20,12 +20,13 @@ from logstrata.llm import arrays
 from logstrata.llm.corpus import one_per_id
 from logstrata.llm.expressions import array_sum, with_once
 from logstrata.llm.linking import TILE, connect, deal_into_tiles
+from logstrata.llm.union_find import components
 from logstrata.llm.workspace import workspace
 from logstrata.operators.lookup import look_up
 from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import Scratch, materialize
 
-VECTORS_PER_BLOCK = 512
+VECTORS_PER_BLOCK = 64
 
 _VECTORS_PER_PRODUCT = 1024
 
@@ -84,7 +85,8 @@ def vector_duplicate_groups(
         hashed = scratch.store(payloads.mapInArrow(partial(_with_buckets, hashing, threshold), schema))
         members = hashed.withColumn("bucket", F.explode("buckets"))
         members = members.select(F.xxhash64("scope", "bucket").alias("group"), "node", F.lit(1).alias("weight"))
-        linked = connect(scratch, members, payloads, partial(_close_vectors, threshold), VECTORS_PER_BLOCK)
+        links = connect(scratch, members, payloads, partial(_close_vectors, threshold), VECTORS_PER_BLOCK)
+        linked = components(scratch, links)
 
         grouped = points.join(_count_links(scratch, points, linked, threshold), "node", "left")
         grouped = grouped.where("copies > 1 OR group IS NOT NULL").select(
@@ -135,11 +137,8 @@ def _close_vectors(threshold: float, batch: pa.RecordBatch) -> Callable:
     lengths = np.diff(offsets)
     units = np.zeros((len(batch), lengths.max()))
     units[np.arange(lengths.max()) < lengths[:, None]] = values
-
-    def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (np.einsum("ij,ij->i", units[left], units[right]) >= threshold) & (scopes[left] == scopes[right])
-
-    return close
+    close = (units @ units.T >= threshold) & (scopes[:, None] == scopes)
+    return lambda left, right: close[left, right]
 
 
 def _count_links(scratch: Scratch, points: DataFrame, linked: DataFrame, threshold: float) -> DataFrame:

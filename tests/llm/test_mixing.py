@@ -42,7 +42,8 @@ def test_thresholds_take_the_nearest_prefix_in_hash_order_and_nest(spark, monkey
 
 def test_repeated_rows_go_together_and_a_source_without_words_is_left_out(spark):
     texts, sources = ["a b"] * 4 + ["c " * 50_000, None], ["web"] * 4 + ["long", "blank"]
-    mix = Mix(documents(spark, texts, doc_id=[1, 1, None, None, 2, 3], source=sources), cycled_weights([1]), [9, 8 / 50_008])
-    report = mix.report()
-    assert_rows(report.where("budget = 9").select("source", "copies").distinct(), [("web", 2), ("long", 2), ("blank", 0)])
+    docs = documents(spark, texts, doc_id=[1, 1, None, None, 2, 3], source=sources)
+    report = Mix(docs, cycled_weights([1]), [9, 8 / 50_008]).report()
+    in_full = report.where("budget = 9").select("source", "copies").distinct()
+    assert_rows(in_full, [("web", 2), ("long", 2), ("blank", 0)])
     assert len(halved := rows_of(report.where("budget < 1 AND copies = 1"))) == 2 and halved[0] == halved[1]

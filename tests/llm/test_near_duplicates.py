@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logstrata.llm import near_duplicates, union_find
+from logstrata.llm import linking, near_duplicates, union_find
 from logstrata.llm.arrays import offsets_of, scramble
 from logstrata.llm.near_duplicates import band_rows, drop_near_duplicates, least_agreement, near_duplicate_groups
 from logstrata.llm.superminhash import SLOTS, shingle_sets, signatures
@@ -63,13 +63,28 @@ def test_groups_equal_those_of_every_pair(spark):
 
 def test_groups_are_the_same_when_nothing_fits_one_task(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SIGNATURES_PER_BLOCK", 8)
-    monkeypatch.setattr(near_duplicates, "TEXT_BYTES_PER_BLOCK", 8000)
+    monkeypatch.setattr(near_duplicates, "TEXT_BYTES_PER_BLOCK", 1000)
     monkeypatch.setattr(union_find, "LINKS_PER_TASK", 5)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     texts = corpus()
     assert_rows(near_duplicate_groups(documents(spark, texts)), every_pair(texts, 5))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    deal, dealt = linking.deal_into_tiles, []
+
+    def counting(*args):
+        dealt.append((tiles := deal(*args)).count())
+        return tiles
+
+    monkeypatch.setattr(linking, "deal_into_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "TEXT_BYTES_PER_BLOCK", 2500)
+    texts = [f"{prose(0, 170)} {prose(seed, 30)}" for seed in range(1, 300)]
+    texts += [edited(texts[seed], seed, 1) for seed in range(20)]
+    assert_rows(near_duplicate_groups(documents(spark, texts)), every_pair(texts, 5))
+    assert sum(dealt) < len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     texts = [prose(1), prose(1), edited(prose(1), 0, 1), prose(1), None, None, "b", "a"]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[-5, -5, 7, None, 8, 9, 10, 10]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logstrata.llm import queries, sql
-from logstrata.llm.corpus import TABLES, load
+from logstrata.llm.corpus import TABLES
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.plans import plan_of, recorded_plans
@@ -55,7 +55,8 @@ def test_scores_match_their_statement_and_beat_unigrams_on_held_out_text(spark,
 
 
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
-    labelled = queries.quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     kept = dict(rows_of(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] > 0.99 and kept[0] < 0.1
 

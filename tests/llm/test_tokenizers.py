@@ -94,7 +94,7 @@ def test_ids_offsets_and_decoded_bytes(spark, name):
 def test_split_characters_and_unknown_ids(spark, tokenizer):
     whole = tokenizer.encode("a🙂").ids
     cases = [(whole, "a🙂"), (whole[:-1], "a�"), ([None, -1, 10**9], "���"), ([], ""), (None, "")]
-    rows = spark.createDataFrame([(ids, text, "mine") for ids, text in cases], "token_ids array<int>, kept string, text string")
+    rows = spark.createDataFrame(cases, "token_ids array<int>, kept string").selectExpr("*", "'mine' AS text")
     decoded = decode(rows, tokenizer, keep=["kept", "text"])
     assert len(whole) > 2 and decoded.columns == ["kept", "decoded", "text"]
     assert all(row.text == row.kept for row in decoded.collect())

@@ -58,9 +58,10 @@ def test_spellings_and_missing_values(spark):
     usable += [("L", "[2001:db8::1]", "block", 1, None)]
     unusable = [("L", None, "block", 1, None), ("L", "fine.example", None, 1, None), ("L", "example", "block", None, 9)]
     captures = [*((None, url, 1) for url in verdicts), (None, "bad.example", None)]
-    judged = judge_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(usable + unusable, ENTRIES))
-    expected = [(url, verdict, verdict != "blocked") for url, verdict in [*verdicts.items(), ("bad.example", "unknown")]]
-    assert_rows(judged.select("url", "verdict", "kept"), expected)
+    entries = spark.createDataFrame(usable + unusable, ENTRIES)
+    judged = judge_captures(spark.createDataFrame(captures, CAPTURES), entries)
+    expected = [(url, verdict, verdict != "blocked") for url, verdict in verdicts.items()]
+    assert_rows(judged.select("url", "verdict", "kept"), [*expected, ("bad.example", "unknown", True)])
 
 
 def test_empty_tables(spark):

@@ -19,7 +19,7 @@ def embeddings(spark, rows: list[tuple]):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=SCHEMA)).coalesce(3)
 
 
-@pytest.mark.parametrize("block", [512, 8])
+@pytest.mark.parametrize("block", [vector_duplicates.VECTORS_PER_BLOCK, 1])
 def test_links_equal_those_of_every_pair(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "VECTORS_PER_BLOCK", block)
     random = np.random.default_rng(0)
