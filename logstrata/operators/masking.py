@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.clock import MINUTE, slot_of, slot_start
-from logstrata.functions.measures import row_count
 from logstrata.functions.text import ascii_lower
 from logstrata.functions.web import agent_kind, ipv4_network, is_ipv4, path_of
 from logstrata.operators.lookup import look_up
@@ -17,10 +16,12 @@ def mask_clients(requests: DataFrame, crowd: int = 10) -> DataFrame:
     """Every request with its host replaced by a ``network`` that stands for at least ``crowd`` hosts.
 
     A host gets its narrow network if that has enough hosts, else its wide one if enough others fall back to it too,
-    else ``other``. The time is cut to the minute, the request to its path and the user agent to its kind.
+    else ``other``. Spellings of one host count once. The time is cut to the minute, the request to its path and the
+    user agent to its kind.
     """
-    hosts = materialize(requests.select("host").distinct().select("host", *_networks()))
-    narrow = hosts.groupBy("narrow", "wide").agg(row_count("hosts"))
+    hosts = materialize(requests.select("host").distinct().select("host", _canonical_host()))
+    hosts = hosts.select("*", *_networks())
+    narrow = hosts.groupBy("narrow", "wide").agg(F.count_distinct("canonical").alias("hosts"))
     is_crowded = F.col("hosts") >= crowd
     # A wide network has at most one narrow one for each value of a group of four hexadecimal digits.
     falling_back = F.sum(F.when(~is_crowded, F.col("hosts"))).over(Window.partitionBy("wide"))
@@ -40,9 +41,19 @@ def mask_clients(requests: DataFrame, crowd: int = 10) -> DataFrame:
     return look_up(coarse, masks, ["host"]).select("row_id", "network", *coarse.columns[2:])
 
 
+def _canonical_host() -> Column:
+    """A host in lower case, without a final dot or leading zeros, and with the zeros that ``::`` omits spelled out."""
+    host = ascii_lower("host")
+    n_groups = F.size(F.array_remove(F.split(host, ":"), "")) + host.contains(".").cast("int")
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), 8 - n_groups))
+    unfolded = F.btrim(F.replace(host, F.lit("::"), zeros), F.lit(":"))
+    address = F.regexp_replace(unfolded, "(?<![0-9a-f])0+(?=[0-9a-f])", "")
+    return F.when(is_ipv4() | host.contains(":"), address).otherwise(F.rtrim(host, F.lit("."))).alias("canonical")
+
+
 def _networks() -> tuple[Column, Column]:
     """A host's ``narrow`` and ``wide`` network: /24 and /16 for IPv4, /48 and /32 for IPv6, the domain for a name."""
-    host = ascii_lower("host")
+    host = F.col("canonical")
     is_ipv6 = host.rlike(r"\A(?:[0-9a-f]{1,4}:){3}")
     is_name = host.rlike(r"\.[a-z0-9-]+\.[a-z]+\z")
 

@@ -30,3 +30,10 @@ def test_every_named_network_hides_a_crowd(spark, sample_dir):
     members = mask_clients(requests, crowd=25).join(requests, "row_id").select("network", "host").distinct()
     sizes = Counter(network for network, _ in rows_of(members) if network != "other")
     assert min(sizes.values()) >= 25
+
+
+def test_spellings_of_one_host_make_no_crowd(spark):
+    # The addresses and names are made up for this test.
+    hosts = ["10.1.2.3", "010.001.2.03", "a.net.example", "A.Net.example.", "2001:db8:a::1", "2001:0DB8:a:0:0:0:0:01"]
+    requests = frame(spark, CLEANSED, [request(number, host=host) for number, host in enumerate(hosts)])
+    assert_rows(mask_clients(requests, crowd=2).select("network").distinct(), [("other",)])
