@@ -68,10 +68,10 @@ def _with_family(paths: DataFrame, few: int, section_share: float) -> DataFrame:
 def _literal_segments(paths: DataFrame, few: int, shared_by: float) -> DataFrame:
     """For each family, the positions and segments that belong to its routes: a handful per position at most."""
     segments = paths.select(*_FAMILY, F.posexplode("segments").alias("position", "segment"))
-    values = segments.groupBy(*segments.columns).agg(row_count("paths"))
+    values = materialize(segments.groupBy(*segments.columns).agg(row_count("paths")))
     positions = values.groupBy(*_FAMILY, "position").agg(row_count("values"), F.sum("paths").alias("family_paths"))
     is_literal = (F.col("values") <= few) | (F.col("paths") >= shared_by * F.col("family_paths"))
-    literals = values.join(positions, [*_FAMILY, "position"]).where(is_literal)
+    literals = look_up(values, positions, [*_FAMILY, "position"]).where(is_literal)
     return literals.groupBy(*_FAMILY).agg(F.collect_list(F.struct("position", "segment")).alias("literals"))
 
 

@@ -1,12 +1,13 @@
 """Iterative algorithms on tables of links.
 
-Each step is stored before the next begins. That keeps plans short and work safe from lost executors, and since both
-sides of every join are stored tables, Spark can broadcast the one that proves small and split a hub's links over tasks.
+Each step is stored before the next begins. That keeps plans short and work safe from lost executors. Wherever many
+rows can name one node, they look it up (see ``lookup``), so no task takes the whole load of a hub.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstrata.operators.lookup import look_up
 from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import Scratch, materialize
 
@@ -23,14 +24,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         links = scratch.store(links)
         ends = union_all(links.selectExpr("source AS node", "weight"), links.selectExpr("target AS node"))
         nodes, size = scratch.store_counted(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-        shares = links.withColumnRenamed("source", "node").join(nodes, "node")
+        shares = look_up(links.withColumnRenamed("source", "node"), nodes, ["node"])
         shares = scratch.store(shares.select("node", "target", (F.col("weight") / F.col("outgoing")).alias("share")))
 
         # A score is a part that all nodes have in common plus the damped inflow, so only inflows are stored.
         common, inflows = 1 / max(size, 1), nodes.select("node", F.lit(0.0).alias("inflow"))
         damped_inflow = damping * F.coalesce("inflow", F.lit(0.0))
         for _ in range(iterations if size else 0):
-            passed = shares.join(inflows, "node", "left").groupBy(F.col("target").alias("node"))
+            passed = look_up(shares, inflows, ["node"]).groupBy(F.col("target").alias("node"))
             inflows, total = scratch.store_measured(
                 passed.agg(F.sum(F.col("share") * (common + damped_inflow)).alias("inflow")),
                 F.sum("inflow").alias("linked"),
@@ -48,7 +49,7 @@ def hop_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
         frontier, found = scratch.store_counted(origins.select("node", F.lit(0).alias("depth")).distinct())
         levels = [frontier]
         while found:
-            steps = links.join(frontier.withColumnRenamed("node", "source"), "source")
+            steps = look_up(links, frontier.withColumnRenamed("node", "source"), ["source"]).dropna(subset=["depth"])
             reached = steps.select(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth")).distinct()
             frontier, found = scratch.store_counted(reached.join(union_all(*levels), "node", "left_anti"))
             levels.append(frontier)
@@ -82,7 +83,7 @@ def trace_roots(forest: DataFrame) -> DataFrame:
                 return materialize(union_all(*arrived).drop("arrived"))
             under_way = moved.where("NOT arrived")
             ahead = union_all(under_way, *arrived).select(F.col("node").alias("root"), F.struct("*").alias("ahead"))
-            moved = under_way.join(ahead, "root").select(
+            moved = look_up(under_way, ahead, ["root"]).select(
                 "node", "ahead.root", "ahead.label", F.expr("hops + ahead.hops AS hops"), "ahead.arrived"
             )
 
@@ -120,11 +121,12 @@ def _merge_step(scratch: Scratch, links: DataFrame, salt: int) -> DataFrame:
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Each node's ``component`` under one merge and then another."""
-    both = first.join(then.toDF("component", "final"), "component", "left")
+    both = look_up(first, then.toDF("component", "final"), ["component"])
     return both.select("node", F.coalesce("final", "component").alias("component"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    renamed = links.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
+    renamed = look_up(links, merge.toDF("source", "one"), ["source"])
+    renamed = look_up(renamed, merge.toDF("target", "other"), ["target"])
     ends = F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")
     return renamed.where(F.col("one") != F.col("other")).select(*ends).distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logstrata.functions.clock import day_of, week_of
 from logstrata.functions.measures import (
+    METHOD_COLUMNS,
     first_and_last_seen,
     host_count,
     method_counts,
@@ -35,19 +36,21 @@ def host_profile(requests: DataFrame) -> DataFrame:
     ``top_agent`` is its most frequent user agent, the lowest of any that tie. Requests without a time count too.
     """
     requests = requests.where(has_host())
-    activity = requests.groupBy("host").agg(
-        row_count(),
-        *method_counts(),
-        *first_and_last_seen(),
-        F.count_distinct(day_of()).alias("active_days"),
-        F.count_if(is_error()).alias("errors"),
-        total_kb(),
+    agents = requests.groupBy("host", "user_agent").agg(
+        row_count(), *method_counts(), *first_and_last_seen(), F.count_if(is_error()).alias("errors"), total_kb()
     )
-    paths = requests.groupBy("host").agg(F.count_distinct(known(path_of())).alias("paths"))
-    agents = requests.groupBy("host", "user_agent").agg(row_count())
-    top_agents = agents.groupBy("host").agg(_most_used_agent().alias("top_agent"))
-    *leading, errors, volume = activity.columns
-    return activity.join(paths, "host").join(top_agents, "host").select(*leading, "paths", errors, volume, "top_agent")
+    activity = agents.groupBy("host").agg(
+        *sums("requests", *METHOD_COLUMNS),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *sums("errors", "total_kb"),
+        _most_used_agent().alias("top_agent"),
+    )
+    variety = requests.groupBy("host").agg(
+        F.count_distinct(day_of()).alias("active_days"), F.count_distinct(known(path_of())).alias("paths")
+    )
+    leading, trailing = activity.columns[:-3], activity.columns[-3:]
+    return activity.join(variety, "host").select(*leading, "active_days", "paths", *trailing)
 
 
 def host_agent_history(requests: DataFrame) -> DataFrame:

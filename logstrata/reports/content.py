@@ -17,9 +17,10 @@ from logstrata.functions.web import (
     referer_page,
     section_of,
 )
-from logstrata.operators.lookup import with_share
+from logstrata.operators.lookup import look_up, with_share
 from logstrata.operators.relational import top_per_group
 from logstrata.schemas import MISSING
+from logstrata.sources.scratch import materialize
 
 # For exact percentiles, sizes are grouped into bands; this many of them span a factor of e.
 _BANDS_PER_E = 256
@@ -142,7 +143,7 @@ def broken_links(requests: DataFrame) -> DataFrame:
     followed = requests.where(status.isin(404, 410) & (F.col("request") != MISSING) & (F.col("referer") != MISSING))
     misses = followed.groupBy(path, "referer").agg(row_count("misses"), host_count(), *first_and_last_seen())
     working = requests.where(status.between(200, 299)).groupBy(path).agg(F.max("timestamp").alias("last_ok"))
-    return misses.join(working, "path", "left")
+    return look_up(materialize(misses), materialize(working), ["path"])
 
 
 def search_terms(raw: DataFrame, search_path: str = "/search", parameter: str = "q") -> DataFrame:
