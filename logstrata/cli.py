@@ -5,7 +5,7 @@ non-zero exit status.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 
 from logstrata import schemas
 from logstrata.errors import DataCheckError
-from logstrata.plans import audit, incremental, intake, layers, maintenance
+from logstrata.plans import audit, incremental, intake, layers, maintenance, upkeep
+from logstrata.plans.nightly import LogFileLoader
 from logstrata.plans.publish import Destination
 from logstrata.registry import queries_of
 from logstrata.sources.csv import write_csv, write_single_csv
+from logstrata.sources.files import Folder
 from logstrata.sources.locations import FORMATS, Source
 from logstrata.sources.tables import write_parquet
 from logstrata.sources.text import watch_log_files
@@ -27,12 +29,13 @@ from logstrata.streaming.counts import FeedThroughput, LiveHourlyPerHost, LiveHo
 from logstrata.streaming.faults import ErrorAlerts, RetryMatches
 from logstrata.streaming.feeds import kafka_feed, watch_parquet
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
-from logstrata.streaming.layers import FeedIngest, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
+from logstrata.streaming.layers import FeedIngest, FeedToTables, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
 
 _STREAMS = {
     "log-files": LogFileIngest,
     "ingest": FeedIngest,
     "to-warehouse": FeedToWarehouse,
+    "to-tables": FeedToTables,
     "hourly-totals": LiveHourlyTotals,
     "closed-hours": ClosedHours,
     "late-messages": LateMessageRouter,
@@ -70,10 +73,22 @@ def _run_one_layer(spark: SparkSession, args: Namespace) -> None:
     layers.JOBS[args.command].run(spark, _source(args), _destination(spark, args))
 
 
+def _load_new(spark: SparkSession, args: Namespace) -> None:
+    """Carry the log files that have landed since the last run through all five tables and their copies."""
+    count = LogFileLoader(spark, f"{args.output}/live", _destination(spark, args).targets).load(args.input)
+    print(f"loaded {count} new files")
+
+
+def _attach(spark: SparkSession, args: Namespace) -> None:
+    """Enter the tables that were published under ROOT in the catalog, and answer any SQL about them."""
+    layers.attach_tables(spark, args.root, args.database)
+    for statement in args.sql:
+        spark.sql(statement).show(truncate=60)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Divide log lines into OUTPUT/raw and OUTPUT/quarantine."""
-    lines = _source(args).read(spark, schemas.LOG_LINES)
-    intake.quarantine_lines(lines, f"{args.output}/raw", f"{args.output}/quarantine")
+    """Divide log lines into OUTPUT/lines/verdict=accepted and OUTPUT/lines/verdict=rejected."""
+    intake.quarantine_lines(_source(args).read(spark, schemas.LOG_LINES), f"{args.output}/lines")
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> None:
@@ -115,19 +130,29 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
-    """Take the hosts in a text file, one per line, out of a versioned table."""
-    maintenance.purge_hosts(VersionedTable.open(spark, args.table), spark.read.text(args.hosts).toDF("host"))
+    """Take the hosts in a text file, one per line, out of all tables of a run, or out of a versioned table."""
+    hosts = spark.read.text(args.hosts).toDF("host")
+    if _is_published_root(spark, args):
+        upkeep.erase_published(spark, _destination(spark, args), hosts)
+    else:
+        maintenance.purge_hosts(VersionedTable.open(spark, args.output), hosts)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a versioned table."""
-    maintenance.compact(VersionedTable.open(spark, args.table), args.order_by, args.file_mb * 2**20)
+    """Merge the small files of all tables of a run, or of a versioned table."""
+    if _is_published_root(spark, args):
+        upkeep.compact_published(spark, _destination(spark, args), args.file_mb * 2**20)
+    else:
+        maintenance.compact(VersionedTable.open(spark, args.output), args.order_by, args.file_mb * 2**20)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Reduce the old days of a versioned layer to hourly totals."""
-    archive = maintenance.open_archive(spark, args.archive)
-    maintenance.expire_days(VersionedTable.open(spark, args.table), archive, args.keep_days, date.today())
+    """Keep only the hourly counts of the old days of a run, or of a versioned layer."""
+    if _is_published_root(spark, args):
+        upkeep.expire_published(spark, _destination(spark, args), args.keep_days, date.today())
+    else:
+        archive = maintenance.open_archive(spark, args.archive or f"{args.output.rstrip('/')}-archive")
+        maintenance.expire_days(VersionedTable.open(spark, args.output), archive, args.keep_days, date.today())
 
 
 def _list_unused(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +168,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     settings = {}
     if job_class is FeedToWarehouse:
         settings["warehouse"] = configured_warehouse(spark, default_folder=f"{args.output}/warehouse")
+    if job_class is FeedToTables:
+        settings["targets"] = _destination(spark, args).targets
     if job_class is LiveHostState and args.labels:
         settings["labels"] = Source(args.labels).read(spark, schemas.HOST_LABELS)
 
@@ -167,12 +194,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _is_published_root(spark: SparkSession, args: Namespace) -> bool:
+    return Folder(spark, args.output).has("tables")
+
+
 def _source(args: Namespace) -> Source:
     return Source(args.input, args.format)
 
 
 def _destination(spark: SparkSession, args: Namespace) -> Destination:
-    return Destination(args.output, configured_warehouse(spark), args.database)
+    return Destination(args.output, configured_warehouse(spark), args.database, getattr(args, "by_day", True))
 
 
 def _parser() -> ArgumentParser:
@@ -195,8 +226,9 @@ def _parser() -> ArgumentParser:
         add(name, _run_one_layer, "input", "output", input_format="parquet" if job.reads else "text")
         for name, job in layers.JOBS.items()
     ]
-    for command in (run, *singles):
-        command.add_argument("--database", help="the catalog database for the tables")
+    load_new = add("load-new", _load_new, "input", "output")
+    attach = add("attach", _attach, "root")
+    attach.add_argument("--sql", action="append", default=[], help="a statement to show the result of")
 
     add("quarantine", _quarantine, "input", "output", input_format="text")
     add("import-csv", _import_csv, "input", "output")
@@ -208,11 +240,12 @@ def _parser() -> ArgumentParser:
     loads.add_argument("--how", choices=["merge", "backfill", "upsert"], default="merge")
     add("reconcile", _reconcile, "root")
     add("verify", _verify, "root")
-    add("purge", _purge, "table", "hosts")
-    compact = add("compact", _compact, "table")
-    compact.add_argument("--order-by", metavar="COLUMN", help="also sort the rows, which takes a shuffle")
+    purge = add("purge", _purge, "output", "hosts")
+    compact = add("compact", _compact, "output")
+    compact.add_argument("--order-by", metavar="COLUMN", help="also sort a versioned table, which takes a shuffle")
     compact.add_argument("--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES // 2**20)
-    expire = add("expire", _expire, "table", "archive")
+    expire = add("expire", _expire, "output")
+    expire.add_argument("archive", nargs="?", help="for the totals of a versioned table; OUTPUT-archive by default")
     expire.add_argument("--keep-days", type=int, default=maintenance.RETENTION_DAYS)
     add("unused", _list_unused, "table")
 
@@ -226,6 +259,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--labels", help="a Parquet table of host labels, for host-state")
 
+    for command in (run, *singles):
+        command.add_argument("--by-day", action=BooleanOptionalAction, default=True, help="divide the tables by day")
+    for command in (run, *singles, load_new, attach, purge, compact, expire, stream):
+        command.add_argument("--database", help="the catalog database of the tables")
+
     query = add("query", _query)
     query.add_argument("name", choices=queries_of(), metavar="name")
     query.add_argument("data_dir")

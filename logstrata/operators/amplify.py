@@ -19,24 +19,26 @@ METHOD_EVERY, HOST_EVERY, DAY_EVERY = 9, 10, 11
 NEW_HOURS, NEW_DAYS, NEW_OCTETS = range(12), range(10, 32), range(255)
 
 
-def replicate(lines: DataFrame, copies: int) -> DataFrame:
+def replicate(lines: DataFrame, copies: int, *derived: Column) -> DataFrame:
     """``copy_no``, ``line_no`` and ``value`` for ``copies`` unchanged copies of a log, both numbered from 1.
 
+    Any ``derived`` columns are computed once per line, and copied with it.
+
     Lines are multiplied in two steps with a shuffle between them. The shuffle moves only the square root of the
     output, and all tasks share in producing the rest.
     """
     if copies < 1:
         raise ValueError("copies must be at least 1")
     run, last_copy = isqrt(copies), F.lit(copies).cast("long")
-    numbered = with_position(lines.select("line_id", "value"), ["line_id"], "line_no")
+    numbered = with_position(lines.select("line_id", "value", *derived), ["line_id"], "line_no")
     runs = numbered.withColumn("first_copy", F.explode(F.sequence(F.lit(1), last_copy, F.lit(run))))
     runs = runs.repartition(lines.sparkSession.sparkContext.defaultParallelism, "first_copy", "line_no")
     copy_no = F.explode(F.sequence("first_copy", F.least(F.col("first_copy") + run - 1, last_copy)))
-    return runs.select(copy_no.alias("copy_no"), "line_no", "value")
+    return runs.select(copy_no.alias("copy_no"), "line_no", *numbered.drop("line_id", "line_no").columns)
 
 
-def perturb(copies: DataFrame, seed: int = 0) -> DataFrame:
-    """Add ``host``, ``timestamp`` and ``method`` to replicated lines, varied so that copies survive deduplication.
+def perturb(lines: DataFrame, copies: int, seed: int = 0) -> DataFrame:
+    """Replicate a log, with each line's ``host``, ``timestamp`` and ``method`` varied to survive deduplication.
 
     A line whose method or host is due to change also gets a new hour. Each draw is a hash of the seed, the copy, the
     line and the field, so it is the same however the data is split and when a task is repeated.
@@ -55,10 +57,8 @@ def perturb(copies: DataFrame, seed: int = 0) -> DataFrame:
     hour = F.when(due(METHOD_EVERY) | due(HOST_EVERY), draw("hour", NEW_HOURS)).otherwise(F.hour("timestamp"))
     time = F.make_timestamp_ntz(F.year(date), F.month(date), day, hour, F.minute("timestamp"), F.second("timestamp"))
     neighbour = F.concat_ws(".", F.substring_index(host, ".", 3), draw("host", NEW_OCTETS))
-    parsed = copies.select(
-        "*", line_field("host"), parse_log_time(line_field("timestamp")).alias("timestamp"), line_field("method")
-    )
-    return parsed.withColumns(
+    parsed = line_field("host"), parse_log_time(line_field("timestamp")).alias("timestamp"), line_field("method")
+    return replicate(lines, copies, *parsed).withColumns(
         {
             "host": F.when(due(HOST_EVERY) & host.rlike(r"\A\d+(?:\.\d+){3}\z"), neighbour).otherwise(host),
             "timestamp": time,

@@ -18,6 +18,13 @@ def cleanse(raw: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
     return refine(assign_row_id(dedup_requests(raw, key))).select(*CLEANSED.names)
 
 
+def cleanse_counting(raw: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
+    """Like ``cleanse``, with a struct ``missing``: the ``null_profile`` of the raw rows that each row stands for."""
+    counts = F.struct(*[F.count_if(F.isnull(name)).alias(name) for name in raw.columns]).alias("missing")
+    distinct = keep_lowest(empty_fields_to_null(raw), key, ["id"], counts)
+    return refine(assign_row_id(distinct)).select(*CLEANSED.names, "missing")
+
+
 def curate(cleansed: DataFrame) -> DataFrame:
     """The curated layer, which keeps only whether a request had a referer and not which."""
     return cleansed.drop("referer")

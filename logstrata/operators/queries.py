@@ -75,5 +75,4 @@ def mask_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perturb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The varied host, time and method of each line in a thousand copies of the base log."""
-    copies = amplify.replicate(load(spark, data_dir, "base_log"), amplify.COPIES_PER_UNIT)
-    return amplify.perturb(copies).drop("value")
+    return amplify.perturb(load(spark, data_dir, "base_log"), amplify.COPIES_PER_UNIT).drop("value")

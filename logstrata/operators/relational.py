@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstrata.functions.measures import sums
@@ -22,15 +22,16 @@ def add_up(key: Sequence[str], *counts: DataFrame) -> DataFrame:
     return stacked.fillna(0, measures).groupBy(*key).agg(*sums(*measures))
 
 
-def keep_lowest(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
-    """For each key, nulls equal, the row that is lowest in ``rank``.
+def keep_lowest(rows: DataFrame, key: Sequence[str], rank: Sequence[str], *measures: Column) -> DataFrame:
+    """For each key, nulls equal, the row that is lowest in ``rank``, with any ``measures`` of all the key's rows.
 
     Being an aggregate, this sends at most one row per key from each task, however many copies there are.
     """
     others = [name for name in rows.columns if name not in (*key, *rank)]
     # The aggregate sorts by its keys. A leading hash settles nearly every comparison without reading the text.
-    groups = rows.groupBy(F.xxhash64(*key), *key).agg(F.min(F.struct(*rank, *others)).alias("_lowest"))
-    return groups.select(*key, "_lowest.*").select(*rows.columns)
+    groups = rows.groupBy(F.xxhash64(*key), *key).agg(F.min(F.struct(*rank, *others)).alias("_lowest"), *measures)
+    measured = groups.columns[len(key) + 2 :]
+    return groups.select(*key, "_lowest.*", *measured).select(*rows.columns, *measured)
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -1,18 +1,19 @@
 """Checks that published tables agree: the layers with each other, and each table's copies with the table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstrata.errors import DataCheckError, expect_rows
-from logstrata.functions.clock import day_of, day_of_label, parse_log_time
-from logstrata.functions.measures import METHOD_COLUMNS, row_count
+from logstrata.functions.clock import day_hour_label, day_of, day_of_label, parse_log_time
+from logstrata.functions.measures import METHOD_COLUMNS, row_count, sums
 from logstrata.operators.relational import add_up, union_all
-from logstrata.plans.publish import Destination
+from logstrata.plans.publish import DAYS, Destination
+from logstrata.schemas import CLEANSED_TABLE, CURATED_TABLE, PER_HOST_TABLE, RAW_TABLE, TOTALS_TABLE
 from logstrata.session import concurrently
+from logstrata.sources.partitioning import by_day
 from logstrata.sources.scratch import materialize
-from logstrata.sources.versioned import by_day
 
 
 def reconcile(raw: DataFrame, cleansed: DataFrame, per_host: DataFrame, totals: DataFrame) -> DataFrame:
@@ -44,6 +45,34 @@ def reconcile(raw: DataFrame, cleansed: DataFrame, per_host: DataFrame, totals:
     return report
 
 
+def rows_by_day(spark: SparkSession, destination: Destination, tables: Iterable[str]) -> DataFrame:
+    """The rows, or for an aggregate the requests, that each of some published tables has for each ``day``."""
+    measures = {
+        RAW_TABLE: row_count("raw_rows"),
+        CLEANSED_TABLE: row_count("cleansed_rows"),
+        CURATED_TABLE: row_count("curated_rows"),
+        PER_HOST_TABLE: F.sum("count_of_records").alias("per_host_total"),
+        TOTALS_TABLE: F.sum("no_of_clients").alias("hourly_total"),
+    }
+
+    def counts(table: str) -> DataFrame:
+        return destination.read(spark, table).groupBy(F.expr(DAYS[table].expression).alias("day")).agg(measures[table])
+
+    return add_up(["day"], *map(counts, tables))
+
+
+def rows_by_hour(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What each of the five tables holds for each ``day_hour``."""
+    return add_up(
+        ["day_hour"],
+        tables[RAW_TABLE].groupBy(day_hour_label(parse_log_time()).alias("day_hour")).agg(row_count("raw_rows")),
+        tables[CLEANSED_TABLE].groupBy(day_hour_label().alias("day_hour")).agg(row_count("cleansed_rows")),
+        tables[CURATED_TABLE].groupBy(day_hour_label().alias("day_hour")).agg(row_count("curated_rows")),
+        tables[TOTALS_TABLE].select("day_hour", "no_of_clients"),
+        tables[PER_HOST_TABLE].groupBy("day_hour").agg(row_count("host_rows"), *sums(*METHOD_COLUMNS)),
+    )
+
+
 def rewritten_days(before: DataFrame, after: DataFrame, rewritten: Iterable[str]) -> DataFrame:
     """For each ``day`` of a layer: its ``rows_before`` and ``rows_after`` a job, and whether it was ``rewritten``."""
     days = add_up(

@@ -1,11 +1,11 @@
 """Ways to apply a numbered batch to a stored table exactly once.
 
-A table notes the number of the last batch in the same step in which it takes the batch's rows, and batches come in
-ascending order. A job that updates several tables can therefore simply repeat a batch after a stop: each table that
-has it already passes it over.
+A table notes the number of a batch in the same step in which it takes the batch's rows. A job that updates several
+tables can therefore simply repeat a batch after a stop: each table that has it already passes it over.
 """
 
 from collections.abc import Sequence, Set
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,13 +16,19 @@ from logstrata.operators.relational import add_up, not_matching, unseen
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import VersionedTable, partition_of
 
-# A partition that batches have appended this many folders to is merged into one along with the next batch.
-MAX_FOLDERS = 100
+# Each time a partition has gained this many folders, the small ones among them are merged, once and for all.
+MAX_FOLDERS = 32
+SMALL_FOLDER_BYTES = 32 * 2**20
+_MERGED = "data-merged"
 
 # Replaced files stay for this many batches, so that readers which opened the table before can finish.
 KEPT_VERSIONS = 10
 
 
+class Load(int):
+    """The number of a batch that may come after higher ones. Plain numbers, such as a stream's, always ascend."""
+
+
 class Staged(NamedTuple):
     """Stored rows, the partitions of a table in which they belong and, if the table has them, their time slots."""
 
@@ -36,6 +42,7 @@ class Change(NamedTuple):
 
     added: Sequence[str] = ()
     replaced: Sequence[str] = ()
+    is_first: bool = False
 
     @property
     def partitions(self) -> set[str]:
@@ -62,6 +69,8 @@ def history_for(table: VersionedTable, staged: Staged) -> DataFrame:
 
 def is_applied(table: VersionedTable, batch: int) -> bool:
     """Whether the table has this batch already."""
+    if isinstance(batch, Load):
+        return batch in table.notes.get("loads", [])
     return "batch" in table.notes and table.notes["batch"] >= batch
 
 
@@ -70,8 +79,18 @@ def change_by(table: VersionedTable, batch: int) -> Change:
     return Change(*table.notes["change"]) if table.notes.get("batch") == batch else Change()
 
 
+def added_by(table: VersionedTable, batch: int) -> DataFrame:
+    """The rows that this batch wrote, if it is the table's latest."""
+    return table.read_folders(change_by(table, batch).added)
+
+
 def write_once(
-    table: VersionedTable, rows: DataFrame, batch: int, replacing: Set[str] = frozenset(), **notes: Any
+    table: VersionedTable,
+    rows: DataFrame,
+    batch: int,
+    replacing: Set[str] = frozenset(),
+    arrange: bool = True,
+    **notes: Any,
 ) -> None:
     """Add rows, in place of the partitions ``replacing``, unless the table has this batch already.
 
@@ -79,14 +98,27 @@ def write_once(
     """
     if is_applied(table, batch):
         return
-    crowded = {partition for partition, folders in table.folders.items() if len(folders) >= MAX_FOLDERS} - replacing
-    if crowded:
-        rows = table.read(crowded).unionByName(rows.select(*table.schema.names))
-    change = Change(table.stage(table.arranged(rows)), sorted(crowded | replacing))
+    for partition in Change(*table.notes.get("change", ())).extended - replacing:
+        _merge_small_folders(table, partition)
+    if isinstance(batch, Load):
+        notes["loads"] = [*table.notes.get("loads", []), batch]
+    change = Change(table.stage(rows, arrange=arrange), sorted(replacing), "batch" not in table.notes)
     table.commit(change.added, change.replaced, {"batch": batch, "change": change, **notes})
     table.sweep(KEPT_VERSIONS)
 
 
+def _merge_small_folders(table: VersionedTable, partition: str) -> None:
+    """No merged folder is merged again, so an appended row is written at most twice. Copies need not follow."""
+    folders = table.folders_of([partition])
+    appended = list(takewhile(lambda folder: not folder.startswith(_MERGED), reversed(folders)))
+    if len(appended) % MAX_FOLDERS:
+        return
+    small = [folder for folder in appended[:MAX_FOLDERS] if table.size_of([folder]) < SMALL_FOLDER_BYTES]
+    if len(small) > 1:
+        merged = table.stage(table.read_folders(small), arrange=True, label=_MERGED)
+        table.commit([folder for folder in folders if folder not in small] + merged, replacing=[partition])
+
+
 def record_new(ledger: VersionedTable, staged: Staged, key: Sequence[str], batch: int) -> None:
     """Append the rows whose key the ledger lacks, with the number of the ``batch`` that brought them.
 
@@ -96,12 +128,12 @@ def record_new(ledger: VersionedTable, staged: Staged, key: Sequence[str], batch
     if is_applied(ledger, batch):
         return
     fresh = unseen(staged.rows, history_for(ledger, staged), key)
-    write_once(ledger, fresh.withColumn("batch", F.lit(batch).cast("long")), batch)
+    write_once(ledger, fresh.withColumn("batch", F.lit(int(batch)).cast("long")), batch)
 
 
 def recorded_in(ledger: VersionedTable, partitions: Set[str], batch: int) -> DataFrame:
     """The rows that ``record_new`` appended for a batch; the same again when the batch is repeated."""
-    return ledger.read(partitions).where(F.col("batch") == batch)
+    return ledger.read(partitions).where(F.col("batch") == int(batch))
 
 
 def add_counts(table: VersionedTable, staged: Staged, key: Sequence[str], batch: int) -> None:

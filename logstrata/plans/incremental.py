@@ -1,7 +1,7 @@
 """Keep the cleansed layer and the hourly counts current as later loads arrive, without rebuilding them.
 
 Duplicates share their timestamp, so a load is compared only with the stored rows of the quarter hours that it
-touches. All tables here are divided by day, and other days are neither read nor written.
+touches. Tables whose rows change are divided by hour, and other hours are neither read nor written.
 """
 
 from collections.abc import Callable, Set
@@ -18,6 +18,7 @@ from logstrata.operators.relational import join_on_key, unseen
 from logstrata.plans.audit import rewritten_days
 from logstrata.plans.batches import (
     Change,
+    Load,
     Staged,
     add_counts,
     change_by,
@@ -46,13 +47,14 @@ from logstrata.schemas import (
     record,
 )
 from logstrata.session import concurrently
-from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
+from logstrata.sources.partitioning import UNDATED, WHOLE, Partitioning, by_day, by_hour, day_of_partition, hours_of
+from logstrata.sources.scratch import Scratch, materialize
+from logstrata.sources.versioned import VersionedTable
 
-# The batch number of the load that a table starts from; lower than that of any later load.
-FIRST_LOAD = -(2**32)
+# The load that a table starts from. No later load can have its number.
+FIRST_LOAD = Load(-(2**32))
 
-_ROW_ID = record(row_id=LONG)
+ROW_ID = record(row_id=LONG)
 
 # The duplicate key in cleansed columns. The time leads, because joins sort fastest on it.
 _KEY = ("timestamp", "host", "method", "raw_key")
@@ -68,14 +70,16 @@ class CleansedLayer:
     ``identity`` names the columns that identify a raw row. Among duplicates, the lowest in them wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, identity: StructType = _ROW_ID):
+    def __init__(
+        self, spark: SparkSession, path: str, identity: StructType = ROW_ID, partitioning: Partitioning = by_hour()
+    ):
         schema = record(identity, TYPED_FIELDS, outcome=TEXT, raw_key=TEXT, slot=LONG)
-        self.table = VersionedTable(spark, path, schema, by_day())
+        self.table = VersionedTable(spark, path, schema, partitioning)
         self._rank = identity.names
 
-    def read(self, days: Set[str] | None = None) -> DataFrame:
-        """The cleansed rows of some days, or of all, with their ``outcome``."""
-        return self.table.read(days).drop("raw_key", "slot")
+    def read(self) -> DataFrame:
+        """The cleansed rows with their ``outcome``."""
+        return self.table.read().drop("raw_key", "slot")
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the first load, unless the layer has been started already."""
@@ -84,7 +88,7 @@ class CleansedLayer:
     def merge(self, raw: DataFrame, batch: int) -> Change:
         """Apply one batch and return what it changed.
 
-        New requests are appended. A day is rewritten only if one of its rows loses to a duplicate in the batch.
+        New requests are appended. An hour is rewritten only if one of its rows loses to a duplicate in the batch.
         """
         if not is_applied(self.table, batch):
             with Scratch(self.table.spark) as scratch:
@@ -94,13 +98,14 @@ class CleansedLayer:
         return change_by(self.table, batch)
 
     def rebuild_days(self, raw: DataFrame) -> Set[str]:
-        """Write each day that ``raw`` touches anew, as one folder, from its stored and new rows; return those days."""
+        """Write each partition that ``raw`` touches anew, from its stored and new rows; return the days of those."""
         with Scratch(self.table.spark) as scratch:
             arrivals = stage(scratch, self._cleanse(raw, "inserted"), self.table)
             winners, displaced = self._contest(scratch, arrivals)
             days = swapped(self.table, Staged(displaced.rows, arrivals.partitions), winners, _KEY)
             self.table.write(days, replacing=arrivals.partitions)
-        return arrivals.partitions
+        self.table.sweep(keep_versions=1)
+        return set(map(day_of_partition, arrivals.partitions))
 
     def _cleanse(self, raw: DataFrame, outcome: str) -> DataFrame:
         distinct = dedup_requests(assign_row_id(raw).select(*self._rank, *LINE_FIELDS.names), rank=self._rank)
@@ -120,16 +125,16 @@ class CleansedLayer:
         stored = history_for(self.table, arrivals).select(*_KEY, "outcome", rank.alias("holder"))
         contested = join_on_key(stored, arrivals.rows.select(*_KEY, rank.alias("rival")), _KEY).select(
             *_KEY,
-            self.table.partitioning.of_row().alias("day"),
+            self.table.partitioning.of_row().alias("partition"),
             (F.col("rival") < F.col("holder")).alias("is_displaced"),
             (F.col("outcome") != "inserted").alias("in_first_load"),
         )
         contested, found = scratch.store_measured(
-            contested, F.collect_set(F.when(is_displaced, F.col("day"))).alias("days")
+            contested, F.collect_set(F.when(is_displaced, F.col("partition"))).alias("partitions")
         )
         winners = join_on_key(arrivals.rows, contested, _KEY, "left").where(is_displaced.isNull() | is_displaced)
         outcome = F.when(F.col("in_first_load"), "updated").otherwise("inserted")
-        return winners.withColumn("outcome", outcome), Staged(contested.where(is_displaced), set(found["days"]))
+        return winners.withColumn("outcome", outcome), Staged(contested.where(is_displaced), set(found["partitions"]))
 
 
 def _is_key_blurred() -> Column:
@@ -153,7 +158,7 @@ class HourlyCounts:
         self.per_host = None
         if with_hosts:
             schema = record(HOURLY_PER_HOST, added=LONG)
-            self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", schema, by_day("day_hour"))
+            self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", schema, by_hour("day_hour"))
 
     def start_from(self, raw: DataFrame) -> None:
         """Count the first load, unless that has been done already."""
@@ -174,7 +179,8 @@ class HourlyCounts:
         updates = [lambda: add_counts(self.totals, Staged(hourly_totals(requests), WHOLE), ["day_hour"], batch)]
         if self.per_host:
             added = F.lit(0) if batch == FIRST_LOAD else F.col("count_of_records")
-            per_host = Staged(hourly_per_host(requests).withColumn("added", added), staged.partitions)
+            hours = hours_of(staged.slots) | ({UNDATED} & staged.partitions)
+            per_host = Staged(hourly_per_host(requests).withColumn("added", added), hours)
             updates.append(lambda: add_counts(self.per_host, per_host, ["day_hour", "host"], batch))
         concurrently(ledger.spark, *updates)
 
@@ -182,7 +188,7 @@ class HourlyCounts:
 def merge_arrivals(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
     """Merge later loads, by ascending ``batch_no``, into the stored cleansed layer of ``raw``, and return that layer.
 
-    The first run stores the layer. A later or restarted run goes on after the last ``batch_no`` applied.
+    The first run stores the layer. A later or restarted run applies every ``batch_no`` that is new, however low.
     """
     layer = CleansedLayer(raw.sparkSession, path)
     _apply_loads(raw, arrivals, layer.start_from, layer.merge)
@@ -192,7 +198,7 @@ def merge_arrivals(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
 def upsert_hourly_counts(raw: DataFrame, arrivals: DataFrame, root: str) -> DataFrame:
     """Apply later loads to the stored hourly aggregates of ``raw``, and return the one per host.
 
-    The first run stores the aggregates. A later or restarted run goes on after the last ``batch_no`` applied.
+    The first run stores the aggregates. A later or restarted run applies every ``batch_no`` that is new, however low.
     """
     counts = HourlyCounts(raw.sparkSession, root)
     _apply_loads(raw, arrivals, counts.start_from, counts.add)
@@ -204,11 +210,13 @@ def backfill_days(raw: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
 
     The result has each stored ``day`` with its ``rows_before`` and ``rows_after``, and whether it was ``rewritten``.
     """
-    layer = CleansedLayer(raw.sparkSession, path)
+    layer = CleansedLayer(raw.sparkSession, path, partitioning=by_day())
     layer.start_from(raw)
     before = layer.read()
     rewritten = layer.rebuild_days(without_replays(arrivals, raw))
-    return rewritten_days(before, layer.read(), rewritten)
+    report = materialize(rewritten_days(before, layer.read(), rewritten))
+    layer.table.sweep()
+    return report
 
 
 def without_replays(arrivals: DataFrame, raw: DataFrame) -> DataFrame:
@@ -228,4 +236,4 @@ def _apply_loads(
             lambda: start(raw),
         )
         for batch in sorted(found["numbers"]):
-            apply(fresh.where(F.col("batch_no") == batch), batch)
+            apply(fresh.where(F.col("batch_no") == batch), Load(batch))

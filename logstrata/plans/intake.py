@@ -6,31 +6,39 @@ from pyspark.sql import functions as F
 from logstrata.errors import expect_rows
 from logstrata.operators.amplify import COPIES_PER_UNIT, perturb, replicate, rewrite_lines
 from logstrata.operators.parse import judge_lines, spread_lines
-from logstrata.schemas import LINE_FIELDS, LOG_LINES, RAW
+from logstrata.schemas import LOG_LINES, RAW
 from logstrata.session import concurrently
 from logstrata.sources.csv import read_csv_checked
+from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.tables import write_parquet
 from logstrata.sources.text import write_lines
 
 
-def quarantine_lines(lines: DataFrame, raw_path: str, quarantine_path: str) -> DataFrame:
+def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store the usable log lines as a raw layer and the others, with a reason, as a quarantine; return the latter.
 
-    Both folders are replaced. The job fails unless they add up to the input.
+    One write replaces both: ``path/verdict=accepted`` and ``path/verdict=rejected``. Each leaves the columns of the
+    other null. The job fails unless they add up to the input.
     """
     spark, rejected = lines.sparkSession, F.col("reason").isNotNull()
-    with Scratch(spark) as scratch:
-        # Parsing costs more than storing its result, so it is done once for both outputs.
-        judged = scratch.store(judge_lines(spread_lines(lines)).withColumn("value", F.when(rejected, F.col("value"))))
-        accepted = judged.where(~rejected).select(F.col("line_id").alias("id"), *LINE_FIELDS.names)
-        raw, quarantine = concurrently(
-            spark,
-            lambda: write_parquet(accepted, raw_path),
-            lambda: write_parquet(judged.where(rejected).select(*LOG_LINES.names, "reason"), quarantine_path),
-        )
-    expect_rows("accepted and rejected lines", raw.count() + quarantine.count(), lines.count())
-    return quarantine
+    judged = judge_lines(spread_lines(lines)).withColumn("id", F.col("line_id"))
+    judged = judged.select(
+        *[F.when(~rejected, F.col(name)).alias(name) for name in RAW.names],
+        *[F.when(rejected, F.col(name)).alias(name) for name in LOG_LINES.names],
+        "reason",
+    )
+    verdict = F.when(rejected, "rejected").otherwise("accepted")
+    judged.withColumn("verdict", verdict).write.parquet(path, "overwrite", partitionBy="verdict")
+
+    def stored(verdict: str) -> DataFrame:
+        if not Folder(spark, path).has(f"verdict={verdict}"):
+            return write_parquet(judged.limit(0), f"{path}/verdict={verdict}")
+        return spark.read.schema(judged.schema).parquet(f"{path}/verdict={verdict}")
+
+    raw, quarantine = stored("accepted"), stored("rejected")
+    expect_rows("accepted and rejected lines", *concurrently(spark, raw.union(quarantine).count, lines.count))
+    return quarantine.select(*LOG_LINES.names, "reason")
 
 
 def import_raw_csv(spark: SparkSession, csv_path: str, raw_path: str, quarantine_path: str) -> DataFrame:
@@ -48,7 +56,7 @@ def inflate_log(lines: DataFrame, path: str, units: int = 1, seed: int | None =
 
     Without a seed the copies are exact. With one, some hosts, methods and times vary from copy to copy.
     """
-    copies = replicate(lines, units * COPIES_PER_UNIT)
-    inflated = copies if seed is None else rewrite_lines(perturb(copies, seed))
+    copies = units * COPIES_PER_UNIT
+    inflated = replicate(lines, copies) if seed is None else rewrite_lines(perturb(lines, copies, seed))
     write_lines(inflated, path)
     return inflated

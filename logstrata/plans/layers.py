@@ -11,18 +11,22 @@ Each job replaces all of its outputs, and any failed read or write ends it with
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from logstrata.operators.cleanse import cleanse, curate, null_profile
+from logstrata.errors import DataCheckError
+from logstrata.operators.cleanse import cleanse_counting, curate
 from logstrata.operators.hourly import distinct_hosts, hourly_per_host, totals_over_hosts
 from logstrata.operators.parse import parse_lines, spread_lines
 from logstrata.plans.publish import Destination
+from logstrata.plans.upkeep import PublishedTable
 from logstrata.schemas import (
     CLEANSED,
     CLEANSED_TABLE,
     CURATED_TABLE,
     NUMBERED_LINES,
     PER_HOST_TABLE,
+    PUBLISHED_TABLES,
     RAW,
     RAW_TABLE,
     REQUEST_KEY,
@@ -48,14 +52,18 @@ def run_cleansed_job(
 ) -> dict[str, int]:
     """Publish the cleansed layer of a raw layer, and report how many values each raw column lacked.
 
-    The values are counted in the raw layer, before deduplication and filling hide them.
+    The values are counted before deduplication and filling hide them, in the same pass. The counts are added up by the
+    writing tasks, which Spark counts once even if it repeats them.
     """
-    raw = source.read(spark, RAW)
-    missing, _ = concurrently(
-        spark,
-        lambda: null_profile(raw).first().asDict(),
-        lambda: destination.publish(cleanse(raw, key), CLEANSED_TABLE),
-    )
+    observation = Observation()
+    totals = [F.coalesce(F.sum(f"missing.{name}"), F.lit(0)).alias(name) for name in RAW.names]
+
+    def add_up_missing(rows: DataFrame) -> DataFrame:
+        return rows.observe(observation, *totals).drop("missing")
+
+    stored = destination.store(cleanse_counting(source.read(spark, RAW), key), CLEANSED_TABLE, add_up_missing)
+    destination.export(stored, CLEANSED_TABLE)
+    missing = observation.get
     destination.report(spark, "missing_values", missing)
     return missing
 
@@ -107,7 +115,8 @@ def run_layers(
     pending = [name for name in names if name not in finished]
     for name in finished:
         for table in JOBS[name].publishes:
-            destination.register(spark, table)
+            if not spark.catalog.tableExists(destination.catalog.name_of(table)):
+                destination.catalog.attach(spark, table, PUBLISHED_TABLES[table])
     for name in pending:
         root.write_text(_PROGRESS_FILE, "\n".join([source.location, *finished]))
         job = JOBS[name]
@@ -117,6 +126,22 @@ def run_layers(
     return pending
 
 
+def attach_tables(spark: SparkSession, root: str, database: str | None = None) -> None:
+    """Enter the five tables of a published root in the catalog, from the stored files alone. No row is copied.
+
+    Attaching again changes nothing. If any table is missing or half-written, none is attached.
+    """
+    destination, folder = Destination(root, database=database), Folder(spark, root)
+    recorded = folder.read_text(_PROGRESS_FILE).split("\n")[1:] if folder.has(_PROGRESS_FILE) else JOBS
+    for name, job in JOBS.items():
+        for table in job.publishes:
+            is_whole = name in recorded and Folder(spark, destination.table_path(table)).has("_SUCCESS")
+            if not is_whole or PublishedTable(spark, destination, table).is_half_written:
+                raise DataCheckError(f"{destination.table_path(table)} is missing or half-written")
+    for table, schema in PUBLISHED_TABLES.items():
+        destination.catalog.attach(spark, table, schema)
+
+
 def _finished_jobs(spark: SparkSession, source: Source, destination: Destination) -> list[str]:
     """The leading jobs that are on record for this source and whose folders are still whole."""
     root = Folder(spark, destination.root)

@@ -1,6 +1,7 @@
-"""Look after stored layers: compact them, purge clients from them, and let old days expire."""
+"""Look after versioned tables: compact them, purge clients from them, and let old days expire."""
 
 import logging
+from collections.abc import Set
 from datetime import date, timedelta
 from functools import partial
 from itertools import chain
@@ -18,8 +19,9 @@ from logstrata.operators.relational import add_up
 from logstrata.schemas import HOURLY_TOTALS, INT, record
 from logstrata.session import concurrently
 from logstrata.sources.files import Folder
+from logstrata.sources.partitioning import UNDATED, Partitioning, day_of_partition
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import UNDATED, Partitioning, VersionedTable
+from logstrata.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +35,10 @@ def compact(table: VersionedTable, order_by: str | None = None, target_bytes: in
     """Rewrite each partition that has over twice the files it needs as files near the target size; return those.
 
     Files are joined without a shuffle, unless the rows are to be sorted by ``order_by`` so that file statistics can
-    prune on it. The new files are counted before the table switches to them, and until then readers see the old ones.
+    prune on it; a table with a ``slot`` is sorted by that. The new files are counted before the table switches to
+    them, and until then readers see the old ones.
     """
+    order_by = order_by or ("slot" if "slot" in table.schema.names else None)
     root = Folder(table.spark, table.path)
     sizes = {}
     for partition, folders in table.folders.items():
@@ -107,23 +111,29 @@ def archived_totals(archive: VersionedTable) -> DataFrame:
     return archive.read().groupBy("day_hour").agg(*sums("no_of_clients", *METHOD_COLUMNS))
 
 
-def expire_days(
-    curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS, today: date = date.max
-) -> set[str]:
-    """Keep a layer's latest ``keep_days`` calendar days, reduce older ones to hourly totals, and return those.
+def past_retention(partitions: Set[str], keep_days: int, today: date) -> set[str]:
+    """The partitions that lie before the latest ``keep_days`` calendar days.
 
     Rows without a time never expire. Days after ``today`` stay but do not count as the latest, so that one line from a
     clock that runs years ahead cannot expire everything else.
+    """
+    if keep_days < 1:
+        raise ValueError("keep_days must be at least 1")
+    days = {day for day in map(day_of_partition, partitions - {UNDATED}) if day <= str(today)}
+    first_kept = str(date.fromisoformat(max(days)) - timedelta(keep_days - 1)) if days else ""
+    return {partition for partition in partitions - {UNDATED} if partition < first_kept}
+
+
+def expire_days(
+    curated: VersionedTable, archive: VersionedTable, keep_days: int = RETENTION_DAYS, today: date = date.max
+) -> set[str]:
+    """Keep a layer's latest ``keep_days`` calendar days, reduce older ones to hourly totals; return their partitions.
 
     The archive is written first, and a run counts as done only in the step that removes the days. If it stops in
     between, the next run has the same number and replaces its totals, so nothing is counted twice, whatever has
     happened to the layer meanwhile.
     """
-    if keep_days < 1:
-        raise ValueError("keep_days must be at least 1")
-    days = {day for day in curated.partitions - {UNDATED} if day <= str(today)}
-    first_kept = str(date.fromisoformat(max(days)) - timedelta(keep_days - 1)) if days else ""
-    expired = {day for day in days if day < first_kept}
+    expired = past_retention(curated.partitions, keep_days, today)
     run = curated.notes.get("expiry_runs", 0) + 1
     layer = Folder(curated.spark, curated.path).uri()
     if archive.notes.get("layer", layer) != layer:
@@ -133,7 +143,7 @@ def expire_days(
         archive.write(totals, replacing=[str(run)], notes={"layer": layer})
         curated.commit(replacing=expired, notes={"expiry_runs": run})
         curated.sweep()
-        log.info("archived and removed %d days before %s", len(expired), first_kept)
+        log.info("archived and removed %d partitions", len(expired))
     return expired
 
 

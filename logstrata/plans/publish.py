@@ -2,32 +2,59 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logstrata.schemas import PUBLISHED_TABLES
+from logstrata.schemas import CLEANSED_TABLE, CURATED_TABLE, PER_HOST_TABLE, PUBLISHED_TABLES, RAW_TABLE, TOTALS_TABLE
 from logstrata.session import concurrently
-from logstrata.sources.csv import read_csv, write_csv
+from logstrata.sources.copies import CatalogTables, CsvFolders
 from logstrata.sources.files import Folder
-from logstrata.sources.tables import save_table
-from logstrata.sources.warehouse import Warehouse
+from logstrata.sources.partitioning import BY_LOGGED_DAY, Partitioning, by_day
+from logstrata.sources.scratch import new_location
+from logstrata.sources.warehouse import Warehouse, configured_warehouse
 
 log = logging.getLogger(__name__)
 
+DAYS = {
+    RAW_TABLE: BY_LOGGED_DAY,
+    CLEANSED_TABLE: by_day(),
+    CURATED_TABLE: by_day(),
+    PER_HOST_TABLE: by_day("day_hour"),
+    TOTALS_TABLE: by_day("day_hour"),
+}
+
 
 @dataclass(frozen=True)
 class Destination:
     """An output folder, with an optional warehouse and catalog database.
 
     Table NAME is stored as Parquet in ``root/tables/NAME``, which the catalog table of that name points to, and as
-    headered CSV in ``root/csv/NAME``. The figures that jobs report lie in ``root/reports``.
+    headered CSV in ``root/csv/NAME``. The figures that jobs report lie in ``root/reports``. With ``by_day``, every copy
+    is divided by day, so that queries can skip days and the jobs in ``upkeep`` can replace them.
     """
 
     root: str
     warehouse: Warehouse | None = None
     database: str | None = None
+    by_day: bool = False
+
+    @property
+    def catalog(self) -> CatalogTables:
+        """The Parquet folders and their catalog entries."""
+        return CatalogTables(f"{self.root}/tables", database=self.database)
+
+    @property
+    def exports(self) -> dict[str, Warehouse]:
+        """The other copies, by name."""
+        return {"csv": CsvFolders(f"{self.root}/csv")} | ({"warehouse": self.warehouse} if self.warehouse else {})
+
+    @property
+    def targets(self) -> list[Warehouse]:
+        """All copies."""
+        return [self.catalog, *self.exports.values()]
 
     def table_path(self, table: str) -> str:
         """The table's Parquet folder."""
@@ -37,33 +64,24 @@ class Destination:
         """The table's CSV folder."""
         return f"{self.root}/csv/{table}"
 
-    def catalog_name(self, table: str) -> str:
-        """The table's name in the catalog."""
-        return f"{self.database}.{table}" if self.database else table
-
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace every copy of a table and return the stored rows. The rows are computed only once."""
         stored = self.store(rows, table)
         self.export(stored, table)
         return stored
 
-    def store(self, rows: DataFrame, table: str) -> DataFrame:
-        """Replace the catalog table and its files, and return the stored rows."""
-        save_table(rows, self.catalog_name(table), self.table_path(table))
+    def store(self, rows: DataFrame, table: str, last_step: Callable | None = None) -> DataFrame:
+        """Replace the catalog table and its files, and return the rows. The writing tasks apply ``last_step``."""
+        # Log files hold about a day each, so raw rows need no shuffle to be written by day.
+        if self.by_day and table != RAW_TABLE:
+            rows = DAYS[table].gather(rows).select(*rows.columns)
+        self.catalog.load(last_step(rows) if last_step else rows, table, self._layout(table))
         return self.read(rows.sparkSession, table)
 
     def export(self, stored: DataFrame, table: str) -> None:
         """Replace the CSV and warehouse copies of a stored table."""
-        exports = [lambda: write_csv(stored, self.csv_path(table))]
-        if self.warehouse:
-            exports.append(lambda: self.warehouse.load(stored, table))
-        concurrently(stored.sparkSession, *exports)
-
-    def register(self, spark: SparkSession, table: str) -> None:
-        """Enter a stored table in the catalog if it is not there, as after a restart without a lasting catalog."""
-        if not spark.catalog.tableExists(self.catalog_name(table)):
-            location = Folder(spark, self.table_path(table)).qualified_path()
-            spark.catalog.createTable(self.catalog_name(table), location, "parquet", PUBLISHED_TABLES[table])
+        loads = [partial(target.load, stored, table, self._layout(table)) for target in self.exports.values()]
+        concurrently(stored.sparkSession, *loads)
 
     def report(self, spark: SparkSession, name: str, figures: Mapping[str, int]) -> None:
         """Log a job's figures, and keep them as ``root/reports/NAME.json``."""
@@ -72,16 +90,30 @@ class Destination:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A stored table."""
-        return spark.read.schema(PUBLISHED_TABLES[table]).parquet(self.table_path(table))
+        return self.catalog.read(spark, table, PUBLISHED_TABLES[table])
 
     def copies(self, spark: SparkSession, table: str) -> dict[str, DataFrame]:
         """The rows of a published table as each of its copies holds them."""
-        schema = PUBLISHED_TABLES[table]
-        copies = {"parquet": self.read(spark, table), "csv": read_csv(spark, self.csv_path(table), schema)}
-        if self.warehouse:
-            copies["warehouse"] = self.warehouse.read(spark, table, schema)
-        return copies
+        exported = {name: target.read(spark, table, PUBLISHED_TABLES[table]) for name, target in self.exports.items()}
+        return {"parquet": self.read(spark, table)} | exported
 
     def holds(self, spark: SparkSession, table: str) -> bool:
         """Whether both of the table's folders were written to the end."""
         return all(Folder(spark, path).has("_SUCCESS") for path in (self.table_path(table), self.csv_path(table)))
+
+    def _layout(self, table: str) -> Partitioning | None:
+        return DAYS[table] if self.by_day else None
+
+
+def configured_destination(spark: SparkSession, by_day: bool = False, throwaway: bool = False) -> Destination:
+    """Where a ready-made query publishes: ``spark.logstrata.output`` and ``spark.logstrata.database``, if they are set.
+
+    Otherwise, or if the query must start from nothing, the files last only as long as the application. A lasting
+    catalog then gets them in a database of their own, so that no real table is left pointing at nothing.
+    """
+    root = None if throwaway else spark.conf.get("spark.logstrata.output", None)
+    database = spark.conf.get("spark.logstrata.database", None)
+    if not root:
+        root = new_location(spark, "layers")
+        database = None if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" else "logstrata_scratch"
+    return Destination(root, configured_warehouse(spark, default_folder=f"{root}/warehouse"), database, by_day)

@@ -1,17 +1,23 @@
 """Each batch job run on the tables of a data folder.
 
-Outputs go to a new location in the shared folder, and to the warehouse that the session's settings name.
+Outputs go where ``configured_destination`` says, and to the warehouse that the session's settings name.
 """
 
+import logging
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logstrata.operators import hourly
 from logstrata.operators.cleanse import cleanse, curate
-from logstrata.operators.relational import slices_along
-from logstrata.plans import audit, incremental, intake, layers, maintenance
-from logstrata.plans.publish import Destination
+from logstrata.operators.lookup import look_up
+from logstrata.operators.ordering import with_position
+from logstrata.operators.relational import add_up, slices_along, union_all
+from logstrata.plans import audit, incremental, intake, layers, maintenance, upkeep
+from logstrata.plans.nightly import LogFileLoader, landing_order
+from logstrata.plans.publish import configured_destination
 from logstrata.schemas import (
     CLEANSED_TABLE,
     CURATED,
@@ -20,34 +26,40 @@ from logstrata.schemas import (
     PUBLISHED_TABLES,
     RAW,
     RAW_TABLE,
+    REQUEST_KEY,
     TOTALS_TABLE,
 )
 from logstrata.session import concurrently
+from logstrata.sources.files import Folder
 from logstrata.sources.locations import Source
-from logstrata.sources.scratch import new_location
-from logstrata.sources.tables import count_tables, input_path, load, write_parquet
+from logstrata.sources.partitioning import by_day
+from logstrata.sources.scratch import materialize, new_location
+from logstrata.sources.tables import count_tables, input_path, load, preview_table, write_parquet
 from logstrata.sources.text import write_log_files
-from logstrata.sources.versioned import VersionedTable, by_day
-from logstrata.sources.warehouse import configured_warehouse
+from logstrata.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+_NIGHTS = 3
 
 
 def raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw layer of the landed log lines, and return it."""
-    destination = _destination(spark)
+    destination = configured_destination(spark)
     layers.run_raw_job(spark, Source(input_path(data_dir, "access_log")), destination)
     return destination.read(spark, RAW_TABLE)
 
 
 def cleansed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleansed layer of the raw requests, and return it."""
-    destination = _destination(spark)
+    destination = configured_destination(spark)
     layers.run_cleansed_job(spark, Source(input_path(data_dir, "raw_requests")), destination)
     return destination.read(spark, CLEANSED_TABLE)
 
 
 def curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated layer and both hourly aggregates of the cleansed requests, and return the layer."""
-    destination = _destination(spark)
+    destination = configured_destination(spark)
     layers.run_curated_job(spark, Source(input_path(data_dir, "cleansed_requests")), destination)
     return destination.read(spark, CURATED_TABLE)
 
@@ -55,34 +67,33 @@ def curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the requests per hour and client, and return them."""
     requests = load(spark, data_dir, "cleansed_requests")
-    return _destination(spark).publish(hourly.hourly_per_host(requests), PER_HOST_TABLE)
+    return configured_destination(spark).publish(hourly.hourly_per_host(requests), PER_HOST_TABLE)
 
 
 def hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the requests per hour, and return them."""
     requests = load(spark, data_dir, "cleansed_requests")
-    return _destination(spark).publish(hourly.hourly_totals(requests), TOTALS_TABLE)
+    return configured_destination(spark).publish(hourly.hourly_totals(requests), TOTALS_TABLE)
 
 
 def all_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all five tables of the landed log lines, and return the hourly totals."""
-    destination = _destination(spark)
+    destination = configured_destination(spark)
     layers.run_layers(spark, Source(input_path(data_dir, "access_log")), destination)
     return destination.read(spark, TOTALS_TABLE)
 
 
 def resume_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after the cleansed layer, resume it, and return the row counts of all five tables."""
-    source, destination = Source(input_path(data_dir, "access_log")), _destination(spark)
+    source, destination = Source(input_path(data_dir, "access_log")), configured_destination(spark)
     layers.run_layers(spark, source, destination, stop_after="cleansed")
     layers.run_layers(spark, source, destination, resume=True)
-    return count_tables(spark, list(PUBLISHED_TABLES))
+    return count_tables(spark, [destination.catalog.name_of(table) for table in PUBLISHED_TABLES])
 
 
 def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the log lines into a raw layer and a quarantine, and return the quarantine."""
-    root = new_location(spark, "intake")
-    return intake.quarantine_lines(load(spark, data_dir, "access_log"), f"{root}/raw", f"{root}/quarantine")
+    return intake.quarantine_lines(load(spark, data_dir, "access_log"), new_location(spark, "intake"))
 
 
 def scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,21 +140,19 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated layer and both aggregates, and tell whether each copy of them holds the same values."""
-    job, destination = layers.JOBS["curated"], _destination(spark)
+    job, destination = layers.JOBS["curated"], configured_destination(spark)
     job.run(spark, Source(input_path(data_dir, "cleansed_requests")), destination)
     return audit.compare_copies(spark, destination, job.publishes)
 
 
 def compact_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw requests through four loads of small files, compact them, and return the layer."""
+    """Store the raw requests through four loads of small files, compact them towards 128 MB, and return the layer."""
     raw, table = load(spark, data_dir, "raw_requests"), VersionedTable(spark, new_location(spark, RAW_TABLE), RAW)
     loads, cores = slices_along(raw, "id", 4), spark.sparkContext.defaultParallelism
     rows_per_file = min(100_000, raw.count() // (len(loads) * cores) + 1)
     for folders in concurrently(spark, *[partial(table.stage, rows, rows_per_file) for rows in loads]):
         table.commit(folders)
-    # A small layer gets smaller files, so that it can still be read by all cores.
-    target_bytes = min(maintenance.TARGET_FILE_BYTES, table.size_of(table.folders_of()) // cores + 1)
-    maintenance.compact(table, target_bytes=target_bytes)
+    maintenance.compact(table, target_bytes=maintenance.TARGET_FILE_BYTES)
     return table.read()
 
 
@@ -166,6 +175,48 @@ def purge_labelled_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rewritten_days(requests, curated.read(), rewritten)
 
 
-def _destination(spark: SparkSession) -> Destination:
-    root = new_location(spark, "layers")
-    return Destination(root, configured_warehouse(spark, default_folder=f"{root}/warehouse"))
+def attach_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all five tables, attach their root to a database that lacks them, and count them there through SQL."""
+    destination, database = configured_destination(spark), f"logstrata_attached_{uuid4().hex[:8]}"
+    layers.run_layers(spark, Source(input_path(data_dir, "access_log")), destination)
+    layers.attach_tables(spark, destination.root, database)
+    for table, key, count in ((RAW_TABLE, "id", 10), (CLEANSED_TABLE, "row_id", 10), (CURATED_TABLE, "row_id", 5)):
+        log.info("%s begins with %s", table, preview_table(spark, f"{database}.{table}", key, count).collect())
+
+    def summary(table: str) -> DataFrame:
+        columns = PUBLISHED_TABLES[table].names
+        hosts = "count(DISTINCT host)" if "host" in columns else "bigint(NULL)"
+        gets = "count_if(method = 'GET')" if "method" in columns else "coalesce(sum(no_get), 0)"
+        figures = f"'{table}' AS table_name, count(*) AS row_count, {hosts} AS hosts, {gets} AS no_get"
+        return spark.sql(f"SELECT {figures} FROM {database}.{table}")
+
+    return union_all(*map(summary, PUBLISHED_TABLES))
+
+
+def maintain_published_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all five tables by day; expire, erase and compact them; and count what is left of each day."""
+    destination = configured_destination(spark, by_day=True, throwaway=True)
+    layers.run_layers(spark, Source(input_path(data_dir, "access_log")), destination)
+    days = materialize(audit.rows_by_day(spark, destination, [TOTALS_TABLE]).select("day"))
+    upkeep.expire_published(spark, destination)
+    upkeep.erase_published(spark, destination, load(spark, data_dir, "erasure_requests"))
+    upkeep.compact_published(spark, destination, maintenance.TARGET_FILE_BYTES)
+    return add_up(["day"], days, audit.rows_by_day(spark, destination, PUBLISHED_TABLES))
+
+
+def load_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the log as text files over three nights, load each night's, and trace every request to its first line."""
+    root, lines = Folder(spark, new_location(spark, "nightly")), load(spark, data_dir, "access_log")
+    files = with_position(lines.select("source_file").distinct(), landing_order(), "place")
+    nights = files.select("source_file", F.floor((F.col("place") - 1) * _NIGHTS / files.count()).alias("night"))
+    lines = look_up(lines, nights, ["source_file"], spread_by=["line_id"])
+    names = [f"night={number}" for number in range(_NIGHTS)]
+    concurrently(spark, *[partial(write_log_files, lines.where(name), f"{root.path}/waiting/{name}") for name in names])
+
+    Folder(spark, f"{root.path}/landing").create()
+    for name in names:
+        root.move(f"waiting/{name}", f"landing/{name}")
+        loader = LogFileLoader(spark, root.path)
+        loader.load(f"{root.path}/landing")
+    requests = loader.layers.cleansed.read().select("row_id", *REQUEST_KEY)
+    return loader.traced(requests).select("source_file", "line_no", *requests.columns)

@@ -107,3 +107,36 @@ PURGE_LABELLED_BOTS = """
 SELECT timestamp::DATE AS day, count(*) AS rows_before, count(*) FILTER (is_bot IS NOT true) AS rows_after,
        rows_after < rows_before AS rewritten
 FROM cleansed_requests LEFT JOIN host_labels USING (host) GROUP BY 1"""
+
+ATTACH_PUBLISHED_TABLES = f"""
+WITH requests AS {_CLEANSED_LOG}
+SELECT 'rawtable' AS table_name, count(*) AS row_count, count(DISTINCT host) AS hosts,
+       count(*) FILTER (method = 'GET') AS no_get
+FROM ({PARSE_ACCESS_LOG})
+UNION ALL SELECT unnest(['cleansedtable', 'curatedtable']), count(*), count(DISTINCT host),
+                 count(*) FILTER (method = 'GET')
+FROM requests
+UNION ALL SELECT 'perdevicetable', count(*), count(DISTINCT host), coalesce(sum(no_get), 0)::BIGINT
+FROM {per_host("requests")}
+UNION ALL SELECT 'acrossdevicetable', count(*), NULL, coalesce(sum(no_get), 0)::BIGINT FROM {totals("requests")}"""
+
+MAINTAIN_PUBLISHED_LAYERS = f"""
+WITH lines AS (
+    SELECT {TIME}::DATE AS day, (host, timestamp, method) AS request,
+           host IS NULL OR host NOT IN (SELECT host FROM erasure_requests WHERE host != 'N/A') AS stays,
+           day IS NULL OR day > max(day) OVER () - 14 AS recent
+    FROM ({PARSE_ACCESS_LOG})
+)
+SELECT day, count(*) FILTER (stays AND recent) AS raw_rows,
+       count(DISTINCT request) FILTER (stays AND recent) AS cleansed_rows, cleansed_rows AS curated_rows,
+       count(DISTINCT request) FILTER (stays) AS per_host_total, per_host_total AS hourly_total
+FROM lines GROUP BY day"""
+
+LOAD_NEW_LOG_FILES = f"""
+WITH lines AS (
+    SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_id) AS line_no,
+           (dense_rank() OVER (ORDER BY split_part(source_file, '/', -1), source_file) << 36) + line_no AS id, {FIELDS}
+    FROM access_log
+)
+SELECT source_file, line_no, row_id, requests.host, requests.timestamp, requests.method
+FROM {cleansed("lines")} requests JOIN lines ON row_id = id"""

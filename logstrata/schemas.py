@@ -94,4 +94,5 @@ INPUT_TABLES = {
     "raw_csv": record(line_id=LONG, file_name=TEXT, value=TEXT),
     "cleansed_requests": CLEANSED,
     "host_labels": HOST_LABELS,
+    "erasure_requests": record(erasure_id=LONG, host=TEXT),
 }

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +37,12 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         spark.conf.unset(name)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core. By default Spark starts one per folder, and tables have thousands."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
 

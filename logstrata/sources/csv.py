@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from logstrata.schemas import DOUBLE, LONG, TEXT, TIME, record
+from logstrata.session import quick_listing
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.text import read_log_files
+from logstrata.sources.text import read_lines
 
 _DIALECT = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Values may hold line breaks, so a reader cannot split a file. This keeps each file a small task.
-_ROWS_PER_FILE = 500_000
+# Values may hold line breaks, so a reader cannot split a file. The limit on rows keeps each file a small task.
+WRITE_OPTIONS = _DIALECT | {"header": "true", "lineSep": "\n", "maxRecordsPerFile": "500000"}
+
+# One field: quoted, plain or empty.
+_FIELD = r'(?>"(?:[^"\\]++|\\.)*+"|[^,"][^,]*+|)'
 
 
 class _Kind(NamedTuple):
@@ -39,7 +43,7 @@ _KINDS = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder with headered CSV files, written in parallel."""
-    _write(rows, path, _ROWS_PER_FILE)
+    rows.write.options(**WRITE_OPTIONS).csv(path, "overwrite")
 
 
 def write_single_csv(rows: DataFrame, path: str) -> None:
@@ -47,16 +51,16 @@ def write_single_csv(rows: DataFrame, path: str) -> None:
 
     The rows are computed in parallel but written by one task, so this suits summaries and not whole layers.
     """
-    _write(rows.repartition(1), path, rows_per_file=0)
-
-
-def _write(rows: DataFrame, path: str, rows_per_file: int) -> None:
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, "overwrite", header=True, lineSep="\n")
+    rows.repartition(1).write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", 0).csv(path, "overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder that ``write_csv`` wrote; a malformed row is an error. Without a schema all columns are text."""
-    return _reader(spark).csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+    """Read a folder that ``write_csv`` wrote. Without a schema all columns are text.
+
+    A malformed row is an error, and so is a header that does not name the schema's columns in order.
+    """
+    with quick_listing(spark):
+        return _reader(spark).csv(path, schema, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -67,7 +71,7 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def _reader(spark: SparkSession) -> DataFrameReader:
     # With the default marker, empty text, Spark would read "" as null too.
     unused_null_marker = uuid4().hex
-    return spark.read.options(**_DIALECT, nullValue=unused_null_marker)
+    return spark.read.options(**_DIALECT, nullValue=unused_null_marker, enforceSchema=False, recursiveFileLookup=True)
 
 
 def read_csv_checked(scratch: Scratch, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -77,13 +81,14 @@ def read_csv_checked(scratch: Scratch, path: str, schema: StructType) -> tuple[D
     fields are null. Blank lines are skipped, and so is the first other line of each file. A malformed line comes
     unchanged as ``value``, with its ``source_file`` and a ``reason``.
     """
-    lines = read_log_files(scratch.spark, path, with_part=True).where(~_is_blank())
+    lines = read_lines(scratch.spark, path).where(~_is_blank()).withColumn("head", _leading_fields(len(schema)))
     options = _DIALECT | {"columnNameOfCorruptRecord": "_unparsed"}
-    fields = F.from_csv("value", record(schema, _unparsed=TEXT).simpleString(), options)
-    reason = F.when(F.isnotnull("fields._unparsed"), "bad_fields").when(F.isnull(f"fields.{schema.names[0]}"), "no_id")
+    fields = F.from_csv("head", record(schema, _unparsed=TEXT).simpleString(), options)
+    is_misshapen = F.isnotnull("fields._unparsed") | (F.col("head") != F.col("value"))
+    reason = F.when(is_misshapen, "bad_fields").when(F.isnull(f"fields.{schema.names[0]}"), "no_id")
     judged = lines.withColumn("fields", fields).select(
         "source_file",
-        F.struct("part", "line_id").alias("position"),
+        "position",
         "fields",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
@@ -97,9 +102,9 @@ def read_csv_checked(scratch: Scratch, path: str, schema: StructType) -> tuple[D
 
 def read_csv_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Every non-blank line, headers included, as text columns ``_c0`` and on, cut or padded to ``width``."""
-    lines = read_log_files(spark, path).where(~_is_blank())
+    lines = read_lines(spark, path).where(~_is_blank())
     columns = ", ".join(f"_c{position} string" for position in range(width))
-    return lines.select(F.from_csv("value", columns, _DIALECT).alias("fields")).select("fields.*")
+    return lines.select(F.from_csv(_leading_fields(width), columns, _DIALECT).alias("fields")).select("fields.*")
 
 
 def column_kinds(spark: SparkSession, path: str) -> DataFrame:
@@ -130,5 +135,10 @@ def _first_kind(tests: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit("string")).alias("kind")
 
 
+def _leading_fields(count: int) -> Column:
+    """The line up to the end of so many fields. The parser gives up on very wide lines, so it gets no more."""
+    return F.regexp_extract("value", rf"(?s)\A{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}+", 0)
+
+
 def _is_blank() -> Column:
     return F.trim("value") == ""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logstrata.sources.csv import read_csv, read_csv_lines
+from logstrata.sources.files import Folder
 from logstrata.sources.text import read_log_files
 from logstrata.sources.versioned import VersionedTable
 
@@ -26,8 +27,7 @@ class Source:
         """The input under the schema that the job declares."""
         match self.format:
             case "parquet":
-                # Fitting the stored schema makes a wrong folder an error; imposing ours would give rows of nulls.
-                return spark.read.parquet(self.location).select(*schema.names).to(schema)
+                return _read_parquet(spark, self.location, schema)
             case "csv":
                 return read_csv(spark, self.location, schema)
             case "csv-lines":
@@ -39,3 +39,12 @@ class Source:
             case "table":
                 return spark.table(self.location).select(*schema.names).to(schema)
         raise ValueError(f"unknown format {self.format!r}, expected one of {FORMATS}")
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    folder = Folder(spark, path)
+    # An empty table that was written by day has no file to take a schema from.
+    if folder.has("_SUCCESS") and not folder.count("[!_.]*"):
+        return spark.read.schema(schema).parquet(path)
+    # Fitting the stored schema makes a wrong folder an error; imposing ours would give rows of nulls.
+    return spark.read.parquet(path).select(*schema.names).to(schema)

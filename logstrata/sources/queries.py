@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logstrata.operators.cleanse import curate
 from logstrata.operators.hourly import hourly_per_host, hourly_totals, totals_over_hosts
+from logstrata.plans.publish import configured_destination
 from logstrata.schemas import (
     CLEANSED,
     CLEANSED_TABLE,
@@ -16,7 +17,7 @@ from logstrata.schemas import (
 )
 from logstrata.sources import csv, text
 from logstrata.sources.scratch import new_location
-from logstrata.sources.tables import count_tables, load, preview_table, save_table, scan_table
+from logstrata.sources.tables import count_tables, load, preview_table, scan_table
 from logstrata.sources.warehouse import configured_warehouse
 
 
@@ -24,7 +25,7 @@ def scan_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's lines with the name of their file, as read from a folder of text files."""
     path = new_location(spark, "logs")
     text.write_log_files(load(spark, data_dir, "access_log"), path)
-    return text.read_log_files(spark, path).drop("line_id")
+    return text.read_lines(spark, path).drop("position")
 
 
 def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +44,18 @@ def scan_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed layer, saved in the catalog and queried by its name."""
-    _save(load(spark, data_dir, "cleansed_requests"), CLEANSED_TABLE)
-    return scan_table(spark, CLEANSED_TABLE)
+    return scan_table(spark, _save(load(spark, data_dir, "cleansed_requests"), CLEANSED_TABLE))
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows with the lowest id in the saved raw table."""
-    _save(load(spark, data_dir, "raw_requests"), RAW_TABLE)
-    return preview_table(spark, RAW_TABLE, order_by="id")
+    return preview_table(spark, _save(load(spark, data_dir, "raw_requests"), RAW_TABLE), order_by="id")
 
 
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in both saved hourly aggregates."""
     per_host = _save(hourly_per_host(load(spark, data_dir, "cleansed_requests")), PER_HOST_TABLE)
-    _save(totals_over_hosts(per_host), TOTALS_TABLE)
-    return count_tables(spark, [PER_HOST_TABLE, TOTALS_TABLE])
+    return count_tables(spark, [per_host, _save(totals_over_hosts(spark.table(per_host)), TOTALS_TABLE)])
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated layer as saved in the catalog."""
-    return _save(curate(load(spark, data_dir, "cleansed_requests")), CURATED_TABLE)
+    return spark.table(_save(curate(load(spark, data_dir, "cleansed_requests")), CURATED_TABLE))
 
 
 def sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +88,8 @@ def sink_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(spark, CLEANSED_TABLE, CLEANSED)
 
 
-def _save(rows: DataFrame, table: str) -> DataFrame:
-    return save_table(rows, table, new_location(rows.sparkSession, table))
+def _save(rows: DataFrame, table: str) -> str:
+    """Save a catalog table and return its full name."""
+    catalog = configured_destination(rows.sparkSession).catalog
+    catalog.load(rows, table)
+    return catalog.name_of(table)

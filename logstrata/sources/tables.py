@@ -46,5 +46,5 @@ def preview_table(spark: SparkSession, name: str, order_by: str, rows: int = 10)
 
 def count_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """``table_name`` and ``row_count`` of each catalog table."""
-    query = "SELECT :name AS table_name, count(*) AS row_count FROM IDENTIFIER(:name)"
+    query = "SELECT substring_index(:name, '.', -1) AS table_name, count(*) AS row_count FROM IDENTIFIER(:name)"
     return union_all(*[spark.sql(query, {"name": name}) for name in names])

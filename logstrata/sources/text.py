@@ -4,41 +4,88 @@ A log file is named by its path below the folder. A file that Spark wrote is a s
 parts, so that a huge one needs no single writer; it reads back under ``NAME``.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logstrata.functions.measures import row_count
 from logstrata.functions.text import first_match
-from logstrata.session import default_setting
+from logstrata.operators.lookup import look_up
+from logstrata.session import quick_listing
 from logstrata.sources.files import Folder
+from logstrata.sources.scratch import materialize
 
 # What Spark calls the subfolder for an empty name.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
+_ZONE_BITS = 52
 
-def read_log_files(spark: SparkSession, path: str, with_part: bool = False) -> DataFrame:
-    """``line_id``, ``source_file`` and ``value`` of each line under ``path``; compressed files are unpacked.
 
-    Ids are unique and rise within a file. They are not consecutive, and depend on how Spark splits the files. In a
-    file that is stored in parts they rise within each part, and ``with_part`` adds the number of the ``part``.
+def list_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``source_file`` of each file under ``path`` that is not empty. No file is opened."""
+    with quick_listing(spark):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.where("length > 0").select(_source_file(spark, path)).distinct()
+
+
+def read_lines(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """``source_file``, ``value`` and ``position`` of each line under ``path``; compressed files are unpacked.
+
+    With ``names``, no other file is opened. Positions are unique and rise within a file, but depend on how Spark
+    splits the files: a ``stretch`` is one split, and its ``row`` numbers are consecutive.
     """
-    part = F.coalesce(first_match("_metadata.file_name", r"^part-(\d+)").try_cast("int"), F.lit(0))
     with quick_listing(spark):
         files = spark.read.text(path, recursiveFileLookup=True)
-    lines = files.select(
-        F.monotonically_increasing_id().alias("line_id"), _source_file(spark, path), "value", part.alias("part")
+    if names is not None:
+        files = files.where(_source_file(spark, path).isin(names))
+    part = F.coalesce(first_match("_metadata.file_name", r"^part-(\d+)").try_cast("int"), F.lit(0)).alias("part")
+    stretch = F.struct(part, "_metadata.file_path", "_metadata.file_block_start").alias("stretch")
+    position = F.struct(stretch, F.monotonically_increasing_id().alias("row")).alias("position")
+    return files.select(_source_file(spark, path), "value", position)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """``line_id``, ``source_file``, ``value`` and ``line_no``, from 1, of each line. The lines are stored on the way.
+
+    A file's ids count up from a hash of its address and its first line. So they last however the file is split,
+    whichever other files are read, and when lines are appended; and separate loads get separate ids. Should two files
+    of one load ever hash too close together, the later one is moved up.
+    """
+    lines = materialize(read_lines(spark, path, names).select("source_file", "value", "position.*"))
+    opening = F.min_by(F.xxhash64("stretch.file_path", "value"), "row").alias("opening")
+    stretches = lines.groupBy("source_file", "stretch").agg(F.min("row").alias("first"), row_count("size"), opening)
+
+    in_file, size = Window.partitionBy("source_file").orderBy("stretch"), F.col("size")
+    # The highest bits name a zone. The next is left clear, so that no file runs into another zone.
+    origin = F.first("opening").over(in_file).bitwiseAND(2**63 - 1 - 2 ** (_ZONE_BITS - 1))
+    stretches = stretches.withColumns({"before": F.sum(size).over(in_file) - size, "origin": origin})
+    in_zone = Window.partitionBy(F.shiftright("origin", _ZONE_BITS)).orderBy("origin", "source_file", "stretch")
+    stretches = stretches.withColumn("taken", F.sum(size).over(in_zone) - size)
+    first_id = (F.col("taken") + F.max(F.col("origin") - F.col("taken")).over(in_zone)).alias("first_id")
+    stretches = materialize(stretches.select("stretch", "first", "before", first_id))
+    return look_up(lines, stretches, ["stretch"], spread_by=["row"]).selectExpr(
+        "first_id + (row - first) AS line_id", "source_file", "value", "before + (row - first) + 1 AS line_no"
     )
-    return lines if with_part else lines.drop("part")
 
 
-def watch_log_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``source_file`` and ``value`` for the files that land under ``path``."""
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id``, ``source_file`` and ``value`` of each line, under the lasting ids of ``read_numbered_lines``."""
+    return read_numbered_lines(spark, path).drop("line_no")
+
+
+def watch_log_files(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, max_age_days: int = 36500
+) -> DataFrame:
+    """A stream of ``source_file`` and ``value`` for the files that land under ``path``.
+
+    Spark remembers the names of files, and skips those that are ``max_age_days`` older than the newest. Shipping tools
+    keep a file's modification time, so by default none is skipped. ``plans.nightly`` keeps its register in a table.
+    """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Shipping tools keep a file's modification time, and by default Spark would skip one older than a week.
-    return reader.option("maxFileAge", "36500d").text(path).select(_source_file(spark, path), "value")
+    return reader.option("maxFileAge", f"{max_age_days}d").text(path).select(_source_file(spark, path), "value")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -53,12 +100,6 @@ def write_log_files(lines: DataFrame, path: str) -> None:
     ordered.select("source_file", "value").write.partitionBy("source_file").text(path)
 
 
-def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List files with one task per core. By default Spark starts one per file, and log folders hold thousands."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_setting(spark, setting, spark.sparkContext.defaultParallelism)
-
-
 def _source_file(spark: SparkSession, path: str) -> Column:
     """A line's file name. This runs once per line, so it cuts the address short before it decodes anything."""
     address = F.col("_metadata.file_path")

@@ -14,37 +14,16 @@ only one to replace.
 import json
 from collections import deque
 from collections.abc import Iterable, Mapping
-from typing import Any, NamedTuple, Self
+from copy import copy
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logstrata.schemas import without
+from logstrata.session import quick_listing
 from logstrata.sources.files import Folder, OwnFolder
-
-# The partition of rows whose partition value is null.
-UNDATED = "none"
-
-
-class Partitioning(NamedTuple):
-    """How a table is divided: what its folders are called, and the SQL expression that gives a row's folder."""
-
-    name: str
-    expression: str
-
-    def of_row(self) -> Column:
-        """The partition that a row belongs in."""
-        return F.expr(f"coalesce(cast({self.expression} AS string), '{UNDATED}')")
-
-
-def by_day(column: str = "timestamp") -> Partitioning:
-    """One partition per date of a timestamp, a date or a ``day_hour`` label."""
-    return Partitioning("day", f"cast(`{column}` AS date)")
-
-
-# For tables that are always read whole, and the one partition that they have.
-UNDIVIDED = Partitioning("part", "'all'")
-WHOLE = frozenset({"all"})
+from logstrata.sources.partitioning import UNDIVIDED, Partitioning, small_tasks
 
 
 def partition_of(folder: str) -> str:
@@ -67,7 +46,7 @@ class VersionedTable:
         self._versions = Folder(spark, f"{path}/_versions")
         self._own_folders: dict[str, OwnFolder] = {}
         # Each version that this object replaced, with the folders that left the table then.
-        self._replaced: deque[tuple[int, list[str]]] = deque()
+        self._replaced: deque[tuple[int, set[str]]] = deque()
         stored = _latest_version(self._versions)
         if stored and StructType.fromJson(stored["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"{path} holds a table with other columns")
@@ -111,25 +90,32 @@ class VersionedTable:
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some of the table's folders, current or staged."""
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        with quick_listing(self.spark):
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
+    def without(self, *columns: str) -> Self:
+        """The current version less some columns, for reading."""
+        view = copy(self)
+        view.schema = without(self.schema, *columns)
+        return view
+
     def write(self, rows: DataFrame, replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one step: empty the partitions ``replacing``, add ``rows`` and record ``notes``."""
-        self.commit(self.stage(self.arranged(rows)), replacing, notes)
-
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows spread so that a small partition gets one file and a large one is written by many tasks."""
-        if self.partitioning == UNDIVIDED:
-            return rows
-        placed = rows.select(*self.schema.names, self.partitioning.of_row().alias("_partition"))
-        return placed.hint("rebalance", "_partition")
-
-    def stage(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
-        """Write ``rows`` as they are spread over tasks, unseen by readers, and return the new folders."""
-        target, name = OwnFolder(self.spark, self.path, "data"), self.partitioning.name
-        placed = rows.select(*self.schema.names, self.partitioning.of_row().alias(name))
-        placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(name).parquet(target.path)
+        self.commit(self.stage(rows, arrange=True), replacing, notes)
+
+    def stage(self, rows: DataFrame, rows_per_file: int = 0, arrange: bool = False, label: str = "data") -> list[str]:
+        """Write ``rows``, unseen by readers, and return the new folders, whose names start with ``label``.
+
+        To ``arrange`` the rows is to gather them by partition and, if they have a ``slot``, sort them by it.
+        """
+        target, name = OwnFolder(self.spark, self.path, label), self.partitioning.name
+        rows = rows.select(*self.schema.names)
+        placed = self.partitioning.gather(rows) if arrange else self.partitioning.label(rows)
+        if arrange and "slot" in self.schema.names:
+            placed = placed.sortWithinPartitions(name, "slot")
+        with small_tasks(rows.sparkSession):
+            placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(name).parquet(target.path)
         staged = [f"{target.name}/{folder}" for folder in target.names(f"{name}=")]
         self._own_folders.update(dict.fromkeys(staged, target))
         if not staged:
@@ -140,7 +126,7 @@ class VersionedTable:
         self, staged: Iterable[str] = (), replacing: Iterable[str] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
         """Publish the next version. It fails if another writer has published one since this object last did."""
-        emptied = set(replacing)
+        staged, emptied = list(staged), set(replacing)
         folders = {partition: list(self.folders[partition]) for partition in self.partitions - emptied}
         for folder in staged:
             folders.setdefault(partition_of(folder), []).append(folder)
@@ -149,7 +135,7 @@ class VersionedTable:
         if (self._versions.last_name("*.json") or "") > _version_file(self.version):
             raise FileExistsError(f"another writer has changed {self.path}")
         self._versions.publish_text(_version_file(state["version"]), json.dumps(state | layout, sort_keys=True))
-        self._replaced.append((self.version, self.folders_of(emptied)))
+        self._replaced.append((self.version, set(self.folders_of(emptied)).difference(staged)))
         self.version, self.folders, self.notes = state["version"], state["folders"], state["notes"]
 
     def sweep(self, keep_versions: int = 0) -> None:

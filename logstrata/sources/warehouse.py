@@ -1,24 +1,32 @@
-"""Warehouse targets. The caller chooses the kind and supplies every address and credential."""
+"""Places that receive copies of tables. The caller chooses the kind and supplies every address and credential."""
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence, Set
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logstrata.errors import DataCheckError, expect_rows
 from logstrata.functions.measures import row_count
 from logstrata.schemas import LONG
-from logstrata.sources.versioned import UNDATED, VersionedTable, by_day, partition_of
+from logstrata.session import concurrently, quick_listing
+from logstrata.sources.partitioning import Partitioning, small_tasks
+from logstrata.sources.versioned import VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
 _SETTINGS = "spark.logstrata.warehouse."
 _REPEATED_LOADS = 2
 
+# In a database, this column holds the digits of a row's day or hour, or 0.
+_PERIOD = "period_no"
+
 
 class Warehouse(ABC):
     """A place outside the pipeline that receives typed copies of its tables."""
@@ -28,75 +36,142 @@ class Warehouse(ABC):
         """The rows that the warehouse holds."""
 
     @abstractmethod
-    def _overwrite(self, rows: DataFrame, table: str) -> None:
-        """Replace a table, creating it if need be."""
+    def overwrite(self, rows: DataFrame, table: str, partitioning: Partitioning | None = None) -> None:
+        """Replace a table, creating it if need be. With a ``partitioning`` it can later be changed in parts."""
+
+    @abstractmethod
+    def refresh(self, layer: VersionedTable, table: str, partitions: Set[str]) -> None:
+        """Make some days or hours of a table equal those of a layer, which may have no rows in them.
+
+        No other rows are sent, and repeating the call changes nothing.
+        """
+
+    @abstractmethod
+    def extend(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        """Send only the rows of ``folders``, which are all that a layer has gained in their partitions."""
 
     def count(self, spark: SparkSession, table: str, schema: StructType) -> int:
         """The number of rows that the warehouse holds."""
         return self.read(spark, table, schema).count()
 
-    def load(self, rows: DataFrame, table: str) -> None:
-        """Replace a table with stored rows, and check that it then holds as many as were sent."""
+    def load(self, rows: DataFrame, table: str, partitioning: Partitioning | None = None) -> None:
+        """Overwrite a table with stored rows, and check that it then holds as many as were sent."""
 
         def overwrite_and_check() -> None:
             sent = Observation()
-            self._overwrite(rows.observe(sent, row_count("rows")), table)
+            self.overwrite(rows.observe(sent, row_count("rows")), table, partitioning)
             expect_rows(f"warehouse table {table}", self.count(rows.sparkSession, table, rows.schema), sent.get["rows"])
 
         _with_second_chances(overwrite_and_check)
 
-    def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        """Bring a table in line with a layer, divided by the day of ``timestamp``, of which only ``days`` changed.
-
-        Repeating the call changes nothing. A target that cannot replace single days gets the whole layer.
-        """
-        if days or not layer.partitions:
-            self.load(layer.read(), table)
-
-    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
-        """Bring a table in line with a layer that has only gained ``folders`` since the table was last in line."""
-        self.refresh_days(layer, table, set(map(partition_of, folders)))
-
 
 @dataclass(frozen=True)
 class FolderWarehouse(Warehouse):
-    """One folder of Parquet or ORC files per table, for warehouses that query external tables."""
+    """One folder of Parquet or ORC files per table, which any reader can take as it is.
+
+    With ``file_bytes``, refreshed partitions are written as files of about that size.
+    """
 
     root: str
     format: str = "parquet"
+    file_bytes: int | None = None
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        return spark.read.load(f"{self.root}/{table}", self.format, schema).select(*schema.names)
-
-    def _overwrite(self, rows: DataFrame, table: str) -> None:
-        rows.write.save(f"{self.root}/{table}", self.format, "overwrite")
-
-    def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        if days >= layer.partitions:
-            self._write_by_day(layer.read(), table, "overwrite", partitionOverwriteMode="static")
-        elif days:
-            self._write_by_day(layer.read(days), table, "overwrite", partitionOverwriteMode="dynamic")
-
-    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
-        self._write_by_day(layer.read_folders(folders), table, "append")
-
-    def _write_by_day(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
-        dated = rows.withColumn("day", by_day().of_row())
-        dated.write.save(f"{self.root}/{table}", self.format, mode, partitionBy="day", **options)
+        with quick_listing(spark):
+            return spark.read.load(f"{self.root}/{table}", self.format, schema, recursiveFileLookup=True)
+
+    def overwrite(self, rows: DataFrame, table: str, partitioning: Partitioning | None = None) -> None:
+        self._save(rows, table, partitioning, "overwrite", partitionOverwriteMode="static")
+
+    def refresh(self, layer: VersionedTable, table: str, partitions: Set[str]) -> None:
+        if filled := sorted(partitions & layer.partitions):
+            rows = self._in_files(layer, filled) if self.file_bytes else layer.read(filled)
+            self._save(rows, table, layer.partitioning, "overwrite", partitionOverwriteMode="dynamic")
+        # A dynamic overwrite reaches only the partitions that still have rows.
+        emptied = [f"{table}/{layer.partitioning.name}={partition}" for partition in partitions - layer.partitions]
+        no_rows = layer.read([])
+        concurrently(layer.spark, *[partial(self._save, no_rows, folder, None, "overwrite") for folder in emptied])
+
+    def extend(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        self._save(layer.read_folders(folders), table, layer.partitioning, "append")
+
+    def _save(self, rows: DataFrame, folder: str, partitioning: Partitioning | None, mode: str, **options: str) -> None:
+        writer = partitioning.label(rows).write.partitionBy(partitioning.name) if partitioning else rows.write
+        with small_tasks(rows.sparkSession):
+            writer.save(f"{self.root}/{folder}", self.format, mode, **options)
+
+    def _in_files(self, layer: VersionedTable, partitions: Sequence[str]) -> DataFrame:
+        """The rows of some partitions, with a task for each file that they need."""
+        plan, tasks = [], 0
+        for partition in partitions:
+            files = ceil(layer.size_of(layer.folders[partition]) / self.file_bytes)
+            plan += [F.lit(partition), F.lit([tasks, files])]
+            tasks += files
+        own = F.create_map(*plan)[layer.partitioning.of_row()]
+        return layer.read(partitions).repartitionById(tasks, own[0] + F.pmod(F.hash(*layer.schema.names), own[1]))
 
 
 @dataclass(frozen=True)
 class ConnectorWarehouse(Warehouse):
-    """Any Spark connector that takes the table name as its ``dbtable`` option."""
+    """Any Spark connector that takes the table name as its ``dbtable`` option.
+
+    Changed rows are loaded into a staging table, which is safe to repeat. The statements of ``swap`` then move them
+    into the table; they reach the warehouse through the connector's option ``statements_option``.
+    """
 
     options: Mapping[str, str] = field(repr=False)
     format: str
+    swap: str = "BEGIN; DELETE FROM {table} WHERE {replaced}; INSERT INTO {table} SELECT * FROM {staging}; COMMIT"
+    statements_option: str = "postactions"
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        return spark.read.load(format=self.format, **self._options_for(table)).to(schema)
+        return self._fetch(spark, table).to(schema)
+
+    def overwrite(self, rows: DataFrame, table: str, partitioning: Partitioning | None = None) -> None:
+        if partitioning:
+            digits = F.concat(F.lit("0"), F.regexp_replace(partitioning.of_row(), r"\D", ""))
+            rows = rows.withColumn(_PERIOD, digits.cast("long"))
+        self._send(rows, table, "overwrite")
+
+    def refresh(self, layer: VersionedTable, table: str, partitions: Set[str]) -> None:
+        self._change(layer, table, layer.folders_of(partitions), partitions)
+
+    def extend(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
+        try:
+            self._change(layer, table, folders, set())
+        except DataCheckError as error:
+            log.warning("replacing the partitions instead: %s", error)
+            self.refresh(layer, table, set(map(partition_of, folders)))
+
+    def _change(self, layer: VersionedTable, table: str, folders: Sequence[str], replaced: Set[str]) -> None:
+        """Swap rows in, and check that the table then has as many in the changed partitions as the layer."""
+        spark, staging, changed = layer.spark, f"{table}_staging", {*replaced, *map(partition_of, folders)}
+        if not changed:
+            return
+        self.load(layer.read_folders(folders), staging, layer.partitioning)
+        statements = self.swap.format(table=table, staging=staging, replaced=self._in(spark, replaced))
+        self._execute(spark, staging, statements)
+        held = self._count_where(spark, table, self._in(spark, changed))
+        expect_rows(f"changed partitions of warehouse table {table}", held, layer.read(changed).count())
+
+    def _in(self, spark: SparkSession, partitions: Set[str]) -> str:
+        periods = sorted(int("0" + "".join(filter(str.isdigit, partition))) for partition in partitions)
+        return f"{self._quoted(spark, _PERIOD)} IN ({', '.join(map(str, periods))})" if periods else "1 = 0"
 
-    def _overwrite(self, rows: DataFrame, table: str) -> None:
-        rows.write.save(format=self.format, mode="overwrite", **self._options_for(table))
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return column
+
+    def _count_where(self, spark: SparkSession, table: str, condition: str) -> int:
+        return self._fetch(spark, table).where(condition).count()
+
+    def _execute(self, spark: SparkSession, staging: str, statements: str) -> None:
+        self._send(self._fetch(spark, staging).limit(0), staging, "append", **{self.statements_option: statements})
+
+    def _fetch(self, spark: SparkSession, table: str, **options: object) -> DataFrame:
+        return spark.read.load(format=self.format, **self._options_for(table) | options)
+
+    def _send(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        rows.write.save(format=self.format, mode=mode, **self._options_for(table) | options)
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {**self.options, "dbtable": table}
@@ -106,57 +181,29 @@ class ConnectorWarehouse(Warehouse):
 class JdbcWarehouse(ConnectorWarehouse):
     """A database behind JDBC. ``options`` are those of Spark's JDBC source: ``url``, ``user``, ``password`` and so on.
 
-    Every task writes through a connection of its own; ``numPartitions`` limits how many are open at once.
+    Every task writes through a connection of its own; ``numPartitions`` limits how many are open at once. The
+    statements of ``swap`` run as one transaction, so readers never see a day half replaced.
     """
 
     format: str = "jdbc"
+    swap: str = "DELETE FROM {table} WHERE {replaced}; INSERT INTO {table} SELECT * FROM {staging}"
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """The rows, read in parallel by ranges of the whole-number column whose values lie furthest apart."""
         numbers = [self._quoted(spark, column.name) for column in schema if column.dataType == LONG]
         bounds = {name: self._ask(spark, f"MIN({name}) AS lowest, MAX({name}) AS highest", table) for name in numbers}
         ranges = [(high - low, name, low, high) for name, (low, high) in bounds.items() if low is not None]
-        reader = spark.read
-        if ranges:
-            _, name, low, high = max(ranges)
-            tasks = spark.sparkContext.defaultParallelism
-            reader = reader.options(partitionColumn=name, lowerBound=low, upperBound=high, numPartitions=tasks)
-        return reader.load(format=self.format, **self._options_for(table)).to(schema)
+        if not ranges:
+            return super().read(spark, table, schema)
+        _, name, low, high = max(ranges)
+        split = {"partitionColumn": name, "lowerBound": low, "upperBound": high}
+        return self._fetch(spark, table, numPartitions=spark.sparkContext.defaultParallelism, **split).to(schema)
 
     def count(self, spark: SparkSession, table: str, schema: StructType) -> int:
-        return self._ask(spark, "COUNT(*) AS total", table)[0]
-
-    def refresh_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        if days >= layer.partitions:
-            self.load(layer.read(), table)
-        elif days:
-            _with_second_chances(lambda: self._replace_days(layer, table, days))
+        return self._count_where(spark, table, "1 = 1")
 
-    def extend_days(self, layer: VersionedTable, table: str, folders: Sequence[str]) -> None:
-        days = set(map(partition_of, folders))
-        try:
-            self._append(layer, table, folders, days)
-        except DataCheckError as error:
-            log.warning("replacing the days instead: %s", error)
-            self.refresh_days(layer, table, days)
-
-    def _replace_days(self, layer: VersionedTable, table: str, days: set[str]) -> None:
-        self._execute(layer.spark, f"DELETE FROM {table} WHERE {self._day_condition(layer.spark, days)}")
-        self._append(layer, table, layer.folders_of(days), days)
-
-    def _append(self, layer: VersionedTable, table: str, folders: Sequence[str], days: set[str]) -> None:
-        """Insert some folders of a layer, and check that the table then has as many rows on ``days`` as the layer."""
-        layer.read_folders(folders).write.save(format=self.format, mode="append", **self._options_for(table))
-        (held,) = self._ask(layer.spark, "COUNT(*) AS total", f"{table} WHERE {self._day_condition(layer.spark, days)}")
-        expect_rows(f"changed days of warehouse table {table}", held, layer.read(days).count())
-
-    def _day_condition(self, spark: SparkSession, days: set[str]) -> str:
-        time = self._quoted(spark, "timestamp")
-        conditions = [f"{time} IS NULL"] if UNDATED in days else []
-        for day in sorted(days - {UNDATED}):
-            start, end = f"{{ts '{day} 00:00:00'}}", f"{{ts '{day} 23:59:59.999999'}}"
-            conditions.append(f"{time} BETWEEN {start} AND {end}")
-        return " OR ".join(conditions)
+    def _count_where(self, spark: SparkSession, table: str, condition: str) -> int:
+        return self._ask(spark, "COUNT(*) AS total", f"{table} WHERE {condition}")[0]
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", **super()._options_for(table)}
@@ -166,21 +213,27 @@ class JdbcWarehouse(ConnectorWarehouse):
 
     def _ask(self, spark: SparkSession, aggregates: str, source: str) -> Row:
         """Let the database work out one row of aggregates, so that no detail rows travel."""
-        query = f"(SELECT {aggregates} FROM {source}) answer"
-        return spark.read.load(format=self.format, **self._options_for(query)).first()
+        return self._fetch(spark, f"(SELECT {aggregates} FROM {source}) answer").first()
 
-    def _execute(self, spark: SparkSession, statement: str) -> None:
+    def _execute(self, spark: SparkSession, staging: str, statements: str) -> None:
         properties = spark._jvm.java.util.Properties()
         properties.putAll({name: str(value) for name, value in self.options.items()})
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in filter(str.strip, statements.split(";")):
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
 
 def configured_warehouse(spark: SparkSession, default_folder: str | None = None) -> Warehouse | None:
     """The warehouse that the session's ``spark.logstrata.warehouse.*`` settings describe.
 
-    ``folder`` names a folder of tables. Otherwise ``format`` names the connector, ``jdbc`` by default, and all other
-    settings are its options. Without any setting, the result is a warehouse in ``default_folder``, or none.
+    ``folder`` names a folder of tables. Otherwise ``format`` names the connector, ``jdbc`` by default; ``swap`` and
+    ``statements_option`` are as in ``ConnectorWarehouse``, and all other settings are the connector's options. Without
+    any setting, the result is a warehouse in ``default_folder``, or none.
     """
     settings = {
         name.removeprefix(_SETTINGS): value for name, value in spark.conf.getAll.items() if name.startswith(_SETTINGS)
@@ -189,8 +242,8 @@ def configured_warehouse(spark: SparkSession, default_folder: str | None = None)
         return FolderWarehouse(default_folder) if default_folder else None
     if "folder" in settings:
         return FolderWarehouse(settings["folder"], settings.get("format", "parquet"))
-    connector = settings.pop("format", "jdbc")
-    return JdbcWarehouse(settings) if connector == "jdbc" else ConnectorWarehouse(settings, connector)
+    own = {name: settings.pop(name) for name in ("format", "swap", "statements_option") if name in settings}
+    return (JdbcWarehouse if own.get("format", "jdbc") == "jdbc" else ConnectorWarehouse)(settings, **own)
 
 
 def _with_second_chances(load: Callable[[], None]) -> None:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Log lines can arrive days late, and most of these jobs must not lose any. Without a watermark, Spark's state store
-would have to hold the whole history in executor memory, so the history is kept in day-partitioned tables instead and
-each micro-batch is joined with the days that it touches.
+would have to hold the whole history in executor memory, so the history is kept in partitioned tables instead and
+each micro-batch is joined with the hours that it touches.
 """

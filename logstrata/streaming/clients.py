@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions.clock import day_of
 from logstrata.functions.measures import row_count, sums, total_kb
 from logstrata.functions.slots import may_touch, slot, widened
 from logstrata.functions.web import has_host_and_time
 from logstrata.operators.timeline import SESSION_GAP, activity_spans, merge_spans
 from logstrata.plans.batches import is_applied, stage, swap_rows, write_once
 from logstrata.schemas import CLEANSED, DOUBLE, FLAG, INT, LONG, TEXT, TIME, only, record
+from logstrata.sources.partitioning import by_hash, by_hour, hours_of
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
+from logstrata.sources.versioned import VersionedTable
 from logstrata.streaming.job import TableJob
 
 _LATEST_REQUEST = record(last_seen=TIME, last_row_id=LONG, last_request=TEXT, last_status=INT)
@@ -20,7 +20,7 @@ _LATEST_REQUEST = record(last_seen=TIME, last_row_id=LONG, last_request=TEXT, la
 class LiveSessions(TableJob):
     """Each client's visits. A late request may lengthen a stored visit or join two, which are then replaced.
 
-    Visits are stored under the day on which they end, so a batch looks only at the days from its oldest request on.
+    Visits are stored under the hour in which they end, so a batch looks only at the hours from its oldest request on.
     """
 
     input_schema = only(CLEANSED, "host", "timestamp", "size")
@@ -29,7 +29,7 @@ class LiveSessions(TableJob):
         super().__init__(spark, root)
         self._gap = gap
         schema = record(host=TEXT, session_start=TIME, session_end=TIME, requests=LONG, total_kb=DOUBLE)
-        self.sessions = VersionedTable(spark, f"{root}/sessions", schema, by_day("session_end"))
+        self.sessions = VersionedTable(spark, f"{root}/sessions", schema, by_hour("session_end"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_host_and_time())
@@ -42,14 +42,14 @@ class LiveSessions(TableJob):
         with Scratch(self.spark) as scratch:
             spans, extent = scratch.store_measured(
                 activity_spans(rows, self._gap, row_count(), total_kb()),
-                day_of(earliest).cast("string").alias("day"),
                 F.collect_set(slot("session_start")).alias("slots"),
             )
-            if extent["day"] is None:
+            if not extent["slots"]:
                 return
             # A span is shorter than the gap, so every visit that it can join comes within two gaps of its start.
-            is_close = may_touch(widened(extent["slots"], 2 * self._gap), slot("session_start"), slot("session_end"))
-            recent = self.sessions.read(day for day in self.sessions.partitions if day >= extent["day"])
+            slots = widened(extent["slots"], 2 * self._gap)
+            is_close, first_hour = may_touch(slots, slot("session_start"), slot("session_end")), min(hours_of(slots))
+            recent = self.sessions.read(hour for hour in self.sessions.partitions if hour >= first_hour)
             reach = spans.groupBy(F.col("host").alias("active")).agg(earliest.alias("since"), latest.alias("until"))
             in_reach = F.expr("host = active AND session_end >= since AND session_start <= until")
             old = stage(scratch, recent.where(is_close).join(reach, in_reach, "left_semi"), self.sessions)
@@ -63,19 +63,17 @@ class LiveSessions(TableJob):
 class LiveHostState(TableJob):
     """Each client's request count, first time and latest request, with its verdict in ``labels``.
 
-    Any batch has hosts from all over the table, so rewriting it each time would cost far more than a small batch is
-    worth. Changes are appended instead, and ``result`` applies them, until they reach ``slack`` times the size of the
-    table. Then they are written into it.
+    The stored table has one row per host after every batch. It is divided by a hash of the host, and a batch rewrites
+    the ``buckets`` of its own hosts. Their number is fixed when the table is made.
     """
 
     input_schema = only(CLEANSED, "row_id", "host", "timestamp", "request", "status_code")
 
-    def __init__(self, spark: SparkSession, root: str, labels: DataFrame | None = None, slack: float = 0.25):
+    def __init__(self, spark: SparkSession, root: str, labels: DataFrame | None = None, buckets: int = 64):
         super().__init__(spark, root)
         self._labels = labels
-        self._slack = slack
         schema = record(record(host=TEXT, requests=LONG, first_seen=TIME), _LATEST_REQUEST, is_bot=FLAG)
-        self.hosts = VersionedTable(spark, f"{root}/hosts", schema)
+        self.hosts = VersionedTable(spark, f"{root}/hosts", schema, by_hash("host", buckets))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Each request as the state of a client that sent nothing else."""
@@ -92,15 +90,10 @@ class LiveHostState(TableJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if is_applied(self.hosts, batch):
             return
-        folders = self.hosts.folders_of()
-        settled_bytes, appended_bytes = self.hosts.size_of(folders[:1]), self.hosts.size_of(folders[1:])
         with Scratch(self.spark) as scratch:
-            changes = scratch.store(_combine_states(rows))
-            if appended_bytes + scratch.size() < self._slack * settled_bytes:
-                write_once(self.hosts, self._labelled(changes), batch, has_appended=True)
-            else:
-                hosts = _combine_states(self.hosts.read().drop("is_bot").unionByName(changes))
-                write_once(self.hosts, self._labelled(hosts), batch, replacing=WHOLE, has_appended=False)
+            changes = stage(scratch, _combine_states(rows), self.hosts)
+            hosts = _combine_states(self.hosts.read(changes.partitions).drop("is_bot").unionByName(changes.rows))
+            write_once(self.hosts, self._labelled(hosts), batch, replacing=changes.partitions)
 
     def _labelled(self, hosts: DataFrame) -> DataFrame:
         if self._labels is None:
@@ -108,10 +101,7 @@ class LiveHostState(TableJob):
         return hosts.join(self._labels.select("host", "is_bot"), "host", "left")
 
     def result(self) -> DataFrame:
-        hosts = self.hosts.read()
-        if self.hosts.notes.get("has_appended"):
-            hosts = self._labelled(_combine_states(hosts))
-        return hosts.drop("last_row_id")
+        return self.hosts.read().drop("last_row_id")
 
 
 def _combine_states(states: DataFrame) -> DataFrame:

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions.clock import epoch_seconds, from_epoch_seconds
+from logstrata.functions.clock import hour_start
 from logstrata.functions.fields import line_field
 from logstrata.functions.measures import row_count, sums
 from logstrata.operators.hourly import hourly_per_host
 from logstrata.operators.parse import decode_messages
-from logstrata.plans.batches import add_counts, stage, swap_rows
+from logstrata.plans.batches import add_counts, stage
 from logstrata.plans.incremental import HourlyCounts
 from logstrata.schemas import (
     CLEANSED,
     FEED,
     HOURLY_PER_HOST,
+    INT,
     LONG,
-    MESSAGE_KEY,
     PER_HOST_TABLE,
     REQUEST_KEY,
     TEXT,
@@ -23,9 +23,11 @@ from logstrata.schemas import (
     only,
     record,
 )
+from logstrata.sources.partitioning import by_day, by_hour
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable, by_day
-from logstrata.streaming.job import AggregateJob, TableJob
+from logstrata.sources.versioned import VersionedTable
+from logstrata.streaming.job import TableJob
+from logstrata.streaming.messages import open_message_table, record_messages
 
 
 class LiveHourlyTotals(TableJob):
@@ -54,7 +56,7 @@ class LiveHourlyPerHost(TableJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", HOURLY_PER_HOST, by_day("day_hour"))
+        self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", HOURLY_PER_HOST, by_hour("day_hour"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with Scratch(self.spark) as scratch:
@@ -64,35 +66,29 @@ class LiveHourlyPerHost(TableJob):
         return self.per_host.read()
 
 
-class FeedThroughput(AggregateJob):
+class FeedThroughput(TableJob):
     """The messages and bytes that each server hands to the broker per hour, to see one fall silent or flood it.
 
-    Unlike logged times, broker times never lie far in the past, so this job can leave its memory to Spark. Messages
-    are deduplicated and counted in the state store, and a watermark lets go of those that are a ``horizon`` behind the
-    newest. No partition may be consumed that far behind the others: its messages would pass for redeliveries.
+    Every message counts exactly once, however far its partition is consumed behind the others.
     """
 
     input_schema = FEED
 
-    def __init__(self, spark: SparkSession, root: str, horizon: str = "2 hours"):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._horizon = horizon
+        self._seen = open_message_table(spark, f"{root}/seen", record(server_name=TEXT, bytes=INT))
         schema = record(hour_start=TIME, server_name=TEXT, messages=LONG, bytes=LONG)
         self.hours = VersionedTable(spark, f"{root}/throughput", schema, by_day("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        received = F.timestamp_seconds(epoch_seconds("broker_time")).alias("received")
-        size = F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes")
-        deliveries = stream.select(*MESSAGE_KEY, received, "server_name", size).withWatermark("received", self._horizon)
-        messages = deliveries.dropDuplicates([*MESSAGE_KEY, "received"])
-        hours = messages.groupBy(F.window("received", "1 hour"), "server_name")
-        start = from_epoch_seconds(F.unix_seconds("window.start")).alias("hour_start")
-        return hours.agg(row_count("messages"), *sums("bytes")).select(start, "server_name", "messages", "bytes")
+        return stream.withColumn("bytes", F.coalesce(F.octet_length("value"), F.lit(0))).drop("value")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        messages = record_messages(self._seen, rows, batch)
+        hours = messages.groupBy(hour_start("broker_time").alias("hour_start"), "server_name")
         with Scratch(self.spark) as scratch:
-            changed = stage(scratch, rows, self.hours)
-            swap_rows(self.hours, changed, changed.rows, ["hour_start", "server_name"], batch)
+            counts = stage(scratch, hours.agg(row_count("messages"), *sums("bytes")), self.hours)
+            add_counts(self.hours, counts, ["hour_start", "server_name"], batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()

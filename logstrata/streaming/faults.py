@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstrata.functions.clock import DAY, MINUTE, day_of, epoch_seconds, from_epoch_seconds
+from logstrata.functions.clock import DAY, MINUTE, epoch_seconds
 from logstrata.functions.measures import row_count
 from logstrata.functions.slots import may_touch, slot, widened
 from logstrata.functions.web import has_host_and_time, has_time, is_server_error, is_success
 from logstrata.operators.relational import matching, union_all
 from logstrata.operators.timeline import join_nearest
-from logstrata.plans.batches import KEPT_VERSIONS, is_applied, write_once
+from logstrata.plans.batches import KEPT_VERSIONS, Staged, is_applied, swap_rows, write_once
 from logstrata.reports.reliability import is_alarming
 from logstrata.schemas import CLEANSED, DOUBLE, LONG, MISSING, TEXT, TIME, only, record
 from logstrata.session import concurrently
+from logstrata.sources.partitioning import WHOLE, by_day, by_hour, day_of_partition, hours_of
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, VersionedTable, by_day
+from logstrata.sources.versioned import VersionedTable
 from logstrata.streaming.job import AggregateJob, TableJob
 
 _CALL = ["host", "method", "request"]
@@ -55,7 +56,8 @@ class RetryMatches(TableJob):
     """Each server error with its retry: the same client's first success with the same call within ``patience`` seconds.
 
     Either may arrive first. So successes are stored too, and the stored failures close enough in time to a batch are
-    matched anew. ``patience`` must not exceed half a day.
+    matched anew; an hour is rewritten only if one of them finds a better retry. ``patience`` must not exceed half
+    a day.
     """
 
     input_schema = only(CLEANSED, *_ATTEMPT.names, "status_code")
@@ -67,7 +69,7 @@ class RetryMatches(TableJob):
         self._patience = patience
         self._successes = VersionedTable(spark, f"{root}/successes", record(_ATTEMPT, slot=LONG), by_day())
         matched = record(_ATTEMPT, retry_row_id=LONG, wait_seconds=LONG)
-        self.failures = VersionedTable(spark, f"{root}/failures", matched, by_day())
+        self.failures = VersionedTable(spark, f"{root}/failures", matched, by_hour())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = has_host_and_time() & (F.col("request") != MISSING) & (is_success() | is_server_error())
@@ -77,34 +79,30 @@ class RetryMatches(TableJob):
         if is_applied(self.failures, batch):
             return
         with Scratch(self.spark) as scratch:
-            (days, slots), new_failures, _ = concurrently(
+            slots, new_failures, _ = concurrently(
                 self.spark,
-                lambda: self._reach(rows),
+                lambda: widened(rows.agg(F.collect_set("slot")).first()[0], self._patience),
                 lambda: scratch.store(rows.where("failed").drop("failed")),
                 lambda: write_once(self._successes, rows.where("NOT failed"), batch),
             )
-            stored, is_close = self.failures.read(days).select("*", slot()), may_touch(slots)
-            failures = union_all(stored.where(is_close), new_failures)
-            successes = matching(self._successes.read(days).where(is_close), failures, _CALL)
-            matched = union_all(stored.where(~is_close), self._match(failures, successes))
-            write_once(self.failures, matched, batch, replacing=days)
-
-    def _reach(self, attempts: DataFrame) -> tuple[set[str], set[int]]:
-        """The days and the slots in which a partner of one of the attempts could lie."""
-        limits = [from_epoch_seconds(epoch_seconds() + shift) for shift in (-self._patience, self._patience)]
-        days = [F.collect_set(day_of(limit)).cast("array<string>") for limit in limits]
-        first_days, last_days, slots = attempts.agg(*days, F.collect_set("slot")).first()
-        return {*first_days, *last_days}, widened(slots, self._patience)
+            stored = self.failures.read(hours_of(slots)).withColumn("stored_in", self.failures.partitioning.of_row())
+            failures = union_all(stored, new_failures)
+            successes = self._successes.read(set(map(day_of_partition, hours_of(slots)))).where(may_touch(slots))
+            changed, found = scratch.store_measured(
+                self._match(failures, matching(successes, failures, _CALL)), F.collect_set("stored_in").alias("hours")
+            )
+            swap_rows(self.failures, Staged(changed, set(found["hours"])), changed, ["row_id"], batch)
 
     def _match(self, failures: DataFrame, successes: DataFrame) -> DataFrame:
-        """Give each failure the better of the retry that it has and its first among ``successes``."""
+        """The new failures with their first retry among ``successes``, and the stored ones for which that is better."""
         second = epoch_seconds().alias("second")
         events = successes.select(*_CALL, second, "row_id")
         found = join_nearest(failures.select("*", second), events, _CALL, self._patience, later=True)
         known = F.when(F.isnotnull("retry_row_id"), F.struct("wait_seconds", "retry_row_id"))
         candidate = F.expr("struct(nearest.second - second AS wait_seconds, nearest.row_id AS retry_row_id)")
         best = F.least(known, F.when(F.isnotnull("nearest"), candidate))
-        return found.withColumn("retry", best).select(*_ATTEMPT.names, "retry.*")
+        changed = found.where(F.isnull("stored_in") | ~best.eqNullSafe(known))
+        return changed.withColumn("retry", best).select(*_ATTEMPT.names, "retry.*", "stored_in")
 
     def result(self) -> DataFrame:
         return self.failures.read().drop("method", "request")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from logstrata.functions.text import ColumnOrName
 from logstrata.operators.relational import slices_along
-from logstrata.session import concurrently
+from logstrata.session import concurrently, quick_listing
 from logstrata.sources.files import Folder
-from logstrata.sources.text import quick_listing, watch_log_files, write_log_files
+from logstrata.sources.text import watch_log_files, write_log_files
 from logstrata.streaming.job import StreamJob
 
 _LEAST_ROWS_PER_FILE = 10_000

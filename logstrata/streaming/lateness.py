@@ -7,13 +7,14 @@ from logstrata.functions.clock import HOUR, epoch_seconds, from_epoch_seconds, h
 from logstrata.functions.measures import row_count, sums
 from logstrata.functions.text import utf8_or_empty
 from logstrata.operators.relational import add_up, matching, not_matching, union_all
-from logstrata.plans.batches import is_applied, recorded_in, write_once
+from logstrata.plans.batches import is_applied, write_once
 from logstrata.schemas import FEED, FLAG, LONG, MESSAGE_KEY, TIME, record
 from logstrata.session import concurrently
+from logstrata.sources.partitioning import WHOLE, Partitioning, by_day
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, Partitioning, VersionedTable, by_day
+from logstrata.sources.versioned import VersionedTable
 from logstrata.streaming.job import TableJob
-from logstrata.streaming.messages import open_message_table, record_messages, stage_messages
+from logstrata.streaming.messages import open_message_table, record_messages
 
 _TIMED_FEED = record(FEED, event_time=TIME)
 _OPEN, _CLOSED = {"false"}, {"true"}
@@ -53,13 +54,10 @@ class ClosedHours(TableJob):
             return
         first_open = self.hours.notes.get("first_open_hour", _BEFORE_ALL_HOURS)
         too_late = slot_of(HOUR, "event_time") < first_open
-        with Scratch(self.spark) as scratch:
-            messages = stage_messages(scratch, rows.where(F.isnotnull("event_time")), self._seen)
-            record_messages(self._seen, messages, batch)
-            fresh = recorded_in(self._seen, messages.partitions, batch)
-            late = matching(messages.rows.where(too_late), fresh.where(too_late), MESSAGE_KEY)
-            progress = fresh.agg(F.max(epoch_seconds(F.least("event_time", "broker_time"))))
-            (reached,), _ = concurrently(self.spark, progress.first, lambda: write_once(self.set_aside, late, batch))
+        fresh = record_messages(self._seen, rows.where(F.isnotnull("event_time")).drop("server_name", "value"), batch)
+        late = matching(rows.where(too_late), fresh.where(too_late), MESSAGE_KEY).distinct()
+        progress = fresh.agg(F.max(epoch_seconds(F.least("event_time", "broker_time"))))
+        (reached,), _ = concurrently(self.spark, progress.first, lambda: write_once(self.set_aside, late, batch))
 
         if reached is not None:
             first_open = max(first_open, (reached - self._patience) // HOUR)

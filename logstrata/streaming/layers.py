@@ -1,43 +1,38 @@
 """Streaming forms of the layer jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from logstrata.functions.fields import line_fields
-from logstrata.operators.cleanse import curate
-from logstrata.operators.hourly import hourly_per_host, hourly_totals
 from logstrata.operators.parse import parse_messages
-from logstrata.operators.relational import add_up
-from logstrata.plans.batches import change_by, is_applied, write_once
 from logstrata.plans.incremental import CleansedLayer
+from logstrata.plans.live import DerivedLayers, Unit, publishing
 from logstrata.schemas import (
     CLEANSED,
     CLEANSED_TABLE,
     CURATED_TABLE,
     FEED,
-    HOURLY_PER_HOST,
-    HOURLY_TOTALS,
     LINE_FIELDS,
     LOG_LINES,
     MESSAGE_ID,
     MESSAGE_KEY,
     PER_HOST_TABLE,
+    PUBLISHED_TABLES,
     RAW,
     RAW_TABLE,
     TEXT,
     TIME,
     TOTALS_TABLE,
-    TYPED_FIELDS,
     record,
     without,
 )
-from logstrata.session import concurrently
 from logstrata.sources.files import Folder
-from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import WHOLE, VersionedTable, by_day, partition_of
+from logstrata.sources.partitioning import by_hour
 from logstrata.sources.warehouse import Warehouse
 from logstrata.streaming.job import StreamJob, TableJob
-from logstrata.streaming.messages import open_message_table, record_messages, stage_messages
+from logstrata.streaming.messages import open_message_table, record_messages
 
 
 class LogFileIngest(StreamJob):
@@ -70,12 +65,8 @@ class FeedIngest(TableJob):
         super().__init__(spark, root)
         self.raw = open_message_table(spark, f"{root}/{RAW_TABLE}", LINE_FIELDS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            record_messages(self.raw, stage_messages(scratch, rows, self.raw), batch)
+        record_messages(self.raw, rows, batch, parse_messages)
 
     def result(self) -> DataFrame:
         return self.raw.read().select(*MESSAGE_KEY, *LINE_FIELDS.names)
@@ -97,54 +88,35 @@ class LiveCleansedLayer(TableJob):
         return self.cleansed.read().select(*CLEANSED.names)
 
 
-class FeedToWarehouse(FeedIngest):
-    """Carry the feed through all five tables, and keep the warehouse's curated table current.
+class FeedToTables(FeedIngest):
+    """Carry the feed through all five tables, and keep their copies in ``targets`` current.
 
-    Among duplicates, the message that reached the broker first wins. The later tables follow the cleansed layer:
-    they take in the rows that a batch added there, and start a day afresh only if it was rewritten there.
+    Among duplicates, the message that reached the broker first wins. A target gets the rows that a batch appended, and
+    the hours in which it changed a row; nothing else is sent again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
+    published: Sequence[str] = tuple(PUBLISHED_TABLES)
+
+    def __init__(self, spark: SparkSession, root: str, targets: Sequence[Warehouse], unit: Unit = by_hour):
         super().__init__(spark, root)
-        self.warehouse = warehouse
-        self.cleansed = CleansedLayer(spark, f"{root}/{CLEANSED_TABLE}", record(record(broker_time=TIME), MESSAGE_ID))
-        curated = record(MESSAGE_ID, without(TYPED_FIELDS, "referer"))
-        self.curated = VersionedTable(spark, f"{root}/{CURATED_TABLE}", curated, by_day())
-        self.per_host = VersionedTable(spark, f"{root}/{PER_HOST_TABLE}", HOURLY_PER_HOST, by_day("day_hour"))
-        self.totals = VersionedTable(spark, f"{root}/{TOTALS_TABLE}", HOURLY_TOTALS)
+        self.targets = targets
+        self.layers = DerivedLayers(spark, root, record(record(broker_time=TIME), MESSAGE_ID), unit)
+        self.tables = {RAW_TABLE: self.raw, **self.layers.tables}
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            messages = stage_messages(scratch, rows, self.raw)
-            _, change = concurrently(
-                self.spark,
-                lambda: record_messages(self.raw, messages, batch),
-                lambda: self.cleansed.merge(messages.rows, batch),
-            )
-        added, replaced = self.cleansed.table.read_folders(change.added), set(change.replaced)
-        per_host = add_up(["day_hour", "host"], self.per_host.read(change.extended), hourly_per_host(added))
-        standing_hours = self.totals.read().where(~by_day("day_hour").of_row().isin(replaced))
-        totals = add_up(["day_hour"], standing_hours, hourly_totals(added))
-        concurrently(
-            self.spark,
-            lambda: self._publish_curated(curate(added), replaced, batch),
-            lambda: write_once(self.per_host, per_host, batch, replacing=change.partitions),
-            lambda: write_once(self.totals, totals, batch, replacing=WHOLE),
-        )
-
-    def _publish_curated(self, rows: DataFrame, replaced: set[str], batch: int) -> None:
-        # Before the first batch, and after a stop in mid-batch, nobody knows what the warehouse holds.
-        is_in_step = self.curated.version > 0 and not is_applied(self.curated, batch)
-        write_once(self.curated, rows, batch, replacing=replaced)
-        change = change_by(self.curated, batch)
-        extended = change.extended if is_in_step else set()
-        self.warehouse.refresh_days(self.curated, CURATED_TABLE, change.partitions - extended)
-        if extended:
-            folders = [folder for folder in change.added if partition_of(folder) in extended]
-            self.warehouse.extend_days(self.curated, CURATED_TABLE, folders)
+        with publishing({name: self.tables[name] for name in self.published}, self.targets, batch):
+            self.layers.apply(record_messages(self.raw, rows, batch, parse_messages), batch)
+
+
+class FeedToWarehouse(FeedToTables):
+    """Carry the feed through all five tables, and keep the curated one and both aggregates current in a warehouse."""
+
+    published = (CURATED_TABLE, PER_HOST_TABLE, TOTALS_TABLE)
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
+        super().__init__(spark, root, [warehouse])
 
     def result(self) -> DataFrame:
         """The curated table as the warehouse holds it, which it does from the first batch on."""
-        if not self.curated.version:
-            return self.curated.read()
-        return self.warehouse.read(self.spark, CURATED_TABLE, self.curated.schema)
+        curated = self.layers.curated
+        return self.targets[0].read(self.spark, CURATED_TABLE, curated.schema) if curated.version else curated.read()

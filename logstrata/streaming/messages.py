@@ -1,30 +1,40 @@
 """Telling new broker messages from redelivered ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logstrata.functions.slots import slot
-from logstrata.plans.batches import Staged, record_new, stage
+from logstrata.functions.slots import may_touch, slot
+from logstrata.operators.relational import unseen
+from logstrata.plans.batches import added_by, is_applied, write_once
 from logstrata.schemas import LONG, MESSAGE_ID, MESSAGE_KEY, TIME, record
-from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable, by_day
+from logstrata.sources.partitioning import by_day, day_of_partition, hours_of
+from logstrata.sources.versioned import VersionedTable
+
+_ORDER = ["broker_time", *MESSAGE_KEY]
 
 
 def open_message_table(spark: SparkSession, path: str, content: StructType) -> VersionedTable:
     """A table with one row per message, divided by the day on which the broker took it."""
-    schema = record(MESSAGE_ID, content, broker_time=TIME, slot=LONG, batch=LONG)
-    return VersionedTable(spark, path, schema, by_day("broker_time"))
-
-
-def stage_messages(scratch: Scratch, deliveries: DataFrame, table: VersionedTable) -> Staged:
-    """Store each message of a batch once, bound for a message table. A redelivery is equal in every column."""
-    return stage(scratch, deliveries.distinct().select("*", slot("broker_time")), table)
+    return VersionedTable(spark, path, record(MESSAGE_ID, content, broker_time=TIME, slot=LONG), by_day("broker_time"))
 
 
-def record_messages(table: VersionedTable, messages: Staged, batch: int) -> None:
-    """Append the messages that a message table does not have yet.
+def record_messages(
+    table: VersionedTable, deliveries: DataFrame, batch: int, describe: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Append the messages that a message table lacks, and return them; the same again when the batch is repeated.
 
-    A redelivery keeps its broker time. So however late it comes, a batch is compared only with the messages that the
-    broker took in the same quarter hours as its own.
+    A redelivery keeps its broker time. So however late it comes, its key is compared only with those that the broker
+    took in the same quarter hour. One shuffle by time both drops the batch's own repeats and lays the rows out for
+    their only write. ``describe`` then turns just the new messages into the table's columns.
     """
-    record_new(table, messages, MESSAGE_KEY, batch)
+    if not is_applied(table, batch):
+        if table.partitions:
+            slots = [number for (number,) in deliveries.select(slot("broker_time")).distinct().collect()]
+            history = table.read(set(map(day_of_partition, hours_of(slots)))).where(may_touch(slots))
+            deliveries = unseen(deliveries, history, MESSAGE_KEY)
+        fresh = deliveries.repartitionByRange(*_ORDER).dropDuplicates(_ORDER)
+        described = describe(fresh) if describe else fresh
+        write_once(table, described.select("*", slot("broker_time")), batch, arrange=False)
+    return added_by(table, batch)

@@ -4,8 +4,14 @@ Outputs go to a new location in the shared folder. Each function returns the job
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logstrata.functions.clock import epoch_seconds
+from logstrata.operators.relational import union_all
+from logstrata.plans.audit import rows_by_hour
+from logstrata.plans.live import BOOKKEEPING
+from logstrata.plans.publish import configured_destination
+from logstrata.sources.partitioning import by_day
 from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import load
 from logstrata.sources.warehouse import configured_warehouse
@@ -14,7 +20,7 @@ from logstrata.streaming.counts import FeedThroughput, LiveHourlyPerHost, LiveHo
 from logstrata.streaming.faults import ErrorAlerts, RetryMatches
 from logstrata.streaming.feeds import replay, replay_log_files
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
-from logstrata.streaming.layers import FeedIngest, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
+from logstrata.streaming.layers import FeedIngest, FeedToTables, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +38,19 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def feed_to_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the CSV, catalog and warehouse copies of all five tables hold for each hour of the broker feed."""
+    destination = configured_destination(spark, throwaway=True)
+    # Each wave of a replay spans many days, so replacing single hours would only make more files.
+    job = FeedToTables(spark, f"{destination.root}/live", destination.targets, unit=by_day)
+    replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
+    schemas = {name: table.without(*BOOKKEEPING).schema for name, table in job.tables.items()}
+    copies = {"catalog": {name: spark.table(destination.catalog.name_of(name)) for name in schemas}}
+    for kind, target in destination.exports.items():
+        copies[kind] = {name: target.read(spark, name, schema) for name, schema in schemas.items()}
+    return union_all(*[rows_by_hour(copy).select(F.lit(kind).alias("target"), "*") for kind, copy in copies.items()])
+
+
 def stream_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer of log files that land over time."""
     job = LogFileIngest(spark, new_location(spark, "log-files"))

@@ -3,7 +3,7 @@
 Each stream's final table is stated as the batch computation that it must equal.
 """
 
-from logstrata.functions.sql import FIELDS
+from logstrata.functions.sql import DAY_HOUR, FIELDS, TIME
 from logstrata.operators.sql import REFINED_FIELDS, cleansed, deduplicated, per_host, totals
 from logstrata.reports.sql import HOST_SESSIONS, MESSAGES, TIMED_MESSAGES, TIMELINE
 
@@ -19,6 +19,17 @@ STREAM_CLEANSED_LAYER = f"SELECT * FROM {cleansed('raw_requests')}"
 STREAM_HOURLY_TOTALS = f"SELECT * FROM {totals(_CLEANSED_FEED)}"
 STREAM_HOURLY_PER_HOST = f"SELECT * FROM {per_host('cleansed_requests')}"
 
+FEED_TO_ALL_TABLES = f"""
+WITH messages AS (
+    SELECT {DAY_HOUR} AS day_hour, count(*) AS raw_rows FROM (SELECT {TIME} AS timestamp FROM {_RAW_FEED}) GROUP BY 1
+)
+SELECT unnest(['csv', 'catalog', 'warehouse']) AS target, messages.day_hour, raw_rows,
+       sum(count_of_records)::BIGINT AS cleansed_rows, cleansed_rows AS curated_rows, cleansed_rows AS no_of_clients,
+       count(*) AS host_rows, sum(no_get)::BIGINT AS no_get, sum(no_post)::BIGINT AS no_post,
+       sum(no_head)::BIGINT AS no_head
+FROM messages JOIN {per_host(_CLEANSED_FEED)} hosts ON messages.day_hour IS NOT DISTINCT FROM hosts.day_hour
+GROUP BY messages.day_hour, raw_rows"""
+
 STREAM_FEED_THROUGHPUT = """
 SELECT date_trunc('hour', broker_time) AS hour_start, server_name, count(*) AS messages,
        coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes

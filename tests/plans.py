@@ -1,11 +1,17 @@
-"""Looking at the plans of a job, including the steps that it stores on its way."""
+"""Looking at the work of a job: its plans, including the steps that it stores on its way, and the rows it writes."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from logstrata.sources.versioned import VersionedTable
+
+# Python in the data path, pairs of all rows, and a window or sort that gathers its whole input in one task.
+UNSCALABLE = r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Sort \[.*\n.*Exchange SinglePartition"
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -13,13 +19,32 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
-    """The plans of all Parquet writes within the block."""
-    plans, write = [], DataFrameWriter.parquet
+    """The plans of all writes to files within the block."""
+    plans = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer, *args, **kwargs):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **kwargs)
 
-    def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
+        return record
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", recording)
+        for name in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
         yield plans
+
+
+@contextmanager
+def rows_written() -> Iterator[Counter]:
+    """The rows written to each versioned table within the block, by the table's name."""
+    written, stage = Counter(), VersionedTable.stage
+
+    def counting(table, *args, **kwargs):
+        folders = stage(table, *args, **kwargs)
+        written[table.path.rpartition("/")[2]] += table.read_folders(folders).count()
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "stage", counting)
+        yield written

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of its statement, on ordinary, awkward and empty tables."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,6 +8,7 @@ import pytest
 
 from logstrata.registry import PACKAGES, queries_of
 from tests.compare import assert_matches_sql, run_sql
+from tests.plans import UNSCALABLE, plan_of, recorded_plans
 
 STATEMENTS = {
     name: statement
@@ -18,8 +20,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(queries_of()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement_by_scalable_steps(spark, data_dir, name):
+    with recorded_plans() as plans:
+        result = queries_of()[name](spark, data_dir)
+    assert [plan for plan in (*plans, plan_of(result)) if re.search(UNSCALABLE, plan)] == []
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
 def test_awkward_tables_give_every_statement_something_to_find(awkward_dir):

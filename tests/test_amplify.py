@@ -47,7 +47,7 @@ def test_only_the_fields_that_are_due_vary(spark, data_dir):
 
 def test_draws_are_uniform_and_days_stop_at_the_end_of_the_month(february_log):
     lines = defaultdict(list)
-    for _, line_no, _, host, time, _ in rows_of(perturb(replicate(february_log, 6600))):
+    for _, line_no, _, host, time, _ in rows_of(perturb(february_log, 6600)):
         lines[line_no].append((int(host.split(".")[3]), time))
     assert {octet for octet, _ in lines[10]} == set(range(255))
     hours, days = Counter(time.hour for _, time in lines[9]), Counter(time.day for _, time in lines[11])
@@ -56,14 +56,14 @@ def test_draws_are_uniform_and_days_stop_at_the_end_of_the_month(february_log):
 
 
 def test_draws_depend_on_the_seed_and_not_on_the_layout(february_log):
-    copies = replicate(february_log, 20)
-    assert_rows(perturb(copies.repartition(3), seed=1), perturb(copies, seed=1))
-    assert set(rows_of(perturb(copies, seed=2))) != set(rows_of(perturb(copies, seed=1)))
+    varied = perturb(february_log, 20, seed=1)
+    assert_rows(perturb(february_log.repartition(3), 50, seed=1).where("copy_no <= 20"), varied)
+    assert set(rows_of(perturb(february_log, 20, seed=2))) != set(rows_of(varied))
 
 
 def test_an_inflated_log_parses_to_the_varied_fields(spark, awkward_dir, tmp_path):
     base = load(spark, awkward_dir, "base_log")
     inflate_log(base, str(tmp_path), units=2, seed=4)
-    raw, varied = parse_lines(read_log_files(spark, str(tmp_path))), perturb(replicate(base, 2000), seed=4)
+    raw, varied = parse_lines(read_log_files(spark, str(tmp_path))), perturb(base, 2000, seed=4)
     assert_rows(raw.select("host", parse_log_time(), "method"), varied.select(*REQUEST_KEY))
     assert_rows(raw.drop("id", *REQUEST_KEY).distinct(), parse_lines(base).drop("id", *REQUEST_KEY).distinct())

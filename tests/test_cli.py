@@ -35,6 +35,26 @@ def test_inflate_run_resume_and_reconcile(spark, run, tmp_path, capsys):
     assert spark.table("cleansedtable").count() == spark.table("curatedtable").count() > 100
 
 
+def test_upkeep_works_on_what_a_run_published(spark, run, tmp_path, capsys):
+    lines = [LINE, LINE.replace("Mar", "Jan"), LINE.replace("192.0.2.7", "192.0.2.8")]
+    (tmp_path / "access.log").write_text("\n".join(lines))
+    (tmp_path / "hosts.txt").write_text("192.0.2.7\n")
+    run("run @/access.log @/out")
+    for command in ("expire @/out", "purge @/out @/hosts.txt", "compact @/out", "verify @/out"):
+        run(command)
+    main(["attach", f"{tmp_path}/out", "--database", "kept", "--sql", "SELECT host, day FROM kept.rawtable"])
+    assert capsys.readouterr().out.count("|192.0.2.8|2024-03-05|") == spark.table("kept.rawtable").count() == 1
+
+
+def test_only_new_files_are_loaded(spark, run, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.log").write_text(LINE)
+    for _ in range(2):
+        run("load-new @/landing @/out --database nightly")
+    assert capsys.readouterr().out.splitlines() == ["loaded 1 new files", "loaded 0 new files"]
+    assert spark.table("nightly.acrossdevicetable").first().no_get == 1
+
+
 def test_stream_compact_and_expire(spark, run, awkward_dir, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "feed.parquet").symlink_to(input_path(awkward_dir, "log_feed"))
@@ -49,7 +69,7 @@ def test_stream_compact_and_expire(spark, run, awkward_dir, tmp_path, capsys):
 
     run("expire @/out/curatedtable @/archive")
     run("unused @/out/curatedtable")
-    assert "day=2023-11-05" in capsys.readouterr().out
+    assert "hour=2023-11-05T" in capsys.readouterr().out
 
 
 def test_apply_loads(spark, run, awkward_dir, tmp_path):

@@ -9,10 +9,12 @@ from logstrata.operators.hourly import totals_over_hosts
 from logstrata.plans import sql
 from logstrata.plans.incremental import CleansedLayer, HourlyCounts, backfill_days, merge_arrivals, upsert_hourly_counts
 from logstrata.schemas import ARRIVALS, RAW
+from logstrata.sources.partitioning import by_day
 from logstrata.sources.tables import load
 from logstrata.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import Stopped, stopping_at
+from tests.plans import rows_written
 from tests.samples import frame, raw_row
 
 NEXT_DAY = "06/Mar/2024:12:00:00"
@@ -30,13 +32,13 @@ def test_merging_survives_a_stop_and_a_second_run(awkward_dir, loads, tmp_path):
         assert_matches_sql(merge_arrivals(*loads, str(tmp_path)), awkward_dir, sql.MERGE_CLEANSED_ARRIVALS)
 
 
-def test_a_day_is_rewritten_only_if_it_loses_a_row(spark, tmp_path):
+def test_an_hour_is_rewritten_only_if_it_loses_a_row(spark, tmp_path):
     layer = CleansedLayer(spark, str(tmp_path))
     layer.start_from(frame(spark, RAW, [raw_row(10), raw_row(20, NEXT_DAY)]))
     (appended_to,), (replaced,) = layer.table.folders.values()
 
     batch = frame(spark, RAW, [raw_row(11), raw_row(12, method="POST"), raw_row(19, NEXT_DAY)])
-    assert layer.merge(batch, 1).partitions == layer.merge(batch, 1).partitions == {"2024-03-05", "2024-03-06"}
+    assert layer.merge(batch, 1).partitions == layer.merge(batch, 1).partitions == {"2024-03-05T12", "2024-03-06T12"}
     assert appended_to in layer.table.folders_of() and replaced not in layer.table.folders_of()
     assert layer.merge(batch, 2).partitions == set()
     assert_rows(layer.read().select("row_id", "outcome"), [(10, "kept"), (12, "inserted"), (19, "updated")])
@@ -45,6 +47,26 @@ def test_a_day_is_rewritten_only_if_it_loses_a_row(spark, tmp_path):
     assert_rows(layer.read().select("row_id", "outcome"), [(10, "kept"), (2, "inserted"), (3, "updated")])
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(merge_arrivals, sql.MERGE_CLEANSED_ARRIVALS), (upsert_hourly_counts, sql.UPSERT_HOURLY_PER_HOST)],
+    ids=["merge", "upsert"],
+)
+def test_a_load_that_comes_after_a_higher_one_is_applied(awkward_dir, loads, tmp_path, job, statement):
+    raw, arrivals = loads
+    job(raw, arrivals.where("batch_no != 2"), str(tmp_path))
+    assert_matches_sql(job(raw, arrivals, str(tmp_path)), awkward_dir, statement)
+
+
+@pytest.mark.parametrize(("job", "table"), [(merge_arrivals, "layer"), (upsert_hourly_counts, "perdevicetable")])
+def test_a_load_of_one_row_rewrites_only_its_hour(spark, tmp_path, job, table):
+    raw = frame(spark, RAW, [raw_row(10 + hour, f"05/Mar/2024:{hour:02}:00:00") for hour in range(24)])
+    job(raw, frame(spark, ARRIVALS, []), f"{tmp_path}/layer")
+    with rows_written() as written:
+        job(raw, frame(spark, ARRIVALS, [raw_row(1, batch_no=1)]), f"{tmp_path}/layer")
+    assert written[table] == 1
+
+
 def test_keys_that_cleansing_makes_equal_stay_apart_across_batches(spark, tmp_path):
     times = [NEXT_DAY, NEXT_DAY.upper(), NEXT_DAY.lower(), "30/Feb/2024:12:00:00", "junk", None]
     keys = list(product([None, "N/A"], times, [None, "N/A"]))
@@ -73,7 +95,7 @@ def test_backfill_equals_a_full_rebuild(spark, awkward_dir, loads, tmp_path):
 
 def test_backfill_keeps_the_files_of_untouched_days(spark, tmp_path):
     raw = frame(spark, RAW, [raw_row(1), raw_row(2, NEXT_DAY)])
-    CleansedLayer(spark, str(tmp_path)).start_from(raw)
+    CleansedLayer(spark, str(tmp_path), partitioning=by_day()).start_from(raw)
     untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/day=2024-03-05/*")}
 
     replay, late = raw_row(1, method="POST", batch_no=1), raw_row(3, NEXT_DAY, method="POST", batch_no=1)

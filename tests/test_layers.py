@@ -14,7 +14,7 @@ from logstrata.plans.audit import compare_copies
 from logstrata.plans.intake import quarantine_lines
 from logstrata.plans.layers import run_cleansed_job, run_curated_job, run_layers
 from logstrata.plans.publish import Destination
-from logstrata.schemas import CLEANSED_TABLE, CURATED_TABLE, PUBLISHED_TABLES, RAW_TABLE, TOTALS_TABLE
+from logstrata.schemas import CLEANSED_TABLE, CURATED_TABLE, PUBLISHED_TABLES, RAW, RAW_TABLE, TOTALS_TABLE
 from logstrata.sources.csv import read_csv, write_csv
 from logstrata.sources.locations import Source
 from logstrata.sources.tables import input_path, load
@@ -120,6 +120,6 @@ def test_a_missing_input_is_an_error(spark, tmp_path, destination):
 
 def test_accepted_lines_form_a_raw_layer(spark, awkward_dir, sample_dir, tmp_path):
     for data_dir in (sample_dir, awkward_dir):
-        quarantine_lines(load(spark, data_dir, "access_log"), f"{tmp_path}/raw", f"{tmp_path}/quarantine")
+        quarantine_lines(load(spark, data_dir, "access_log"), str(tmp_path))
     accepted = f"FROM ({sql.RAW_LAYER}) WHERE id NOT IN (SELECT line_id FROM ({sql.QUARANTINE_LOG_LINES}))"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/raw"), awkward_dir, accepted)
+    assert_matches_sql(Source(f"{tmp_path}/verdict=accepted").read(spark, RAW), awkward_dir, accepted)

@@ -19,8 +19,9 @@ from logstrata.plans.maintenance import (
     retention_report,
 )
 from logstrata.schemas import CURATED, RAW
+from logstrata.sources.partitioning import by_day
 from logstrata.sources.tables import load
-from logstrata.sources.versioned import VersionedTable, by_day
+from logstrata.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stopping_at
 from tests.samples import frame, raw_row, request

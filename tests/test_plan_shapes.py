@@ -1,18 +1,18 @@
 """Properties of the plans that small tables cannot show in results, but that decide whether a job scales."""
 
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from logstrata.operators.cleanse import cleanse
 from logstrata.operators.hourly import hourly_totals
 from logstrata.registry import queries_of
 from logstrata.sources.tables import load
-
-# Python in the data path, pairs of all rows, and a window or sort that gathers its whole input in one task.
-UNSCALABLE = r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop|Sort \[.*\n.*Exchange SinglePartition"
+from logstrata.streaming.layers import FeedIngest
+from tests.plans import UNSCALABLE, plan_of, recorded_plans
+from tests.test_against_sql import STATEMENTS
 
 ONE_PASS = """
 agent_breakdown daily_active_hosts dedup_loss_report feed_delivery_lag feed_offset_audit host_agent_history
@@ -22,24 +22,14 @@ weekly_retention
 """.split()
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all Parquet writes, so that steps which a query stores on its way are seen too."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
+def written_plans() -> Iterator[list[str]]:
+    with recorded_plans() as plans:
+        yield plans
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
 
-
-@pytest.mark.parametrize("name", queries_of("reports", "operators", "functions", "models"))
+# Queries that have a statement are checked while they are compared with it.
+@pytest.mark.parametrize("name", [name for name in queries_of() if name not in STATEMENTS])
 def test_no_step_is_unscalable(spark, awkward_dir, written_plans, name):
     final_plan = plan_of(queries_of()[name](spark, awkward_dir))
     assert [plan for plan in (*written_plans, final_plan) if re.search(UNSCALABLE, plan)] == []
@@ -61,6 +51,33 @@ def test_the_layer_is_read_once(spark, sample_dir, written_plans, name):
     assert "".join([*written_plans, executed]).count(f"[file:{Path(sample_dir).absolute()}"[:50]) == 1
 
 
+def test_host_profiles_take_two_scans_and_one_join(spark, sample_dir):
+    plan = plan_of(queries_of()["host_profile"](spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
+def test_lines_are_parsed_before_they_are_copied(spark, awkward_dir):
+    assert "regexp_extract" not in plan_of(queries_of()["perturb_rows"](spark, awkward_dir))
+
+
+def test_quarantined_and_accepted_lines_are_written_once(spark, awkward_dir, written_plans):
+    queries_of()["quarantine_log_lines"](spark, awkward_dir)
+    assert len(written_plans) == 1
+
+
+def test_missing_values_are_counted_in_the_pass_that_cleanses(spark, awkward_dir, written_plans):
+    queries_of()["cleansed_layer"](spark, awkward_dir)
+    cleansing = written_plans[0]
+    assert cleansing.count("FileScan") == cleansing.count("Exchange") == cleansing.count("CollectMetrics") == 1
+
+
+def test_a_batch_of_messages_is_shuffled_and_written_once(spark, awkward_dir, tmp_path, written_plans):
+    FeedIngest(spark, str(tmp_path)).apply(load(spark, awkward_dir, "log_feed"), 0)
+    (plan,) = written_plans
+    after_shuffle, before_shuffle = plan.split("Exchange")
+    assert "regexp_extract" in after_shuffle and "regexp_extract" not in before_shuffle
+
+
 def test_cleansing_drops_copies_before_its_only_shuffle(spark, sample_dir):
     _, before_shuffle = plan_of(cleanse(load(spark, sample_dir, "raw_requests"))).split("Exchange")
     assert "partial_min" in before_shuffle

@@ -10,8 +10,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from logstrata.operators.parse import parse_lines
+from logstrata.plans.incremental import merge_arrivals
 from logstrata.plans.intake import import_raw_csv
+from logstrata.plans.layers import run_cleansed_job
+from logstrata.plans.publish import Destination
 from logstrata.plans.queries import scan_csv_header
 from logstrata.schemas import CLEANSED, LONG, RAW, TEXT, record
 from logstrata.sources import csv as csv_folders
@@ -19,9 +24,9 @@ from logstrata.sources.locations import Source
 from logstrata.sources.queries import scan_csv_headerless
 from logstrata.sources.scratch import Scratch, shared_folder
 from logstrata.sources.tables import input_path, load, save_table
-from logstrata.sources.text import read_log_files, write_log_files
+from logstrata.sources.text import read_lines, read_log_files, write_log_files
 from tests.compare import assert_rows, rows_of
-from tests.samples import frame, read_table
+from tests.samples import LINE, frame, read_table
 
 
 def parsed_files(data_dir: str) -> list[list[list[str | None]]]:
@@ -68,6 +73,24 @@ def test_headerless_csv_gives_every_line_by_position(spark, data_dir):
     assert_rows(scan_csv_headerless(spark, data_dir), expected)
 
 
+def test_a_very_wide_line_is_quarantined_or_cut_to_nine_fields(spark, tmp_path):
+    commas = "," * 21_000
+    (tmp_path / "wide.csv").write_text(f'header\n1,"a\\",b"{",x" * 20_999}\n2,"{commas}",,,,,,,\n')
+    rows = import_raw_csv(spark, f"{tmp_path}/wide.csv", f"{tmp_path}/raw", f"{tmp_path}/bad")
+    assert_rows(rows.select("id", "host"), [(2, commas)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bad").select("reason"), [("bad_fields",)])
+    by_position = csv_folders.read_csv_by_position(spark, f"{tmp_path}/wide.csv", 9)
+    assert_rows(by_position.where("_c0 = '1'"), [("1", 'a",b', *"x" * 7)])
+
+
+@pytest.mark.parametrize("csv_format", ["csv", "csv-lines"])
+def test_a_header_in_another_order_is_an_error(spark, tmp_path, csv_format):
+    header = "id,method,timestamp,host,request,status_code,size,referer,user_agent"
+    (tmp_path / "raw.csv").write_text(f"{header}\n1,,,,,,,,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        run_cleansed_job(spark, Source(f"{tmp_path}/raw.csv", csv_format), Destination(f"{tmp_path}/out"))
+
+
 def test_csv_keeps_any_text(spark, tmp_path):
     draw = random.Random(1)
 
@@ -125,6 +148,39 @@ def test_log_files_get_their_names_and_rising_ids(spark, tmp_path):
     assert [value for _, name, value in read if name == "b.log.gz"] == ["first", "", "last"]
 
 
+def test_line_ids_outlast_other_splits_and_further_files(spark, tmp_path):
+    (tmp_path / "a.log").write_text("\n".join(f"line {number}" for number in range(3000)))
+    before = rows_of(read_log_files(spark, str(tmp_path)))
+    (tmp_path / "0.log").write_text("line 0\n" * 9000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    assert_rows(read_log_files(session, str(tmp_path)).where("source_file = 'a.log'"), before)
+
+
+def test_line_ids_stay_unique_when_files_hash_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("value").cast("long"))
+    for name in ("a", "b", "cc"):
+        (tmp_path / name).write_text(f"{name}\n" * 5)
+    assert_rows(read_log_files(spark, str(tmp_path)).select("line_id"), [(number,) for number in range(1, 16)])
+
+
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    (tmp_path / "new.log").write_text("line")
+    # Opening this deliberately broken file would be an error.
+    (tmp_path / "old.log.gz").write_text("not compressed")
+    assert_rows(read_lines(spark, str(tmp_path), ["new.log"]).drop("position"), [("new.log", "line")])
+
+
+def test_two_text_loads_merge_without_loss(spark, tmp_path):
+    def loaded(name: str):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "access.log").write_text("\n".join(f"{name}{number}{LINE}" for number in range(100)))
+        return parse_lines(read_log_files(spark, f"{tmp_path}/{name}"))
+
+    merged = merge_arrivals(loaded("first"), loaded("second").withColumn("batch_no", F.lit(1)), f"{tmp_path}/layer")
+    assert merged.count() == 200
+
+
 def test_catalog_table_is_replaced_or_appended_to(spark):
     for mode, rows in [("overwrite", 5), ("overwrite", 2), ("append", 1)]:
         save_table(spark.range(rows), "numbers", mode=mode)

@@ -6,6 +6,7 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,26 +14,31 @@ from pyspark.errors import StreamingQueryException
 
 from logstrata.errors import DataCheckError
 from logstrata.operators.hourly import hourly_per_host
+from logstrata.plans.layers import attach_tables
+from logstrata.plans.live import BOOKKEEPING
+from logstrata.plans.publish import Destination
 from logstrata.reports.sql import TIMED_MESSAGES
 from logstrata.schemas import CLEANSED, FEED, INPUT_TABLES, MESSAGE_KEY
 from logstrata.sources.tables import load
 from logstrata.sources.text import watch_log_files
 from logstrata.sources.versioned import VersionedTable
-from logstrata.sources.warehouse import FolderWarehouse
+from logstrata.sources.warehouse import FolderWarehouse, JdbcWarehouse
 from logstrata.streaming import sql
 from logstrata.streaming.clients import LiveHostState, LiveSessions
-from logstrata.streaming.counts import LiveHourlyPerHost, LiveHourlyTotals
+from logstrata.streaming.counts import FeedThroughput, LiveHourlyPerHost, LiveHourlyTotals
 from logstrata.streaming.faults import ErrorAlerts, RetryMatches
 from logstrata.streaming.feeds import kafka_records_to_feed, watch_parquet
 from logstrata.streaming.lateness import ClosedHours, LateMessageRouter
-from logstrata.streaming.layers import FeedIngest, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
+from logstrata.streaming.layers import FeedIngest, FeedToTables, FeedToWarehouse, LiveCleansedLayer, LogFileIngest
 from logstrata.streaming.queries import stream_closed_hours
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.faults import Stopped, stopping_at
-from tests.samples import LINE, NOON, arrow_table, frame, message, read_table, request
+from tests.plans import rows_written
+from tests.samples import LINE, NOON, arrow_table, frame, message, raw_row, read_table, request
 
 ANY_ORDER = {
     FeedIngest: ("log_feed", sql.STREAM_INGEST),
+    FeedThroughput: ("log_feed", sql.STREAM_FEED_THROUGHPUT),
     LiveHourlyTotals: ("log_feed", sql.STREAM_HOURLY_TOTALS),
     LiveCleansedLayer: ("raw_requests", sql.STREAM_CLEANSED_LAYER),
     LiveHourlyPerHost: ("cleansed_requests", sql.STREAM_HOURLY_PER_HOST),
@@ -84,12 +90,12 @@ def test_order_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
-@pytest.mark.parametrize(("slack", "folders"), [(0, 1), (100, 3)], ids=["rewriting", "appending"])
-def test_host_state_survives_any_order_and_stops(spark, awkward_dir, tmp_path, slack, folders):
+def test_the_stored_host_state_has_one_row_per_host_even_after_a_small_batch(spark, awkward_dir, tmp_path):
     labels, batches = load(spark, awkward_dir, "host_labels"), shuffled(awkward_dir, "cleansed_requests")
-    job = apply_with_stops(spark, lambda: LiveHostState(spark, str(tmp_path), labels, slack), CLEANSED, batches)
-    assert_matches_sql(job.result(), awkward_dir, sql.STREAM_HOST_STATE)
-    assert len(job.hosts.folders_of()) == folders
+    batches[2:] = batches[2][:-3], batches[2][-3:]
+    job = apply_with_stops(spark, lambda: LiveHostState(spark, str(tmp_path), labels), CLEANSED, batches)
+    stored = VersionedTable.open(spark, job.hosts.path).read()
+    assert_matches_sql(stored.drop("last_row_id"), awkward_dir, sql.STREAM_HOST_STATE)
 
 
 @pytest.mark.parametrize("max_folders", [100, 2], ids=["appending", "merging folders"])
@@ -99,10 +105,74 @@ def test_all_layers_of_the_feed_survive_any_order_and_stops(spark, awkward_dir,
     batches.append(batches[0])
     job = apply_with_stops(spark, lambda: FeedToWarehouse(spark, str(tmp_path), warehouse), FEED, batches)
     assert_matches_sql(job.result(), awkward_dir, sql.FEED_TO_WAREHOUSE)
-    assert_matches_sql(job.curated.read(), awkward_dir, sql.FEED_TO_WAREHOUSE)
+    assert_matches_sql(job.layers.curated.read(), awkward_dir, sql.FEED_TO_WAREHOUSE)
     assert_matches_sql(FeedIngest(spark, job.root).result(), awkward_dir, sql.STREAM_INGEST)
-    assert_matches_sql(job.totals.read(), awkward_dir, sql.STREAM_HOURLY_TOTALS)
-    assert_rows(job.per_host.read(), hourly_per_host(job.result()))
+    per_host, totals = (warehouse.read(spark, name, job.tables[name].schema) for name in job.published[1:])
+    assert_matches_sql(totals, awkward_dir, sql.STREAM_HOURLY_TOTALS)
+    assert_rows(per_host, hourly_per_host(job.result()))
+
+
+def test_every_copy_is_current_after_each_batch_and_can_be_attached(spark, tmp_path):
+    destination = Destination(str(tmp_path), FolderWarehouse(f"{tmp_path}/warehouse"), "live")
+    redelivered = message(6, NOON + timedelta(hours=1))
+    for batch, messages in enumerate([[], [message(5, NOON), redelivered], [message(1, NOON), redelivered]]):
+        job = FeedToTables(spark, f"{tmp_path}/live", destination.targets)
+        job.apply(frame(spark, FEED, messages), batch)
+        for name, table in job.tables.items():
+            current = rows_of(rows := table.without(*BOOKKEEPING).read())
+            assert_rows(spark.table(f"live.{name}").select(rows.columns), current)
+            for target in destination.exports.values():
+                assert_rows(target.read(spark, name, rows.schema), current)
+    attach_tables(spark, str(tmp_path), "live_again")
+    assert_rows(spark.sql("SELECT feed_offset FROM live_again.curatedtable WHERE hour = '2024-03-05T12'"), [(1,)])
+
+
+def test_a_database_is_sent_only_what_a_batch_changes(spark, tmp_path):
+    sent = Counter()
+
+    class Counting(JdbcWarehouse):
+        def _send(self, rows, table, mode, **options):
+            super()._send(rows, table, mode, **options)
+            sent[table.removesuffix("_staging")] += self.count(spark, table, rows.schema)
+
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    job = FeedToWarehouse(spark, str(tmp_path), Counting({"url": f"jdbc:derby:memory:{uuid4().hex};create=true"}))
+    job.apply(frame(spark, FEED, [message(step, NOON + timedelta(minutes=10 * step)) for step in range(50)]), 0)
+    sent.clear()
+    appended = frame(spark, FEED, [message(99, NOON + timedelta(seconds=1))])
+    job.apply(appended, 1)
+    assert sent == {"curatedtable": 1, "perdevicetable": 1, "acrossdevicetable": 9}
+    job.apply(appended, 1)
+    assert job.result().count() == 51
+
+
+HOURS = range(-12, 12)
+ONE_ROW_BATCHES = {
+    LiveHourlyPerHost: ("perdevicetable", [request(hour, 3600 * hour) for hour in HOURS], request(99)),
+    LiveSessions: ("sessions", [request(hour, 3600 * hour) for hour in HOURS], request(99, 5)),
+    RetryMatches: ("failures", [request(hour, 3600 * hour, status_code=500) for hour in HOURS], request(99, 5)),
+    LiveCleansedLayer: (
+        "cleansedtable",
+        [raw_row(hour, f"05/Mar/2024:{hour + 12:02}:00:00") for hour in HOURS],
+        raw_row(-99),
+    ),
+}
+
+
+@pytest.mark.parametrize("job_class", ONE_ROW_BATCHES)
+def test_a_batch_of_one_row_rewrites_only_its_hour(spark, tmp_path, job_class):
+    (table, day, row), job = ONE_ROW_BATCHES[job_class], job_class(spark, str(tmp_path))
+    job.apply(job.prepare(frame(spark, job.input_schema, day)), 0)
+    with rows_written() as written:
+        job.apply(job.prepare(frame(spark, job.input_schema, [row])), 1)
+    assert (written[table], job.result().count()) == (1, 24)
+
+
+def test_throughput_is_exact_when_one_partition_is_delivered_last(spark, awkward_dir, tmp_path):
+    job, messages = FeedThroughput(spark, str(tmp_path)), read_table(awkward_dir, "log_feed")
+    for partition in (1, 7, 0):
+        deliver(job, FEED, [row for row in messages if row["feed_partition"] == partition])
+    assert_matches_sql(job.result(), awkward_dir, sql.STREAM_FEED_THROUGHPUT)
 
 
 @pytest.mark.parametrize("stops", [False, True])
@@ -111,8 +181,8 @@ def test_the_warehouse_gets_only_new_rows_unless_a_batch_was_cut_short(spark, tm
         return FeedToWarehouse(spark, str(tmp_path), FolderWarehouse(f"{tmp_path}/warehouse"))
 
     deliver(start_job(), FEED, [message(1, NOON)])
-    (first_file,) = tmp_path.glob("warehouse/**/*.parquet")
-    with stopping_at(FolderWarehouse, "extend_days", 0 if stops else -1), suppress(StreamingQueryException):
+    (first_file,) = tmp_path.glob("warehouse/curatedtable/**/*.parquet")
+    with stopping_at(FolderWarehouse, "extend", 0 if stops else -1), suppress(StreamingQueryException):
         deliver(start_job(), FEED, [message(2, NOON + timedelta(seconds=1))])
     deliver(start_job(), FEED, [])
     assert_rows(start_job().result().select("feed_offset"), [(1,), (2,)])

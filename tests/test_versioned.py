@@ -2,13 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from logstrata.functions.clock import DAY
 from logstrata.plans import batches
-from logstrata.schemas import CLEANSED, RAW
-from logstrata.sources.versioned import UNDATED, VersionedTable, by_day
+from logstrata.schemas import CLEANSED, LONG, RAW, record
+from logstrata.sources.partitioning import UNDATED, by_day
+from logstrata.sources.versioned import VersionedTable
 from tests.compare import assert_rows
+from tests.plans import rows_written
 from tests.samples import frame, request
 
 
@@ -62,16 +65,20 @@ def test_a_writer_is_refused_after_the_version_that_overtook_it_is_swept(spark,
         table.commit()
 
 
-def test_a_long_run_of_batches_piles_up_neither_folders_nor_versions(spark, tmp_path, monkeypatch):
+def test_a_long_run_of_batches_writes_each_row_at_most_twice_and_leaves_no_litter(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "MAX_FOLDERS", 3)
     monkeypatch.setattr(batches, "KEPT_VERSIONS", 2)
-    table = VersionedTable(spark, str(tmp_path), CLEANSED, by_day())
-    for batch in range(13):
-        opened_before = table.read()
-        batches.write_once(table, frame(spark, CLEANSED, [request(batch)]), batch)
-        assert opened_before.count() == batch
-    assert_rows(VersionedTable.open(spark, table.path).read().select("row_id"), [(row,) for row in range(13)])
-    assert len(list(tmp_path.glob("data-*"))) == 4
+    table = VersionedTable(spark, str(tmp_path), record(CLEANSED, slot=LONG), by_day())
+    with rows_written() as written:
+        for batch in range(14):
+            opened_before = table.read()
+            batches.write_once(table, frame(spark, table.schema, [request(batch, slot=batch * 5 % 7)]), batch)
+            assert opened_before.count() == batch
+            assert batches.change_by(table, batch).replaced == []
+    assert_rows(VersionedTable.open(spark, table.path).read().select("row_id"), [(row,) for row in range(14)])
+    assert written.total() == 14 + 12
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob("data-*/*/*.parquet")]
+    assert sorted(map(len, slots)) == [1, 1, 3, 3, 3, 3] and all(each == sorted(each) for each in slots)
     assert len(list(tmp_path.glob("_versions/*.json"))) == 3
 
 

@@ -4,18 +4,28 @@ from datetime import datetime
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from logstrata.errors import DataCheckError
 from logstrata.functions.clock import DAY
 from logstrata.schemas import CLEANSED
+from logstrata.sources.partitioning import UNDATED, by_day, by_hour
 from logstrata.sources.tables import load
-from logstrata.sources.versioned import UNDATED, VersionedTable, by_day
+from logstrata.sources.versioned import VersionedTable
 from logstrata.sources.warehouse import ConnectorWarehouse, FolderWarehouse, JdbcWarehouse, configured_warehouse
 from tests.compare import assert_rows
 from tests.samples import frame, request
 
 
+class ActingConnector(ConnectorWarehouse):
+    """Spark's JDBC source, standing in for a connector that runs the statements of an option after its write."""
+
+    def _send(self, rows, table, mode, postactions=""):
+        super()._send(rows, table, mode)
+        JdbcWarehouse(self.options)._execute(rows.sparkSession, table, postactions.replace("period_no", '"period_no"'))
+
+
 @pytest.fixture(params=["parquet", "orc", "jdbc", "connector"])
 def warehouse(request, spark, tmp_path):
     if request.param in ("parquet", "orc"):
@@ -24,7 +34,7 @@ def warehouse(request, spark, tmp_path):
     options = {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"}
     if request.param == "jdbc":
         return JdbcWarehouse(options)
-    return ConnectorWarehouse(options | {"preferTimestampNTZ": "true"}, "jdbc")
+    return ActingConnector(options | {"preferTimestampNTZ": "true"}, "jdbc", JdbcWarehouse.swap)
 
 
 def test_a_load_replaces_the_last_and_keeps_values_and_types(spark, awkward_dir, warehouse):
@@ -37,38 +47,43 @@ def test_a_load_replaces_the_last_and_keeps_values_and_types(spark, awkward_dir,
     assert_rows(loaded, rows)
 
 
-def test_refreshing_days_follows_a_layer_and_can_be_repeated(spark, tmp_path, warehouse):
-    layer = VersionedTable(spark, f"{tmp_path}/layer", CLEANSED, by_day())
+@pytest.mark.parametrize(("unit", "suffix"), [(by_day, ""), (by_hour, "T00")], ids=["days", "hours"])
+def test_refreshing_follows_a_layer_and_can_be_repeated(spark, tmp_path, warehouse, unit, suffix):
+    layer = VersionedTable(spark, f"{tmp_path}/layer", CLEANSED, unit())
     edges = [request(1, timestamp=datetime(2024, 3, 5, 23, 59, 59)), request(2, timestamp=datetime(2024, 3, 7))]
     replaced = [request(3, timestamp=datetime(2024, 3, 6)), request(4, timestamp=None)]
-    layer.write(frame(spark, CLEANSED, edges + replaced))
-    warehouse.refresh_days(layer, "requests", layer.partitions)
+    layer.write(frame(spark, CLEANSED, [*edges, *replaced, request(0, timestamp=datetime(2024, 3, 1))]))
+    warehouse.load(layer.read(), "requests", layer.partitioning)
 
-    changed = {"2024-03-06", UNDATED}
-    layer.write(frame(spark, CLEANSED, [request(5, DAY), request(6, timestamp=None)]), replacing=changed)
-    for days in (changed, changed, set()):
-        warehouse.refresh_days(layer, "requests", days)
+    changed = {f"2024-03-06{suffix}", UNDATED, f"2024-03-01{suffix}"}
+    layer.write(frame(spark, CLEANSED, [request(5, DAY // 2), request(6, timestamp=None)]), replacing=changed)
+    for partitions in (changed, changed, set()):
+        warehouse.refresh(layer, "requests", partitions)
     assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
+    assert layer.read().count() == 4
 
-    folders = layer.stage(frame(spark, CLEANSED, [request(7, DAY), request(8, 9 * DAY)]))
+    folders = layer.stage(frame(spark, CLEANSED, [request(7, DAY // 2), request(8, 9 * DAY)]))
     layer.commit(folders)
-    warehouse.extend_days(layer, "requests", folders)
+    warehouse.extend(layer, "requests", folders)
     assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
 
 
 @pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
-def test_rows_that_a_database_got_twice_are_put_right(spark, tmp_path, warehouse):
+def test_rows_that_a_database_got_twice_are_put_right_and_a_failed_swap_changes_nothing(spark, tmp_path, warehouse):
     layer = VersionedTable(spark, f"{tmp_path}/layer", CLEANSED, by_day())
     layer.write(frame(spark, CLEANSED, [request(1), request(2, DAY)]))
-    warehouse.refresh_days(layer, "requests", layer.partitions)
-    warehouse.extend_days(layer, "requests", layer.folders["2024-03-06"])
+    warehouse.load(layer.read(), "requests", layer.partitioning)
+    warehouse.extend(layer, "requests", layer.folders["2024-03-06"])
+    failing = JdbcWarehouse(warehouse.options, swap="DELETE FROM {table} WHERE {replaced}; DELETE FROM absent")
+    with pytest.raises(Py4JJavaError):
+        failing.refresh(layer, "requests", layer.partitions)
     assert_rows(warehouse.read(spark, "requests", CLEANSED), layer.read())
 
 
 def test_a_load_that_doubles_rows_is_an_error(spark, tmp_path):
     class Doubling(FolderWarehouse):
-        def _overwrite(self, rows, table):
-            super()._overwrite(rows.selectExpr("*", "explode(array(1, 2))"), table)
+        def overwrite(self, rows, table, partitioning=None):
+            super().overwrite(rows.selectExpr("*", "explode(array(1, 2))"), table)
 
     with pytest.raises(DataCheckError, match="found 2 rows, expected 1"):
         Doubling(str(tmp_path)).load(frame(spark, CLEANSED, [request(1)]), "requests")
@@ -78,8 +93,8 @@ def test_a_load_recovers_from_a_task_that_wrote_twice(spark, tmp_path):
     copies = iter([2, 1])
 
     class Unlucky(FolderWarehouse):
-        def _overwrite(self, rows, table):
-            super()._overwrite(rows.selectExpr("*", f"explode(sequence(1, {next(copies)})) AS copy"), table)
+        def overwrite(self, rows, table, partitioning=None):
+            super().overwrite(rows.selectExpr("*", f"explode(sequence(1, {next(copies)})) AS copy"), table)
 
     warehouse = Unlucky(str(tmp_path))
     warehouse.load(frame(spark, CLEANSED, [request(1)]), "requests")
