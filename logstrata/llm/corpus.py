@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstrata.functions.text import ColumnOrName
+from logstrata.sources.files import Folder
 from logstrata.sources.scratch import materialize
 from logstrata.sources.tables import input_path
 
@@ -18,8 +19,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
+    """One table of a corpus folder, under its declared schema.
+
+    A single small file is one row group, which one task would have to work through, so it is shared out over the cores.
+    """
+    path, cores = input_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    megabytes = Folder(spark, path).size() // 2**20 if len(rows.inputFiles()) == 1 else 0
+    return rows.repartition(min(cores, megabytes), rows.columns[0]) if 1 < megabytes < 128 else rows
 
 
 def text_or_empty() -> Column:
@@ -32,9 +39,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def with_blanks(text: ColumnOrName) -> Column:
+    """The text with a blank in place of any other ASCII white space."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+
+
 def words_of(text: ColumnOrName) -> Column:
     """The words of a text, in order. Splitting at one character is three times as fast as matching ``WORD``."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(with_blanks(text), " "), "")
 
 
 def word_count() -> Column:
