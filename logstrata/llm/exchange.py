@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.llm.arrays import Batches, flat_values, owners
+from logstrata.llm.arrays import Batches, binary_array, flat_values, whole_groups
 from logstrata.sources.scratch import Scratch
 
 _TURNS = 3
 _LEAST_GAIN = 1e-6
 
+# A word's context is a packed array of these. Its predecessors are numbered after its successors.
+_NEIGHBOUR = np.dtype([("word", "<i4"), ("count", "<i8")])
+_NEIGHBOURS_PER_BATCH = 2**17
+
 
 def exchange_classes(
     scratch: Scratch, bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int
@@ -28,16 +32,16 @@ def exchange_classes(
     can be bad together; then only their better half is made, so the likelihood never falls. The result does not depend
     on how the table is partitioned.
     """
-    # A word's predecessors are numbered after its successors. It has at most twice n_words of both.
     sides = f"stack(2, first, second, second, first + {n_words}) AS (word, neighbour)"
-    contexts = bigrams.selectExpr(sides, "count").repartition("word").groupBy("word")
-    contexts = scratch.store(contexts.agg(*[F.collect_list(name).alias(name) for name in ("neighbour", "count")]))
+    # However large the corpus, a word has at most twice n_words rows here.
+    neighbours = bigrams.selectExpr(sides, "count").repartition("word").sortWithinPartitions("word")
+    contexts = scratch.store(neighbours.mapInArrow(_packed, "word int, context binary"))
 
     classes = np.concatenate([[0], 1 + np.arange(n_words - 1) % (n_classes - 1)])
     transitions = _class_bigrams(contexts, classes, n_classes)
     for turn in range(sweeps * _TURNS):
         movers = contexts.where((F.col("word") > 0) & (F.pmod(F.hash("word"), F.lit(_TURNS)) == turn % _TURNS))
-        moves = movers.mapInArrow(partial(_best_moves, classes, transitions), "word int, target bigint, gain double")
+        moves = movers.mapInArrow(partial(_best_moves, classes, transitions), "word long, target long, gain double")
         moves = moves.toArrow().sort_by([("gain", "descending"), ("word", "ascending")])
         while len(moves):
             tried = classes.copy()
@@ -78,18 +82,29 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbour_classes(contexts: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """For each word of the batch, how often each class comes after it, and how often before it."""
-    (neighbours, offsets), (counts, _) = flat_values(contexts["neighbour"]), flat_values(contexts["count"])
-    cells = owners(offsets) * 2 * n_classes + np.concatenate([classes, classes + n_classes])[neighbours]
-    return np.bincount(cells, counts, len(contexts) * 2 * n_classes).reshape(-1, 2, n_classes)
+def _packed(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch, offsets in whole_groups(batches, ["word"], _NEIGHBOURS_PER_BATCH):
+        neighbours = np.empty(len(batch), _NEIGHBOUR)
+        neighbours["word"], neighbours["count"] = batch["neighbour"].to_numpy(), batch["count"].to_numpy()
+        contexts = binary_array(neighbours.view(np.uint8), offsets * _NEIGHBOUR.itemsize)
+        yield pa.record_batch({"word": batch["word"].take(offsets[:-1]), "context": contexts})
+
+
+def _profiles(batches: Batches, classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
+    """Each word, how often each class comes after it and before it, and how often it follows itself."""
+    cells = np.concatenate([classes, classes + n_classes])
+    for batch in batches:
+        for word, context in zip(batch["word"].to_pylist(), batch["context"]):
+            neighbours = np.frombuffer(context.as_buffer(), _NEIGHBOUR)
+            after, before = np.bincount(cells[neighbours["word"]], neighbours["count"], 2 * n_classes).reshape(2, -1)
+            yield word, after, before, neighbours["count"][neighbours["word"] == word].sum()
 
 
 def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         transitions = np.zeros((n_classes, n_classes))
-        for batch in batches:
-            np.add.at(transitions, classes[batch["word"]], _neighbour_classes(batch, classes, n_classes)[:, 0])
+        for word, after, _, _ in _profiles(batches, classes, n_classes):
+            transitions[classes[word]] += after
         yield pa.record_batch({"cells": [transitions.ravel()]})
 
     parts = contexts.mapInArrow(count, "cells array<double>").toArrow()["cells"].combine_chunks()
@@ -97,11 +112,10 @@ def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) ->
 
 
 def _best_moves(classes: np.ndarray, transitions: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        words, (neighbours, offsets) = batch["word"].to_numpy(), flat_values(batch["neighbour"])
-        rows, counts = owners(offsets), flat_values(batch["count"])[0]
-        loops = np.bincount(rows, counts * (neighbours == words[rows]), len(words))
-        profiles = zip(classes[words], _neighbour_classes(batch, classes, len(transitions)), loops)
-        gains = np.array([move_gains(transitions, home, *sides, own) for home, sides, own in profiles])
-        moves = pa.record_batch({"word": words, "target": gains[:, 1:].argmax(axis=1) + 1, "gain": gains[:, 1:].max(1)})
-        yield moves.filter(moves["gain"].to_numpy() > _LEAST_GAIN)
+    moves = []
+    for word, *profile in _profiles(batches, classes, len(transitions)):
+        gains = move_gains(transitions, classes[word], *profile)[1:]
+        if gains.max() > _LEAST_GAIN:
+            moves.append({"word": word, "target": gains.argmax() + 1, "gain": gains.max()})
+    if moves:
+        yield pa.RecordBatch.from_pylist(moves)
