@@ -15,7 +15,7 @@ from logstrata import schemas
 from logstrata.errors import DataCheckError
 from logstrata.plans import audit, incremental, intake, layers, maintenance, upkeep
 from logstrata.plans.nightly import LogFileLoader
-from logstrata.plans.publish import Destination
+from logstrata.plans.publish import LIVE_FOLDER, Destination
 from logstrata.registry import queries_of
 from logstrata.sources.csv import write_csv, write_single_csv
 from logstrata.sources.files import Folder
@@ -75,8 +75,8 @@ def _run_one_layer(spark: SparkSession, args: Namespace) -> None:
 
 def _load_new(spark: SparkSession, args: Namespace) -> None:
     """Carry the log files that have landed since the last run through all five tables and their copies."""
-    count = LogFileLoader(spark, f"{args.output}/live", _destination(spark, args).targets).load(args.input)
-    print(f"loaded {count} new files")
+    loader = LogFileLoader(spark, f"{args.output}/{LIVE_FOLDER}", _destination(spark, args).targets)
+    print(f"loaded {loader.load(args.input)} new files")
 
 
 def _attach(spark: SparkSession, args: Namespace) -> None:

@@ -19,7 +19,6 @@ from logstrata.operators.cleanse import cleanse_counting, curate
 from logstrata.operators.hourly import distinct_hosts, hourly_per_host, totals_over_hosts
 from logstrata.operators.parse import parse_lines, spread_lines
 from logstrata.plans.publish import Destination
-from logstrata.plans.upkeep import PublishedTable
 from logstrata.schemas import (
     CLEANSED,
     CLEANSED_TABLE,
@@ -136,7 +135,7 @@ def attach_tables(spark: SparkSession, root: str, database: str | None = None) -
     for name, job in JOBS.items():
         for table in job.publishes:
             is_whole = name in recorded and Folder(spark, destination.table_path(table)).has("_SUCCESS")
-            if not is_whole or PublishedTable(spark, destination, table).is_half_written:
+            if not is_whole or destination.has_pending_days(spark, table):
                 raise DataCheckError(f"{destination.table_path(table)} is missing or half-written")
     for table, schema in PUBLISHED_TABLES.items():
         destination.catalog.attach(spark, table, schema)

@@ -21,7 +21,7 @@ _LINE_BITS = 36
 
 
 def landing_order() -> list:
-    """The order of files within a run: by name without folders, which starts with the date, then by folder."""
+    """The order of files within a run: by name without folders, which holds the date, then by folder."""
     return [F.substring_index("source_file", "/", -1), "source_file"]
 
 

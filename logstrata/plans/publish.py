@@ -14,10 +14,14 @@ from logstrata.sources.copies import CatalogTables, CsvFolders
 from logstrata.sources.files import Folder
 from logstrata.sources.partitioning import BY_LOGGED_DAY, Partitioning, by_day
 from logstrata.sources.scratch import new_location
+from logstrata.sources.versioned import VersionedTable
 from logstrata.sources.warehouse import Warehouse, configured_warehouse
 
 log = logging.getLogger(__name__)
 
+# Where a job that keeps a root current batch by batch has its own tables.
+LIVE_FOLDER = "live"
+
 DAYS = {
     RAW_TABLE: BY_LOGGED_DAY,
     CLEANSED_TABLE: by_day(),
@@ -76,6 +80,9 @@ class Destination:
         if self.by_day and table != RAW_TABLE:
             rows = DAYS[table].gather(rows).select(*rows.columns)
         self.catalog.load(last_step(rows) if last_step else rows, table, self._layout(table))
+        if self.has_pending_days(rows.sparkSession, table):
+            outdated = self.pending(rows.sparkSession, table)
+            outdated.commit(replacing=outdated.partitions, notes={"days": []})
         return self.read(rows.sparkSession, table)
 
     def export(self, stored: DataFrame, table: str) -> None:
@@ -101,6 +108,14 @@ class Destination:
         """Whether both of the table's folders were written to the end."""
         return all(Folder(spark, path).has("_SUCCESS") for path in (self.table_path(table), self.csv_path(table)))
 
+    def pending(self, spark: SparkSession, table: str) -> VersionedTable:
+        """Where upkeep keeps the new rows of the ``days`` in its notes, until every copy has them."""
+        return VersionedTable(spark, f"{self.root}/_pending/{table}", PUBLISHED_TABLES[table], DAYS[table])
+
+    def has_pending_days(self, spark: SparkSession, table: str) -> bool:
+        """Whether upkeep stopped while it replaced days of the table."""
+        return bool(self.pending(spark, table).notes.get("days"))
+
     def _layout(self, table: str) -> Partitioning | None:
         return DAYS[table] if self.by_day else None
 

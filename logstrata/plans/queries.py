@@ -190,7 +190,9 @@ def attach_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = f"'{table}' AS table_name, count(*) AS row_count, {hosts} AS hosts, {gets} AS no_get"
         return spark.sql(f"SELECT {figures} FROM {database}.{table}")
 
-    return union_all(*map(summary, PUBLISHED_TABLES))
+    summaries = materialize(union_all(*map(summary, PUBLISHED_TABLES)))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return summaries
 
 
 def maintain_published_layers(spark: SparkSession, data_dir: str) -> DataFrame:

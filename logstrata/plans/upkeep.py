@@ -17,7 +17,7 @@ from logstrata.errors import expect_rows
 from logstrata.operators.hourly import totals_over_hosts
 from logstrata.operators.lookup import look_up
 from logstrata.plans.maintenance import RETENTION_DAYS, TARGET_FILE_BYTES, past_retention
-from logstrata.plans.publish import DAYS, Destination
+from logstrata.plans.publish import DAYS, LIVE_FOLDER, Destination
 from logstrata.schemas import (
     CLEANSED_TABLE,
     CURATED_TABLE,
@@ -30,8 +30,9 @@ from logstrata.schemas import (
     record,
 )
 from logstrata.session import concurrently, quick_listing
+from logstrata.sources.files import Folder
 from logstrata.sources.scratch import Scratch
-from logstrata.sources.versioned import VersionedTable
+from logstrata.sources.versioned import holds_tables
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +43,11 @@ class PublishedTable:
     """One table of a root, whose days can be replaced."""
 
     def __init__(self, spark: SparkSession, destination: Destination, name: str):
+        root = Folder(spark, destination.root)
+        if holds_tables(root) or root.has(LIVE_FOLDER):
+            raise ValueError(f"{destination.root} holds copies of live tables, which would undo any upkeep")
         self._spark, self._destination, self._name = spark, destination, name
-        self._pending = VersionedTable(spark, f"{destination.root}/_pending/{name}", PUBLISHED_TABLES[name], DAYS[name])
-
-    @property
-    def is_half_written(self) -> bool:
-        """Whether a job stopped while it replaced days."""
-        return bool(self._pending.notes.get("days"))
+        self._pending = destination.pending(spark, name)
 
     def read(self) -> DataFrame:
         """The rows with their ``day``, once any interrupted step is finished. Filters on the day skip folders."""
@@ -73,7 +72,7 @@ class PublishedTable:
         log.info("replaced %d days of %s", len(days), self._name)
 
     def _finish(self) -> None:
-        if not self.is_half_written:
+        if not self._pending.notes.get("days"):
             return
         days, size = set(self._pending.notes["days"]), self._pending.notes["compact_to"]
         targets = [replace(self._destination.catalog, file_bytes=size)] if size else self._destination.targets

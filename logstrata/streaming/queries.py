@@ -10,7 +10,7 @@ from logstrata.functions.clock import epoch_seconds
 from logstrata.operators.relational import union_all
 from logstrata.plans.audit import rows_by_hour
 from logstrata.plans.live import BOOKKEEPING
-from logstrata.plans.publish import configured_destination
+from logstrata.plans.publish import LIVE_FOLDER, configured_destination
 from logstrata.sources.partitioning import by_day
 from logstrata.sources.scratch import new_location
 from logstrata.sources.tables import load
@@ -42,7 +42,7 @@ def feed_to_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the CSV, catalog and warehouse copies of all five tables hold for each hour of the broker feed."""
     destination = configured_destination(spark, throwaway=True)
     # Each wave of a replay spans many days, so replacing single hours would only make more files.
-    job = FeedToTables(spark, f"{destination.root}/live", destination.targets, unit=by_day)
+    job = FeedToTables(spark, f"{destination.root}/{LIVE_FOLDER}", destination.targets, unit=by_day)
     replay(job, load(spark, data_dir, "log_feed"), epoch_seconds("broker_time"))
     schemas = {name: table.without(*BOOKKEEPING).schema for name, table in job.tables.items()}
     copies = {"catalog": {name: spark.table(destination.catalog.name_of(name)) for name in schemas}}

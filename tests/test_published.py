@@ -10,7 +10,7 @@ from logstrata.errors import DataCheckError
 from logstrata.plans.audit import compare_copies, rows_by_day
 from logstrata.plans.layers import attach_tables, run_layers
 from logstrata.plans.nightly import LogFileLoader
-from logstrata.plans.publish import Destination, configured_destination
+from logstrata.plans.publish import LIVE_FOLDER, Destination, configured_destination
 from logstrata.plans.upkeep import compact_published, erase_published, expire_published
 from logstrata.schemas import NUMBERED_LINES, PUBLISHED_TABLES, RAW_TABLE
 from logstrata.sources.copies import CsvFolders
@@ -56,6 +56,19 @@ def test_upkeep_reaches_every_copy_spares_other_days_and_survives_a_stop(spark,
     assert not [file for file in out.glob("**/part-*") if b"gone" in file.read_bytes()]
 
 
+def test_a_new_run_outdates_upkeep_that_stopped_and_live_roots_are_refused(spark, tmp_path):
+    destination = published(spark, tmp_path, [line("old", 1), line("new", 20)])
+    with stopping_at(CsvFolders, "refresh"), pytest.raises(Stopped):
+        expire_published(spark, destination)
+    published(spark, tmp_path, [line("old", 1)])
+    expire_published(spark, destination)
+    assert_rows(rows_by_day(spark, destination, PUBLISHED_TABLES), [(date(2024, 3, 1), 1, 1, 1, 1, 1)])
+
+    Path(destination.root, LIVE_FOLDER).mkdir()
+    with pytest.raises(ValueError, match="live tables"):
+        expire_published(spark, destination)
+
+
 def test_compaction_reaches_the_stated_size_and_changes_no_row(spark, tmp_path):
     destination = published(spark, tmp_path, [line(f"host{number}", 5) for number in range(20_000)])
     folder = Path(destination.table_path(RAW_TABLE))
