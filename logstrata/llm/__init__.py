@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scoring, mixing and tokenising.
 
 Operators take a table with an integer ``doc_id`` and a ``text``. They read only the columns that they name, so any
-other column is harmless, whatever it is called. Nothing else in the library depends on this package.
+other column is harmless, whatever it is called. Texts are processed whole, and an empty table gives an empty result.
+Nothing else in the library depends on this package.
 """
 
 import sys

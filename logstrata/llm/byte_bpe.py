@@ -71,7 +71,7 @@ def encode(
     decode to, which proves a round trip without a second pass.
 
     Whole texts are encoded, however long, and nothing is shuffled. A null text is empty, and bytes that are not UTF-8
-    are encoded as U+FFFD. A kept column gives way to an output of the same name.
+    are encoded as U+FFFD. A kept column gives way to an output of the same name. An empty table gives no rows.
     """
     added = {"n_tokens": "bigint", **{name: OUTPUTS[name] for name in outputs}}
     keep = [name for name in keep if name not in added]

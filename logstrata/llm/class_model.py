@@ -77,7 +77,8 @@ class ClassModel:
 
         ``score`` is the log10 probability of the whole text and ``perplexity`` that per token. ``base_score`` is what a
         unigram model with the same smoothing gives. A null or empty text is just the end token. Within its class a
-        word has its count plus ``smoothing``, and each class leaves that much room for one unseen word.
+        word has its count plus ``smoothing``, and each class leaves that much room for one unseen word. Other columns
+        are ignored, and an empty table gives no rows.
         """
         # A token's log probability is a term for its count and a term for its class and the one before.
         class_totals = self.transitions.sum(axis=1) + self.smoothing * (self.words_per_class + 1)

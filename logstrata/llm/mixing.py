@@ -58,7 +58,8 @@ class Mix:
     words. Documents are taken whole, so a source misses its target by at most half of one document.
 
     A null source is a source of its own. A null or empty text has size 0 and is taken as its hash decides; a source
-    with nothing else is left out. Rows that share an id, a null one too, each count and are taken together.
+    with nothing else is left out. Rows that share an id, a null one too, each count and are taken together. Other
+    columns play no part, and an empty table gives an empty mix.
     """
 
     def __init__(

@@ -47,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
     A to Z are lower-cased, and whole texts are compared. A text with too few words is one shingle. A null or empty
     text is linked with nothing. Rows that share an id are one document (see ``one_per_id``). A row without an id is
-    linked with nothing, has a null component and is kept.
+    linked with nothing, has a null component and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     return _groups(one_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
 

@@ -61,7 +61,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 32)
     not affect the result; raise it if strings of that length often recur by chance.
 
     A null text is empty. Rows that share an id are one document (see ``one_per_id``). A row without an id has no place
-    in the order: it loses nothing and is no one's earlier copy.
+    in the order: it loses nothing and is no one's earlier copy. Other columns are ignored, and an empty table gives
+    no rows.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     return _cut(docs.select(*_id_and_bytes()), min_bytes, anchor_bytes, whole_characters=False)

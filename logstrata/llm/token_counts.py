@@ -38,6 +38,9 @@ class MergeTable:
         self._pairs, self._ranks = np.sort(pairs), np.argsort(pairs).astype(np.int32)
         self._symbol_of = np.zeros(0x200, np.int32)
         self._symbol_of[[ord(character) for character in byte_alphabet()]] = [ids[each] for each in byte_alphabet()]
+        seams = np.array([(ord(left[-1]), ord(right[0])) for left, right in merges], np.int64).reshape(-1, 2)
+        self._may_join = np.zeros((0x200, 0x200), bool)
+        self._may_join[tuple(seams.T)] = True
         special = sorted((token["content"] for token in description["added_tokens"]), key=len, reverse=True)
         self._special = "|".join(map(re.escape, special))
 
@@ -57,11 +60,19 @@ class MergeTable:
             for piece in pieces[start:stop].to_numpy(zero_copy_only=False):
                 pre_tokens += [pre_token for pre_token, _ in split(piece)]
                 ends.append(len(pre_tokens))
-            symbols = self._symbol_of[np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")]
-            lengths = np.fromiter(map(len, pre_tokens), np.int64)
-            counts[start:stop] = row_sums(self._survivors(symbols, lengths), np.array(ends))
+            counts[start:stop] = row_sums(self._count_pre_tokens(pre_tokens), np.array(ends))
         return row_sums(counts[numbers], offsets)
 
+    def _count_pre_tokens(self, pre_tokens: list[str]) -> np.ndarray:
+        """Where no merge joins two bytes, a sequence falls in two. That shortens endless strings of letters."""
+        characters = np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")
+        offsets = offsets_of(np.fromiter(map(len, pre_tokens), np.int64))
+        begins = np.concatenate([[True], ~self._may_join[characters[:-1], characters[1:]], [True]])
+        begins[offsets] = True
+        sequences = np.flatnonzero(begins)
+        survivors = self._survivors(self._symbol_of[characters], np.diff(sequences))
+        return row_sums(survivors, np.searchsorted(sequences, offsets))
+
     def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The number of symbols that each sequence has when nothing more can merge."""
         survivors, active = lengths.copy(), np.arange(len(lengths))
@@ -96,7 +107,8 @@ def count_tokens(docs: DataFrame, merges: MergeTable) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, repeated rows and null ids too. Nothing is shuffled.
 
     Whole texts are counted, however long. No token is added, and the string of a special token inside a text counts
-    as that one token. A null text is empty; bytes that are not UTF-8 are tokenised as U+FFFD.
+    as that one token. A null text is empty; bytes that are not UTF-8 are tokenised as U+FFFD. Other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:

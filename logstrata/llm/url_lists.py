@@ -54,7 +54,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the ``n_active`` entries that match at fetch time, the most specific decides: the longest host, then the longest
     path, then a block, then the last list by name. Its list, pattern and interval are reported. The verdict is
     ``blocked``, ``allowed`` or ``unlisted``, or ``unknown`` if there is no host or no time. Only blocked rows are not
-    kept. Hosts match in any case; scheme, user, port, query and fragment play no part.
+    kept. Hosts match in any case; scheme, user, port, query and fragment play no part. Other columns are ignored.
+    Without entries every capture is unlisted, and without captures there are no rows.
     """
     numbered = captures.select("page_id", "url", "fetched_at", F.monotonically_increasing_id().alias("row"))
     numbered, intervals = materialize(numbered), materialize(validity_intervals(entries))

@@ -70,7 +70,8 @@ def vector_duplicate_groups(
     ``n_links`` counts direct links, ``component_id`` is the lowest id that links lead to, and that vector is ``kept``.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, is linked with nothing. So is a row
-    with a null label, or with a null id, whose component is null. Rows that share an id are one vector.
+    with a null label, or with a null id, whose component is null. Rows that share an id are one vector. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -27,7 +27,7 @@ TEXT_LISTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def corpus() -> list:
     random = Random(0)
     jumbles = ["".join(random.choices(FRAGMENTS, k=size % 40)) for size in range(300)]
-    endless_word = "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=5000))
+    endless_word = "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
     return [*ODD_TEXTS, *ODD_TEXTS, *jumbles, endless_word, "=" * 3001, prose(1, 60_000, "de")]
 
 
