@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.llm.arrays import Batches, ranges, whole_groups
@@ -92,15 +92,15 @@ def _compare_within_blocks(
     scratch: Scratch, members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int
 ) -> tuple[DataFrame, int]:
     """The members that have a ``root`` other than themselves or a ``pivot``, and how many did not reach their pivot."""
-    pivot = F.min_by("node", _draw()).alias("pivot")
-    crowded = members.groupBy("group").agg(_blocks(F.lit(True), block_weight).alias("blocks"), pivot)
-    placed = look_up(members, scratch.store(crowded.where("blocks > 1")), ["group"])
-    own_block = F.array(F.coalesce(F.pmod(_draw(), "blocks"), F.lit(0)))
-    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    placed = placed.select("group", "node", "weight", "pivot", F.explode(blocks).alias("tile"))
-    in_company = placed.withColumn("company", F.count("*").over(Window.partitionBy(*TILE))).where("company > 1")
+    n_blocks = _blocks(F.lit(True), block_weight)
+    pivot = F.when(n_blocks > 1, F.min_by("node", _draw())).alias("pivot")
+    groups = members.groupBy("group").agg(F.count("*").alias("size"), n_blocks.alias("blocks"), pivot)
+    # Most members are alone in their group, and go no further.
+    placed = look_up(members, scratch.store(groups.where("size > 1").drop("size")), ["group"]).dropna(subset="blocks")
+    own_block, all_blocks = F.array(F.pmod(_draw(), "blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
+    tile = F.explode(F.when(F.col("node") == F.col("pivot"), all_blocks).otherwise(own_block)).alias("tile")
+    tiles = placed.select("group", "node", "weight", "pivot", tile).join(payloads, "node").repartition(*TILE)
     # The pivot comes first in its tile, which makes it the root of all that is connected to it.
-    tiles = in_company.drop("company").join(payloads, "node").repartition(*TILE)
     tiles = tiles.sortWithinPartitions(*TILE, F.col("node") != F.col("pivot"), "node")
 
     rooted = _with_roots(tiles, ["group", "node", "weight", "pivot"], comparer, block_weight)
