@@ -5,13 +5,13 @@ of figures; that of the language's commonest words exposes menus and keyword lis
 computed within each row by Spark's built-in functions, so judging a corpus shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.llm.corpus import WORD, text_or_empty, words_of
+from logstrata.llm.corpus import WORD, text_or_empty, with_blanks, words_of
 from logstrata.llm.expressions import array_sum, constant, let, with_once
 
 SYMBOL = r"[#*$%&|<>]"
@@ -19,7 +19,7 @@ WINDOW_WORDS = 5
 
 # Letters of scripts without case, and accents, count as lower case.
 CHARACTER_CLASSES = ("lower", "space", "upper", "digit", "punctuation", "other")
-_LOWER_OR_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_LOWER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _UPPER, _DIGIT, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()¿¡…。，、！？\p{Pd}\p{Pi}\p{Pf}"""
 
 # A common word makes up at least this share of its language, so there can be only a few hundred.
@@ -68,31 +68,32 @@ def learn_references(
     largest; that bounds the references even if the column is full of rubbish.
     """
     texts = docs.where(F.isnotnull("lang")).select("lang", text_or_empty())
-    measured = _with_histogram(texts).where("n_words > 0")
+    measured = with_once(texts, classes=_class_histogram(F.col("text")), length=F.length("text"))
+    lower, spaces, *others = (F.col("classes")[at] for at in range(len(CHARACTER_CLASSES)))
     # Rounding leaves the exact median at most a thousand different values to remember.
-    shares = [F.round(F.col("classes")[at] * 1000 / F.col("length")) for at in range(len(CHARACTER_CLASSES))]
+    medians = F.array(*[F.median(F.round(count * 1000.0 / F.col("length"))) for count in (lower, spaces, *others)])
     languages = (
-        measured.groupBy("lang")
-        .agg(F.count("*").alias("n"), F.sum("n_words").alias("total"), F.array(*map(F.median, shares)).alias("classes"))
+        measured.where(spaces < F.col("length"))
+        .groupBy("lang")
+        .agg(F.count("*").alias("n"), F.sum(spaces + 1).alias("most_words"), medians.alias("classes"))
         .where(F.col("n") >= min_documents)
         .orderBy(F.desc("n"), "lang")
         .take(max_languages)
     )
 
-    total = constant({row.lang: row.total for row in languages}, "map<string, bigint>")[F.col("lang")]
-    counts = texts.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
-    frequent = counts.select("lang", "word", (F.col("count") / total).alias("share"))
-    frequent = frequent.where((F.col("share") >= _COMMON_SHARE) & F.col("word").rlike(r"^[\p{L}\p{M}]{1,64}\z"))
-    frequent = sorted(frequent.collect(), key=lambda row: (-row.share, row.word))
+    most_words = constant({row.lang: row.most_words for row in languages}, "map<string, bigint>")[F.col("lang")]
+    words = texts.where(most_words.isNotNull()).select("lang", F.explode(words_of("text")).alias("word"))
+    is_common = (F.col("count") >= _COMMON_SHARE * most_words) & F.col("word").rlike(r"^[\p{L}\p{M}]{1,64}\z")
+    # All other words of a language add up under the null word.
+    counts = words.groupBy("lang", "word").count().groupBy("lang", F.when(is_common, F.col("word"))).sum("count")
+    counts = counts.collect()
 
     references = []
     for language in languages:
-        common = {row.word: row.share for row in frequent if row.lang == language.lang}
-        words = list(common)[:common_words]
-        word_shares = [common[word] for word in words]
-        class_shares = [share / (sum(language.classes) or 1) for share in language.classes]
-        rest = max(0.0, 1 - sum(word_shares))
-        references.append(LanguageReference(language.lang, class_shares, words, [*word_shares, rest]))
+        own = {word: count for lang, word, count in counts if lang == language.lang}
+        common = sorted(own.keys() - {None}, key=lambda word: (-own[word], word))[:common_words]
+        word_counts = [own.pop(word) for word in common] + [sum(own.values())]
+        references.append(LanguageReference(language.lang, _shares(language.classes), common, _shares(word_counts)))
     return references
 
 
@@ -106,7 +107,8 @@ def judge_quality(
     is too short or too repetitive, ``reason`` names the first rule that failed, and ``kept`` that none did.
 
     A null text is empty, and so too short. If ``lang`` is null, or the words do not fit it, the nearest reference is
-    used. For a language without a reference both distances are null, and only the plain counts decide.
+    used. For a language without a reference both distances are null, and only the plain counts decide. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return _judged(docs.select("doc_id", "lang", text_or_empty()), references, rules).select(*_REPORT)
 
@@ -129,16 +131,31 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.greatest(array_sum(terms) / 2, F.lit(0.0))))
 
 
+def _shares(counts: Sequence[float]) -> list[float]:
+    return [count / (sum(counts) or 1) for count in counts]
+
+
 def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
-    words, n_words, length = F.col("words"), F.col("n_words"), F.col("length")
+    text, n_words = F.col("text"), F.col("counted.n_words")
     known = constant([asdict(reference) for reference in references], _REFERENCES)
     fitting = F.filter(known, lambda reference: F.isnull("lang") | (reference["lang"] == F.col("lang")))
+    common_words = sorted({word for reference in references for word in reference.words})
+
+    def count(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            _repeated_words(words).alias("n_repeat_words"),
+            F.filter(words, lambda word: word.isin(common_words)).alias("common"),
+        )
 
     def class_distance(reference: Column) -> Column:
-        return jensen_shannon(F.col("classes"), length, reference["class_shares"])
+        return jensen_shannon(F.col("classes"), F.col("length"), reference["class_shares"])
 
     def word_distance(reference: Column) -> Column:
-        return jensen_shannon(_word_histogram(words, reference["words"]), n_words, reference["word_shares"])
+        found = F.col("counted.common")
+        each = F.transform(reference["words"], lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+        histogram = let(each, lambda counts: F.array_append(counts, n_words - array_sum(counts, "long")))
+        return jensen_shannon(histogram, n_words, reference["word_shares"])
 
     def strays(distance: Column, limit: float, bins: int, min_words: int) -> Column:
         return (n_words >= min_words) & (distance > F.sqrt(limit**2 + F.try_divide(F.lit(rules.noise * bins), n_words)))
@@ -153,24 +170,24 @@ def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: Qua
     def or_nearest(distance: Column) -> Column:
         return F.when(odd_words(distance), F.array_min(F.transform(known, word_distance))).otherwise(distance)
 
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     measured = with_once(
-        _with_histogram(rows),
-        n_repeat_words=_repeated_words(words),
+        with_once(rows, counted=let(words_of(text), count), classes=_class_histogram(text), length=F.length(text)),
         class_distance=F.array_min(F.transform(fitting, class_distance)),
         word_distance=let(F.array_min(F.transform(fitting, word_distance)), or_nearest),
     )
     short = n_words < rules.min_words
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
+    repetitive = 100 * F.col("counted.n_repeat_words") > rules.max_repeated_percent * n_words
     reason = (
         F.when(short, "short")
         .when(repetitive, "repetitive")
         .when(odd_classes(F.col("class_distance")), "characters")
         .when(odd_words(F.col("word_distance")), "common_words")
     )
-    return measured.withColumns(
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return measured.select("*", n_words, "counted.n_repeat_words").withColumns(
         {
-            "n_symbols": F.regexp_count("residue", F.lit(SYMBOL)).cast("long"),
+            "word_chars": (F.col("length") - F.col("classes")[CHARACTER_CLASSES.index("space")]).cast("long"),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
             "base_failed": short | repetitive,
             "kept": F.isnull(reason),
@@ -179,55 +196,46 @@ def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: Qua
     )
 
 
-def _with_histogram(rows: DataFrame) -> DataFrame:
-    """Add the ``words`` of ``text``, their totals, and ``classes``, its count for each character class."""
-    # Prose is mostly lower case and spaces, so the other classes are counted in the little that remains without them.
-    rows = with_once(
-        rows, words=words_of("text"), length=F.length("text"), residue=F.regexp_replace("text", _LOWER_OR_SPACE, "")
-    )
-    named = [F.length(F.regexp_replace("residue", f"[^{members}]+", "")) for members in (_UPPER, _DIGIT, _PUNCTUATION)]
-    rows = with_once(
-        rows,
-        n_words=F.size("words").cast("long"),
-        word_chars=F.length(F.array_join("words", "")).cast("long"),
-        named=F.array(*named),
-    )
-    lower, space = F.col("word_chars") - F.length("residue"), F.col("length") - F.col("word_chars")
-    other = F.length("residue") - sum(F.col("named")[at] for at in range(len(named)))
-    return rows.withColumn("classes", F.concat(F.array(lower, space), "named", F.array(other)))
+def _class_histogram(text: Column) -> Column:
+    """Prose is mostly spaces and lower case, so the other classes are counted in the little that remains of it."""
 
+    def counts(visible: Column, rest: Column) -> Column:
+        named = [F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in (_UPPER, _DIGIT, _PUNCTUATION)]
+        each = F.array(F.length(visible) - F.length(rest), F.length(text) - F.length(visible), *named)
+        return let(each, lambda known: F.array_append(known, F.length(text) - array_sum(known, "int")))
 
-def _word_histogram(words: Column, common: Column) -> Column:
-    def counts(found: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.array_append(each, F.size(words) - F.size(found))
+    def without_lower_case(visible: Column) -> Column:
+        return let(F.regexp_replace(visible, _LOWER, ""), lambda rest: counts(visible, rest))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
+    return let(F.replace(with_blanks(text), F.lit(" ")), without_lower_case)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts are spared that, because their windows' hashes all differ."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    """Sorting brings equal windows together. Only those whose hashes recur are sorted as text, and most do not."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (own["text"] == F.get(ordered, at - 1)["text"]) | (own["text"] == F.get(ordered, at + 1)["text"])
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def twinned(ordered: Column) -> Column:
+            return F.filter(ordered, lambda own, at: key(own).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return let(F.sort_array(entries), twinned)
 
-    def covered(found: Column) -> Column:
-        added = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(WINDOW_WORDS)))
+    def covered(starts: Column) -> Column:
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return array_sum(added, "long")
 
-    def count(hashes: Column) -> Column:
-        def described(code: Column, start: Column) -> Column:
-            return F.struct(code.alias("hash"), F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1)
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-        exact = let(let(F.sort_array(F.transform(hashes, described)), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda code, start: F.shiftleft(code, 31) + start)
+        suspects = with_twins(packed, lambda entry: F.shiftright(entry, 31))
+        repeated = with_twins(F.transform(suspects, spelled_out), lambda entry: entry["text"])
+        recur = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(recur, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), lambda start: F.xxhash64(*window(start)))
     return F.when(F.size(words) > WINDOW_WORDS, let(hashes, count)).otherwise(0)
