@@ -1,5 +1,6 @@
 """Session helpers. The library leaves the settings of the session that it is given as it finds them."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -11,8 +12,14 @@ from pyspark.sql import SparkSession
 _MAX_CONCURRENT_ACTIONS = 16
 
 
-def local_session(folder: str, cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A one-machine session that keeps its catalog files under ``folder``."""
+def local_session(
+    folder: str, cores: int | str = "*", settings: Mapping[str, str] | None = None, task_attempts: int = 1
+) -> SparkSession:
+    """A one-machine session for trials, which keeps its catalog files under ``folder``.
+
+    Without its native library, Hadoop starts a process for every local file and another for the file's checksum. This
+    session starts them the cheap way and writes no checksum files; Parquet pages carry checksums of their own.
+    """
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -20,8 +27,12 @@ def local_session(folder: str, cores: int | str = "*", settings: Mapping[str, st
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("logstrata")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if sys.platform == "linux":
+        defaults["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
+    builder = SparkSession.builder.master(f"local[{cores},{task_attempts}]").appName("logstrata")
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 @contextmanager

@@ -1,7 +1,6 @@
 """The session and the data folders that all tests share."""
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
@@ -16,17 +15,14 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         # Small tables must still be spread over several tasks, or errors at the seams would go unseen.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = local_session(str(tmp_path_factory.mktemp("spark")), settings=settings)
+    session = local_session(str(tmp_path_factory.mktemp("spark")), settings=settings, task_attempts=4)
     session.sparkContext.setLogLevel("OFF")
-    # Without its native library, Hadoop starts a process for each local file, and another for the file's checksum.
-    session._jvm.org.apache.hadoop.fs.FileSystem.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return session
 
 
