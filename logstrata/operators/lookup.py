@@ -18,15 +18,21 @@ _SHARES = 1000
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join ``rows`` with a ``table`` that has one row per key.
 
-    The table is measured and, if small, broadcast. If not, the rows of each hot key are salted in proportion to
-    their number, and only those keys' table rows are repeated. The salt comes from the columns ``spread_by``, by
-    default all, in which the rows must differ. Both sides are read more than once, so they should be stored or cheap
-    to compute.
+    The table is measured and, if small, broadcast. If not, it is joined by ``salted_look_up``. Both sides are read
+    more than once, so they should be stored or cheap to compute.
     """
     size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), "left")
+    return salted_look_up(rows, table, key, spread_by)
 
+
+def salted_look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``look_up``, for a table that is known to be large.
+
+    The rows of each hot key are salted in proportion to their number, and only those keys' table rows are repeated.
+    The salt comes from the columns ``spread_by``, by default all, in which the rows must differ.
+    """
     # A hot key has more than one share of the rows, so there are fewer hot keys than shares.
     key_hash = F.xxhash64(*key).alias("_key")
     salts = F.ceil(F.count("*") * _SHARES / rows.agg(row_count()).scalar())

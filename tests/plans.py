@@ -5,8 +5,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from logstrata.operators import lookup
+from logstrata.session import default_setting
 from logstrata.sources.versioned import VersionedTable
 
 # Python in the data path, pairs of all rows, and a window or sort that gathers its whole input in one task.
@@ -48,3 +51,25 @@ def rows_written() -> Iterator[Counter]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(VersionedTable, "stage", counting)
         yield written
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that any one task produces."""
+    return max((count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()), default=0)
+
+
+@contextmanager
+def largest_join_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """The ``largest_task`` of every join within the block, when no table is small enough to be broadcast."""
+    frame, largest = type(spark.range(0)), []
+    join = frame.join
+
+    def measured_join(*args, **kwargs):
+        joined = join(*args, **kwargs)
+        largest.append(largest_task(joined))
+        return joined
+
+    with pytest.MonkeyPatch.context() as patch, default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        patch.setattr(lookup, "BROADCAST_BYTES", 0)
+        patch.setattr(frame, "join", measured_join)
+        yield largest

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logstrata.models.routes import learn_path_templates
-from logstrata.operators import graph, lookup
+from logstrata.operators import graph
 from logstrata.reports.content import broken_links
+from tests.plans import largest_join_tasks
 
 SPOKES = 3000
 
@@ -27,19 +28,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_task_takes_a_hub_s_whole_load(spark, monkeypatch, name):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    spokes, largest_tasks = session.range(0, SPOKES, 1, 4), []
-    join = type(spokes).join
-
-    def measured_join(*args, **kwargs):
-        joined = join(*args, **kwargs)
-        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
-        largest_tasks.append(max((rows for _, rows in tasks), default=0))
-        return joined
-
-    monkeypatch.setattr(type(spokes), "join", measured_join)
-    JOBS[name](spokes)
-    assert SPOKES / 5 < max(largest_tasks) < 0.8 * SPOKES
+def test_no_task_takes_a_hub_s_whole_load(spark, name):
+    with largest_join_tasks(spark) as largest:
+        JOBS[name](spark.range(0, SPOKES, 1, 4))
+    assert SPOKES / 5 < max(largest) < 0.8 * SPOKES
