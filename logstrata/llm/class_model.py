@@ -23,6 +23,7 @@ from logstrata.llm import arrays
 from logstrata.llm.corpus import ids_and_texts
 from logstrata.llm.exchange import exchange_classes
 from logstrata.llm.workspace import workspace
+from logstrata.operators.lookup import salted_look_up
 from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import materialize
 
@@ -34,7 +35,8 @@ _POOLS, _ENDING_BYTES = 1024, 3
 _TEXT_BYTES = 8 * 2**20
 
 _PARTIAL_SCORES = """
-doc_id bigint, n_tokens bigint, n_known bigint, count_term double, class_term double, other_words array<string>
+doc_id bigint, n_tokens bigint, n_known bigint, count_term double, class_term double,
+other_words array<struct<word:string, times:bigint>>
 """
 
 
@@ -87,10 +89,11 @@ class ClassModel:
         scored = ids_and_texts(docs).mapInArrow(scorer, _PARTIAL_SCORES)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-        # The frequent words are done, so this join has no key that was hot in training.
-        others = scored.select("row", F.explode("other_words").alias("word")).join(self.counts, "word")
-        count_term = F.log10(F.col("count") + self.smoothing).alias("count_term")
-        parts = union_all(scored.drop("other_words"), others.select("row", F.lit(1).alias("n_known"), count_term))
+        # A word can still be hot here: one too long to be broadcast, or one that was rare in training only.
+        others = salted_look_up(scored.select("row", F.inline("other_words")), self.counts, ["word"], spread_by=["row"])
+        count_term = (F.col("times") * F.log10(F.col("count") + self.smoothing)).alias("count_term")
+        known = others.where("count IS NOT NULL").select("row", F.col("times").alias("n_known"), count_term)
+        parts = union_all(scored.drop("other_words"), known)
         sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "count_term", "class_term")]
         totals = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
 
@@ -206,7 +209,7 @@ def _partial_scores(
     smoothing: float,
     batches: arrays.Batches,
 ) -> Iterator[pa.RecordBatch]:
-    """Everything but the counts of the words that are not frequent, which are listed for a join."""
+    """Everything but the counts of the words that are not frequent, which each text lists once for a join."""
     count_terms = np.append(np.log10(frequent.value["count"].to_numpy() + smoothing), 0)
     for batch in arrays.text_portions(batches, _TEXT_BYTES):
         lists = _tokens(batch["text"])
@@ -223,6 +226,13 @@ def _partial_scores(
                 "n_known": np.diff(offsets - other_offsets),
                 "count_term": arrays.row_sums(count_terms[ranks], offsets),
                 "class_term": arrays.row_sums(class_terms[np.roll(in_class, 1), in_class], offsets),
-                "other_words": arrays.list_array(lists.flatten().take(others), other_offsets),
+                "other_words": _tallies(tokens.take(others), other_offsets),
             }
         )
+
+
+def _tallies(words: pa.DictionaryArray, offsets: np.ndarray) -> pa.ListArray:
+    """Each row's distinct words, with the ``times`` that they occur in it."""
+    pairs, times = np.unique(arrays.owners(offsets) << 32 | words.indices.to_numpy(), return_counts=True)
+    tallies = pa.StructArray.from_arrays([words.dictionary.take(pairs.astype(np.int32)), times], ["word", "times"])
+    return arrays.list_array(tallies, np.searchsorted(pairs >> 32, np.arange(len(offsets))))
