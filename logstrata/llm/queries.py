@@ -54,7 +54,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of about equal bytes, its place there as ``slot``, and a checksum to verify it by."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
     sized = materialize(load(spark, data_dir, "documents").select("doc_id", record_size().alias("size"), checksum))
-    assigned = assign_shards(sized, SlotMaps(spark, new_location(spark, "slot-maps")), SHARDS, F.col("size"))
+    maps, id_or_checksum = SlotMaps(spark, new_location(spark, "slot-maps")), F.coalesce("doc_id", "text_crc32")
+    assigned = assign_shards(sized, maps, SHARDS, F.col("size"), key=id_or_checksum)
     return assigned.select(
         *sized.columns,
         F.lit("bytes").alias("law"),

@@ -10,15 +10,23 @@ import json
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logstrata.functions.text import ColumnOrName, as_column
 from logstrata.llm.expressions import constant
+from logstrata.operators.ordering import with_position
+from logstrata.operators.relational import union_all
 from logstrata.sources.files import Folder
+from logstrata.sources.scratch import materialize
 
 SLOTS = 4096
 
+# A slot is crowded if it has this many times the mean number of rows, and this many rows.
+_CROWDED_FACTOR, _CROWDED_ROWS = 4, 1000
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -91,7 +99,12 @@ def rebalance(current: SlotMap, slot_bytes: Sequence[int], shards: int, toleranc
 
 
 def assign_shards(
-    rows: DataFrame, maps: SlotMaps, shards: int, size: Column | None = None, key: str = "doc_id", slots: int = SLOTS
+    rows: DataFrame,
+    maps: SlotMaps,
+    shards: int,
+    size: Column | None = None,
+    key: ColumnOrName = "doc_id",
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Make or rebalance the stored map, and add ``virtual_slot``, ``shard``, ``position`` and ``map_version``.
 
@@ -99,15 +112,16 @@ def assign_shards(
     shifted by the rows before it, so no task sees a whole shard. ``size`` defaults to ``record_size``; a null size is
     0. ``slots`` matters only for the first version of a map. The rows are read twice.
 
-    Rows that share a key, a null one too, share a slot and take neighbouring positions. Existing columns with the
-    added names are replaced. An empty table gives no rows, but a usable map.
+    Rows that share a key, a null one too, share a slot and take neighbouring positions. Many tasks number a slot that
+    they crowd, but it stays in one shard, so even shards need a ``key`` that tells most rows apart. Existing columns
+    with the added names are replaced. An empty table gives no rows, but a usable map.
     """
     current = maps.read()
     slots = len(current.shard_of) if current else slots
     if not 0 < shards <= slots:
         raise ValueError(f"{slots} slots cannot fill {shards} shards")
     # As text, an id keeps its slot when its column is widened.
-    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots)).cast("int")
+    slot = F.pmod(F.xxhash64(as_column(key).cast("string")), F.lit(slots)).cast("int")
 
     slot_bytes, slot_rows = [0] * slots, [0] * slots
     totals = rows.groupBy(slot).agg(F.sum(record_size() if size is None else size), F.count("*"))
@@ -117,21 +131,39 @@ def assign_shards(
     if slot_map is not current:
         maps.add(slot_map)
 
-    rows_before, filled = [], [0] * shards
-    for shard, n_rows in zip(slot_map.shard_of, slot_rows):
-        rows_before.append(filled[shard])
-        filled[shard] += n_rows
-    within_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(key)) - 1
-    return rows.withColumn("virtual_slot", slot).withColumns(
-        {
-            "shard": constant(slot_map.shard_of, "array<int>")[F.col("virtual_slot")],
-            "position": constant(rows_before, "array<bigint>")[F.col("virtual_slot")] + within_slot,
-            "map_version": F.lit(slot_map.version),
-        }
+    packed = rows.select(F.struct("*").alias("row"), slot.alias("slot"), as_column(key).alias("key"))
+    extended = (
+        F.col("row")
+        .withField("virtual_slot", F.col("slot"))
+        .withField("shard", constant(slot_map.shard_of, "array<int>")[F.col("slot")])
+        .withField("position", F.col("position"))
+        .withField("map_version", F.lit(slot_map.version))
     )
+    return _with_positions(packed, slot_map, slot_rows).select(extended.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to a new folder, with a subfolder of files in order for each shard."""
     ordered = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
     ordered.write.parquet(path, partitionBy="shard")
+
+
+def _with_positions(rows: DataFrame, slot_map: SlotMap, slot_rows: Sequence[int]) -> DataFrame:
+    """Number rows (``slot``, ``key``) within their shards: ordinary slots by a window, crowded ones by ranges."""
+    starts, filled = [], [0] * slot_map.shards
+    for shard, n_rows in zip(slot_map.shard_of, slot_rows):
+        starts.append(filled[shard])
+        filled[shard] += n_rows
+    limit = max(_CROWDED_ROWS, _CROWDED_FACTOR * sum(slot_rows) / len(slot_rows))
+    crowded = [slot for slot, n_rows in enumerate(slot_rows) if n_rows > limit]
+
+    rank = F.row_number().over(Window.partitionBy("slot").orderBy("key"))
+    ranked = rows.where(~F.col("slot").isin(crowded)).withColumn("rank", rank)
+    if crowded:
+        # Storing the numbers that break ties fixes them against recomputation.
+        crowd = materialize(rows.where(F.col("slot").isin(crowded)).withColumn("tie", F.monotonically_increasing_id()))
+        ranked = union_all(ranked, with_position(crowd, ["slot", "key", "tie"], "rank").drop("tie"))
+        # These ranks run on through all crowded slots.
+        for slot, earlier in zip(crowded, accumulate((slot_rows[slot] for slot in crowded), initial=0)):
+            starts[slot] -= earlier
+    return ranked.withColumn("position", constant(starts, "array<bigint>")[F.col("slot")] + F.col("rank") - 1)
