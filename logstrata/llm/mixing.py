@@ -58,8 +58,8 @@ class Mix:
     words. Documents are taken whole, so a source misses its target by at most half of one document.
 
     A null source is a source of its own. A null or empty text has size 0 and is taken as its hash decides; a source
-    with nothing else is left out. Rows that share an id, a null one too, each count and are taken together. Other
-    columns play no part, and an empty table gives an empty mix.
+    with nothing else is left out. Rows that share an id each count and are taken together; a row without an id is
+    hashed by its text. Other columns play no part, and an empty table gives an empty mix.
     """
 
     def __init__(
@@ -74,7 +74,8 @@ class Mix:
         if not budgets or min(budgets) < 0 or max_passes < 1:
             raise ValueError("a mix needs a budget that is not negative, and at least one pass")
         self._docs, self._budgets = docs, sorted({float(budget) for budget in budgets})
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - _HASH_BITS)
+        document = F.col("doc_id").cast("long"), F.when(F.isnull("doc_id"), F.col("text"))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *document), 64 - _HASH_BITS)
         # Joins on this key treat the null source like any other.
         source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
         self._identity = [source_key.alias("source_key"), draw.alias("hash")]
