@@ -26,6 +26,7 @@ from logstrata.llm.superminhash import SLOTS, shingle_sets, signatures
 from logstrata.llm.union_find import components
 from logstrata.llm.workspace import workspace
 from logstrata.operators.lookup import look_up
+from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import Scratch, materialize
 
 # The chance that banding misses a pair right at the threshold is below this, and that of the agreement test a tenth.
@@ -57,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     docs = one_per_id(docs)
     dropped = _groups(docs, shingle_words, threshold).where("NOT kept").select("doc_id", "kept")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return look_up(rows, dropped, ["doc_id"], spread_by=["doc_id"]).where("kept IS NULL").select("row.*")
+    return look_up(rows, dropped, ["doc_id"], spread_by=["row.text"]).where("kept IS NULL").select("row.*")
 
 
 def band_rows(threshold: float) -> int:
@@ -82,14 +83,16 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         sets = scratch.store(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
         neighbours = _neighbourhoods(scratch, sets, threshold).toDF("node", "group")
-        candidates = look_up(docs.toDF("node", "text"), neighbours, ["node"], spread_by=["node"]).dropna(subset="group")
+        texts = docs.dropna(subset="doc_id").toDF("node", "text")
+        candidates = look_up(texts, neighbours, ["node"], spread_by=["node"]).dropna(subset="group")
         linked = _verified(scratch, candidates, shingle_words, Fraction(threshold).limit_denominator(10**6))
 
         grouped = sets.join(linked, "node", "left").where("copies > 1 OR component < node")
         grouped = scratch.store(grouped.select("fingerprint", F.coalesce("component", "node").alias("component")))
         component = F.coalesce("component", "doc_id")
         verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-        found = look_up(sketches.drop("signature"), grouped, ["fingerprint"])
+        sizes, unlinkable = sketches.drop("signature"), F.isnull("fingerprint")
+        found = union_all(look_up(sizes.where(~unlinkable), grouped, ["fingerprint"]), sizes.where(unlinkable))
         return materialize(found.select("doc_id", "n_shingles", *verdict))
 
 

@@ -104,7 +104,10 @@ def _cut(rows: DataFrame, window: int, anchor: int, whole_characters: bool) -> D
         firsts = materialize(_by_document(firsts.union(lone.select("doc_id", F.inline(F.arrays_zip("start", "stop"))))))
 
     schema = rows.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in _CUT.items()}).schema
-    return rows.join(firsts, "doc_id", "left").mapInArrow(partial(_without_repeats, window, whole_characters), schema)
+    # The second key keeps rows without an id from gathering in one task.
+    spread = rows.withColumn("spread", F.coalesce("doc_id", F.xxhash64("text")))
+    joined = spread.join(firsts.withColumn("spread", F.col("doc_id")), ["doc_id", "spread"], "left").drop("spread")
+    return joined.mapInArrow(partial(_without_repeats, window, whole_characters), schema)
 
 
 def _spread_out(scratch: Scratch, segments: DataFrame, window: int, longer_anchors: list[int]) -> DataFrame:
