@@ -2,8 +2,13 @@
 
 A stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Every stage but the last
 returns the columns of ``documents``. The operators' docstrings say what becomes of null texts and repeated rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from logstrata.llm.pieces import tokenizer_file
 from logstrata.llm.quality import keep_good, learn_references
 from logstrata.llm.queries import MIX_BUDGET, RANKS_FILE, SOURCE_WEIGHTS
 from logstrata.llm.repeats import remove_repeats
+from logstrata.llm.stages import run_stages
 from logstrata.sources.scratch import Scratch, materialize
 
 
@@ -64,3 +70,18 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             docs = scratch.store(stage(spark, docs, data_dir))
         docs = materialize(before_last(spark, docs, data_dir))
     return last(spark, docs, data_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep the rows of every stage in an output folder. Started again, the job skips the stages that it finished."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that all executors can reach")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    for done in run_stages(spark, STAGES, args.corpus, args.output):
+        print(f"{done.stage:20}{done.rows:>16,} rows{done.stored_bytes:>22,} bytes  {args.output}/{done.folder}")
+
+
+if __name__ == "__main__":
+    main()
