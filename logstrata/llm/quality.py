@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from logstrata.llm.corpus import WORD, text_or_empty, with_blanks, words_of
 from logstrata.llm.expressions import array_sum, constant, let, with_once
+from logstrata.operators.lookup import look_up
+from logstrata.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -25,6 +27,9 @@ _UPPER, _DIGIT, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()¿¡…
 # A common word makes up at least this share of its language, so there can be only a few hundred.
 _COMMON_SHARE = 0.004
 
+# Writing with a lower share of white space does not use it to separate words.
+_UNSPACED_SHARE = 0.05
+
 _REFERENCES = "array<struct<lang:string, class_shares:array<double>, words:array<string>, word_shares:array<double>>>"
 _REPORT = """
 doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept class_distance word_distance reason
@@ -61,32 +66,38 @@ class QualityRules:
 def learn_references(
     docs: DataFrame, common_words: int = 12, min_documents: int = 10, max_languages: int = 500
 ) -> list[LanguageReference]:
-    """Learn a reference for each ``lang`` from all of its documents that have words.
+    """Learn a reference for each ``lang`` from all of its distinct texts that have words.
 
     The share of a character class is its median over the documents, and common words consist of letters, so junk in
     the corpus hardly moves a reference. A language needs ``min_documents`` and a place among the ``max_languages``
     largest; that bounds the references even if the column is full of rubbish.
     """
     texts = docs.where(F.isnotnull("lang")).select("lang", text_or_empty())
+    texts = texts.withColumn("fingerprint", F.xxhash64("text"))
     measured = with_once(texts, classes=_class_histogram(F.col("text")), length=F.length("text"))
     lower, spaces, *others = (F.col("classes")[at] for at in range(len(CHARACTER_CLASSES)))
     # Rounding leaves the exact median at most a thousand different values to remember.
-    medians = F.array(*[F.median(F.round(count * 1000.0 / F.col("length"))) for count in (lower, spaces, *others)])
+    per_mille = F.array(*[F.round(count * 1000.0 / F.col("length")).cast("int") for count in (lower, spaces, *others)])
+    profile = ("lang", "fingerprint", per_mille.alias("per_mille"), (spaces + 1).alias("most_words"))
+    distinct = materialize(measured.where(spaces < F.col("length")).groupBy(*profile).agg(F.count("*").alias("copies")))
+    medians = F.array(*[F.median(F.col("per_mille")[at]) for at in range(len(CHARACTER_CLASSES))])
     languages = (
-        measured.where(spaces < F.col("length"))
-        .groupBy("lang")
-        .agg(F.count("*").alias("n"), F.sum(spaces + 1).alias("most_words"), medians.alias("classes"))
+        distinct.groupBy("lang")
+        .agg(F.count("*").alias("n"), F.sum("most_words").alias("most_words"), medians.alias("classes"))
         .where(F.col("n") >= min_documents)
         .orderBy(F.desc("n"), "lang")
         .take(max_languages)
     )
 
     most_words = constant({row.lang: row.most_words for row in languages}, "map<string, bigint>")[F.col("lang")]
-    words = texts.where(most_words.isNotNull()).select("lang", F.explode(words_of("text")).alias("word"))
+    # Copies share one vote, so the texts need not be shuffled to drop them.
+    copied = distinct.where("copies > 1").select("lang", "fingerprint", "copies")
+    texts = look_up(texts.where(most_words.isNotNull()), copied, ["lang", "fingerprint"])
+    words = texts.select("lang", "copies", F.explode(words_of("text")).alias("word"))
+    counts = words.groupBy("lang", "word").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("count"))
     is_common = (F.col("count") >= _COMMON_SHARE * most_words) & F.col("word").rlike(r"^[\p{L}\p{M}]{1,64}\z")
     # All other words of a language add up under the null word.
-    counts = words.groupBy("lang", "word").count().groupBy("lang", F.when(is_common, F.col("word"))).sum("count")
-    counts = counts.collect()
+    counts = counts.groupBy("lang", F.when(is_common, F.col("word"))).sum("count").collect()
 
     references = []
     for language in languages:
@@ -167,8 +178,19 @@ def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: Qua
         bins = max((len(reference.words) for reference in references), default=0)
         return strays(distance, rules.max_word_distance, bins, rules.min_words_for_common_words)
 
+    def can_vouch(reference: Column) -> Column:
+        """A reference with few common words is near to every menu, so being near to it says nothing."""
+        rest, space = F.element_at(reference["word_shares"], -1), CHARACTER_CLASSES.index("space")
+        menu = jensen_shannon(F.array(F.lit(0), F.lit(1)), F.lit(1), F.array(1 - rest, rest))
+        used = F.size(F.filter("counted.common", lambda word: F.array_contains(reference["words"], word)))
+        telling = (n_words < rules.min_words_for_common_words) | odd_words(menu) | (2 * used >= (1 - rest) * n_words)
+        spacing = F.greatest(reference["class_shares"][space], F.try_divide(F.col("classes")[space], "length"))
+        return ((menu > rules.max_word_distance) & telling) | (F.isnull("lang") & (spacing < _UNSPACED_SHARE))
+
     def or_nearest(distance: Column) -> Column:
-        return F.when(odd_words(distance), F.array_min(F.transform(known, word_distance))).otherwise(distance)
+        nearest = F.array_min(F.transform(F.filter(known, can_vouch), word_distance))
+        own_or_nearest = F.when(odd_words(distance), F.least(distance, nearest)).otherwise(distance)
+        return F.when(F.isnull("lang"), nearest).otherwise(own_or_nearest)
 
     measured = with_once(
         with_once(rows, counted=let(words_of(text), count), classes=_class_histogram(text), length=F.length(text)),

@@ -19,6 +19,7 @@ DAMAGED = {
     prose(5, 9): "short",
     None: "short",
 }
+CLEAN = [(prose(seed, 200, lang), lang) for lang in COMMON for seed in range(40)]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,27 @@ def references(spark) -> list[LanguageReference]:
     return learn_references(with_clashing_columns(documents(spark, texts, lang=langs)), common_words=8)
 
 
+def menu(seed: int, lang: str = "en") -> str:
+    """A made-up keyword list: a language's words without its common ones."""
+    return " ".join(word for word in prose(seed, 300, lang).split() if word not in COMMON[lang])
+
+
+def unspaced(seed: int) -> str:
+    """Made-up lines in a script without spaces."""
+    random = Random(seed)
+    return "\n".join("".join(chr(0x4E00 + random.randrange(900)) for _ in range(60)) + "。" for _ in range(50))
+
+
+def labelled(spark, rows: list[tuple]):
+    return documents(spark, [row[0] for row in rows], lang=[row[1] for row in rows])
+
+
+def assert_reasons(spark, references, cases: list[tuple]) -> None:
+    """Each case is a text, its ``lang`` and the reason that it should get."""
+    judged = judge_quality(labelled(spark, cases), references)
+    assert_rows(judged.select("doc_id", "reason"), enumerate(reason for _, _, reason in cases))
+
+
 def plain_counts(doc_id: int, text: str | None) -> tuple:
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
@@ -72,3 +94,19 @@ def test_distances_are_jensen_shannon(spark):
     row = judge_quality(documents(spark, ["the Ünit, the 42 #é"]), [known]).first()
     assert row.class_distance == pytest.approx(distance([10, 4, 1, 2, 1, 1], known.class_shares))
     assert row.word_distance == pytest.approx(distance([2, 0, 3], known.word_shares))
+
+
+def test_many_copies_of_a_junk_page_count_once(spark):
+    junk = (menu(1, "de"), "de")
+    once, hot = (learn_references(labelled(spark, CLEAN + [junk] * copies)) for copies in (1, 700))
+    assert hot == once
+    assert_reasons(spark, hot, [(*junk, "common_words"), (menu(2), "en", "common_words"), (*CLEAN[-1], None)])
+
+
+def test_languages_with_few_common_words_do_not_excuse_menus(spark):
+    weak = [(unspaced(seed), "zh") for seed in range(10)]
+    weak += [(menu(seed, "de") + " og" * 17, "xx") for seed in range(10)]
+    learned = learn_references(labelled(spark, CLEAN + weak), common_words=8)
+    menus = [(menu(50), lang, "common_words") for lang in ("en", "de", None)]
+    good = [(unspaced(50), "zh", None), (unspaced(50), None, None), (prose(50, 300, "de"), "en", None)]
+    assert_reasons(spark, learned, menus + good)
