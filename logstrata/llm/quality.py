@@ -2,7 +2,8 @@
 
 Two histograms are compared by Jensen-Shannon distance. That of character classes exposes shouting, markup and tables
 of figures; that of the language's commonest words exposes menus and keyword lists, which lack them. Everything is
-computed within each row by Spark's built-in functions, so judging a corpus shuffles nothing.
+computed by Spark's built-in functions, and texts are shuffled only if a table that they look up is too large to
+broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logstrata.llm.corpus import WORD, text_or_empty, with_blanks, words_of
 from logstrata.llm.expressions import array_sum, constant, let, with_once
+from logstrata.llm.workspace import workspace
 from logstrata.operators.lookup import look_up
 from logstrata.sources.scratch import materialize
 
@@ -21,6 +23,7 @@ WINDOW_WORDS = 5
 
 # Letters of scripts without case, and accents, count as lower case.
 CHARACTER_CLASSES = ("lower", "space", "upper", "digit", "punctuation", "other")
+_SPACE = CHARACTER_CLASSES.index("space")
 _LOWER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _UPPER, _DIGIT, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()¿¡…。，、！？\p{Pd}\p{Pi}\p{Pf}"""
 
@@ -46,6 +49,10 @@ class LanguageReference:
     word_shares: Sequence[float]
 
 
+# A stored table with the fields of ``LanguageReference`` and one row for each ``lang``, or references written by hand.
+References = DataFrame | Sequence[LanguageReference]
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must keep.
@@ -63,73 +70,59 @@ class QualityRules:
     noise: float = 0.3
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = 12, min_documents: int = 10, max_languages: int = 500
-) -> list[LanguageReference]:
-    """Learn a reference for each ``lang`` from all of its distinct texts that have words.
+def learn_references(docs: DataFrame, common_words: int = 12, min_documents: int = 10) -> DataFrame:
+    """A stored table with a ``LanguageReference`` for every ``lang`` that has ``min_documents`` distinct texts.
 
-    The share of a character class is its median over the documents, and common words consist of letters, so junk in
-    the corpus hardly moves a reference. A language needs ``min_documents`` and a place among the ``max_languages``
-    largest; that bounds the references even if the column is full of rubbish.
+    Only texts with words count, and copies count once. The share of a character class is its median over the texts, and
+    common words consist of letters, so junk in the corpus hardly moves a reference. One more row, with a null ``lang``
+    and no common words, holds the character classes of the whole corpus.
     """
-    texts = docs.where(F.isnotnull("lang")).select("lang", text_or_empty())
-    texts = texts.withColumn("fingerprint", F.xxhash64("text"))
+    texts = docs.select("lang", text_or_empty(), _spread()).withColumn("fingerprint", F.xxhash64("text"))
     measured = with_once(texts, classes=_class_histogram(F.col("text")), length=F.length("text"))
-    lower, spaces, *others = (F.col("classes")[at] for at in range(len(CHARACTER_CLASSES)))
+    spaces = F.col("classes")[_SPACE]
     # Rounding leaves the exact median at most a thousand different values to remember.
-    per_mille = F.array(*[F.round(count * 1000.0 / F.col("length")).cast("int") for count in (lower, spaces, *others)])
-    profile = ("lang", "fingerprint", per_mille.alias("per_mille"), (spaces + 1).alias("most_words"))
-    distinct = materialize(measured.where(spaces < F.col("length")).groupBy(*profile).agg(F.count("*").alias("copies")))
-    medians = F.array(*[F.median(F.col("per_mille")[at]) for at in range(len(CHARACTER_CLASSES))])
-    languages = (
-        distinct.groupBy("lang")
-        .agg(F.count("*").alias("n"), F.sum("most_words").alias("most_words"), medians.alias("classes"))
-        .where(F.col("n") >= min_documents)
-        .orderBy(F.desc("n"), "lang")
-        .take(max_languages)
+    per_mille = F.transform("classes", lambda count: F.round(count * 1000.0 / F.col("length")).cast("int"))
+    profiles = measured.where(spaces < F.col("length")).select(
+        "lang", "fingerprint", per_mille.alias("per_mille"), (spaces + 1).alias("most_words")
     )
+    medians = F.array(*[F.median(F.col("per_mille")[at]) for at in range(len(CHARACTER_CLASSES))]).alias("classes")
+    totals = (F.count("*").alias("n"), F.sum("most_words").alias("most_words"), medians)
 
-    most_words = constant({row.lang: row.most_words for row in languages}, "map<string, bigint>")[F.col("lang")]
-    # Copies share one vote, so the texts need not be shuffled to drop them.
-    copied = distinct.where("copies > 1").select("lang", "fingerprint", "copies")
-    texts = look_up(texts.where(most_words.isNotNull()), copied, ["lang", "fingerprint"])
-    words = texts.select("lang", "copies", F.explode(words_of("text")).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("count"))
-    is_common = (F.col("count") >= _COMMON_SHARE * most_words) & F.col("word").rlike(r"^[\p{L}\p{M}]{1,64}\z")
-    # All other words of a language add up under the null word.
-    counts = counts.groupBy("lang", F.when(is_common, F.col("word"))).sum("count").collect()
+    with workspace(docs.sparkSession) as scratch:
+        distinct = scratch.store(profiles.groupBy(*profiles.columns).agg(F.count("*").alias("copies")))
+        labelled = distinct.where(F.isnotnull("lang"))
+        languages = scratch.store(labelled.groupBy("lang").agg(*totals).where(F.col("n") >= min_documents))
+        copied = labelled.where("copies > 1").select("lang", "fingerprint", "copies")
+        texts = look_up(texts, languages.select("lang", "most_words"), ["lang"], ["spread"])
+        texts = look_up(texts.where(F.isnotnull("most_words")), copied, ["lang", "fingerprint"], ["spread"])
 
-    references = []
-    for language in languages:
-        own = {word: count for lang, word, count in counts if lang == language.lang}
-        common = sorted(own.keys() - {None}, key=lambda word: (-own[word], word))[:common_words]
-        word_counts = [own.pop(word) for word in common] + [sum(own.values())]
-        references.append(LanguageReference(language.lang, _shares(language.classes), common, _shares(word_counts)))
-    return references
+        class_shares = _shares(F.col("classes")).alias("class_shares")
+        learned = languages.join(_common_words(texts, common_words), "lang")
+        no_words = (constant([], "array<string>"), F.array(F.lit(1.0)))
+        overall = distinct.agg(*totals).where("n > 0").select(F.lit(None).cast("string"), class_shares, *no_words)
+        return materialize(learned.select("lang", class_shares, "words", "word_shares").union(overall))
 
 
-def judge_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+def judge_quality(docs: DataFrame, references: References, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row of measurements and a verdict for each row (``doc_id``, ``text``, ``lang``), repeated rows too.
 
     ``word_chars`` counts the characters in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside any five-word window that occurs twice. ``base_failed`` says that the text
     is too short or too repetitive, ``reason`` names the first rule that failed, and ``kept`` that none did.
 
-    A null text is empty, and so too short. If ``lang`` is null, or the words do not fit it, the nearest reference is
-    used. For a language without a reference both distances are null, and only the plain counts decide. Other columns
-    are ignored, and an empty table gives no rows.
+    A null text is empty, and so too short. If ``lang`` is null or has no reference, or the words do not fit it, the
+    nearest reference is used; for words, only those compete that can tell this text from a menu. A distance is null if
+    there is nothing to measure it by. Other columns are ignored, and an empty table gives no rows.
     """
-    return _judged(docs.select("doc_id", "lang", text_or_empty()), references, rules).select(*_REPORT)
+    return _judged(docs.select("doc_id", "lang", text_or_empty(), _spread()), references, rules).select(*_REPORT)
 
 
-def keep_good(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+def keep_good(docs: DataFrame, references: References, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), "lang", text_or_empty())
-    return _judged(rows, references, rules).where("kept").select("row.*")
+    judged = _judged(docs.select("lang", text_or_empty(), _spread()), references, rules)
+    rejected = materialize(judged.where("NOT kept").select("digest", "reason").distinct())
+    rows = docs.select(F.struct("*").alias("row"), _digest(), _spread())
+    return look_up(rows, rejected, ["digest"], ["spread"]).where(F.isnull("reason")).select("row.*")
 
 
 def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
@@ -142,31 +135,58 @@ def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.greatest(array_sum(terms) / 2, F.lit(0.0))))
 
 
-def _shares(counts: Sequence[float]) -> list[float]:
-    return [count / (sum(counts) or 1) for count in counts]
+def _shares(counts: Column) -> Column:
+    return F.transform(counts, lambda count: count / F.greatest(array_sum(counts), F.lit(1.0)))
+
 
+def _digest() -> Column:
+    """A key for all that a verdict depends on: ``lang``, null or not, and ``text``."""
+    return F.unhex(F.sha2(F.concat(F.to_json(F.array("lang")), text_or_empty()), 256)).alias("digest")
 
-def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
-    text, n_words = F.col("text"), F.col("counted.n_words")
-    known = constant([asdict(reference) for reference in references], _REFERENCES)
-    fitting = F.filter(known, lambda reference: F.isnull("lang") | (reference["lang"] == F.col("lang")))
-    common_words = sorted({word for reference in references for word in reference.words})
 
-    def count(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _repeated_words(words).alias("n_repeat_words"),
-            F.filter(words, lambda word: word.isin(common_words)).alias("common"),
-        )
+def _spread() -> Column:
+    """What deals the rows of one language, or the copies of one text, over the tasks of a join."""
+    return F.xxhash64(F.struct("*").cast("string")).alias("spread")
+
+
+def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
+    """Each language's ``words`` and ``word_shares``. Copies share one vote, which spares a shuffle to drop them."""
+    words = texts.select("lang", "most_words", "copies", F.explode(words_of("text")).alias("word"))
+    votes = F.round(F.sum(1 / F.coalesce("copies", F.lit(1))))
+    counts = words.groupBy("lang", "most_words", "word").agg(votes.alias("count"))
+    count, word = F.col("count"), F.col("word")
+    is_common = (count >= _COMMON_SHARE * F.col("most_words")) & word.rlike(r"^[\p{L}\p{M}]{1,64}\z")
+    # All other words of a language add up under the null word.
+    counts = counts.groupBy("lang", F.when(is_common, word).alias("word")).agg(F.sum(count).alias("count"))
+    ranked = F.sort_array(F.collect_list(F.when(word.isNotNull(), F.struct((-count).alias("order"), word, count))))
+    tops = counts.groupBy("lang").agg(F.slice(ranked, 1, how_many).alias("top"), F.sum(count).alias("total"))
+    histogram = F.array_append("top.count", F.col("total") - array_sum(F.col("top.count")))
+    return tops.select("lang", F.col("top.word").alias("words"), _shares(histogram).alias("word_shares"))
 
-    def class_distance(reference: Column) -> Column:
-        return jensen_shannon(F.col("classes"), F.col("length"), reference["class_shares"])
 
-    def word_distance(reference: Column) -> Column:
-        found = F.col("counted.common")
-        each = F.transform(reference["words"], lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        histogram = let(each, lambda counts: F.array_append(counts, n_words - array_sum(counts, "long")))
-        return jensen_shannon(histogram, n_words, reference["word_shares"])
+def _word_histogram(words: Column, common: Column) -> Column:
+    """How often each of the ``common`` words occurs, and then all others."""
+
+    def each(found: Column) -> Column:
+        counts = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+        return F.array_append(counts, F.size(words) - F.size(found))
+
+    return let(F.filter(words, lambda word: F.array_contains(common, word)), each)
+
+
+def _judged(rows: DataFrame, references: References, rules: QualityRules) -> DataFrame:
+    if not isinstance(references, DataFrame):
+        listed = constant([asdict(reference) for reference in references], _REFERENCES)
+        references = rows.sparkSession.range(1).select(F.inline(listed))
+    word_bins = references.agg(F.max(F.size("words"))).first()[0] or 0
+    text, n_words, has_own = F.col("text"), F.col("counted.n_words"), F.col("has_own")
+    characters = {"classes": _class_histogram(text), "length": F.length(text)}
+    class_distance = jensen_shannon(F.col("classes"), F.col("length"), F.col("class_shares"))
+    word_distance = jensen_shannon(F.col("counted.histogram"), n_words, F.col("word_shares"))
+
+    def count(words: Column, *more: Column) -> Column:
+        histogram = _word_histogram(words, F.col("words"))
+        return F.struct(F.size(words).cast("long").alias("n_words"), histogram.alias("histogram"), *more)
 
     def strays(distance: Column, limit: float, bins: int, min_words: int) -> Column:
         return (n_words >= min_words) & (distance > F.sqrt(limit**2 + F.try_divide(F.lit(rules.noise * bins), n_words)))
@@ -175,27 +195,43 @@ def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: Qua
         return strays(distance, rules.max_class_distance, len(CHARACTER_CLASSES), rules.min_words_for_classes)
 
     def odd_words(distance: Column) -> Column:
-        bins = max((len(reference.words) for reference in references), default=0)
-        return strays(distance, rules.max_word_distance, bins, rules.min_words_for_common_words)
+        return strays(distance, rules.max_word_distance, word_bins, rules.min_words_for_common_words)
 
-    def can_vouch(reference: Column) -> Column:
+    def can_vouch() -> Column:
         """A reference with few common words is near to every menu, so being near to it says nothing."""
-        rest, space = F.element_at(reference["word_shares"], -1), CHARACTER_CLASSES.index("space")
+        rest = F.element_at("word_shares", -1)
         menu = jensen_shannon(F.array(F.lit(0), F.lit(1)), F.lit(1), F.array(1 - rest, rest))
-        used = F.size(F.filter("counted.common", lambda word: F.array_contains(reference["words"], word)))
+        used = n_words - F.element_at("counted.histogram", -1)
         telling = (n_words < rules.min_words_for_common_words) | odd_words(menu) | (2 * used >= (1 - rest) * n_words)
-        spacing = F.greatest(reference["class_shares"][space], F.try_divide(F.col("classes")[space], "length"))
-        return ((menu > rules.max_word_distance) & telling) | (F.isnull("lang") & (spacing < _UNSPACED_SHARE))
-
-    def or_nearest(distance: Column) -> Column:
-        nearest = F.array_min(F.transform(F.filter(known, can_vouch), word_distance))
-        own_or_nearest = F.when(odd_words(distance), F.least(distance, nearest)).otherwise(distance)
-        return F.when(F.isnull("lang"), nearest).otherwise(own_or_nearest)
-
-    measured = with_once(
-        with_once(rows, counted=let(words_of(text), count), classes=_class_histogram(text), length=F.length(text)),
-        class_distance=F.array_min(F.transform(fitting, class_distance)),
-        word_distance=let(F.array_min(F.transform(fitting, word_distance)), or_nearest),
+        spacing = F.greatest(F.col("class_shares")[_SPACE], F.try_divide(F.col("classes")[_SPACE], "length"))
+        return ((menu > rules.max_word_distance) & telling) | (~has_own & (spacing < _UNSPACED_SHARE))
+
+    rows = look_up(rows, references, ["lang"], ["spread"]).withColumn("has_own", F.isnotnull("class_shares"))
+    counted = let(words_of(text), lambda words: count(words, _repeated_words(words).alias("n_repeat_words")))
+    rows = with_once(rows, counted=counted, **characters)
+    rows = with_once(rows, class_distance=F.when(has_own, class_distance), word_distance=F.when(has_own, word_distance))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    rows = rows.withColumns(
+        {
+            "digest": _digest(),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
+            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
+        }
+    )
+    # Only texts that lack a reference, or whose words do not fit it, are stored to meet all references.
+    rows = rows.withColumn("text", F.when(~has_own | odd_words(F.col("word_distance")), text))
+    rows = materialize(rows.drop("class_shares", "words", "word_shares"))
+
+    unplaced = with_once(rows.where(text.isNotNull()), found=words_of(text)).drop("lang", "text", "counted")
+    pairs = with_once(unplaced.crossJoin(references), counted=count(F.col("found")))
+    nearest = pairs.groupBy("digest").agg(
+        F.min(class_distance).alias("nearest_classes"), F.min(F.when(can_vouch(), word_distance)).alias("nearest_words")
+    )
+    measured = look_up(rows, materialize(nearest), ["digest"], ["spread"]).withColumns(
+        {
+            "class_distance": F.coalesce("class_distance", "nearest_classes"),
+            "word_distance": F.least("word_distance", "nearest_words"),
+        }
     )
     short = n_words < rules.min_words
     repetitive = 100 * F.col("counted.n_repeat_words") > rules.max_repeated_percent * n_words
@@ -205,12 +241,9 @@ def _judged(rows: DataFrame, references: Sequence[LanguageReference], rules: Qua
         .when(odd_classes(F.col("class_distance")), "characters")
         .when(odd_words(F.col("word_distance")), "common_words")
     )
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return measured.select("*", n_words, "counted.n_repeat_words").withColumns(
         {
-            "word_chars": (F.col("length") - F.col("classes")[CHARACTER_CLASSES.index("space")]).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long"),
+            "word_chars": (F.col("length") - F.col("classes")[_SPACE]).cast("long"),
             "base_failed": short | repetitive,
             "kept": F.isnull(reason),
             "reason": reason,

@@ -5,8 +5,11 @@ from math import log2, sqrt
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from logstrata.llm.quality import LanguageReference, judge_quality, keep_good, learn_references
+from logstrata.operators import lookup
+from logstrata.session import default_setting
 from tests.compare import assert_rows
 from tests.llm.corpora import COMMON, ODD_TEXTS, documents, prose, with_clashing_columns, words
 
@@ -23,7 +26,7 @@ CLEAN = [(prose(seed, 200, lang), lang) for lang in COMMON for seed in range(40)
 
 
 @pytest.fixture(scope="module")
-def references(spark) -> list[LanguageReference]:
+def references(spark) -> DataFrame:
     clean = [(prose(seed, 200, lang), lang) for lang in COMMON for seed in range(40)]
     texts, langs = zip(*clean, *[(text, "en") for text in DAMAGED], (prose(0), None), (prose(0), "rare"))
     return learn_references(with_clashing_columns(documents(spark, texts, lang=langs)), common_words=8)
@@ -40,7 +43,7 @@ def unspaced(seed: int) -> str:
     return "\n".join("".join(chr(0x4E00 + random.randrange(900)) for _ in range(60)) + "。" for _ in range(50))
 
 
-def labelled(spark, rows: list[tuple]):
+def labelled(spark, rows: list[tuple]) -> DataFrame:
     return documents(spark, [row[0] for row in rows], lang=[row[1] for row in rows])
 
 
@@ -71,7 +74,8 @@ def test_counts_equal_plain_python(spark, references):
 
 
 def test_references_hold_each_language_s_common_words(references):
-    assert {known.lang: set(known.words) for known in references} == {lang: set(own) for lang, own in COMMON.items()}
+    references, expected = references.collect(), {lang: set(own) for lang, own in COMMON.items()}
+    assert {known.lang: set(known.words) for known in references} == expected | {None: set()}
     assert all(sum(known.word_shares) == pytest.approx(1) == sum(known.class_shares) for known in references)
 
 
@@ -99,7 +103,7 @@ def test_distances_are_jensen_shannon(spark):
 def test_many_copies_of_a_junk_page_count_once(spark):
     junk = (menu(1, "de"), "de")
     once, hot = (learn_references(labelled(spark, CLEAN + [junk] * copies)) for copies in (1, 700))
-    assert hot == once
+    assert {row.lang: row for row in hot.collect()} == {row.lang: row for row in once.collect()}
     assert_reasons(spark, hot, [(*junk, "common_words"), (menu(2), "en", "common_words"), (*CLEAN[-1], None)])
 
 
@@ -110,3 +114,23 @@ def test_languages_with_few_common_words_do_not_excuse_menus(spark):
     menus = [(menu(50), lang, "common_words") for lang in ("en", "de", None)]
     good = [(unspaced(50), "zh", None), (unspaced(50), None, None), (prose(50, 300, "de"), "en", None)]
     assert_reasons(spark, learned, menus + good)
+
+
+def test_a_label_without_a_reference_is_judged_like_none(spark, references):
+    cases = {**DAMAGED, prose(60): None, prose(61, lang="de"): None}
+    assert_reasons(spark, references, [(text, lang, why) for text, why in cases.items() for lang in ("rare", None)])
+
+
+def test_a_table_too_small_for_any_language_is_judged_by_its_own_characters(spark):
+    cases = [*((prose(seed), "en", None) for seed in range(5)), (prose(6).upper(), "en", "characters")]
+    assert_reasons(spark, learn_references(labelled(spark, cases)), cases)
+
+
+def test_every_language_gets_a_reference_even_if_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    langs, texts = [f"l{number:03}" for number in range(520)], [prose(seed, 40) for seed in range(10)]
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        learned = learn_references(labelled(spark, [(text, lang) for lang in langs for text in [*texts, texts[0]]]))
+        assert {row.lang for row in learned.collect()} == {*langs, None}
+        cases = {texts[0]: None, prose(20).upper(): "characters", menu(21): "common_words"}
+        assert_reasons(spark, learned, [(text, lang, why) for text, why in cases.items() for lang in (langs[-1], None)])
