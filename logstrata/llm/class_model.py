@@ -7,6 +7,7 @@ training token is counted. Frequent words are clustered one by one. The others h
 they are pooled by their last bytes and the pools are clustered with the words; this also gives unseen words a class.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from logstrata.operators.lookup import salted_look_up
 from logstrata.operators.relational import union_all
 from logstrata.sources.scratch import materialize
 
-# Tasks get the counts of at most this many words, of at most this length. Other words' counts are joined.
+# Tasks get the counts of all clustered words, and of short ones up to this many in all. Other words' counts are joined.
 BROADCAST_WORDS, _BROADCAST_WORD_BYTES = 2**19, 64
 
 # What is clustered is a *unit*: the end token, which is unit 0, a pool of words with like endings, or a frequent word.
@@ -114,14 +115,14 @@ class ClassModel:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 48,
-    clustered_words: int = 4096,
+    clustered_words: int | None = None,
     min_count: int = 20,
     sweeps: int = 3,
     smoothing: float = 0.1,
 ) -> ClassModel:
     """Learn from all texts, repeated rows as often as they occur. Without any, all tokens are unseen.
 
-    Up to ``clustered_words`` of the most frequent words, if seen ``min_count`` times, choose their own class.
+    Every word seen ``min_count`` times chooses its own class, or only the ``clustered_words`` most frequent if given.
     """
     if n_classes < 2 or smoothing <= 0:
         raise ValueError("a model needs two classes and some smoothing")
@@ -129,8 +130,7 @@ def train_class_model(
     with workspace(docs.sparkSession) as scratch:
         counts = texts.mapInArrow(_word_counts, "word string, pool int, count bigint").groupBy("word", "pool")
         counts = materialize(counts.agg(F.sum("count").alias("count")))
-        head = _most_frequent(counts)
-        n_clustered = min(clustered_words, int(np.sum(head["count"].to_numpy() >= min_count)))
+        head, n_clustered = _most_frequent(counts, min_count, clustered_words)
         frequent, n_units = docs.sparkSession.sparkContext.broadcast(head), _POOLS + n_clustered
 
         bigrams = texts.mapInArrow(partial(_bigrams, frequent, n_clustered), "first int, second int, count bigint")
@@ -146,17 +146,27 @@ def train_class_model(
     return ClassModel(counts, frequent, n_clustered, classes, transitions, words_per_class, smoothing)
 
 
-def _most_frequent(counts: DataFrame) -> pa.Table:
-    """At most ``BROADCAST_WORDS`` words, most frequent first. A histogram finds the cut, so nothing large is sorted."""
-    short = counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
+def _most_frequent(counts: DataFrame, min_count: int, clustered_words: int | None) -> tuple[pa.Table, int]:
+    """The words to broadcast, most frequent first, and how many of them are clustered.
+
+    Rarer words fill what is left of ``BROADCAST_WORDS``; a histogram finds the cut, so nothing large is sorted. A long
+    word is listed as a blank and its digest, which no word can equal.
+    """
+    short, often = F.octet_length("word") <= _BROADCAST_WORD_BYTES, F.col("count") >= min_count
+    key = F.when(short, F.col("word")).otherwise(F.concat(F.lit(" "), F.sha2("word", 256)))
+    listed = counts.where(short | often).withColumn("word", key)
     magnitude = F.floor(16 * F.log2("count"))
-    room, too_low = BROADCAST_WORDS, -1
-    for level, n_words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        room -= n_words
-        if room < 0:
+    levels = sorted(listed.groupBy(magnitude).agg(F.count("*"), F.count_if(often)).collect(), reverse=True)
+    n_often = sum(n for _, _, n in levels)
+    n_clustered = n_often if clustered_words is None else min(clustered_words, n_often)
+    taken, too_low = 0, -1
+    for level, n_words, _ in levels:
+        if taken >= n_clustered and taken + n_words > BROADCAST_WORDS:
             too_low = level
             break
-    return short.where(magnitude > too_low).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        taken += n_words
+    head = listed.where(magnitude > too_low).toArrow()
+    return head.sort_by([("count", "descending"), ("word", "ascending")]), n_clustered
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -176,7 +186,10 @@ def _pools(words: pa.Array) -> np.ndarray:
 
 def _ranks(words: pa.Array, frequent: pa.Table) -> np.ndarray:
     """Each word's place among the frequent words, or their number if it is not one of them."""
-    return pc.index_in(words, frequent["word"].cast(words.type)).fill_null(len(frequent)).to_numpy()
+    long = pc.greater(pc.binary_length(words), _BROADCAST_WORD_BYTES)
+    digests = [f" {hashlib.sha256(word.as_buffer()).hexdigest()}" for word in words.filter(long)]
+    keys = pc.replace_with_mask(words, long, pa.array(digests, words.type)) if digests else words
+    return pc.index_in(keys, frequent["word"].cast(words.type)).fill_null(len(frequent)).to_numpy()
 
 
 def _units(words: pa.Array, ranks: np.ndarray, n_clustered: int) -> np.ndarray:

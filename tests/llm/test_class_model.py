@@ -69,6 +69,17 @@ def test_classes_separate_languages_and_help_on_held_out_text(spark, model):
     assert all(row.score > row.base_score + 0.2 * row.n_tokens for row in model.score(held_out).collect())
 
 
+def test_every_word_seen_often_enough_chooses_its_class(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "BROADCAST_WORDS", 100)
+    # Made-up words with one ending, so that a pool would put them all in one class. The last pair is long.
+    pairs = [(f"a{stem}ing", f"b{stem}ing") for stem in [*range(2500), "x" * 80]]
+    docs = documents(spark, [f"the {first} of {second}" for first, second in pairs] * 20)
+    trained = train_class_model(docs, CLASSES)
+    assert trained.n_clustered == 2 * len(pairs) + 3
+    classes = dict(rows_of(trained.word_classes().drop("count")))
+    assert not {classes[first] for first, _ in pairs} & {classes[second] for _, second in pairs}
+
+
 def test_without_training_every_token_is_unseen(spark):
     row = train_class_model(documents(spark, []), sweeps=0).score(documents(spark, ["a b"])).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
