@@ -80,7 +80,10 @@ def run_curated_job(spark: SparkSession, source: Source, destination: Destinatio
             lambda: destination.publish(totals_over_hosts(per_host), TOTALS_TABLE),
         )[0]
 
-    hosts, _ = concurrently(spark, publish_aggregates, lambda: destination.publish(curate(cleansed), CURATED_TABLE))
+    def publish_curated() -> None:
+        destination.publish(curate(cleansed), CURATED_TABLE, in_days=destination.by_day and source.is_in_days(spark))
+
+    hosts, _ = concurrently(spark, publish_aggregates, publish_curated)
     destination.report(spark, "clients", {"distinct_hosts": hosts})
     return hosts
 

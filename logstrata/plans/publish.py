@@ -37,7 +37,8 @@ class Destination:
 
     Table NAME is stored as Parquet in ``root/tables/NAME``, which the catalog table of that name points to, and as
     headered CSV in ``root/csv/NAME``. The figures that jobs report lie in ``root/reports``. With ``by_day``, every copy
-    is divided by day, so that queries can skip days and the jobs in ``upkeep`` can replace them.
+    is divided by day, so that queries can skip days and the jobs in ``upkeep`` can replace them. As those jobs
+    write whole days again and again, the CSV files of such a root are gzipped.
     """
 
     root: str
@@ -53,7 +54,8 @@ class Destination:
     @property
     def exports(self) -> dict[str, Warehouse]:
         """The other copies, by name."""
-        return {"csv": CsvFolders(f"{self.root}/csv")} | ({"warehouse": self.warehouse} if self.warehouse else {})
+        csv = CsvFolders(f"{self.root}/csv", compression="gzip" if self.by_day else "none")
+        return {"csv": csv} | ({"warehouse": self.warehouse} if self.warehouse else {})
 
     @property
     def targets(self) -> list[Warehouse]:
@@ -68,16 +70,19 @@ class Destination:
         """The table's CSV folder."""
         return f"{self.root}/csv/{table}"
 
-    def publish(self, rows: DataFrame, table: str) -> DataFrame:
+    def publish(self, rows: DataFrame, table: str, in_days: bool = False) -> DataFrame:
         """Replace every copy of a table and return the stored rows. The rows are computed only once."""
-        stored = self.store(rows, table)
+        stored = self.store(rows, table, in_days=in_days)
         self.export(stored, table)
         return stored
 
-    def store(self, rows: DataFrame, table: str, last_step: Callable | None = None) -> DataFrame:
-        """Replace the catalog table and its files, and return the rows. The writing tasks apply ``last_step``."""
+    def store(self, rows: DataFrame, table: str, last_step: Callable | None = None, in_days: bool = False) -> DataFrame:
+        """Replace the catalog table and its files, and return the rows. The writing tasks apply ``last_step``.
+
+        Rows that are read from files ``in_days`` are not shuffled by day again.
+        """
         # Log files hold about a day each, so raw rows need no shuffle to be written by day.
-        if self.by_day and table != RAW_TABLE:
+        if self.by_day and table != RAW_TABLE and not in_days:
             rows = DAYS[table].gather(rows).select(*rows.columns)
         self.catalog.load(last_step(rows) if last_step else rows, table, self._layout(table))
         if self.has_pending_days(rows.sparkSession, table):

@@ -5,10 +5,12 @@ Each job opens a root by itself and overwrites whole days, in every copy. A day'
 """
 
 import logging
-from collections.abc import Set
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import chain
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from logstrata.schemas import (
 )
 from logstrata.session import concurrently, quick_listing
 from logstrata.sources.files import Folder
+from logstrata.sources.partitioning import sortable_splits
 from logstrata.sources.scratch import Scratch
 from logstrata.sources.versioned import holds_tables
 
@@ -38,6 +41,9 @@ log = logging.getLogger(__name__)
 
 _DETAIL_TABLES = (RAW_TABLE, CLEANSED_TABLE, CURATED_TABLE)
 
+# Pieces of this size compress about as well as the final files, so they tell how many of those a day needs.
+_PIECE_BYTES = 32 * 2**20
+
 
 class PublishedTable:
     """One table of a root, whose days can be replaced."""
@@ -59,14 +65,26 @@ class PublishedTable:
             raise ValueError(f"{self._destination.table_path(self._name)} was not published by day")
         return rows
 
-    def replace(self, days: Set[str], rows: DataFrame, compact_to: int | None = None) -> None:
-        """Give ``days`` their rows among ``rows``. With a file size to ``compact_to``, only Parquet is written."""
+    def replace(self, days: Set[str], rows: DataFrame) -> None:
+        """Give ``days`` their rows among ``rows``."""
         if not days:
             return
-        rows = rows.where(F.col("day").isin(days))
-        staged = self._pending.stage(rows, arrange=compact_to is not None)
-        if compact_to:
-            expect_rows(f"compacted days of {self._name}", self._pending.read_folders(staged).count(), rows.count())
+        with sortable_splits(self._spark):
+            staged = self._pending.stage(rows.where(F.col("day").isin(days)))
+        self._switch(days, staged)
+
+    def compact(self, sizes: Mapping[str, int], target_bytes: int) -> None:
+        """Rewrite the Parquet files of some days, given with their present bytes, as files near the target size."""
+        if not sizes:
+            return
+        rows = self.read().where(F.col("day").isin(*sizes))
+        days = [rows.where(F.col("day") == day).coalesce(ceil(size / _PIECE_BYTES)) for day, size in sizes.items()]
+        with sortable_splits(self._spark):
+            staged = list(chain(*concurrently(self._spark, *[partial(self._pending.stage, day) for day in days])))
+        expect_rows(f"compacted days of {self._name}", self._pending.read_folders(staged).count(), rows.count())
+        self._switch(sizes.keys(), staged, target_bytes)
+
+    def _switch(self, days: Set[str], staged: Sequence[str], compact_to: int | None = None) -> None:
         self._pending.commit(staged, notes={"days": sorted(days), "compact_to": compact_to})
         self._finish()
         log.info("replaced %d days of %s", len(days), self._name)
@@ -120,10 +138,9 @@ def compact_published(spark: SparkSession, destination: Destination, target_byte
 
     def compact(name: str) -> None:
         table = PublishedTable(spark, destination, name)
-        rows = table.read()
-        files = rows.select("day", "_metadata.file_path", "_metadata.file_size").distinct().groupBy("day")
-        excess = files.agg((F.count("*") - 2 * F.ceil(F.sum("file_size") / target_bytes)).alias("excess"))
-        table.replace(_days_of(excess.where("excess > 0")), rows, target_bytes)
+        files = table.read().select("day", "_metadata.file_path", "_metadata.file_size").distinct()
+        days = files.groupBy("day").agg(F.count("*"), F.sum("file_size")).collect()
+        table.compact({day: size for day, count, size in days if count > 2 * ceil(size / target_bytes)}, target_bytes)
 
     concurrently(spark, *[partial(compact, name) for name in PUBLISHED_TABLES])
 

@@ -16,9 +16,10 @@ from logstrata.sources.warehouse import FolderWarehouse
 
 @dataclass(frozen=True)
 class CsvFolders(FolderWarehouse):
-    """One folder of headered CSV files per table."""
+    """One folder of headered CSV files per table. ``spark.logstrata.csv.compression`` overrides ``compression``."""
 
     format: str = "csv"
+    compression: str = "none"
 
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         return read_csv(spark, f"{self.root}/{table}", schema)
@@ -28,6 +29,8 @@ class CsvFolders(FolderWarehouse):
         self.overwrite(rows, table, partitioning)
 
     def _save(self, rows: DataFrame, folder: str, partitioning: Partitioning | None, mode: str, **options: str) -> None:
+        compression = rows.sparkSession.conf.get("spark.logstrata.csv.compression", self.compression)
+        options |= {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
         super()._save(rows, folder, partitioning, mode, **WRITE_OPTIONS, **options)
 
 

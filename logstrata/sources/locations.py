@@ -40,6 +40,10 @@ class Source:
                 return spark.table(self.location).select(*schema.names).to(schema)
         raise ValueError(f"unknown format {self.format!r}, expected one of {FORMATS}")
 
+    def is_in_days(self, spark: SparkSession) -> bool:
+        """Whether the input is a folder with a subfolder for each day."""
+        return self.format != "table" and Folder(spark, self.location).count("day=*") > 0
+
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     folder = Folder(spark, path)

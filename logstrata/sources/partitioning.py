@@ -1,7 +1,7 @@
 """How stored tables are divided into the parts that jobs replace."""
 
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -72,3 +72,14 @@ def hours_of(slots: Iterable[int]) -> set[str]:
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Use all cores even for few rows. Written to many partitions, they cost by the file and not by the byte."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Read no more in a task than it can sort in memory, as it must before it writes partitions.
+
+    Log rows take over ten times their stored size there. Small files are packed as many to a task as by default.
+    """
+    with default_setting(spark, "spark.sql.files.openCostInBytes", "1m"):
+        with default_setting(spark, "spark.sql.files.maxPartitionBytes", "32m"):
+            yield

@@ -3,7 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence, Set
-from contextlib import closing
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 from math import ceil
@@ -16,7 +16,7 @@ from logstrata.errors import DataCheckError, expect_rows
 from logstrata.functions.measures import row_count
 from logstrata.schemas import LONG
 from logstrata.session import concurrently, quick_listing
-from logstrata.sources.partitioning import Partitioning, small_tasks
+from logstrata.sources.partitioning import Partitioning, small_tasks, sortable_splits
 from logstrata.sources.versioned import VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ class FolderWarehouse(Warehouse):
 
     def _save(self, rows: DataFrame, folder: str, partitioning: Partitioning | None, mode: str, **options: str) -> None:
         writer = partitioning.label(rows).write.partitionBy(partitioning.name) if partitioning else rows.write
-        with small_tasks(rows.sparkSession):
+        with small_tasks(rows.sparkSession), sortable_splits(rows.sparkSession) if partitioning else nullcontext():
             writer.save(f"{self.root}/{folder}", self.format, mode, **options)
 
     def _in_files(self, layer: VersionedTable, partitions: Sequence[str]) -> DataFrame:

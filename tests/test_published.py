@@ -1,5 +1,6 @@
 """Published roots: attaching them, looking after them, and loading new files into them night by night."""
 
+import gzip
 from contextlib import suppress
 from datetime import date
 from pathlib import Path
@@ -8,18 +9,21 @@ import pytest
 
 from logstrata.errors import DataCheckError
 from logstrata.plans.audit import compare_copies, rows_by_day
-from logstrata.plans.layers import attach_tables, run_layers
+from logstrata.plans.layers import attach_tables, run_curated_job, run_layers
 from logstrata.plans.nightly import LogFileLoader
 from logstrata.plans.publish import LIVE_FOLDER, Destination, configured_destination
 from logstrata.plans.upkeep import compact_published, erase_published, expire_published
-from logstrata.schemas import NUMBERED_LINES, PUBLISHED_TABLES, RAW_TABLE
+from logstrata.schemas import CLEANSED_TABLE, CURATED_TABLE, NUMBERED_LINES, PUBLISHED_TABLES, RAW_TABLE
+from logstrata.session import default_setting
 from logstrata.sources.copies import CsvFolders
 from logstrata.sources.locations import Source
+from logstrata.sources.partitioning import UNDIVIDED
 from logstrata.sources.queries import preview_limit
 from logstrata.sources.versioned import VersionedTable
 from logstrata.sources.warehouse import FolderWarehouse
 from tests.compare import assert_rows
 from tests.faults import Stopped, stopping_at
+from tests.plans import recorded_plans
 from tests.samples import LINE, frame
 
 
@@ -54,6 +58,7 @@ def test_upkeep_reaches_every_copy_spares_other_days_and_survives_a_stop(spark,
     assert spark.table(RAW_TABLE).count() == 6
     assert set(out.glob("**/day=2024-03-20/part-*")) == spared
     assert not [file for file in out.glob("**/part-*") if b"gone" in file.read_bytes()]
+    assert not [file for file in out.glob("**/part-*.gz") if b"gone" in gzip.decompress(file.read_bytes())]
 
 
 def test_a_new_run_outdates_upkeep_that_stopped_and_live_roots_are_refused(spark, tmp_path):
@@ -79,6 +84,51 @@ def test_compaction_reaches_the_stated_size_and_changes_no_row(spark, tmp_path):
     assert all(copy.matches for copy in compare_copies(spark, destination, [RAW_TABLE]).collect())
 
 
+@pytest.fixture(scope="module")
+def two_days(spark, tmp_path_factory) -> Destination:
+    lines = [line(f"host{number}", 5 + number % 2) for number in range(4000)]
+    return published(spark, tmp_path_factory.mktemp("two_days"), lines)
+
+
+def test_csv_copies_by_day_are_compressed_unless_plain_text_is_asked_for(spark, two_days):
+    folder = Path(two_days.csv_path(RAW_TABLE))
+    packed = [file.read_bytes() for file in folder.glob("*/*.csv.gz")]
+    with default_setting(spark, "spark.logstrata.csv.compression", "none"):
+        two_days.export(two_days.read(spark, RAW_TABLE), RAW_TABLE)
+    plain = b"".join(file.read_bytes() for file in folder.glob("*/*.csv"))
+    assert 0 < sum(map(len, packed)) < len(plain) / 4
+    assert set(gzip.decompress(b"".join(packed)).splitlines()) == set(plain.splitlines())
+
+
+def test_rows_that_are_stored_by_day_are_curated_without_a_shuffle(spark, two_days):
+    with recorded_plans() as plans:
+        run_curated_job(spark, Source(two_days.table_path(CLEANSED_TABLE)), two_days)
+    assert ["Exchange" in plan for plan in plans if "user_agent" in plan] == [False] * 3
+    assert_rows(two_days.read(spark, CURATED_TABLE), two_days.read(spark, CLEANSED_TABLE).drop("referer"))
+    assert len(list(Path(two_days.table_path(CURATED_TABLE)).glob("*/*.parquet"))) == 2
+
+
+def test_compaction_shuffles_the_rows_once(spark, tmp_path, two_days):
+    destination, raw = Destination(str(tmp_path), by_day=True), two_days.read(spark, RAW_TABLE)
+    for table in PUBLISHED_TABLES:
+        destination.store(raw.repartition(6) if table == RAW_TABLE else two_days.read(spark, table), table)
+    with recorded_plans() as plans:
+        compact_published(spark, destination)
+    assert sum("Exchange" in plan for plan in plans) == 1
+    assert len(list(Path(destination.table_path(RAW_TABLE)).glob("*/*.parquet"))) == 2
+    assert_rows(destination.read(spark, RAW_TABLE), raw)
+
+
+def test_a_task_that_writes_partitions_reads_a_bounded_share(spark, tmp_path):
+    spark.range(0, 1_000_000, 1, 4).selectExpr("id", "rand(1) a", "rand(2) b", "rand(3) c", "rand(4) d").write.parquet(
+        f"{tmp_path}/large"
+    )
+    rows = spark.read.parquet(f"{tmp_path}/large").select("id")
+    with default_setting(spark, "spark.sql.files.minPartitionNum", 1):
+        FolderWarehouse(str(tmp_path)).load(rows, "copy", UNDIVIDED)
+    assert len(list(tmp_path.glob("copy/*/*.parquet"))) == 2
+
+
 def test_attaching_copies_nothing_and_refuses_what_is_not_whole(spark, tmp_path):
     destination = published(spark, tmp_path, [LINE], by_day=False)
     files = set(tmp_path.glob("**/*"))
