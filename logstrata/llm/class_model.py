@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstrata.llm import arrays
+from logstrata.llm.bigrams import BUNDLES, buckets_for, count_bigrams, word_contexts
 from logstrata.llm.corpus import ids_and_texts
 from logstrata.llm.exchange import exchange_classes
 from logstrata.llm.workspace import workspace
@@ -133,11 +134,12 @@ def train_class_model(
         head, n_clustered = _most_frequent(counts, min_count, clustered_words)
         frequent, n_units = docs.sparkSession.sparkContext.broadcast(head), _POOLS + n_clustered
 
-        bigrams = texts.mapInArrow(partial(_bigrams, frequent, n_clustered), "first int, second int, count bigint")
-        bigrams = bigrams.groupBy("first", "second").agg(F.sum("count").alias("count"))
-        classes, transitions = exchange_classes(scratch, bigrams, n_units, n_classes, sweeps)
+        pools = counts.groupBy("pool").agg(F.count("*").alias("count"), F.sum("count").alias("tokens")).toArrow()
+        n_buckets = buckets_for(sum(pools["tokens"].to_pylist()))
+        bigrams = texts.mapInArrow(partial(_bigrams, frequent, n_clustered, n_buckets), BUNDLES)
+        contexts = word_contexts(bigrams, n_units, n_buckets)
+        classes, transitions = exchange_classes(scratch, contexts, n_units, n_classes, sweeps)
 
-    pools = counts.groupBy("pool").count().toArrow()
     pooled = np.bincount(pools["pool"], pools["count"], _POOLS) - np.bincount(head["pool"][:n_clustered], None, _POOLS)
     words_per_unit = np.concatenate([pooled, np.ones(n_clustered)])
     # The end token is unit 0 even if it is among the frequent words.
@@ -203,15 +205,14 @@ def _word_counts(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "pool": _pools(words), "count": counts})
 
 
-def _bigrams(frequent: Broadcast, n_clustered: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _bigrams(
+    frequent: Broadcast, n_clustered: int, n_buckets: int, batches: arrays.Batches
+) -> Iterator[pa.RecordBatch]:
     """Each text follows the end token of another, which thus serves as its start."""
     for batch in arrays.text_portions(batches, _TEXT_BYTES):
         tokens = _tokens(batch["text"]).flatten().dictionary_encode()
         ranks = _ranks(tokens.dictionary, frequent.value[:n_clustered])
-        units = _units(tokens.dictionary, ranks, n_clustered).astype(np.int64)[tokens.indices]
-        pairs, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"first": first, "second": second, "count": counts})
+        yield count_bigrams(_units(tokens.dictionary, ranks, n_clustered)[tokens.indices], n_buckets)
 
 
 def _partial_scores(

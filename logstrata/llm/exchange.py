@@ -1,10 +1,10 @@
 """Exchange clustering (Kneser and Ney, 1993): word classes that make a class bigram model most likely.
 
 Each word is tried in every class and moves to the best. As in Uszkoreit and Brants (2008), the words are spread over
-tasks and a part of them moves at a time, after which the class bigrams are counted again.
+tasks and a part of them moves at a time, after which the class bigrams of those that moved are counted again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,41 +12,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstrata.llm.arrays import Batches, binary_array, flat_values, whole_groups
+from logstrata.llm.arrays import Batches, flat_values
+from logstrata.llm.bigrams import NEIGHBOUR
 from logstrata.sources.scratch import Scratch
 
 _TURNS = 3
 _LEAST_GAIN = 1e-6
 
-# A word's context is a packed array of these. Its predecessors are numbered after its successors.
-_NEIGHBOUR = np.dtype([("word", "<i4"), ("count", "<i8")])
-_NEIGHBOURS_PER_BATCH = 2**17
-
 
 def exchange_classes(
-    scratch: Scratch, bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int
+    scratch: Scratch, contexts: DataFrame, n_words: int, n_classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and the counts of class bigrams, from a table (``first``, ``second``, ``count``).
+    """The class of each word, and the counts of class bigrams, from a table of ``word_contexts``.
 
     Words are numbered from 0. Word 0 marks the boundary of texts and keeps class 0 to itself. Moves that are each good
     can be bad together; then only their better half is made, so the likelihood never falls. The result does not depend
     on how the table is partitioned.
     """
-    sides = f"stack(2, first, second, second, first + {n_words}) AS (word, neighbour)"
-    # However large the corpus, a word has at most twice n_words rows here.
-    neighbours = bigrams.selectExpr(sides, "count").repartition("word").sortWithinPartitions("word")
-    contexts = scratch.store(neighbours.mapInArrow(_packed, "word int, context binary"))
+    contexts = scratch.store(contexts.withColumn("turn", F.pmod(F.hash("word"), F.lit(_TURNS))), split_by="turn")
 
     classes = np.concatenate([[0], 1 + np.arange(n_words - 1) % (n_classes - 1)])
-    transitions = _class_bigrams(contexts, classes, n_classes)
+    transitions = _added_up(contexts, partial(_class_bigrams, classes), n_classes)
     for turn in range(sweeps * _TURNS):
-        movers = contexts.where((F.col("word") > 0) & (F.pmod(F.hash("word"), F.lit(_TURNS)) == turn % _TURNS))
+        movers = contexts.where((F.col("word") > 0) & (F.col("turn") == turn % _TURNS))
         moves = movers.mapInArrow(partial(_best_moves, classes, transitions), "word long, target long, gain double")
         moves = moves.toArrow().sort_by([("gain", "descending"), ("word", "ascending")])
         while len(moves):
             tried = classes.copy()
             tried[moves["word"].to_numpy()] = moves["target"].to_numpy()
-            counted = _class_bigrams(contexts, tried, n_classes)
+            counted = transitions + _added_up(movers, partial(_bigram_changes, classes, tried), n_classes)
             if log_likelihood(counted) > log_likelihood(transitions):
                 classes, transitions = tried, counted
                 break
@@ -82,38 +76,48 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _packed(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch, offsets in whole_groups(batches, ["word"], _NEIGHBOURS_PER_BATCH):
-        neighbours = np.empty(len(batch), _NEIGHBOUR)
-        neighbours["word"], neighbours["count"] = batch["neighbour"].to_numpy(), batch["count"].to_numpy()
-        contexts = binary_array(neighbours.view(np.uint8), offsets * _NEIGHBOUR.itemsize)
-        yield pa.record_batch({"word": batch["word"].take(offsets[:-1]), "context": contexts})
-
-
-def _profiles(batches: Batches, classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
+def _profiles(batches: Batches, next_classes: np.ndarray, last_classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
     """Each word, how often each class comes after it and before it, and how often it follows itself."""
-    cells = np.concatenate([classes, classes + n_classes])
+    cells = np.concatenate([next_classes, last_classes + n_classes]).astype(np.min_scalar_type(2 * n_classes))
     for batch in batches:
         for word, context in zip(batch["word"].to_pylist(), batch["context"]):
-            neighbours = np.frombuffer(context.as_buffer(), _NEIGHBOUR)
+            neighbours = np.frombuffer(context.as_buffer(), NEIGHBOUR)
             after, before = np.bincount(cells[neighbours["word"]], neighbours["count"], 2 * n_classes).reshape(2, -1)
             yield word, after, before, neighbours["count"][neighbours["word"] == word].sum()
 
 
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        transitions = np.zeros((n_classes, n_classes))
-        for word, after, _, _ in _profiles(batches, classes, n_classes):
-            transitions[classes[word]] += after
-        yield pa.record_batch({"cells": [transitions.ravel()]})
+def _added_up(contexts: DataFrame, count: Callable[[int, Batches], np.ndarray], n_classes: int) -> np.ndarray:
+    """The sum of the tables of class bigrams that ``count`` makes in each task."""
+
+    def cells(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"cells": [count(n_classes, batches).ravel()]})
 
-    parts = contexts.mapInArrow(count, "cells array<double>").toArrow()["cells"].combine_chunks()
+    parts = contexts.mapInArrow(cells, "cells array<double>").toArrow()["cells"].combine_chunks()
     return flat_values(parts)[0].reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
+def _class_bigrams(classes: np.ndarray, n_classes: int, batches: Batches) -> np.ndarray:
+    transitions = np.zeros((n_classes, n_classes))
+    for word, after, _, _ in _profiles(batches, classes, classes, n_classes):
+        transitions[classes[word]] += after
+    return transitions
+
+
+def _bigram_changes(old: np.ndarray, new: np.ndarray, n_classes: int, batches: Batches) -> np.ndarray:
+    """The second words of all bigrams change class and then the first, which is exact also where both words move."""
+    moved, changes = old != new, np.zeros((n_classes, n_classes))
+    movers = (batch.filter(moved[batch["word"].to_numpy()]) for batch in batches)
+    for word, after, before, _ in _profiles(movers, new, old, n_classes):
+        changes[:, old[word]] -= before
+        changes[:, new[word]] += before
+        changes[old[word]] -= after
+        changes[new[word]] += after
+    return changes
+
+
 def _best_moves(classes: np.ndarray, transitions: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     moves = []
-    for word, *profile in _profiles(batches, classes, len(transitions)):
+    for word, *profile in _profiles(batches, classes, classes, len(transitions)):
         gains = move_gains(transitions, classes[word], *profile)[1:]
         if gains.max() > _LEAST_GAIN:
             moves.append({"word": word, "target": gains.argmax() + 1, "gain": gains.max()})
